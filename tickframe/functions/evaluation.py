@@ -1,0 +1,15 @@
+"""Control over how often Spark evaluates an expression."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def once(costly: Column) -> Column:
+    """``costly`` as a top-level column that is computed a single time per row.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, so a parser would
+    run once per condition and once more for the result. Filters on a generator's output stay above it.
+    """
+    return F.explode(F.array(costly))
