@@ -81,6 +81,10 @@ class Blocks:
         """The same blocks after a step that looked ``used`` buckets back."""
         return replace(self, rows=rows, history=self.history_after(used))
 
+    def shuffled(self, partitions: int | None = None) -> Blocks:
+        """Bring each block's rows together now, before a step that multiplies them."""
+        return self.with_rows(self.rows.repartition(*([partitions] if partitions else []), *self.identity))
+
     def stitch(self) -> DataFrame:
         """Drop the copies and restore the window bounds."""
         bucket = F.col(BUCKET)

@@ -23,14 +23,14 @@ EXAMPLE_SCHEMA = (
 )
 
 
-def feature_name(metric: str, entity_in_name: bool = True) -> Column:
+def feature_name(metric: Column, entity_in_name: bool = True) -> Column:
     """``major-minor-METRIC``, or ``minor-METRIC`` where the instrument has a field of its own."""
-    return F.concat_ws("-", *(SERIES if entity_in_name else ["minor_key"]), F.lit(published_name(metric)))
+    return F.concat_ws("-", *(SERIES if entity_in_name else ["minor_key"]), metric)
 
 
 def series_features(sequences: DataFrame, metrics: Sequence[str], entity_in_name: bool = True) -> DataFrame:
     """One row per sequence, with ``features`` mapping each feature's name to its values, oldest first."""
-    names = F.array(*(feature_name(metric, entity_in_name) for metric in metrics))
+    names = F.transform(F.lit(list(map(published_name, metrics))), lambda name: feature_name(name, entity_in_name))
     values = F.array(*(F.col("bars")[metric].cast("array<double>") for metric in metrics))
     return sequences.select(
         F.unix_millis("span_start").alias("span_start_ms"),

@@ -178,7 +178,7 @@ def _cut_for_filling(bars: DataFrame, keys: Sequence[str], grid: Grid, policy: F
     blocks = Blocks.cut(bars, keys, grid, history)
     rows = blocks.rows.unionByName(_bars_before_blocks(with_buckets(bars, grid), blocks, policy))
     # A fixed count stops adaptive execution from merging partitions that are small only until they are filled.
-    return blocks.with_rows(rows.repartition(shuffle_partitions(bars.sparkSession), *blocks.identity))
+    return blocks.with_rows(rows).shuffled(shuffle_partitions(bars.sparkSession))
 
 
 def _bars_before_blocks(bars: DataFrame, blocks: Blocks, policy: FillPolicy) -> DataFrame:

@@ -29,14 +29,14 @@ def _tick_mean(frame: Frame) -> Column:
 def _deviation(frame: Frame) -> Column:
     """Measured from a close inside the frame, so that equal closes give exactly 0 at any price level."""
     offset = _close() - frame.anchor(_close())
-    count = frame.count()
+    count = frame.shared(Frame.count)
     mean = frame.sum(offset) / count
     return F.sqrt(F.greatest(frame.sum(offset * offset) / count - mean * mean, F.lit(0.0)))
 
 
 def simple_moving_average(frame: Frame) -> dict[str, Column]:
     """The mean of all ticks in the frame, so that busy bars weigh more."""
-    return {"simple_moving_average": _tick_mean(frame)}
+    return {"simple_moving_average": frame.shared(_tick_mean)}
 
 
 def tick_count(frame: Frame) -> dict[str, Column]:
@@ -45,7 +45,7 @@ def tick_count(frame: Frame) -> dict[str, Column]:
 
 def standard_deviation(frame: Frame) -> dict[str, Column]:
     """The population standard deviation of the closes."""
-    return {"standard_deviation": _deviation(frame)}
+    return {"standard_deviation": frame.shared(_deviation)}
 
 
 def log_return(frame: Frame) -> dict[str, Column]:
@@ -63,7 +63,7 @@ def relative_strength(frame: Frame) -> dict[str, Column]:
     change = frame.following(_close()) - _close()
     up = frame.sum_of_steps(F.greatest(change, F.lit(0.0)))
     down = frame.sum_of_steps(F.least(change, F.lit(0.0)))
-    count = frame.count()
+    count = frame.shared(Frame.count)
     gain, loss = up / count, F.abs(down) / count
     strength = F.when(loss == 0, 0.0).when(gain == 0, 100.0).otherwise(F.try_divide(gain, loss))
     index = F.when(gain == 0, 0.0).when(loss == 0, 100.0).otherwise(100 - 100 / (1 + strength))
@@ -79,23 +79,12 @@ def relative_strength(frame: Frame) -> dict[str, Column]:
 
 
 @dataclass(frozen=True)
-class ExponentialMovingAverage:
-    """The mean of the frame's closes, each weighing ``1 - alpha`` times as much as the next.
-
-    Decay goes by position, not by time, and the average starts afresh in every frame.
-    """
-
-    alpha: float = 0.5
-    name: str = "exponential_moving_average"
+class _ExponentialMean:
+    alpha: float
 
-    def __post_init__(self) -> None:
+    def __call__(self, frame: Frame) -> Column:
         if not 0 <= self.alpha <= 1:
             raise ValueError(f"alpha must lie between 0 and 1, not {self.alpha}")
-
-    def __call__(self, frame: Frame) -> dict[str, Column]:
-        return {self.name: self.average(frame)}
-
-    def average(self, frame: Frame) -> Column:
         decay = 1.0 - self.alpha
         if decay**frame.steps < SMALLEST_SAFE_WEIGHT:
             return frame.fold(_close(), self._of_array)
@@ -113,6 +102,20 @@ class ExponentialMovingAverage:
         )
 
 
+@dataclass(frozen=True)
+class ExponentialMovingAverage:
+    """The mean of the frame's closes, each weighing ``1 - alpha`` times as much as the next.
+
+    Decay goes by position, not by time, and the average starts afresh in every frame.
+    """
+
+    alpha: float = 0.5
+    name: str = "exponential_moving_average"
+
+    def __call__(self, frame: Frame) -> dict[str, Column]:
+        return {self.name: frame.shared(_ExponentialMean(self.alpha))}
+
+
 @dataclass(frozen=True)
 class BollingerBands:
     """Bands ``width`` standard deviations either side of a moving average.
@@ -126,10 +129,10 @@ class BollingerBands:
 
     def __call__(self, frame: Frame) -> dict[str, Column]:
         if self.alpha is None:
-            kind, middle = "sma", _tick_mean(frame)
+            kind, middle = "sma", frame.shared(_tick_mean)
         else:
-            kind, middle = "ema", ExponentialMovingAverage(self.alpha).average(frame)
-        margin = _deviation(frame) * self.width
+            kind, middle = "ema", frame.shared(_ExponentialMean(self.alpha))
+        margin = frame.shared(_deviation) * self.width
         return {
             f"bb_middle_band_{kind}": middle,
             f"bb_upper_band_{kind}": middle + margin,

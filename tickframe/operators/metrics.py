@@ -60,7 +60,7 @@ def compute_metrics(
     if settings.fill:
         blocks = filled_blocks(plain, keys, settings.grid, settings.fill, settings.steps - 1)
     else:
-        blocks = Blocks.cut(plain, keys, settings.grid, settings.steps - 1)
+        blocks = Blocks.cut(plain, keys, settings.grid, settings.steps - 1).shuffled()
     return roll_blocks(blocks, settings.steps, settings.indicators).stitch()
 
 

@@ -39,15 +39,14 @@ def nest(bars: DataFrame) -> DataFrame:
 
 def flatten(nested: DataFrame, metrics: Mapping[str, str]) -> DataFrame:
     """The inverse of ``nest``, for the given metric columns and their types. An absent metric is null."""
-    named = nested.withColumn("names", once(F.col("entries.metric")))
+    present, wanted = F.col("entries.metric"), F.lit([published_name(name) for name in metrics])
+    looked_up = F.transform(wanted, lambda name: F.get("entries", F.array_position(present, name).cast("int") - 1))
+    arranged = nested.withColumn("arranged", once(F.when(present == wanted, F.col("entries")).otherwise(looked_up)))
     values = (
-        F.get("entries", F.array_position("names", published_name(name)).cast("int") - 1)
-        .getField(entries.field_for(kind))
-        .cast(kind)
-        .alias(name)
-        for name, kind in metrics.items()
+        F.get("arranged", place)[entries.field_for(kind)].cast(kind).alias(name)
+        for place, (name, kind) in enumerate(metrics.items())
     )
-    return named.select(*(F.col(nested).alias(flat) for flat, nested in NESTED_NAMES.items()), *values)
+    return arranged.select(*(F.col(stored).alias(flat) for flat, stored in NESTED_NAMES.items()), *values)
 
 
 def unnest(nested: DataFrame, metrics: Sequence[str]) -> DataFrame:

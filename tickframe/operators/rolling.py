@@ -42,16 +42,23 @@ class Frame:
 
     def __init__(self, identity: Sequence[str], steps: int) -> None:
         self.steps = steps
-        self._is_copy = F.col(IS_COPY)
-        tile = Window.partitionBy(TILE, *identity)
+        self._is_copy, self._is_own = F.col(IS_COPY), ~F.col(IS_COPY)
+        tile = Window.partitionBy(*identity, TILE)
         self._forwards = tile.orderBy(BUCKET)
         self._whole_tile = self._forwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         self._newer_part = self._forwards.rowsBetween(Window.unboundedPreceding, 0)
         backwards = tile.orderBy(F.pmod(BUCKET, F.lit(steps)).desc(), IS_COPY)
         self._older_part = backwards.rowsBetween(Window.unboundedPreceding, 0)
         self._names: dict[str, str] = {}
+        self._shared: dict[Callable, Column] = {}
         self.passes: dict[str, dict[str, Column]] = {"positional": {}, "newer": {}, "older": {}}
 
+    def shared(self, build: Callable[[Frame], Column]) -> Column:
+        """``build(self)``, built only once however many metrics use it."""
+        if build not in self._shared:
+            self._shared[build] = build(self)
+        return self._shared[build]
+
     def previous(self, value: Column) -> Column:
         """``value`` at the bar before the current one, or null if the frame has no other bar."""
         inside = F.lag(BUCKET).over(self._forwards) > F.col(BUCKET) - self.steps
@@ -63,7 +70,7 @@ class Frame:
 
     def anchor(self, value: Column) -> Column:
         """``value`` at one bar of the frame, the same for all its bars: a safe origin for differences."""
-        own = F.when(~self._is_copy, value)
+        own = F.when(self._is_own, value)
         return self._request("positional", F.first(own, ignorenulls=True).over(self._whole_tile))
 
     def position(self) -> Column:
@@ -79,7 +86,7 @@ class Frame:
     def sum_of_steps(self, value: Column) -> Column:
         """The sum over the steps from each bar to the next, which leaves out the frame's newest bar."""
         before = self._forwards.rowsBetween(Window.unboundedPreceding, -1)
-        newer = self._request("newer", F.sum(F.when(~self._is_copy, value)).over(before))
+        newer = self._request("newer", F.sum(F.when(self._is_own, value)).over(before))
         older = self.older(lambda running: running(F.sum, value))
         return F.coalesce(older, F.lit(0)) + F.coalesce(newer, F.lit(0))
 
@@ -101,7 +108,7 @@ class Frame:
         """A summary of the newer part. ``running(aggregate, value)`` runs forwards in time and may be nested."""
 
         def running(aggregate: Aggregate, value: Column) -> Column:
-            return aggregate(F.when(~self._is_copy, value)).over(self._newer_part)
+            return aggregate(F.when(self._is_own, value)).over(self._newer_part)
 
         return self._request("newer", build(running))
 
@@ -116,7 +123,7 @@ class Frame:
     def fold(self, value: Column, reduce: Callable[[Column], Column]) -> Column:
         """Any function of the frame's values as an array, oldest first. This costs ``steps`` per bar."""
         values = F.collect_list(value).over(self._forwards.rangeBetween(1 - self.steps, 0))
-        return self._request("newer", F.when(~self._is_copy, reduce(self._request("positional", values))))
+        return self._request("newer", F.when(self._is_own, reduce(self._request("positional", values))))
 
     def _parts(self, aggregate: Aggregate, value: Column) -> tuple[Column, Column]:
         def summary(running: Running) -> Column:
@@ -143,7 +150,7 @@ def rolling(
     """Add the columns of ``metrics`` to every bar. A metric is any function from a Frame to named Columns."""
     grid = Grid(bar_length)
     steps = grid.steps(lookback, "lookback")
-    return roll_blocks(Blocks.cut(bars, keys, grid, steps - 1), steps, metrics).stitch()
+    return roll_blocks(Blocks.cut(bars, keys, grid, steps - 1).shuffled(), steps, metrics).stitch()
 
 
 def roll_blocks(blocks: Blocks, steps: int, metrics: Sequence[RollingMetric]) -> Blocks:

@@ -17,12 +17,15 @@ from tickframe.operators.metrics import MetricSettings
 from tickframe.plans.archive import Archive
 from tickframe.plans.live_metrics import start_live_metrics
 from tickframe.plans.live_scores import start_live_scores
+from tickframe.sources.messages import METRIC_BODY, PRICE_BODY, SCORE_BODY
 from tickframe.streaming.clock import Lateness
 from tickframe.streaming.run import StreamRun
 from tickframe.streaming.sinks import FolderSink
 from tickframe.streaming.ticks import TickFeed
 from tickframe.streaming.windows import MetricFeed
 
+BODIES = {"prices": PRICE_BODY, "metrics": METRIC_BODY.from_own_job(), "reconerr": SCORE_BODY.from_own_job()}
+
 
 @dataclass(frozen=True)
 class AlertChain:
@@ -41,7 +44,7 @@ class AlertChain:
             raise ValueError("a step of the model's windows must be one bar long")
 
     def archive(self, name: str) -> Archive:
-        return Archive.at(f"{self.folder}/archive/{name}")
+        return Archive(f"{self.folder}/archive/{name}", BODIES[name])
 
     def start(self, ticks: DataFrame, run: StreamRun) -> list[StreamingQuery]:
         """Start the five queries. Each reads what the one before it published and has its own checkpoint.
@@ -58,7 +61,7 @@ class AlertChain:
             return query
 
         tick_feed = TickFeed(ticks, lateness=self.lateness)
-        metric_feed = MetricFeed(metrics.stream(spark), lateness=self.lateness)
+        metric_feed = MetricFeed(metrics.stream(spark), body=BODIES["metrics"], lateness=self.lateness)
         return [
             self.archive("prices").start(ticks, run.stage("archive-prices")),
             feeding(start_live_metrics(tick_feed, metrics, run.stage("metrics"), self.metrics)),

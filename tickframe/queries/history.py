@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.columns import ALL_METRICS, METRIC_TYPES, RSI, SERIES
+from tickframe.columns import ALL_METRICS, METRIC_TYPES, RSI, SERIES, published_name
 from tickframe.functions.times import MINUTE, SECOND
 from tickframe.operators.features import SPAN_MS, feature_name
 from tickframe.operators.nested import flatten
@@ -53,7 +53,7 @@ def example_summary() -> list[Column]:
     """A series' closes in an example, with the moving average and RSI of its newest step."""
 
     def values(metric: str) -> Column:
-        return F.col("features")[feature_name(metric)]
+        return F.col("features")[feature_name(F.lit(published_name(metric)))]
 
     newest = (F.element_at(values(metric), -1).alias(metric) for metric in ("simple_moving_average", RSI))
     return [values("bar_last").alias("last_values"), *newest]

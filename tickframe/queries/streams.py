@@ -95,7 +95,7 @@ def live_tick_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric messages published for the live ticks, decoded: filled one-second bars with all indicators."""
     topic = FolderSink(work_folder(spark, "metric-messages"))
     await_all(start_live_metrics(_tick_feed(spark, data_dir), topic, _replay(spark)))
-    published = decode(topic.read(spark), METRIC_BODY).drop("message_id", "publish_time")
+    published = decode(topic.read(spark), METRIC_BODY.from_own_job()).drop("message_id", "publish_time")
     return published.withColumn("end_timestamp", F.col("end_timestamp").cast("bigint"))
 
 

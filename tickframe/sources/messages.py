@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
 
 from tickframe.columns import METRIC_TYPES, published_name
 from tickframe.functions.evaluation import once
-from tickframe.functions.numbers import parse_decimal, parse_whole
+from tickframe.functions.numbers import finite_or_null, parse_decimal, parse_whole
 from tickframe.functions.times import MILLISECOND, shift
 
-EPOCH_MILLIS_PATTERN = r"\A\d{1,13}\z"
 PARSERS = {"double": parse_decimal, "bigint": parse_whole, "string": lambda text: text}
 
 
@@ -29,10 +28,14 @@ class Field:
 
 @dataclass(frozen=True)
 class Body:
-    """The declared shape of a stream's JSON bodies: a symbol and typed fields."""
+    """The declared shape of a stream's JSON bodies: a symbol and typed fields.
+
+    Event times are epoch milliseconds of at most ``time_digits`` digits, which keeps out microseconds.
+    """
 
     fields: tuple[Field, ...]
     symbol_field: str = "symbol"
+    time_digits: int = 13
 
     @property
     def columns(self) -> list[str]:
@@ -46,7 +49,11 @@ class Body:
         """The same body with fewer fields, which is cheaper to decode."""
         if unknown := set(columns) - set(self.columns):
             raise ValueError(f"the messages have no field for {sorted(unknown)}")
-        return Body(tuple(field for field in self.fields if field.column in columns), self.symbol_field)
+        return replace(self, fields=tuple(field for field in self.fields if field.column in columns))
+
+    def from_own_job(self) -> Body:
+        """The same body as this library publishes it, where fills may carry a time past the last 13-digit one."""
+        return replace(self, time_digits=14)
 
 
 def tick_body(symbol_field: str = "symbol", value_field: str = "value") -> Body:
@@ -69,23 +76,42 @@ def decode(messages: DataFrame, body: Body) -> DataFrame:
     Messages without a usable time, a JSON object or a string symbol are skipped. Numbers may be quoted; a field
     that is absent or no finite number becomes null and spoils no other. Redeliveries are not removed.
     """
-    # Fields are read as text so that each can fail alone. The symbol is read as a variant, which keeps its JSON
-    # type, and the body as a list of one, so that anything after the closing brace makes it invalid.
-    fields = [StructField(field.name, StringType()) for field in body.fields]
-    schema = ArrayType(StructType([StructField(body.symbol_field, VariantType()), *fields]))
-    bodies = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), schema, {"allowSingleQuotes": "false"})
-    parsed = messages.where(F.col("attr_timestamp").rlike(EPOCH_MILLIS_PATTERN)).withColumn("bodies", once(bodies))
+    timed = messages.where(F.col("attr_timestamp").rlike(rf"\A\d{{1,{body.time_digits}}}\z"))
+    # Nearly every body parses straight to its declared types. Only the others take the slower, forgiving way.
+    typed = timed.withColumn("typed", once(_parse(body, [field.kind for field in body.fields])))
+    is_whole = reduce(Column.__and__, (F.get("typed", 0)[field.name].isNotNull() for field in body.fields), F.lit(True))
+    parsed = typed.withColumn("bodies", once(F.when(is_whole, F.col("typed")).otherwise(_parse_forgivingly(body))))
     record = F.get("bodies", 0)
     symbol = record[body.symbol_field]
+    values = (finite_or_null(record[field.name]) if field.kind == "double" else record[field.name] for field in body.fields)
     return parsed.where((F.size("bodies") == 1) & (F.schema_of_variant(symbol) == "STRING")).select(
         "message_id",
         "publish_time",
         symbol.try_cast("string").alias("symbol"),
-        event_time().alias("ts"),
-        *(PARSERS[field.kind](record[field.name]).alias(field.column) for field in body.fields),
+        F.timestamp_millis(F.col("attr_timestamp").try_cast("bigint")).alias("ts"),
+        *(value.alias(column) for value, column in zip(values, body.columns)),
     )
 
 
+def _parse(body: Body, kinds: Sequence[str]) -> Column:
+    """The payload as a list of one object, so that anything after the closing brace makes it invalid.
+
+    The symbol is read as a variant, which keeps its JSON type; as a string it would accept numbers and objects.
+    """
+    fields = ", ".join([f"`{body.symbol_field}`: variant", *(f"`{field.name}`: {kind}" for field, kind in zip(body.fields, kinds))])
+    return F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), f"array<struct<{fields}>>", {"allowSingleQuotes": "false"})
+
+
+def _parse_forgivingly(body: Body) -> Column:
+    """Read every field as text and convert it on its own."""
+
+    def convert(texts: Column) -> Column:
+        fields = (PARSERS[field.kind](texts[field.name]).alias(field.name) for field in body.fields)
+        return F.struct(texts[body.symbol_field].alias(body.symbol_field), *fields)
+
+    return F.transform(_parse(body, ["string"] * len(body.fields)), convert)
+
+
 def decode_ticks(messages: DataFrame, body: Body = PRICE_BODY, minor_key: str = "Spot") -> DataFrame:
     """Tick messages as points. Those without a finite value are skipped."""
     return decode(messages, body).where(F.col("value").isNotNull()).withColumn("minor_key", F.lit(minor_key))
@@ -96,10 +122,6 @@ def each_message_once(decoded: DataFrame) -> DataFrame:
     return decoded.drop("publish_time").distinct()
 
 
-def event_time() -> Column:
-    return F.timestamp_millis(F.col("attr_timestamp").try_cast("bigint"))
-
-
 def envelope(keys: Sequence[str], ts: Column, payload: Column) -> list[Column]:
     """The columns of an outgoing message about one series at the time ``ts``.
 

@@ -9,7 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tickframe.session import overridden
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
@@ -68,7 +71,9 @@ def read_published(spark: SparkSession, parent: str, schema: str) -> DataFrame:
     """The columns ``schema`` of everything published under ``parent``; no rows if nothing has been yet."""
     if not exists(spark, parent):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(parent).select(*StructType.fromDDL(schema).names)
+    # By default Spark lists each of thousands of small folders in a task of its own.
+    with overridden(spark, {LISTING_TASKS_SETTING: str(spark.sparkContext.defaultParallelism)}):
+        return spark.read.schema(schema).parquet(parent).select(*StructType.fromDDL(schema).names)
 
 
 def versions(spark: SparkSession, parent: str) -> list[int]:

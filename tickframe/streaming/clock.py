@@ -62,8 +62,9 @@ def on_clock(rows: DataFrame, length: timedelta, run: StreamRun, progress: Colum
     )
     clock = F.coalesce(shift("complete_before", CLOCK_OFFSET), F.timestamp_seconds(F.lit(0)))
     watched = marked.withColumn("clock", clock).withWatermark("clock", "0 seconds")
-    # Heartbeats have no time of their own. Naming the clock in their filter keeps it behind the watermark.
-    data = watched.where(F.col(time).isNotNull() | (F.unix_micros("clock") < 0))
+    # Heartbeats, which have no time of their own, are dropped by a generator. Spark would move a filter, and any
+    # later one with it, in front of the watermark, which would then never see them.
+    data = watched.select(F.inline(F.when(F.col(time).isNotNull(), F.array(F.struct(*rows.columns)))))
     closes_at = shift(Grid(length).floor(time), length + CLOCK_OFFSET)
     return data.select(*rows.columns, closes_at.alias(CLOSES_AT, metadata=watched.schema["clock"].metadata))
 
