@@ -59,10 +59,12 @@ def messages(rng, timed_bodies):
 def odd_bodies(field):
     values = ('"1.5"', '"+.5e1"', "1E2", "NaN", '"NaN"', "1e999", "true", '" 1"', '"1d"', '"0x10"', "[1]", "null", '""')
     bodies = [f'{{"symbol": "ODD", "{field}": {value}}}' for value in values]
-    bodies += [f'{{"symbol": {symbol}, "{field}": 1}}' for symbol in ("7", "null", "true", '["A"]', '"\\u0041AA"', '"7"')]
+    symbols = ("7", "null", "true", '["A"]', '"\\u0041AA"', '"7"')
+    bodies += [f'{{"symbol": {symbol}, "{field}": 1}}' for symbol in symbols]
     bodies += [json.dumps({field: 2, "source": {"symbol": "X", field: 9}, "symbol": symbol}) for symbol in LOOKALIKES]
     good = f'{{"symbol": "ODD", "{field}": 3}}'
-    return bodies + ["", "null", "[]", f"[{good}]", good[:-1], f"{good} x", f"{good},{good}", f"\n {good}\n", good.title()]
+    broken = ["", "null", "[]", f"[{good}]", good[:-1], f"{good} x", f"{good},{good}", good.title()]
+    return [*bodies, *broken, f"\n {good}\n"]
 
 
 def price_messages(rng):
@@ -108,7 +110,7 @@ def metric_history(rng):
 def metric_messages(rng):
     rows = [row for symbol in ("AAA", "PEG", "NEW") for row in metric_rows(rng, symbol, "2024-03-08 04:00", 200)]
     bodies = [
-        (ts, json.dumps({"symbol": symbol, "endTimestamp": 17, **dict(zip(map(published_name, values), values.values()))}))
+        (ts, json.dumps({"symbol": symbol, "endTimestamp": 17} | {published_name(k): v for k, v in values.items()}))
         for symbol, ts, values in rows
     ]
     odd = odd_bodies("DATA_POINT_COUNT") + odd_bodies(published_name(RSI))
@@ -142,9 +144,12 @@ def quote_lines(rng):
         for ts, value in walk(rng, start, 150, 1.2, pauses=(0, 0.0003, 5, 20, 130))
     ]
     time = "2024-02-26 23:40:00.123999"
-    lines += [f"{ticker},{time},1,2,3,4" for ticker in ("", '""', " ", " AAA", '"A,B"', '"A""B"', '"A"B', '"A', "A\\", "#A")]
-    lines += [f"ODD,{time},{number},2,3,4" for number in ("", '""', '"1,5"', " 1", "1e3", ".5", "5.", "1e999", "NaN", "1f")]
-    lines += [f"ODD,{bad},1,2,3,4" for bad in (time[:19], time + "0", "2024-02-30" + time[10:], time.replace(" 23", " 24"))]
+    tickers = ("", '""', " ", " AAA", '"A,B"', '"A""B"', '"A"B', '"A', "A\\", "#A")
+    numbers = ("", '""', '"1,5"', " 1", "1e3", ".5", "5.", "1e999", "NaN", "1f")
+    bad_times = (time[:19], time + "0", "2024-02-30" + time[10:], time.replace(" 23", " 24"))
+    lines += [f"{ticker},{time},1,2,3,4" for ticker in tickers]
+    lines += [f"ODD,{time},{number},2,3,4" for number in numbers]
+    lines += [f"ODD,{bad_time},1,2,3,4" for bad_time in bad_times]
     lines += ["", " ", "ODD", f"ODD,{time}", f"HALF,{time},1", f"ODD,{time},1,2,3,4,", f"ODD;{time};1;2;3;4"]
     lines += ["ticker,time,ask,bid,ask_volume,bid_volume", f'"ODD","{time}","1","2","3","4"', f'ODD,"{"x" * 50_000}"']
     lines += ["AFTER,2024-02-27 00:05:00.000000,1,2,0,0"]
@@ -160,15 +165,20 @@ def data_points(rng):
             rows += [(major, "Price", ts, {"double_val": value}), (major, "QTY", ts, quantity)][: rng.choice((1, 2, 2))]
     now = utc("2024-03-01 10:00:45")
     for second in range(16):
-        rows += [(*keys, utc("2024-03-01 10:00:40", second), {"float_val": 0.1}) for keys in (("A", "B-C"), ("A-B", "C"))]
+        ts = utc("2024-03-01 10:00:40", second)
+        rows += [("A", "B-C", ts, {"float_val": 0.1}), ("A-B", "C", ts, {"float_val": 0.2})]
     rows += [("A", "Depth", now, {"long_val": 2**63 - 1})] * 3
-    rows += [("A", "Yield", now, {"num_as_string": text}) for text in ("1.25", "-1e-2", "tbd", "", "NaN", "1e999", " 1")]
+    texts = ("1.25", "-1e-2", "tbd", "", "NaN", "1e999", " 1")
+    rows += [("A", "Yield", now, {"num_as_string": text}) for text in texts]
     rows += [("A", "Mixed", now, {"double_val": value, "int_val": 1}) for value in (*NOT_FINITE, 2.5)]
     rows += [("A", "Status", now, reading) for reading in (None, {}, {"categorical_val": "x"})]
-    rows += [("A", "Status", now, {"categorical_val": "x", **other}) for other in ({"int_val": 1}, {"num_as_string": "y"})]
-    rows += [(None, "Price", now, {"int_val": 1}), ("A", None, now, {"int_val": 1}), ("A", "price", now, {"int_val": 1})]
-    rows += [("A", "Price", ts, {"int_val": 1}) for ts in (None, utc("1900-01-01"), utc("2200-01-01"), utc("2199-12-31"))]
-    tag_lists = (None, [], [("venue", "x"), ("venue", "y")], [("venue", None), (None, "x"), ("note", "")], [("Venue", "z")])
+    rows += [("A", "Status", now, {"categorical_val": "x", "int_val": 1})]
+    rows += [("A", "Status", now, {"categorical_val": "x", "num_as_string": "y"})]
+    rows += [(*keys, now, {"int_val": 1}) for keys in ((None, "Price"), ("A", None), ("A", "price"))]
+    limits = (None, utc("1900-01-01"), utc("2200-01-01"), utc("2199-12-31"))
+    rows += [("A", "Price", ts, {"int_val": 1}) for ts in limits]
+    patchy = [("venue", None), (None, "x"), ("note", "")]
+    tag_lists = (None, [], [("venue", "x"), ("venue", "y")], patchy, [("Venue", "z")])
     reading = {"double_val": DOUBLE, "int_val": pa.int32(), "float_val": pa.float32(), "long_val": LONG}
     fields = {
         "record_id": LONG,
@@ -180,7 +190,8 @@ def data_points(rng):
         "is_gap_fill": pa.bool_(),
     }
     flags = (False, False, False, None, True)
-    return table(fields, [(n, *row, rng.choice(tag_lists), rng.choice(flags)) for n, row in enumerate(rows + rows[:20])])
+    numbered = enumerate(rows + rows[:20])
+    return table(fields, [(number, *row, rng.choice(tag_lists), rng.choice(flags)) for number, row in numbered])
 
 
 def accum_rows(rng):
@@ -192,7 +203,8 @@ def accum_rows(rng):
         [{"metric": "LAST", "dbl_data": 2.5}],
         [{"metric": "LAST", "flt_data": 1.5}, {"metric": "LAST"}],
         [{"metric": "FIRST", "dbl_data": math.nan}, {"metric": "FIRST", "dbl_data": math.nan}],
-        [{"metric": "FIRST", "flt_data": 0.1, "str_data": "both"}, {"metric": "HUGE", "dbl_data": math.inf, "int_data": 1}],
+        [{"metric": "FIRST", "flt_data": 0.1, "str_data": "both"}],
+        [{"metric": "HUGE", "dbl_data": math.inf, "int_data": 1}],
         [{"metric": name, "int_data": 4} for name in ("symbol", "_symbol", "endTimestamp", "", "a.b", "Symbol")],
         [{"metric": "NOTE", "str_data": 'a "quote",\n\\ 灯台 😀'}, {"metric": "DIGITS", "str_data": "12"}],
         [{"metric": "LAST_TIMESTAMP", "lng_data": 2**62 + 1}, {"metric": "FIRST_TIMESTAMP", "lng_data": -1}],

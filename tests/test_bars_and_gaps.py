@@ -63,7 +63,8 @@ def test_which_windows_are_filled(spark, real, policy, filled, value):
 
 def test_excluded_series_get_zero(spark):
     keys = [("A", "a"), ("A", "b"), ("B", "a"), ("B", "b")]
-    exclusions = Exclusions.of(frame_of(spark, [("A", "a"), ("", "b"), (None, "b")], "major_key string, minor_key string"))
+    excluded = frame_of(spark, [("A", "a"), ("", "b"), (None, "b")], "major_key string, minor_key string")
+    exclusions = Exclusions.of(excluded)
     points = points_of(spark, dict.fromkeys(keys, [(0, 5.0)]))
     fills = fill_points(points, SECOND, FillPolicy(limit=SECOND, exclusions=exclusions)).where("is_gap_fill")
     assert [value for *_, value in listed(fills, "major_key", "minor_key", "value")] == [0, 0, 5, 0]

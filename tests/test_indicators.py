@@ -85,7 +85,7 @@ def expected_metrics(points, steps, policy, alpha):
         ticks[math.floor(second)].append(Fraction(value))
     real = sorted(ticks)
     for bucket, following in zip(real, [*real[1:], math.inf]):
-        last = bucket + math.ceil(policy.limit / SECOND) if policy.until is None else (policy.until - at(0)) // SECOND - 1
+        last = (policy.until - at(0)) // SECOND - 1 if policy.until else bucket + math.ceil(policy.limit / SECOND)
         for empty in range(bucket + 1, min(following, last + 1)):
             ticks[empty] = [ticks[bucket][-1] if policy.carry else Fraction(0)]
     for bucket in sorted(ticks):
@@ -122,5 +122,6 @@ def test_random_series_match_the_plain_statement(spark, series, steps, policy, a
     metrics = compute_metrics(points, MetricSettings(SECOND, steps * SECOND, policy, indicators))
     names = "sum_movement_count simple_moving_average average standard_deviation relative_strength_indicator log_rtn"
     expected = [row for rows in series for row in expected_metrics(rows, steps, policy, alpha)]
-    for (_, *actual), wanted in zip(listed(metrics, "major_key", "window_start", *names.split()), expected, strict=True):
+    computed = listed(metrics, "major_key", "window_start", *names.split())
+    for (_, *actual), wanted in zip(computed, expected, strict=True):
         assert actual == pytest.approx(wanted, rel=1e-12, abs=1e-9)

@@ -24,7 +24,10 @@ from tickframe.model.windows import WindowSettings, find_runs, model_windows
 from tickframe.plans import retrain
 from tickframe.queries import inputs_sql, models, models_sql, streams, streams_sql
 
-SPLITS = {"train": (datetime(2024, 3, 3, 22), datetime(2024, 3, 4, 22)), "eval": (datetime(2024, 3, 4, 22), datetime(2024, 3, 5))}
+SPLITS = {
+    "train": (datetime(2024, 3, 3, 22), datetime(2024, 3, 4, 22)),
+    "eval": (datetime(2024, 3, 4, 22), datetime(2024, 3, 5)),
+}
 KEPT = f"{inputs_sql.EXTREME_RSI} AND {inputs_sql.FINITE_FEATURES}"
 
 
@@ -49,7 +52,8 @@ class PlainModel:
     def __init__(self, windows):
         steps = np.concatenate(windows).astype(np.longdouble)
         constant = np.ptp(steps, axis=0) == 0
-        self.means, self.scales = np.where(constant, steps[0], steps.mean(axis=0)), np.where(constant, 1, steps.std(axis=0))
+        self.means = np.where(constant, steps[0], steps.mean(axis=0))
+        self.scales = np.where(constant, 1, steps.std(axis=0))
         vectors = np.array([self.scaled(window) for window in windows])
         self.centre = vectors.mean(axis=0)
         _, sizes, directions = np.linalg.svd(vectors - self.centre, full_matrices=False)
@@ -88,7 +92,8 @@ def plain_quality(data_dir, length=30):
 def assert_rows(result, rows):
     actual = result.toArrow()
     assert rows
-    assert_same_rows(actual, pa.Table.from_pylist([dict(zip(actual.column_names, row)) for row in rows], actual.schema), 1e-6)
+    expected = pa.Table.from_pylist([dict(zip(actual.column_names, row)) for row in rows], actual.schema)
+    assert_same_rows(actual, expected, 1e-6)
 
 
 def test_the_linear_fit_is_the_best_subspace(spark, data_dir, monkeypatch):
@@ -121,10 +126,15 @@ def test_batch_scores_show_raw_scaled_and_rebuilt_values(spark, data_dir):
 
 
 def test_window_lengths_are_compared_on_their_own_models(spark, data_dir):
-    trials = [(symbol, length, *row) for length in (5, 10, 30, 60) for symbol, row in plain_quality(data_dir, length).items()]
+    trials = [
+        (symbol, length, *quality)
+        for length in (5, 10, 30, 60)
+        for symbol, quality in plain_quality(data_dir, length).items()
+    ]
 
     def is_best(trial):
-        return trial[:2] == min(((row[5], row[:2]) for row in trials if row[0] == trial[0] and row[3]), default=(0, None))[1]
+        rivals = [other for other in trials if other[0] == trial[0] and other[-1] is not None]
+        return trial is min(rivals, key=lambda other: other[-1], default=None)
 
     assert_rows(models.compare_window_lengths(spark, data_dir), [(*trial, is_best(trial)) for trial in trials])
 
@@ -132,7 +142,8 @@ def test_window_lengths_are_compared_on_their_own_models(spark, data_dir):
 def test_the_evaluation_run_flags_under_a_tenth_of_the_windows(spark, data_dir):
     expected = []
     for symbol, model in plain_models(data_dir).items():
-        held_out = [(end, values) for own, end, split, values in plain_windows(data_dir) if (own, split) == (symbol, "eval")]
+        own = [window for window in plain_windows(data_dir) if window[0] == symbol]
+        held_out = [(end, values) for _, end, split, values in own if split == "eval"]
         errors = np.array([model.error(values) for _, values in held_out])
         low_enough = (t for t in range(0, 500, 2) if 2000 * (errors >= t).sum() < 199 * len(errors))
         threshold = next(low_enough, 498)
@@ -197,21 +208,24 @@ def test_the_lstm_gradient_matches_finite_differences():
 
 
 WAVES = WindowSettings(length=8, features=("sine", "cosine"))
-SMALL = retrain.TrainingSettings(TimeSplit(at(600), 500 * SECOND, 100 * SECOND), WAVES, gate=Gate(200, 50), learner=LinearAutoencoder(2))
+SPLIT = TimeSplit(at(600), train_period=500 * SECOND, eval_period=100 * SECOND)
+SMALL = retrain.TrainingSettings(SPLIT, WAVES, gate=Gate(200, 50), learner=LinearAutoencoder(2))
 SPIKE = 560
 
 
 def waves(spark, symbols="AB", seconds=range(600)):
     """Smooth features with one spike in the evaluation period. Every 97th second has a moderate RSI."""
     rows = [
-        (symbol, at(second), 90.0 if second % 97 else 50.0, math.sin(second / 5) + 4 * (second == SPIKE), math.cos(second / 5))
+        (symbol, at(t), 90.0 if t % 97 else 50.0, math.sin(t / 5) + 4 * (t == SPIKE), math.cos(t / 5))
         for symbol in symbols
-        for second in seconds
+        for t in seconds
     ]
     return frame_of(spark, rows, f"symbol string, ts timestamp, {RSI} double, sine double, cosine double")
 
 
-@pytest.mark.parametrize("learner", [SMALL.learner, RecurrentAutoencoder(12, 6, least_batches=60)], ids=["linear", "recurrent"])
+@pytest.mark.parametrize(
+    "learner", [SMALL.learner, RecurrentAutoencoder(12, 6, least_batches=60)], ids=["linear", "recurrent"]
+)
 def test_a_planted_spike_gets_the_highest_held_out_errors(spark, tmp_path, monkeypatch, learner):
     monkeypatch.setattr(bundles, "STEPS_PER_BUNDLE", 128)
     flagged = retrain.evaluation_run(waves(spark, "A"), ModelStore(str(tmp_path)), replace(SMALL, learner=learner))

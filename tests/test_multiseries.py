@@ -69,7 +69,8 @@ def test_a_composite_needs_two_distinguishable_properties(spark, properties):
 def test_three_bars_lie_in_five_sliding_spans(spark):
     three = bars(one_series(spark, [(0, 1.0), (1, 2.0), (2, 3.0)]), SECOND)
     spans = sequences.sliding_sequences(three, 3 * SECOND, SECOND, ["bar_last"])
-    assert listed(spans, "span_start", "bars.bar_last") == [(-2, [1]), (-1, [1, 2]), (0, [1, 2, 3]), (1, [2, 3]), (2, [3])]
+    expected = [(-2, [1]), (-1, [1, 2]), (0, [1, 2, 3]), (1, [2, 3]), (2, [3])]
+    assert listed(spans, "span_start", "bars.bar_last") == expected
 
 
 def test_full_sequences_are_the_complete_sliding_ones(spark):

@@ -33,6 +33,7 @@ STATEMENTS = {
     ingest.ingest_point_records: ingest_sql.FLAT_POINTS,
     ingest.route_by_type: ingest_sql.ROUTED_RECORDS,
     ingest.union_series: ingest_sql.HOURLY_BARS_OF_ALL_SOURCES,
+    ingest.points_to_rows: ingest_sql.NESTED_TICKS,
     bars.tick_bars: bars_sql.TICK_BARS,
     bars.typed_point_bars: bars_sql.TYPED_POINT_BARS,
     bars.latest_point_per_window: bars_sql.LATEST_POINTS,
@@ -57,6 +58,7 @@ STATEMENTS = {
     indicators.backfill_metrics_by_day: indicators_sql.DAILY_METRICS,
     multiseries.align_streams: multiseries_sql.ALIGNED_BASKETS,
     multiseries.blended_index: multiseries_sql.INDEX_VALUES,
+    multiseries.blended_index_until: multiseries_sql.INDEX_VALUES_TO_THE_END,
     multiseries.blended_index_indicators: multiseries_sql.INDEX_INDICATORS,
     multiseries.composite_bars: multiseries_sql.COMPOSITE_BARS,
     multiseries.vwap: multiseries_sql.VOLUME_WEIGHTED_PRICES,
@@ -77,18 +79,22 @@ STATEMENTS = {
     models.train_eval_time_split: models_sql.SPLIT_ROWS,
     models.retrain_gate: models_sql.GATE,
     models.model_windows: models_sql.WINDOWS,
+    models.partial_model_windows: models_sql.PARTIAL_WINDOWS,
+    models.read_table_query: models_sql.BAND_WIDTH_WINDOWS,
     models.feature_statistics: models_sql.FEATURE_STATISTICS,
     models.infer_feature_schema: models_sql.FEATURE_SCHEMA,
     models.validate_examples: models_sql.VALIDATION_REPORT,
     models.zscore_features: models_sql.SCALED_FEATURES,
     models.last_step_histogram: models_sql.LAST_STEP_HISTOGRAM,
     models.calibrate_threshold: models_sql.THRESHOLDS,
+    models.anomaly_rate_curve: models_sql.ANOMALY_RATES,
     models.flag_anomalies: models_sql.FLAGGED_ERRORS,
     explore.latest_price: explore_sql.LATEST_PRICES,
     explore.latest_metrics_top_k: explore_sql.NEWEST_METRICS,
     explore.series_slice: explore_sql.CHART_DATA,
     explore.day_slice_local_time: explore_sql.DAY_IN_LOCAL_TIME,
     explore.leading_period: explore_sql.FIRST_HOURS,
+    explore.distinct_symbols: explore_sql.SYMBOLS,
     explore.series_coverage: explore_sql.COVERAGE,
     explore.describe_metrics: explore_sql.METRIC_SUMMARIES,
     explore.metric_histogram_outliers: explore_sql.OUTLIER_HISTOGRAMS,
@@ -100,6 +106,7 @@ STATEMENTS = {
     streams.stream_gap_fill: streams_sql.LIVE_FILLED_TICKS,
     streams.stream_blended_index: streams_sql.LIVE_INDEX_VALUES,
     streams.stream_vwap: streams_sql.LIVE_VOLUME_WEIGHTED_PRICES,
+    streams.stream_entity_snapshot: multiseries_sql.INSTRUMENT_SNAPSHOTS,
     streams.stream_model_windows: streams_sql.LIVE_WINDOWS,
     streams.live_tick_metrics: streams_sql.LIVE_METRICS,
     streams.live_example_export: streams_sql.LIVE_EXAMPLES,

@@ -1,10 +1,8 @@
 """The properties that matter at scale: few shuffles, pushdown, and no dependence on the size of one key."""
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import plan_of
@@ -38,11 +36,11 @@ def test_time_ranges_and_columns_reach_the_scan(spark, sample_dir):
 
 def test_a_payload_is_parsed_once_on_the_usual_path(spark, sample_dir):
     plan = plan_of(ingest.ingest_tick_json(spark, sample_dir))
-    assert plan.count("from_json(ArrayType(StructType(StructField(symbol,VariantType,true),StructField(value,Double") == 1
+    assert plan.count("StructField(value,DoubleType") == 1
 
 
 def test_one_long_series_is_spread_over_bounded_blocks(spark):
-    ticks = spark.range(200_000).select(F.lit("HOT").alias("symbol"), F.timestamp_seconds("id").alias("ts"), F.lit(1.0).alias("value"))
+    ticks = spark.range(200_000).selectExpr("'HOT' AS symbol", "timestamp_seconds(id) AS ts", "1D AS value")
     blocks = Blocks.cut(bars(ticks, SECOND, SYMBOL), SYMBOL, Grid(SECOND), history=359)
     sizes = [row["count"] for row in blocks.rows.groupBy(*blocks.identity).count().collect()]
     assert max(sizes) == block_size(359) + 359
@@ -71,16 +69,17 @@ def test_quantiles_are_exact_however_coarse_the_sketch(spark, accuracy):
     random = np.random.default_rng(1)
     groups = [random.normal(size=size) for size in range(1, 12)]
     groups += [random.lognormal(0, 5, 30_000), random.integers(0, 3, 30_000).astype(float)]
-    table = pd.DataFrame({"group": np.repeat(range(len(groups)), list(map(len, groups))), "value": np.concatenate(groups)})
+    table = pa.table({"group": np.repeat(range(len(groups)), list(map(len, groups))), "value": np.concatenate(groups)})
     shares = {"least": 0.0, "p1": 0.01, "p50": 0.5, "p51": 0.51, "greatest": 1.0}
-    values = spark.createDataFrame(pa.table(table)).repartition(5)
+    values = spark.createDataFrame(table).repartition(5)
     for row in distributions.describe(values, ["group"], shares, accuracy).collect():
         assert [row[name] for name in shares] == pytest.approx(np.quantile(groups[row.group], list(shares.values())))
 
 
 def test_approximate_quartiles_keep_their_rank_error(spark, data_dir):
     lists = f"SELECT symbol, metric, list(x) FILTER (x IS NOT NULL) FROM ({explore_sql.METRIC_VALUES}) GROUP BY ALL"
-    groups = {(symbol, metric): np.array(values or []) for symbol, metric, values in map(dict.values, run_sql(data_dir, lists).to_pylist())}
+    listed = map(dict.values, run_sql(data_dir, lists).to_pylist())
+    groups = {(symbol, metric): np.array(values or []) for symbol, metric, values in listed}
     described = explore.describe_metrics_approx(spark, data_dir).collect()
     assert len(described) == len(groups)
     for symbol, metric, count, *figures in described:

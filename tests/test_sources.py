@@ -43,7 +43,12 @@ def test_csv_files_give_points_and_dead_letters(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("kind", "value", "field"),
-    [("int", 3, "int_val"), ("bigint", 3, "long_val"), ("float", 0.5, "float_val"), ("decimal(5,2)", Decimal("0.25"), "num_as_string")],
+    [
+        ("int", 3, "int_val"),
+        ("bigint", 3, "long_val"),
+        ("float", 0.5, "float_val"),
+        ("decimal(5,2)", Decimal("0.25"), "num_as_string"),
+    ],
 )
 def test_points_survive_a_trip_through_json_records(spark, tmp_path, kind, value, field):
     points.nested_points(one_series(spark, [(1.5, value)], kind)).write.json(f"{tmp_path}/records")
@@ -59,11 +64,13 @@ def test_strict_validation_fails_only_on_invalid_records(spark, tmp_path):
     mixed = good.unionByName(points.nested_points(one_series(spark, [(0, "open")], "string")))
     with pytest.raises(points.InvalidPointError, match="categorical"):
         points.validate(mixed, f"{tmp_path}/one", strict=True)
-    assert listed(spark.read.parquet(f"{tmp_path}/one"), "reading.categorical_val", "reason") == [("open", "categorical")]
+    quarantined = spark.read.parquet(f"{tmp_path}/one")
+    assert listed(quarantined, "reading.categorical_val", "reason") == [("open", "categorical")]
 
 
 def test_a_callers_query_names_its_time_column(spark):
-    rows = tables.read_query(spark, "SELECT :name AS symbol, TIMESTAMP_NTZ '2000-01-01 00:00:05' AS seen", "seen", {"name": "AB"})
+    statement = "SELECT :name AS symbol, TIMESTAMP_NTZ '2000-01-01 00:00:05' AS seen"
+    rows = tables.read_query(spark, statement, "seen", {"name": "AB"})
     assert listed(rows, *rows.columns) == [("AB", 5)]
     with pytest.raises(ValueError, match="not a timestamp"):
         tables.read_query(spark, "SELECT 1 AS seen", "seen")
@@ -75,7 +82,8 @@ def test_a_nested_table_is_created_and_then_appended_to(spark, tmp_path):
     assert table.read(spark).isEmpty()
     for second in (0, -1):
         table.append(bars(one_series(spark, [(second, 1.0)]), SECOND))
-    assert listed(table.read(spark), "lower_window_boundary", "bar_date") == [(-1, date(1999, 12, 31)), (0, date(2000, 1, 1))]
+    stored = listed(table.read(spark), "lower_window_boundary", "bar_date")
+    assert stored == [(-1, date(1999, 12, 31)), (0, date(2000, 1, 1))]
 
 
 def test_a_daily_table_replaces_one_date_whole_or_not_at_all(spark, tmp_path):
@@ -130,7 +138,8 @@ def test_published_messages_hold_exactly_the_merged_metrics(spark, data_dir):
     expected = {}
     statement = f"SELECT *, epoch_us(upper_window_boundary) AS upper_us FROM ({nested_sql.MERGED_METRICS})"
     for row in run_sql(data_dir, statement).to_pylist():
-        key = (row["timeseries_key"], row["timeseries_minor_key"], row["lower_window_boundary"], row["upper_us"] // 1000 - 1)
+        series = (row["timeseries_key"], row["timeseries_minor_key"])
+        key = (*series, row["lower_window_boundary"], row["upper_us"] // 1000 - 1)
         fields = (row[name] for name in ("dbl_data", "flt_data", "lng_data", "int_data", "str_data"))
         value = next((value for value in fields if value is not None), None)
         body = expected.setdefault(key, {"symbol": key[0], "endTimestamp": row["upper_us"] // 10**6})
@@ -154,5 +163,6 @@ def test_bar_documents_hold_the_whole_bar(spark, data_dir):
         assert datetime.fromisoformat(document["lowerWindowBoundary"]) == row["window_start"]
         assert datetime.fromisoformat(document["upperWindowBoundary"]) == row["window_start"] + 60 * SECOND
         assert document["dataStore"] == {
-            published_name(name): {"longVal" if name in WHOLE_METRICS else "doubleVal": row[name]} for name in BAR_METRICS
+            published_name(name): {"longVal" if name in WHOLE_METRICS else "doubleVal": row[name]}
+            for name in BAR_METRICS
         }

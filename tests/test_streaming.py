@@ -114,7 +114,8 @@ def test_model_windows_resume(rig):
 
 def test_bars_tolerate_any_order_when_only_heartbeats_close_them(rig):
     def start(stream, run):
-        return run.start(ticks.closed_bars(ticks.TickFeed(stream, lateness=Lateness(disorder=None)), SECOND, run), rig.sink)
+        feed = ticks.TickFeed(stream, lateness=Lateness(disorder=None))
+        return run.start(ticks.closed_bars(feed, SECOND, run), rig.sink)
 
     rig.in_instalments("price_messages", start, order=None)
     rig.assert_output(streams_sql.LIVE_BARS, least_batches=1)
@@ -122,8 +123,8 @@ def test_bars_tolerate_any_order_when_only_heartbeats_close_them(rig):
 
 def test_volume_weighted_prices_join_sides_that_arrive_apart(rig):
     def start(stream, run):
-        metric = VolumeWeightedPrice()
-        return start_composite_metrics(PointFeed(stream), metric.properties, SECOND, 5 * MINUTE, [metric], rig.sink, run)
+        feed, metric = PointFeed(stream), VolumeWeightedPrice()
+        return start_composite_metrics(feed, metric.properties, SECOND, 5 * MINUTE, [metric], rig.sink, run)
 
     rig.in_instalments("data_points", start, order=None, redeliver=False)
     rig.assert_output(streams_sql.LIVE_VOLUME_WEIGHTED_PRICES, least_batches=1)
@@ -139,7 +140,8 @@ def test_the_three_example_outputs_agree_and_resume(rig):
     rig.in_instalments("data_points", start, order="ts", redeliver=False)
     examples = files.read(rig.spark)
     assert len(list(rig.folder.glob("files/batch=*"))) >= 3
-    assert_same_rows(examples.select(*SPAN_MS, *SERIES, *example_summary()), run_sql(rig.data_dir, streams_sql.LIVE_EXAMPLES))
+    summary = examples.select(*SPAN_MS, *SERIES, *example_summary())
+    assert_same_rows(summary, run_sql(rig.data_dir, streams_sql.LIVE_EXAMPLES))
     assert_same_rows(list_features(read_example_messages(rig.sink.read(rig.spark))), list_features(examples))
     assert len(list(rig.folder.glob("files/*/span_start_ms=*/span_end_ms=*"))) == rig.sink.read(rig.spark).count()
     in_batch = nest(compute_metrics(inputs.points(rig.spark, rig.data_dir), settings))

@@ -1,4 +1,4 @@
-"""Bundles: the runs of one symbol and slice of time in a single row, which is the unit of numerical work.
+"""Bundles: a bounded share of one symbol's runs in a single row, which is the unit of numerical work.
 
 A model is joined to each bundle instead of to each window, and is never broadcast: models grow with the number
 of symbols. A symbol with a long history has many bundles and so is spread over many tasks.
@@ -10,31 +10,44 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.columns import SYMBOL
 from tickframe.functions.numbers import floor_div
 from tickframe.functions.times import micros
-from tickframe.model.windows import WindowSettings
+from tickframe.model.windows import WindowSettings, window_count
 
 STEPS_PER_BUNDLE = 8192
+WINDOWS_PER_PIECE = 32
 
 
 def bundle(runs: DataFrame, settings: WindowSettings, keys: Sequence[str] = SYMBOL) -> DataFrame:
-    """Rows of ``keys``, ``slice``, ``run_sizes``, and the runs' ``times`` and ``values`` laid end to end."""
-    time_slice = floor_div(F.get("times", 0), STEPS_PER_BUNDLE * micros(settings.step)).alias("slice")
+    """One bundle per slice of time: ``keys``, ``run_sizes``, and the runs' ``times`` and ``values`` end to end."""
+    return _pack(runs, settings, keys, floor_div(F.get("times", 0), STEPS_PER_BUNDLE * micros(settings.step)))
+
+
+def bundle_evenly(runs: DataFrame, settings: WindowSettings) -> DataFrame:
+    """Bundles that each resemble their symbol's whole history, as averaging separately trained weights needs.
+
+    Runs are cut into short pieces, which are dealt by hash to as few bundles as their number allows.
+    """
+    parts = runs.groupBy("symbol").agg(F.ceil(F.sum(window_count(settings)) / STEPS_PER_BUNDLE).alias("parts"))
+    starts = F.explode(F.sequence(F.lit(1), window_count(settings), F.lit(WINDOWS_PER_PIECE)))
+    size = WINDOWS_PER_PIECE + settings.length - 1
+    cut = {name: F.slice(name, "start", size) for name in ("times", *settings.features)}
+    pieces = runs.join(parts, "symbol").withColumn("start", starts).withColumns(cut)
+    return _pack(pieces, settings, SYMBOL, F.pmod(F.xxhash64(F.get("times", 0)), F.col("parts")))
+
+
+def _pack(runs: DataFrame, settings: WindowSettings, keys: Sequence[str], part: Column) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("times", *settings.features)))
-    return (
-        runs.groupBy(*keys, time_slice)
-        .agg(in_order.alias("runs"))
-        .select(
-            *keys,
-            "slice",
-            F.transform("runs.times", F.size).alias("run_sizes"),
-            F.flatten("runs.times").alias("times"),
-            F.concat(*(F.flatten(F.col("runs")[name]) for name in settings.features)).alias("values"),
-        )
+    gathered = runs.groupBy(*keys, part.alias("part")).agg(in_order.alias("runs"))
+    return gathered.select(
+        *keys,
+        F.transform("runs.times", F.size).alias("run_sizes"),
+        F.flatten("runs.times").alias("times"),
+        F.concat(*(F.flatten(F.col("runs")[name]) for name in settings.features)).alias("values"),
     )
 
 

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.model.bundles import one_row, raw_windows, records, standardise
+from tickframe.model.bundles import bundle, one_row, raw_windows, records, standardise
+from tickframe.model.windows import WindowSettings
 
 KIND = "linear"
 LEAST_VARIANCE = 1e-9
@@ -24,9 +25,8 @@ LEAST_VARIANCE = 1e-9
 class LinearAutoencoder:
     code_size: int = 16
 
-    def fit(self, bundles: DataFrame, length: int) -> DataFrame:
-        """``symbol, kind, layers, weights`` from bundles that carry their symbol's scaling."""
-        code_size = self.code_size
+    def fit(self, runs: DataFrame, scaling: DataFrame, settings: WindowSettings) -> DataFrame:
+        bundles, length, code_size = bundle(runs, settings).join(scaling, "symbol"), settings.length, self.code_size
 
         def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for record in records(batches):

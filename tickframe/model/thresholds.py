@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.columns import SYMBOL
@@ -30,41 +30,34 @@ class Calibration:
         if not 0 < self.target_percent <= 100 or self.step < 1 or self.highest < 0 or self.highest % self.step:
             raise ValueError(f"unusable calibration settings: {self}")
 
-    def thresholds(self, errors: DataFrame) -> DataFrame:
-        """One row per symbol with a finite error. Where no candidate is high enough, the highest is taken.
+    def rates(self, errors: DataFrame) -> DataFrame:
+        """For each symbol with a finite error and each candidate ``threshold``, how many errors reach it.
 
-        Errors are counted per candidate before the shuffle, so a symbol has at most one row for each.
+        Errors are counted by the highest candidate they reach before the shuffle, so a symbol's size doesn't
+        matter. The rate is a percentage to one decimal, worked in integers so that exact halves go up.
         """
         clamped = F.least(F.greatest(F.col(ERROR), F.lit(-1.0)), F.lit(float(self.highest)))
-        reached = (F.floor(F.floor(clamped) / self.step) * self.step).cast("int").alias("reached")
-        symbol = Window.partitionBy("symbol")
-        cells = (
-            errors.where(is_finite(ERROR))
-            .groupBy("symbol", reached)
-            .agg(F.count("*").alias("here"))
-            .withColumn("from_here", F.sum("here").over(symbol.orderBy(F.desc("reached"))))
-            .withColumn("error_count", F.sum("here").over(symbol))
-        )
-        last_too_low = (
-            cells.where(_percentage(F.col("from_here")) >= self.target_percent)
-            .groupBy("symbol", "error_count")
-            .agg(F.max(F.struct("reached", "here", "from_here")).alias("cell"))
+        reached = (floor_div(F.floor(clamped), self.step) * self.step).cast("int").alias("reached")
+        cells = errors.where(is_finite(ERROR)).groupBy("symbol", reached).count()
+        symbols = cells.groupBy("symbol").agg(
+            F.sum("count").alias("error_count"),
+            F.map_from_entries(F.collect_list(F.struct("reached", "count"))).alias("cells"),
         )
-        can_rise = F.col("cell.reached") < self.highest
-        anomalies = F.col("cell.from_here") - F.when(can_rise, F.col("cell.here")).otherwise(0)
-        return last_too_low.select(
-            "symbol",
-            F.least(F.col("cell.reached") + self.step, F.lit(self.highest)).alias("threshold"),
-            "error_count",
-            anomalies.alias("anomaly_count"),
-            _percentage(anomalies).alias("anomaly_rate"),
+        candidates = F.sequence(F.lit(0), F.lit(self.highest), F.lit(self.step))
+        from_the_top = Window.partitionBy("symbol").orderBy(F.desc("threshold"))
+        anomalies = F.sum(F.coalesce(F.try_element_at("cells", "threshold"), F.lit(0))).over(from_the_top)
+        tenths = floor_div(2000 * F.col("anomaly_count") + F.col("error_count"), 2 * F.col("error_count"))
+        return (
+            symbols.withColumn("threshold", F.explode(candidates))
+            .select("symbol", "threshold", "error_count", anomalies.alias("anomaly_count"))
+            .withColumn("anomaly_rate", tenths / 10)
         )
 
-
-def _percentage(count: Column) -> Column:
-    """A share of the symbol's errors to one decimal, worked in integers so that exact halves go up."""
-    total = F.col("error_count")
-    return floor_div(2000 * count + total, 2 * total) / 10
+    def thresholds(self, errors: DataFrame) -> DataFrame:
+        """Each symbol's chosen row of ``rates``. Where no candidate is high enough, the highest is taken."""
+        acceptable = (F.col("anomaly_rate") < self.target_percent) | (F.col("threshold") == self.highest)
+        rank = F.row_number().over(Window.partitionBy("symbol").orderBy("threshold"))
+        return self.rates(errors).where(acceptable).withColumn("rank", rank).where("rank = 1").drop("rank")
 
 
 def flag_anomalies(errors: DataFrame, calibration: Calibration = Calibration()) -> DataFrame:

@@ -7,7 +7,6 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.model.bundles import bundle
 from tickframe.model.linear import LinearAutoencoder
 from tickframe.model.scaling import fit_scaling
 from tickframe.model.splits import TRAIN
@@ -16,13 +15,13 @@ from tickframe.storage import materialize
 
 
 class Learner(Protocol):
-    def fit(self, bundles: DataFrame, length: int) -> DataFrame:
-        """``symbol, kind, layers, weights`` from bundles that carry their symbol's scaling."""
+    def fit(self, runs: DataFrame, scaling: DataFrame, settings: WindowSettings) -> DataFrame:
+        """One row of ``symbol, kind, layers, weights`` for each symbol of ``runs``."""
 
 
 def fit_models(runs: DataFrame, settings: WindowSettings, learner: Learner = LinearAutoencoder()) -> DataFrame:
     """Scaling and weights for each symbol, from the runs whose ``split`` is ``train`` and from no others."""
     training = runs.where(F.col("split") == TRAIN)
     scaling = materialize(fit_scaling(training, settings), "scaling")
-    weights = learner.fit(bundle(training, settings).join(scaling.drop("features"), "symbol"), settings.length)
+    weights = learner.fit(training, scaling.drop("features"), settings)
     return weights.join(scaling, "symbol").withColumn("window_length", F.lit(settings.length))

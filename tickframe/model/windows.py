@@ -71,7 +71,9 @@ def runs_of_blocks(blocks: Blocks, settings: WindowSettings) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("time", *settings.features))).alias("steps")
     )
     return gathered.where(F.size("steps") >= settings.length).select(
-        *blocks.keys, F.col("steps.time").alias("times"), *(F.col("steps")[name].alias(name) for name in settings.features)
+        *blocks.keys,
+        F.col("steps.time").alias("times"),
+        *(F.col("steps")[name].alias(name) for name in settings.features),
     )
 
 
@@ -108,7 +110,10 @@ def model_windows(
 
 
 def steps_of_runs(runs: DataFrame, settings: WindowSettings) -> DataFrame:
-    """One row per step of each run. ``uses`` counts the run's windows that hold it; ``ends_window`` if one ends there."""
+    """One row per step of each run.
+
+    ``uses`` counts the run's windows that hold the step, and ``ends_window`` tells whether one ends with it.
+    """
     arrays = ("times", *settings.features)
     others = [name for name in runs.columns if name not in arrays]
     place, windows = F.col("place"), F.col("windows")

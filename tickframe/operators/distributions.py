@@ -27,7 +27,10 @@ def _extent() -> list[Column]:
 
 
 def describe_approximately(
-    values: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float] = QUARTILES, accuracy: int = SKETCH_ACCURACY
+    values: DataFrame,
+    groups: Sequence[str],
+    quantiles: Mapping[str, float] = QUARTILES,
+    accuracy: int = SKETCH_ACCURACY,
 ) -> DataFrame:
     """Exact count and range, and quantiles whose rank is off by at most ``count / accuracy``. One pass."""
     sketch = F.percentile_approx("value", list(quantiles.values()), accuracy)
@@ -36,7 +39,10 @@ def describe_approximately(
 
 
 def describe(
-    values: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float] = QUARTILES, accuracy: int = SKETCH_ACCURACY
+    values: DataFrame,
+    groups: Sequence[str],
+    quantiles: Mapping[str, float] = QUARTILES,
+    accuracy: int = SKETCH_ACCURACY,
 ) -> DataFrame:
     """Count, mean, sample deviation, range and exact, linearly interpolated quantiles.
 

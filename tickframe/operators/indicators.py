@@ -43,6 +43,10 @@ def tick_count(frame: Frame) -> dict[str, Column]:
     return {"tick_count": frame.sum(F.col("data_point_count"))}
 
 
+def bar_count(frame: Frame) -> dict[str, Column]:
+    return {"bar_count": frame.shared(Frame.count)}
+
+
 def standard_deviation(frame: Frame) -> dict[str, Column]:
     """The population standard deviation of the closes."""
     return {"standard_deviation": frame.shared(_deviation)}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -50,14 +51,28 @@ class Archive:
         return storage.read_published(spark, self.path, f"{self.body.table_schema}, date date")
 
 
+class Route(NamedTuple):
+    """Which stream goes to which table. The label names the route's own checkpoint."""
+
+    label: str
+    source: str
+    table: str
+
+    @classmethod
+    def parse(cls, mapping: str) -> Route:
+        parts = mapping.split("::")
+        if len(parts) != 3 or not all(parts):
+            raise ValueError(f"a mapping must read label::input::table, unlike {mapping}")
+        return cls(*parts)
+
+
 def start_archives(
     spark: SparkSession, mappings: Sequence[str], run: StreamRun, bodies: Mapping[str, Body] = BODIES
 ) -> list[StreamingQuery]:
-    """Start one query for each ``label::input::table`` mapping. The label names the query's own checkpoint."""
-    parts = [mapping.split("::") for mapping in mappings]
-    if malformed := [mapping for mapping, part in zip(mappings, parts) if len(part) != 3 or not all(part)]:
-        raise ValueError(f"a mapping must read label::input::table, unlike {malformed}")
-    if any(len({part[place] for part in parts}) < len(parts) for place in (0, 2)):
+    """Start one query for each ``label::input::table`` mapping, after checking all of them."""
+    routes = [Route.parse(mapping) for mapping in mappings]
+    if not len(routes) == len({route.label for route in routes}) == len({route.table for route in routes}):
         raise ValueError("each mapping needs a label and a table of its own")
-    jobs = [(Archive.at(table, bodies), stream_files(spark, source, schemas.MESSAGES), label) for label, source, table in parts]
-    return [archive.start(messages, run.stage(label)) for archive, messages, label in jobs]
+    archives = {route: Archive.at(route.table, bodies) for route in routes}
+    streams = {route: stream_files(spark, route.source, schemas.MESSAGES) for route in routes}
+    return [archives[route].start(streams[route], run.stage(route.label)) for route in routes]

@@ -61,7 +61,8 @@ def backfill_quotes(
 
     def write_snapshots() -> DataFrame:
         sequences = full_sequences(metrics, bar_length, lookback, metric_columns(metrics))
-        return save(snapshots_in_parts(sequences, SPAN, [*SERIES, "bars"], SERIES_PER_SNAPSHOT_ROW), f"{output}/snapshots")
+        gathered = snapshots_in_parts(sequences, SPAN, [*SERIES, "bars"], SERIES_PER_SNAPSHOT_ROW)
+        return save(gathered, f"{output}/snapshots")
 
     spans, _ = concurrently(spark, write_snapshots, lambda: table.append(metrics))
     return HistoryOutput(table, spans, rejected)

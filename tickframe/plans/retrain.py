@@ -44,7 +44,8 @@ class Retraining:
 
 
 def check_gate(history: DataFrame, settings: TrainingSettings) -> DataFrame:
-    return settings.gate.check(keep_series(history, "symbol", settings.symbols), settings.split, settings.windows.bounds)
+    chosen = keep_series(history, "symbol", settings.symbols)
+    return settings.gate.check(chosen, settings.split, settings.windows.bounds)
 
 
 def split_runs(history: DataFrame, settings: TrainingSettings, allow_missing: bool = False) -> DataFrame:
@@ -85,7 +86,8 @@ def retrain(history: DataFrame, store: ModelStore, settings: TrainingSettings) -
     report = (
         check_gate(history, settings)
         .join(quality, "symbol", "left")
-        .select("symbol", "train_rows", "eval_rows", F.col("train_mse").isNotNull().alias("trained"), *quality.columns[1:])
+        .withColumn("trained", F.col("train_mse").isNotNull())
+        .select("symbol", "train_rows", "eval_rows", "trained", *quality.columns[1:])
     )
     return Retraining(version, folder, save(report, f"{folder}/report"))
 
@@ -108,7 +110,9 @@ def evaluation_run(
     return flag_anomalies(scores, calibration)
 
 
-def compare_window_lengths(history: DataFrame, folder: str, settings: TrainingSettings, lengths: Sequence[int]) -> DataFrame:
+def compare_window_lengths(
+    history: DataFrame, folder: str, settings: TrainingSettings, lengths: Sequence[int]
+) -> DataFrame:
     """Train once per length, into ``folder/length=N``, and mark each symbol's lowest evaluation error."""
     spark = history.sparkSession
 

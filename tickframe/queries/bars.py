@@ -20,7 +20,8 @@ SEQUENCE_METRICS = ("data_point_count", "bar_min", "bar_max", "bar_first", "bar_
 
 def tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-second bars of every symbol."""
-    return bars(inputs.ticks(spark, data_dir), SECOND, SYMBOL).select("symbol", "window_start", "window_end", *BAR_METRICS)
+    one_second_bars = bars(inputs.ticks(spark, data_dir), SECOND, SYMBOL)
+    return one_second_bars.select("symbol", "window_start", "window_end", *BAR_METRICS)
 
 
 def typed_point_bars(spark: SparkSession, data_dir: str) -> DataFrame:

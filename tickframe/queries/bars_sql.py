@@ -47,7 +47,8 @@ ZERO_FILLED_POINTS = f"""
     SELECT record_id, make_timestamp(us) AS ts, major_key, minor_key, value, value_type, is_gap_fill, metadata
     FROM ({POINTS}
           UNION ALL
-          SELECT * REPLACE (0 AS value) FROM ({shared.fills(POINTS, SERIES_COLUMNS, 2, "b + 3", ", record_id DESC")}))"""
+          SELECT * REPLACE (0 AS value)
+          FROM ({shared.fills(POINTS, SERIES_COLUMNS, 2, "b + 3", ", record_id DESC")}))"""
 
 _ZERO_IF_EXCLUDED = """
     if(EXISTS (FROM fill_exclusions AS listed

@@ -19,6 +19,7 @@ from tickframe.sources.tables import read_table
 
 HEADLINE_METRICS = (RSI, *MODEL_FEATURES)
 BY_METRIC = ("symbol", "metric")
+FIVE_NUMBERS = ("min_value", *distributions.QUARTILES, "max_value")
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +54,11 @@ def leading_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_hour.select("symbol", "ts", *HEADLINE_METRICS, "rsi_condition")
 
 
+def distinct_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbols that a dashboard offers: all that have ever ticked."""
+    return explore.distinct_series(read_table(spark, data_dir, "prices"))
+
+
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols of the three archive tables, with their row counts and time ranges."""
     names = ("prices", "metric_history", "recon_errors")
@@ -62,14 +68,14 @@ def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, range and exact quartiles of five metrics per symbol."""
     described = distributions.describe(metric_values(_history(spark, data_dir), HEADLINE_METRICS, SYMBOL), BY_METRIC)
-    return described.select(*BY_METRIC, "value_count", "mean", "std_dev", "min_value", *distributions.QUARTILES, "max_value")
+    return described.select(*BY_METRIC, "value_count", "mean", "std_dev", *FIVE_NUMBERS)
 
 
 def describe_metrics_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, range and approximate quartiles of five metrics per symbol, in a single pass."""
     values = metric_values(_history(spark, data_dir), HEADLINE_METRICS, SYMBOL)
     described = distributions.describe_approximately(values, BY_METRIC)
-    return described.select(*BY_METRIC, "value_count", "min_value", *distributions.QUARTILES, "max_value")
+    return described.select(*BY_METRIC, "value_count", *FIVE_NUMBERS)
 
 
 def metric_histogram_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

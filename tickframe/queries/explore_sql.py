@@ -11,7 +11,8 @@ def _in_utc(table: str) -> str:
 _PRICES, _HISTORY, _ERRORS = map(_in_utc, ("prices", "metric_history", "recon_errors"))
 _HEADLINE_METRICS = (RSI, *MODEL_FEATURES)
 
-LATEST_PRICES = f"SELECT symbol, ts, value FROM {_PRICES} QUALIFY rank() OVER (PARTITION BY symbol ORDER BY ts DESC) = 1"
+LATEST_PRICES = f"""
+    SELECT symbol, ts, value FROM {_PRICES} QUALIFY rank() OVER (PARTITION BY symbol ORDER BY ts DESC) = 1"""
 
 NEWEST_METRICS = f"""
     SELECT (row_number() OVER (ORDER BY ts DESC, symbol, simple_moving_average NULLS FIRST, log_rtn NULLS FIRST,
@@ -31,6 +32,8 @@ FIRST_HOURS = f"""
     SELECT symbol, ts, {RSI}, {FEATURE_COLUMNS}, coalesce({EXTREME_RSI}, false)::INT AS rsi_condition
     FROM {_HISTORY} QUALIFY ts < min(ts) OVER (PARTITION BY symbol) + INTERVAL 1 HOUR"""
 
+SYMBOLS = "SELECT DISTINCT symbol FROM prices"
+
 COVERAGE = f"""
     SELECT table_name, symbol, count(*) AS row_count, min(ts) AS first_ts, max(ts) AS last_ts,
            (sum(count(*)) OVER whole)::BIGINT AS table_rows, min(min(ts)) OVER whole AS table_first_ts,
@@ -57,7 +60,8 @@ OUTLIER_HISTOGRAMS = f"""
            coalesce(abs(left_edge - mean) > 1.96 * spread, false) AS is_outlier
     FROM ({histogram(_EXTREME_VALUES, "symbol, metric")})"""
 
-_INTERVALS = "SELECT symbol, (epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY symbol ORDER BY ts)) / 1000 AS x FROM prices"
+_INTERVALS = """
+    SELECT symbol, (epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY symbol ORDER BY ts)) / 1000 AS x FROM prices"""
 
 INTERVAL_HISTOGRAMS = f"SELECT symbol, bin, left_edge, n AS interval_count FROM ({histogram(_INTERVALS, 'symbol')})"
 

@@ -1,7 +1,7 @@
 """Reference SQL for the queries in ``history``."""
 
 from tickframe.queries import inputs_sql as shared
-from tickframe.queries.inputs_sql import SERIES_COLUMNS, bars, frame, metrics, start
+from tickframe.queries.inputs_sql import SERIES_COLUMNS, bars, metrics, start
 
 QUOTE_METRICS = f"""
     SELECT major_key, minor_key, {start(60)} AS window_start, has_gap_fill, {shared.METRIC_COLUMNS},

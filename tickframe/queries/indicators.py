@@ -23,7 +23,9 @@ from tickframe.sources.tables import read_table, with_event_time
 from tickframe.storage import work_folder
 
 
-def _over_five_minutes(spark: SparkSession, data_dir: str, *metrics: RollingMetric, keep: str | None = None) -> DataFrame:
+def _over_five_minutes(
+    spark: SparkSession, data_dir: str, *metrics: RollingMetric, keep: str | None = None
+) -> DataFrame:
     """Rolling metrics over unfilled one-second bars, without the bars' own metrics except ``keep``."""
     plain = bars(inputs.ticks(spark, data_dir), SECOND, SYMBOL)
     unwanted = set(plain.columns) - {"symbol", "window_start", keep}
@@ -49,7 +51,7 @@ def ema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volatility: the standard deviation of the closes over five minutes."""
-    return _over_five_minutes(spark, data_dir, lambda frame: {"bar_count": frame.count()}, indicators.standard_deviation)
+    return _over_five_minutes(spark, data_dir, indicators.bar_count, indicators.standard_deviation)
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,11 +93,14 @@ def custom_rolling_metric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rsi_signals_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which kinds of event are overbought or oversold, hour by hour, by their RSI over six hours."""
-    events = finite_points(with_event_time(read_table(spark, data_dir, "events"), "ts")).dropna(subset=["ts", "event_type"])
+    timed = with_event_time(read_table(spark, data_dir, "events"), "ts")
+    events = finite_points(timed).dropna(subset=["ts", "event_type"])
     settings = MetricSettings(HOUR, 6 * HOUR, FillPolicy(limit=3 * HOUR), [indicators.relative_strength])
     bounds = RsiBounds(decimals=6)
-    signals = with_rsi_signals(compute_metrics(events, settings, ["event_type"]), bounds).withColumn("rsi", bounds.value())
-    return signals.select("event_type", "window_start", "has_gap_fill", "rsi", "overvalued", "undervalued", "rsi_condition")
+    signals = with_rsi_signals(compute_metrics(events, settings, ["event_type"]), bounds)
+    return signals.withColumn("rsi", bounds.value()).select(
+        "event_type", "window_start", "has_gap_fill", "rsi", "overvalued", "undervalued", "rsi_condition"
+    )
 
 
 def backfill_metrics_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

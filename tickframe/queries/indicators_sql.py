@@ -8,10 +8,12 @@ _FILLED_METRICS = metrics(bars(filled(TICKS, "symbol", 1, "b + 60"), "symbol", 1
 
 
 def _unfilled(columns: str) -> str:
-    return f"SELECT symbol, {start(1)} AS window_start, {columns} FROM ({metrics(bars(TICKS, 'symbol', 1), 'symbol', 300)})"
+    rolled = metrics(bars(TICKS, "symbol", 1), "symbol", 300)
+    return f"SELECT symbol, {start(1)} AS window_start, {columns} FROM ({rolled})"
 
 
-ALL_METRICS = f"SELECT symbol, {start(1)} AS window_start, has_gap_fill, {shared.METRIC_COLUMNS} FROM ({_FILLED_METRICS})"
+ALL_METRICS = f"""
+    SELECT symbol, {start(1)} AS window_start, has_gap_fill, {shared.METRIC_COLUMNS} FROM ({_FILLED_METRICS})"""
 
 DAILY_METRICS = f"""
     SELECT symbol, {start(1)} AS window_start, window_start::DATE AS bar_date, has_gap_fill, bar_last,
@@ -19,7 +21,9 @@ DAILY_METRICS = f"""
     FROM ({_FILLED_METRICS})"""
 
 SIMPLE_AVERAGES = _unfilled("tick_count, simple_moving_average")
-EXPONENTIAL_AVERAGES = _unfilled(f"exponential_moving_average, {shared.exponential_average(2 / 301)} AS slow_moving_average")
+EXPONENTIAL_AVERAGES = _unfilled(
+    f"exponential_moving_average, {shared.exponential_average(2 / 301)} AS slow_moving_average"
+)
 DEVIATIONS = _unfilled("len(closes) AS bar_count, standard_deviation")
 BANDS = _unfilled(", ".join(BAND_METRICS))
 RELATIVE_STRENGTH = _unfilled(", ".join(RSI_METRICS))

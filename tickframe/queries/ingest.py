@@ -35,7 +35,8 @@ def read_quote_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quote lines and fields that give no point, with the reason, as written to the dead-letter folder."""
     rejected = quotes.dead_letters(quotes.parse_quotes(read_table(spark, data_dir, "quote_lines")))
-    return save(rejected.select("line_id", "field", "reason", "file_name", "raw_line"), work_folder(spark, "dead-letters"))
+    written = save(rejected, work_folder(spark, "dead-letters"))
+    return written.select("line_id", "field", "reason", "file_name", "raw_line")
 
 
 def validate_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +55,11 @@ def ingest_point_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four typed outputs of mixed records, listed together with a value column for each."""
     routes = points.route_by_type(read_table(spark, data_dir, "data_points"))
-    return points.union_series(
-        *(
-            routed.select("record_id", F.lit(route).alias("route"), *SERIES, "ts", F.col("value").alias(f"{route}_value"))
-            for route, routed in routes.items()
-        )
+    labelled = (
+        rows.select("record_id", F.lit(route).alias("route"), *SERIES, "ts", F.col("value").alias(f"{route}_value"))
+        for route, rows in routes.items()
     )
+    return points.union_series(*labelled)
 
 
 def union_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +75,9 @@ def union_series(spark: SparkSession, data_dir: str) -> DataFrame:
         *(part.withColumnRenamed("symbol", "major_key").select(*SERIES, "ts", "value") for part in parts)
     )
     return bars(together, HOUR).select(*SERIES, "window_start", "data_point_count", "bar_min", "bar_max", "bar_last")
+
+
+def points_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived ticks as nested point records, which the jobs on typed points take as input."""
+    spot = inputs.ticks(spark, data_dir).withColumn("minor_key", F.lit("Spot"))
+    return points.nested_points(spot.select(F.col("symbol").alias("major_key"), "minor_key", "ts", "value"))

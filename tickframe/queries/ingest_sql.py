@@ -46,3 +46,9 @@ _ALL_POINTS = f"""
 HOURLY_BARS_OF_ALL_SOURCES = f"""
     SELECT major_key, minor_key, {shared.start(3600)} AS window_start, data_point_count, bar_min, bar_max, bar_last
     FROM ({shared.bars(_ALL_POINTS, shared.SERIES_COLUMNS, 3600)})"""
+
+NESTED_TICKS = f"""
+    SELECT symbol AS major_key, 'Spot' AS minor_key, make_timestamp(us) AS ts,
+           struct_pack(double_val := value, int_val := NULL::INT, float_val := NULL::FLOAT, long_val := NULL::BIGINT,
+                       num_as_string := NULL::VARCHAR, categorical_val := NULL::VARCHAR) AS reading
+    FROM ({shared.TICKS})"""

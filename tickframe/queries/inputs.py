@@ -11,7 +11,8 @@ from tickframe.operators.points import finite_points, numeric_points
 from tickframe.sources import quotes
 from tickframe.sources.tables import read_table
 
-# UTC times: where the quote history and the point history end, and the present as the metrics archive sees it.
+# UTC times: where the histories of ticks, quotes and points end, and the present as the metrics archive sees it.
+TICKS_STOP = datetime(2024, 3, 8)
 QUOTES_STOP = datetime(2024, 2, 27)
 POINTS_STOP = datetime(2024, 3, 1, 10, 1)
 NOW = datetime(2024, 3, 5)

@@ -122,14 +122,17 @@ def frame(keys: str, steps: int) -> str:
     return f"WINDOW frame AS (PARTITION BY {keys} ORDER BY b RANGE BETWEEN {steps - 1} PRECEDING AND CURRENT ROW)"
 
 
-def windows(rows: str, keys: str = "symbol") -> str:
+def single_seconds(rows: str, keys: str) -> str:
+    return f"SELECT *, {bucket(1)} AS b FROM ({rows}) QUALIFY count(*) OVER (PARTITION BY {keys}, b) = 1"
+
+
+def windows(rows: str, keys: str = "symbol", features: tuple[str, ...] = MODEL_FEATURES) -> str:
     """Every 30 consecutive seconds that hold exactly one of ``rows`` each, as lists."""
-    lists = ", ".join(f"list(CASE WHEN isfinite({name}) THEN {name} END) OVER frame AS {name}" for name in MODEL_FEATURES)
+    lists = ", ".join(f"list(if(isfinite({name}), {name}, NULL)) OVER frame AS {name}" for name in features)
     return f"""
         SELECT {keys}, make_timestamp(us) AS end_ts, list(us) OVER frame AS times,
                list(b) OVER frame AS timestamps, {lists}
-        FROM (SELECT *, {bucket(1)} AS b FROM ({rows}) QUALIFY count(*) OVER (PARTITION BY {keys}, b) = 1)
-        {frame(keys, 30)} QUALIFY count(*) OVER frame = 30"""
+        FROM ({single_seconds(rows, keys)}) {frame(keys, 30)} QUALIFY count(*) OVER frame = 30"""
 
 
 def histogram(values: str, groups: str) -> str:

@@ -18,7 +18,7 @@ from tickframe.model.training import fit_models
 from tickframe.operators.distributions import histogram, metric_values
 from tickframe.plans import retrain
 from tickframe.queries import inputs
-from tickframe.sources.tables import read_table
+from tickframe.sources.tables import read_query, read_table, table_path
 from tickframe.storage import materialize, save, work_folder
 
 TRAINING = retrain.TrainingSettings(TimeSplit(inputs.NOW))
@@ -56,6 +56,21 @@ def model_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.model_windows(_history(spark, data_dir), WINDOWS)
 
 
+def partial_model_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 30-second span with any extreme-RSI second, full or not, for models that accept ragged input."""
+    return windows.model_windows(_history(spark, data_dir), WINDOWS, partial=True)
+
+
+def read_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model windows over a feature that the caller derives in SQL, timed by a column that the caller names."""
+    statement = f"""
+        SELECT symbol, ts AS observed_at, relative_strength_indicator,
+               bb_upper_band_sma - bb_bottom_band_sma AS band_width
+        FROM parquet.`{table_path(data_dir, "metric_history")}`"""
+    rows = read_query(spark, statement, time_column="observed_at")
+    return windows.model_windows(rows, replace(WINDOWS, features=("band_width",)))
+
+
 def train_eval_ratio_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows divided two to one into training and evaluation, the same way on every run."""
     return split_by_ratio(model_windows(spark, data_dir).select("symbol", "end_ts"), ["symbol", "end_ts"])
@@ -143,6 +158,11 @@ def compare_window_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrain.compare_window_lengths(_history(spark, data_dir), folder, TRAINING, [5, 10, 30, 60])
 
 
+def anomaly_rate_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each symbol's logged errors that every candidate threshold would flag."""
+    return thresholds.Calibration().rates(read_table(spark, data_dir, "recon_errors"))
+
+
 def calibrate_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each symbol, the threshold that fewer than 10 percent of its logged errors reach."""
     return thresholds.Calibration().thresholds(read_table(spark, data_dir, "recon_errors"))

@@ -11,7 +11,8 @@ _HISTORY = f"""
                 WHEN us < {moment("2024-03-05")} THEN 'eval' END AS split
     FROM metric_history"""
 _SPLIT_ROWS = f"FROM ({_HISTORY}) WHERE {EXTREME_RSI} AND split IS NOT NULL"
-_ALL_WINDOWS = windows(f"FROM ({_HISTORY}) WHERE {EXTREME_RSI} AND {FINITE_FEATURES}")
+_USABLE_ROWS = f"FROM ({_HISTORY}) WHERE {EXTREME_RSI} AND {FINITE_FEATURES}"
+_ALL_WINDOWS = windows(_USABLE_ROWS)
 
 SPLIT_ROWS = f"SELECT symbol, split, make_timestamp(us) AS ts, {FEATURE_COLUMNS} {_SPLIT_ROWS}"
 
@@ -23,6 +24,19 @@ GATE = f"""
 
 WINDOWS = f"SELECT symbol, end_ts, timestamps, {FEATURE_COLUMNS} FROM ({_ALL_WINDOWS})"
 
+PARTIAL_WINDOWS = f"""
+    SELECT symbol, {shared.start(1, "end_b")} AS span_end, make_timestamp(max(us)) AS end_ts,
+           list(b ORDER BY b) AS timestamps,
+           {", ".join(f"list({name} ORDER BY b) AS {name}" for name in MODEL_FEATURES)}
+    FROM (SELECT *, unnest(range(b + 1, b + 31)) AS end_b FROM ({shared.single_seconds(_USABLE_ROWS, "symbol")}))
+    GROUP BY symbol, end_b"""
+
+_BAND_WIDTHS = f"""
+    SELECT symbol, us, bb_upper_band_sma - bb_bottom_band_sma AS band_width FROM ({_HISTORY})
+    WHERE {EXTREME_RSI} AND isfinite(band_width)"""
+
+BAND_WIDTH_WINDOWS = f"SELECT * EXCLUDE (times) FROM ({windows(_BAND_WIDTHS, features=('band_width',))})"
+
 _FEATURE_LISTS = f"""
     SELECT *, list_count(x)::INT AS length
     FROM ({long_form(windows(_SPLIT_ROWS, "symbol, split"), "symbol, split, end_ts", MODEL_FEATURES, "feature")})"""
@@ -61,7 +75,8 @@ SCALED_FEATURES = f"""
            {", ".join(f"max((v - mean) / scale) FILTER (feature = '{name}') AS {name}" for name in MODEL_FEATURES)}
     FROM steps JOIN scaling USING (symbol, feature) GROUP BY symbol, us, split"""
 
-_LAST_STEPS = f"SELECT symbol, feature, x[-1] AS x FROM ({long_form(_ALL_WINDOWS, 'symbol', MODEL_FEATURES, 'feature')})"
+_LAST_STEPS = f"""
+    SELECT symbol, feature, x[-1] AS x FROM ({long_form(_ALL_WINDOWS, "symbol", MODEL_FEATURES, "feature")})"""
 
 LAST_STEP_HISTOGRAM = f"""
     SELECT symbol, feature, bin, left_edge, n AS example_count
@@ -69,12 +84,14 @@ LAST_STEP_HISTOGRAM = f"""
 
 _ERRORS = "FROM recon_errors WHERE isfinite(reconstruction_error)"
 
+ANOMALY_RATES = f"""
+    SELECT symbol, threshold, count(*) AS error_count,
+           count(*) FILTER (reconstruction_error >= threshold) AS anomaly_count,
+           floor(1000 * anomaly_count / error_count + 0.5) / 10 AS anomaly_rate
+    FROM (SELECT *, unnest(range(0, 500, 2))::INT AS threshold {_ERRORS}) GROUP BY symbol, threshold"""
+
 THRESHOLDS = f"""
-    FROM (SELECT symbol, threshold, count(*) AS error_count,
-                 count(*) FILTER (reconstruction_error >= threshold) AS anomaly_count,
-                 floor(1000 * anomaly_count / error_count + 0.5) / 10 AS anomaly_rate
-          FROM (SELECT *, unnest(range(0, 500, 2))::INT AS threshold {_ERRORS}) GROUP BY symbol, threshold)
-    WHERE anomaly_rate < 10 OR threshold = 498
+    FROM ({ANOMALY_RATES}) WHERE anomaly_rate < 10 OR threshold = 498
     QUALIFY threshold = min(threshold) OVER (PARTITION BY symbol)"""
 
 FLAGGED_ERRORS = f"""

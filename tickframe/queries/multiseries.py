@@ -38,6 +38,12 @@ def blended_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.blend(member_prices(inputs.ticks(spark, data_dir), baskets, SECOND, MEMBER_FILL))
 
 
+def blended_index_until(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indices by the minute to the end of the archive, with each member's price carried through any silence."""
+    baskets, fill = Baskets.of(read_table(spark, data_dir, "index_weights")), FillPolicy(until=inputs.TICKS_STOP)
+    return baskets.blend(member_prices(inputs.ticks(spark, data_dir), baskets, MINUTE, fill))
+
+
 def blended_index_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each index, to eight decimals, as a series of its own with its average, deviation and RSI."""
     series = blended_index(spark, data_dir).select("index_name", "ts", F.round("index_value", 8).alias("value"))
@@ -65,7 +71,8 @@ def vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's volume-weighted average price over five minutes."""
     metric = VolumeWeightedPrice()
     sides = composite.composite_bars(inputs.points(spark, data_dir), SECOND, metric.properties)
-    return rolling(sides, SECOND, 5 * MINUTE, [metric], ["major_key"]).select("major_key", "window_start", "volume", "vwap")
+    rolled = rolling(sides, SECOND, 5 * MINUTE, [metric], ["major_key"])
+    return rolled.select("major_key", "window_start", "volume", "vwap")
 
 
 def order_book_pressure(frame: Frame) -> dict[str, Column]:

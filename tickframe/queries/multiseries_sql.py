@@ -6,10 +6,13 @@ from tickframe.queries.inputs_sql import POINTS, SERIES_COLUMNS, TICKS, bars, fi
 _MEMBERS = "SELECT *, count(*) OVER (PARTITION BY index_name) AS member_count FROM index_weights"
 
 
-def index_values(ticks: str) -> str:
+def index_values(ticks: str, seconds: int = 1, last_bucket: str = "b + 60") -> str:
+    of_members = f"FROM ({ticks}) SEMI JOIN index_weights USING (symbol)"
+    prices = bars(filled(of_members, "symbol", seconds, last_bucket), "symbol", seconds)
     return f"""
-        SELECT index_name, make_timestamp(b * 1000000 + 999000) AS ts, fsum(weight * bar_last) AS index_value
-        FROM ({bars(filled(ticks, "symbol", 1, "b + 60"), "symbol", 1)}) JOIN ({_MEMBERS}) USING (symbol)
+        SELECT index_name, {start(seconds, "b + 1")} - INTERVAL 1 MILLISECOND AS ts,
+               fsum(weight * bar_last) AS index_value
+        FROM ({prices}) JOIN ({_MEMBERS}) USING (symbol)
         WHERE isfinite(weight) GROUP BY index_name, b HAVING count(*) = max(member_count)"""
 
 
@@ -21,6 +24,7 @@ ALIGNED_BASKETS = f"""
     GROUP BY index_name, b"""
 
 INDEX_VALUES = index_values(TICKS)
+INDEX_VALUES_TO_THE_END = index_values(TICKS, 60, f"{shared.bucket(60, shared.moment('2024-03-08'))} - 1")
 
 _INDEX_POINTS = f"""
     SELECT index_name, epoch_us(ts) AS us, round(index_value, 8) AS value, false AS is_gap_fill FROM ({INDEX_VALUES})"""

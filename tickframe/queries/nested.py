@@ -38,8 +38,9 @@ def metric_merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-second spans that suit a model: five merged bars, all with the same metrics."""
-    merged = with_metric_names(merge.merged_bars(_partial_sets(spark, data_dir))).withColumnRenamed(LOWER, "window_start")
-    spans = sequences.sliding_sequences(merged, 5 * SECOND, SECOND, ["metric_names", IS_FILL], NESTED_KEYS)
+    merged = merge.merged_bars(_partial_sets(spark, data_dir))
+    named = with_metric_names(merged).withColumnRenamed(LOWER, "window_start")
+    spans = sequences.sliding_sequences(named, 5 * SECOND, SECOND, ["metric_names", IS_FILL], NESTED_KEYS)
     return sequences.complete_sequences(spans, 5, alike_in="metric_names").select(
         *NESTED_KEYS,
         *SPAN,

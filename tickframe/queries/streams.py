@@ -20,12 +20,13 @@ from tickframe.plans.live_metrics import start_live_metrics
 from tickframe.plans.live_scores import PUBLISHED_BODY, start_live_scores
 from tickframe.queries.history import example_summary
 from tickframe.queries.models import WINDOWS, trained_store
+from tickframe.queries.multiseries import SNAPSHOT_METRICS
 from tickframe.sources.messages import METRIC_BODY, decode
 from tickframe.sources.metric_tables import NestedTable
 from tickframe.sources.tables import read_table, stream_table, table_path
 from tickframe.storage import work_folder
 from tickframe.streaming import ticks
-from tickframe.streaming.points import PointFeed, start_composite_metrics
+from tickframe.streaming.points import PointFeed, start_composite_metrics, start_snapshots
 from tickframe.streaming.run import StreamRun, await_all
 from tickframe.streaming.sinks import FolderSink
 from tickframe.streaming.windows import MetricFeed, start_model_windows
@@ -45,7 +46,8 @@ def _tick_feed(spark: SparkSession, data_dir: str) -> ticks.TickFeed:
 def stream_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-second bars of the live ticks, each emitted once."""
     metrics = ", ".join(f"{name} {METRIC_TYPES[name]}" for name in BAR_METRICS)
-    run, sink = _replay(spark), FolderSink(work_folder(spark, "bars"), f"symbol string, window_start timestamp, {metrics}")
+    schema = f"symbol string, window_start timestamp, {metrics}"
+    run, sink = _replay(spark), FolderSink(work_folder(spark, "bars"), schema)
     await_all(run.start(ticks.closed_bars(_tick_feed(spark, data_dir), SECOND, run), sink))
     return sink.read(spark)
 
@@ -82,6 +84,17 @@ def stream_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     return sink.read(spark)
 
 
+def stream_entity_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-second bars of all properties of an instrument, emitted together when their window closes."""
+    member = ", ".join(["minor_key: string", *(f"{name}: {METRIC_TYPES[name]}" for name in SNAPSHOT_METRICS)])
+    schema = f"major_key string, window_start timestamp, series_count int, members array<struct<{member}>>"
+    feed = PointFeed(stream_table(spark, data_dir, "data_points"))
+    sink = FolderSink(work_folder(spark, "snapshots"), schema)
+    by, members = ["major_key", "window_start"], ["minor_key", *SNAPSHOT_METRICS]
+    await_all(start_snapshots(feed, 5 * SECOND, by, members, sink, _replay(spark)))
+    return sink.read(spark)
+
+
 def stream_model_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every full window of 30 extreme-RSI seconds in the live metrics."""
     features = ", ".join(f"{name} array<double>" for name in MODEL_FEATURES)

@@ -83,13 +83,16 @@ def decode(messages: DataFrame, body: Body) -> DataFrame:
     parsed = typed.withColumn("bodies", once(F.when(is_whole, F.col("typed")).otherwise(_parse_forgivingly(body))))
     record = F.get("bodies", 0)
     symbol = record[body.symbol_field]
-    values = (finite_or_null(record[field.name]) if field.kind == "double" else record[field.name] for field in body.fields)
+
+    def value(field: Field) -> Column:
+        return finite_or_null(record[field.name]) if field.kind == "double" else record[field.name]
+
     return parsed.where((F.size("bodies") == 1) & (F.schema_of_variant(symbol) == "STRING")).select(
         "message_id",
         "publish_time",
         symbol.try_cast("string").alias("symbol"),
         F.timestamp_millis(F.col("attr_timestamp").try_cast("bigint")).alias("ts"),
-        *(value.alias(column) for value, column in zip(values, body.columns)),
+        *(value(field).alias(field.column) for field in body.fields),
     )
 
 
@@ -98,8 +101,9 @@ def _parse(body: Body, kinds: Sequence[str]) -> Column:
 
     The symbol is read as a variant, which keeps its JSON type; as a string it would accept numbers and objects.
     """
-    fields = ", ".join([f"`{body.symbol_field}`: variant", *(f"`{field.name}`: {kind}" for field, kind in zip(body.fields, kinds))])
-    return F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), f"array<struct<{fields}>>", {"allowSingleQuotes": "false"})
+    fields = "".join(f", `{field.name}`: {kind}" for field, kind in zip(body.fields, kinds))
+    schema = f"array<struct<`{body.symbol_field}`: variant{fields}>>"
+    return F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), schema, {"allowSingleQuotes": "false"})
 
 
 def _parse_forgivingly(body: Body) -> Column:

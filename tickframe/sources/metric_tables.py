@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe import storage
+from tickframe.columns import SERIES
 from tickframe.functions.times import as_utc, utc_date
 from tickframe.operators.nested import LOWER, NESTED_SCHEMA, nest
 
@@ -37,7 +38,8 @@ class NestedTable:
 
     @staticmethod
     def _dated(bars: DataFrame) -> DataFrame:
-        return nest(bars).withColumn("bar_date", utc_date(LOWER))
+        """Clustered by time, so that a task writes to one or two dates instead of a small file to each."""
+        return nest(bars.repartitionByRange("window_start", *SERIES)).withColumn("bar_date", utc_date(LOWER))
 
 
 @dataclass(frozen=True)

@@ -30,7 +30,8 @@ def read_lines(spark: SparkSession, path: str, file_format: str = "csv") -> Data
     """``file_name`` and ``raw_line`` from CSV files, or from a table that has such lines in these columns."""
     if file_format != "csv":
         return spark.read.load(path, file_format)
-    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("raw_line"))
+    lines = spark.read.text(path)
+    return lines.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("raw_line"))
 
 
 def parse_quotes(lines: DataFrame) -> DataFrame:

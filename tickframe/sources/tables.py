@@ -28,7 +28,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options: str) -> DataFrame:
+def stream_files(
+    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options: str
+) -> DataFrame:
     """The files that appear anywhere under the folder ``path``, or the single file ``path``, as a stream."""
     if storage.is_file(spark, path):
         # A file stream takes a folder or a pattern, but not the plain name of a file.

@@ -9,10 +9,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tickframe.columns import SERIES
 from tickframe.functions.times import Grid
+from tickframe.operators.bars import bars
 from tickframe.operators.composite import composite_bars
 from tickframe.operators.points import numeric_points
 from tickframe.operators.rolling import RollingMetric, roll_blocks
+from tickframe.operators.snapshots import snapshots
 from tickframe.streaming.clock import CLOSES_AT, behind, on_clock
 from tickframe.streaming.history import closed_blocks, start_blocks
 from tickframe.streaming.run import Sink, StreamRun
@@ -34,6 +37,14 @@ class PointFeed:
         return on_clock(numeric_points(self.records), length, run, behind("ts", self.max_delay))
 
 
+def start_snapshots(
+    feed: PointFeed, bar_length: timedelta, by: Sequence[str], members: Sequence[str], sink: Sink, run: StreamRun
+) -> StreamingQuery:
+    """Live ``snapshots`` of bars. All series close a window in the same micro-batch, so each snapshot is whole."""
+    closed = bars(feed.points(bar_length, run), bar_length, [*SERIES, CLOSES_AT]).drop(CLOSES_AT)
+    return run.start(closed, lambda rows, batch_id: sink(snapshots(rows, by, members), batch_id))
+
+
 def start_composite_metrics(
     feed: PointFeed,
     properties: Sequence[str],
