@@ -8,11 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.storage import materialize
+from tickframe import storage
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 SALTS = 32
 
+# Stored without compression or dictionaries, a table's size on disk is the size of its values.
+UNPACKED = {"compression": "uncompressed", "parquet.enable.dictionary": "false", "parquet.writer.version": "v1"}
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -26,9 +29,10 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame) -> Lookup:
-        stored = materialize(table, "lookup")
-        size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-        return cls(stored, (size or 0) <= BROADCAST_BYTES)
+        spark = table.sparkSession
+        path = storage.work_folder(spark, "lookup")
+        stored = storage.save(table, path, UNPACKED)
+        return cls(stored, storage.size_in_bytes(spark, path) <= BROADCAST_BYTES)
 
     def attach(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` (the left side) with the table.

@@ -1,6 +1,6 @@
 """Order-dependent work over a whole series, however long, without sorting it in one task.
 
-The series is cut into slices of time that are sorted independently. What a slice needs from its predecessors
+The series is cut into consecutive slices that are sorted independently. What a slice needs from its predecessors
 comes from a second, far smaller table with one row per slice.
 """
 
@@ -13,53 +13,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.times import MINUTE, Grid
-from tickframe.operators.bars import COPIES, collapse_repeats
+from tickframe.operators.bars import COPIES
 from tickframe.storage import materialize
 
 SLICE = 5 * MINUTE
 
 
-def successive_differences(
-    rows: DataFrame, value: Column, keys: Sequence[str], first: float | None = None, slice_length: timedelta = SLICE
-) -> DataFrame:
-    """The differences in ``value`` between neighbours ordered by ``ts``, then value, as ``value, copies`` rows.
+def successive_differences(rows: DataFrame, of: Column, keys: Sequence[str], first: float | None = None) -> DataFrame:
+    """The differences in ``of`` between neighbours ordered by ``ts``, then by ``of``, as ``value, copies`` rows.
 
     A series' first row has no predecessor. It counts as the difference ``first``, or not at all if that is None.
+    The slices are Spark's range partitions, so they stay even when one instant, or one repeated row, is a large
+    part of the input.
     """
-    distinct = collapse_repeats(rows.select(*keys, "ts", value.alias("level")))
-    in_slice = Window.partitionBy("slice", *keys).orderBy("ts", "level")
-    level, before, after = F.col("level"), F.lag("level").over(in_slice), F.lead("level").over(in_slice)
+    levels = rows.select(*keys, "ts", of.alias("level"), F.spark_partition_id().alias("source"))
+    sliced = levels.repartitionByRange(*levels.columns).withColumn("slice", F.spark_partition_id())
+    in_slice = Window.partitionBy(*keys, "slice").orderBy("ts", "level")
+    level, before, after = F.col("level"), F.col("before"), F.col("after")
+    neighbours = {"before": F.lag(level).over(in_slice), "after": F.lead(level).over(in_slice)}
     # Inner rows are tallied by difference. The two ends of a slice stay apart, to be joined up below.
-    steps = distinct.withColumn("slice", Grid(slice_length).bucket("ts")).select(
+    tallied = sliced.withColumns(neighbours).groupBy(
         *keys,
-        (level - before).alias("value"),
+        (level - before).cast("double").alias("value"),
         F.when(before.isNull() | after.isNull(), F.col("slice")).alias("end_of"),
         F.when(before.isNull(), level).alias("opening"),
         F.when(after.isNull(), level).alias("closing"),
-        COPIES,
-    )
-    tally = materialize(
-        steps.groupBy(*keys, "value", "end_of", "opening", "closing").agg(
-            F.count("*").alias(COPIES), F.sum(F.col(COPIES) - 1).alias("repeats")
-        ),
-        "differences",
     )
+    tally = materialize(tallied.agg(F.count("*").alias(COPIES)), "differences")
     slices = (
-        tally.where(F.col("end_of").isNotNull())
+        tally.dropna(subset="end_of")
         .groupBy(*keys, "end_of")
         .agg(F.max("opening").alias("opening"), F.max("closing").alias("closing"))
     )
     across = F.col("opening") - F.lag("closing").over(Window.partitionBy(*keys).orderBy("end_of"))
-
-    def counted(source: DataFrame, difference: Column, copies: Column) -> DataFrame:
-        return source.select(*keys, difference.cast("double").alias("value"), copies.cast("bigint").alias(COPIES))
-
-    differences = (
-        counted(tally, F.col("value"), F.col(COPIES))
-        .union(counted(tally, F.lit(0), F.col("repeats")))
-        .union(counted(slices, F.coalesce(across, F.lit(first)), F.lit(1)))
-    )
-    return differences.where(F.col("value").isNotNull() & (F.col(COPIES) > 0))
+    seams = slices.select(*keys, F.coalesce(across, F.lit(first)).cast("double"), F.lit(1))
+    return tally.select(*keys, "value", COPIES).union(seams).dropna(subset="value")
 
 
 def with_time_steps(rows: DataFrame, keys: Sequence[str], slice_length: timedelta = SLICE) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tickframe.columns import SYMBOL
 from tickframe.functions.times import DAY, Grid, midnight, utc_date, within
 from tickframe.operators.metrics import MetricSettings, compute_metrics
+from tickframe.session import concurrently
 from tickframe.sources.metric_tables import DailyTable
 
 
@@ -47,6 +49,5 @@ def backfill(
     """Build the dates that the table lacks and return them. After an interruption, call it again."""
     built = set(table.dates(points.sparkSession))
     missing = [day for day in dates_with_bars(points, settings) if day not in built]
-    for day in missing:
-        build_day(points, day, table, settings, keys)
+    concurrently(points.sparkSession, *(partial(build_day, points, day, table, settings, keys) for day in missing))
     return missing

@@ -12,6 +12,7 @@ from tickframe.operators.bars import bars
 from tickframe.operators.features import EXAMPLE_SCHEMA, SPAN_MS, series_features
 from tickframe.operators.metrics import MetricSettings, metric_columns, metrics_of_blocks
 from tickframe.operators.sequences import full_sequences_of_blocks
+from tickframe.session import cached, concurrently
 from tickframe.sources.examples import example_messages
 from tickframe.sources.metric_tables import NestedTable
 from tickframe.streaming.clock import CLOSES_AT
@@ -49,18 +50,15 @@ def start_live_examples(
 
     def deliver(rows: DataFrame, batch_id: int) -> None:
         metrics = metrics_of_blocks(blocks.with_rows(rows), settings)
-        metrics.rows.persist()
-        try:
+        with cached(metrics.rows):
             new_bars = metrics.stitch()
             names = metric_columns(new_bars)
             examples = series_features(full_sequences_of_blocks(metrics, steps, names), names)
-            if table is not None:
-                table.append_batch(new_bars, batch_id)
-            if files is not None:
-                files(examples, batch_id)
-            if messages is not None:
-                messages(example_messages(examples), batch_id)
-        finally:
-            metrics.rows.unpersist()
+            deliveries = (
+                (table, lambda: table.append_batch(new_bars, batch_id)),
+                (files, lambda: files(examples, batch_id)),
+                (messages, lambda: messages(example_messages(examples), batch_id)),
+            )
+            concurrently(rows.sparkSession, *(write for output, write in deliveries if output is not None))
 
     return run.start(blocks.rows, deliver)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -121,7 +122,7 @@ def compare_window_lengths(
         runs = publish_models(history, store, replace(settings, windows=windows))
         return score(runs, store.load(spark), windows, BY_SPLIT).withColumn("window_length", F.lit(length))
 
-    trials = concurrently(spark, *(lambda length=length: trial(length) for length in lengths))
+    trials = concurrently(spark, *(partial(trial, length) for length in lengths))
     ranking = Window.partitionBy("symbol").orderBy(F.asc_nulls_last("eval_mse"), "window_length")
     is_best = (F.row_number().over(ranking) == 1) & F.col("eval_mse").isNotNull()
     return evaluate(union_series(*trials), ["symbol", "window_length"]).withColumn("is_best", is_best)

@@ -1,4 +1,4 @@
-"""Reference SQL for the queries in ``explore``."""
+"""DuckDB SQL for the queries in ``explore``."""
 
 from tickframe.columns import BAND_METRICS, MODEL_FEATURES, RSI
 from tickframe.queries.inputs_sql import EXTREME_RSI, FEATURE_COLUMNS, TICKS, histogram, long_form

@@ -1,4 +1,4 @@
-"""Reference SQL for the queries in ``history``."""
+"""DuckDB SQL for the queries in ``history``."""
 
 from tickframe.queries import inputs_sql as shared
 from tickframe.queries.inputs_sql import SERIES_COLUMNS, bars, metrics, start

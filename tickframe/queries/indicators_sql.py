@@ -1,4 +1,4 @@
-"""Reference SQL for the queries in ``indicators``."""
+"""DuckDB SQL for the queries in ``indicators``."""
 
 from tickframe.columns import BAND_METRICS, RSI_METRICS
 from tickframe.queries import inputs_sql as shared

@@ -1,4 +1,4 @@
-"""Reference SQL for the queries in ``ingest``."""
+"""DuckDB SQL for the queries in ``ingest``."""
 
 from tickframe.queries import inputs_sql as shared
 

@@ -1,4 +1,4 @@
-"""DuckDB SQL for the inputs and steps that the reference statements share.
+"""DuckDB SQL for the inputs and steps that the other statements share.
 
 The statements favour the most literal method over speed. Inside them, ``us`` is a time in epoch microseconds and
 ``b`` a bucket number; their results give times as UTC timestamps without a zone.

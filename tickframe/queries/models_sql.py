@@ -1,4 +1,4 @@
-"""Reference SQL for the queries in ``models`` that need no fitted model."""
+"""DuckDB SQL for the queries in ``models`` that need no fitted model."""
 
 from tickframe.columns import MODEL_FEATURES
 from tickframe.queries import inputs_sql as shared

@@ -1,4 +1,4 @@
-"""Reference SQL for the queries in ``multiseries``."""
+"""DuckDB SQL for the queries in ``multiseries``."""
 
 from tickframe.queries import inputs_sql as shared
 from tickframe.queries.inputs_sql import POINTS, SERIES_COLUMNS, TICKS, bars, filled, frame, start

@@ -1,4 +1,4 @@
-"""Reference SQL for the queries in ``nested``."""
+"""DuckDB SQL for the queries in ``nested``."""
 
 from tickframe.queries.inputs_sql import TICKS, bars, bucket, start
 

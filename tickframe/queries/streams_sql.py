@@ -1,4 +1,4 @@
-"""Reference SQL for the final results of the queries in ``streams`` that need no fitted model."""
+"""DuckDB SQL for the final results of the queries in ``streams`` that need no fitted model."""
 
 from tickframe.queries import inputs_sql as shared
 from tickframe.queries.history_sql import zero_filled_examples

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickframe import storage
 from tickframe.functions.times import MILLISECOND, instant
-from tickframe.session import overridden, shuffle_partitions
+from tickframe.session import cached, overridden, shuffle_partitions
 
 Sink = Callable[[DataFrame, int], None]
 
@@ -63,12 +63,9 @@ class StreamRun:
 
         def handle(rows: DataFrame, batch_id: int) -> None:
             # The batch is computed in full exactly once, as the state stores need, however the sink reads it.
-            rows.persist()
-            try:
+            with cached(rows):
                 if rows.count():
                     sink(rows, batch_id)
-            finally:
-                rows.unpersist()
 
         return self.launch(stream.sparkSession, stream.writeStream.foreachBatch(handle))
 
