@@ -5,15 +5,17 @@ from collections import defaultdict
 from fractions import Fraction
 from statistics import pstdev
 
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_same_rows
 from tests.helpers import at, listed, one_series, points_of
 from tickframe.functions.times import SECOND
 from tickframe.operators.bars import bars
-from tickframe.operators.gap_fill import FillPolicy
+from tickframe.operators.gap_fill import FillPolicy, fill_points
 from tickframe.operators.indicators import DEFAULT_INDICATORS, ExponentialMovingAverage
 from tickframe.operators.metrics import MetricSettings, compute_metrics
 from tickframe.operators.rolling import rolling
@@ -74,6 +76,28 @@ def test_a_callers_own_metrics_and_aggregates(spark):
     assert listed(rolled, "window_start", "low", "high", "oldest", "squares") == expected
 
 
+def test_own_aggregates_see_fills_as_ticks(spark):
+    own = {"square": F.sum(F.col("value") ** 2), "median": F.median("value"), "real": F.count_if(~F.col("is_gap_fill"))}
+    points, policy = one_series(spark, [(0, 5.0), (0.5, 3.0), (4, 6.0)]), FillPolicy(limit=2 * SECOND)
+    metrics = compute_metrics(points, MetricSettings(SECOND, SECOND, policy, indicators=[], aggregates=own))
+    assert_same_rows(metrics, bars(fill_points(points, SECOND, policy), SECOND, extra=own))
+
+
+def test_pandas_functions_can_serve_as_aggregates_and_metrics(spark):
+    @F.pandas_udf("double")
+    def spread(values: pd.Series) -> float:
+        return values.max() - values.min()
+
+    @F.pandas_udf("double")
+    def oldest(frames: pd.Series) -> pd.Series:
+        return frames.str[0]
+
+    points = one_series(spark, [(0, 5.0), (0.5, 3.0), (1, 6.0)])
+    plain = bars(points, SECOND, pandas_extra={"spread": spread("value")})
+    rolled = rolling(plain, SECOND, 2 * SECOND, [lambda frame: {"oldest": frame.fold(F.col("bar_last"), oldest)}])
+    assert listed(rolled, "window_start", "spread", "oldest") == [(0, 2, 3), (1, 0, 3)]
+
+
 def test_a_lookback_must_be_whole_bars():
     with pytest.raises(ValueError, match="lookback"):
         MetricSettings(6 * SECOND, 10 * SECOND)

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives DuckDB's result, on the sample tables and on deliberately awkward ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
@@ -117,8 +119,17 @@ STATEMENTS = {
 TOLERANCES = {models.zscore_features: 1e-6}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, run a few at a time: on tables this small, one alone leaves most cores idle."""
+    selected = (item.callspec.params["query"] for item in request.session.items if item.module is request.module)
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(lambda q: q(spark, data_dir).toArrow(), query) for query in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_equals_its_sql(spark, data_dir, query):
+def test_query_equals_its_sql(results, data_dir, query):
     expected = run_sql(data_dir, STATEMENTS[query])
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, data_dir), expected, TOLERANCES.get(query, 1e-10))
+    assert_same_rows(results[query].result(), expected, TOLERANCES.get(query, 1e-10))

@@ -1,11 +1,17 @@
-"""Control over how often Spark evaluates an expression."""
+"""General helpers for building column lists."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def once(costly: Column) -> Column:
     """``costly`` as a top-level column that is computed a single time per row.
 

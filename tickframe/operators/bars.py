@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.columns import SERIES
+from tickframe.functions.projections import named
 from tickframe.functions.times import Grid, shift
 
 COPIES = "copies"
@@ -19,14 +20,18 @@ def bars(
     bar_length: timedelta,
     keys: Sequence[str] = SERIES,
     extra: Mapping[str, Column] | None = None,
+    pandas_extra: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Aggregate points into bars. ``extra`` names the caller's own aggregates, which join the standard ones.
 
     Every standard aggregate is reduced before the shuffle, so a busy series costs the network one row per
-    window and input split, however many points it has.
+    window and input split, however many points it has. Aggregating pandas UDFs go in ``pandas_extra`` (batch
+    only): Spark must run them in a second aggregation, which hands each of them a bar's points whole.
     """
-    aggregates = {**bar_aggregates(points), **(extra or {})}
-    return per_window(points, bar_length, keys, aggregates)
+    plain = per_window(points, bar_length, keys, {**bar_aggregates(points), **(extra or {})})
+    if not pandas_extra:
+        return plain
+    return plain.join(per_window(points, bar_length, keys, pandas_extra), [*keys, "window_start", "window_end"])
 
 
 def bar_aggregates(points: DataFrame, only: Column | None = None) -> dict[str, Column]:
@@ -86,7 +91,7 @@ def per_window(
     """Apply named aggregates to each series and tumbling window of ``ts``."""
     # The window leads the grouping key because Spark's sort settles most comparisons on the first column.
     grouped = rows.groupBy(Grid(length).floor("ts").alias("window_start"), *keys)
-    return grouped.agg(*(column.alias(name) for name, column in aggregates.items())).select(
+    return grouped.agg(*named(aggregates)).select(
         *keys, "window_start", shift("window_start", length).alias("window_end"), *aggregates
     )
 

@@ -37,7 +37,7 @@ class Baskets:
         return self.members.table.where("missing_weights > 0").select("index_name", "missing_weights").distinct()
 
     def only_members(self, ticks: DataFrame) -> DataFrame:
-        """Drop the ticks of symbols that are in no basket."""
+        """Drop the ticks of symbols that are in no basket, if that can be done without shuffling the ticks."""
         return self.members.attach(ticks, SYMBOL, "left_semi") if self.members.is_small else ticks
 
     def blend(self, closes: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.numbers import finite_or_null
+from tickframe.functions.projections import named
 from tickframe.operators.bars import COPIES
 from tickframe.operators.lookup import Lookup
 
@@ -112,7 +113,7 @@ def histogram(
         present.groupBy(*groups).agg(
             (F.min("value") - padding).alias("low"),
             (F.max("value") + padding).alias("high"),
-            *(column.alias(name) for name, column in statistics.items()),
+            *named(statistics),
         )
     )
     low, width = F.col("low"), F.col("high") - F.col("low")

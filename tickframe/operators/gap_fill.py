@@ -6,7 +6,7 @@ goes on after its last, and fills never prolong the filling.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickframe.columns import SERIES
 from tickframe.functions.numbers import floor_div
+from tickframe.functions.projections import named
 from tickframe.functions.times import Grid, instant, last_millisecond
 from tickframe.operators.bars import latest_points, one_point_metrics
 from tickframe.operators.blocks import (
@@ -98,16 +99,14 @@ def fill_points(
     Only the newest point of each window is shuffled; the points themselves pass straight through.
     """
     newest = latest_points(points.drop("is_gap_fill"), length, keys, tie_break)
-    fills = fills_as_points(_cut_for_filling(newest, keys, Grid(length), policy, history=0), policy)
+    fills = fills_as_points(cut_for_filling(newest, keys, Grid(length), policy), policy)
     flagged = points if "is_gap_fill" in points.columns else points.withColumn("is_gap_fill", F.lit(False))
     return flagged.unionByName(fills)
 
 
-def fill_bars(
-    bars: DataFrame, bar_length: timedelta, policy: FillPolicy, keys: Sequence[str] = SERIES
-) -> DataFrame:
+def fill_bars(bars: DataFrame, bar_length: timedelta, policy: FillPolicy, keys: Sequence[str] = SERIES) -> DataFrame:
     """The bars that the filled points would give, without making those points."""
-    return filled_blocks(bars, keys, Grid(bar_length), policy, history=0).stitch()
+    return fill_blocks(cut_for_filling(bars, keys, Grid(bar_length), policy), policy).stitch()
 
 
 def suppress_early_values(points: DataFrame, start: datetime) -> DataFrame:
@@ -115,38 +114,45 @@ def suppress_early_values(points: DataFrame, start: datetime) -> DataFrame:
     return points.where(F.col("ts") > instant(start))
 
 
-def filled_blocks(bars: DataFrame, keys: Sequence[str], grid: Grid, policy: FillPolicy, history: int) -> Blocks:
-    """Filled bars, left in blocks with ``history`` buckets to spare for the next operator."""
-    return fill_blocks(_cut_for_filling(bars, keys, grid, policy, history), policy, history)
-
+def fill_blocks(
+    blocks: Blocks, policy: FillPolicy, history: int = 0, aggregates: Mapping[str, Column] | None = None
+) -> Blocks:
+    """Add a bar of one fill for each empty bucket, leaving ``history`` buckets for the next operator.
 
-def fill_blocks(blocks: Blocks, policy: FillPolicy, history: int = 0) -> Blocks:
-    """Add a bar of one fill for each empty bucket. Columns that aren't standard are null in such a bar."""
+    ``aggregates`` are the caller's own bar aggregates. They see a fill as a point with ``ts``, ``value`` and
+    ``is_gap_fill``. Any other column that isn't standard is null in a filled bar.
+    """
     rows = _repeat_over_gaps(blocks, policy, history)
-    stamp = last_millisecond(blocks.grid.start(F.col(BUCKET) + 1))
-    of_one_fill = one_point_metrics(_fill_value(rows, "bar_last"), stamp, is_fill=True)
+    fill = _fill_point(rows, blocks.grid, "bar_last")
+    of_one_fill = one_point_metrics(fill["value"], fill["ts"], is_fill=True)
     place = (*blocks.identity, BLOCK_END, BUCKET)
-    metrics = [
-        F.when(F.col(FILLED), of_one_fill.get(name)).otherwise(F.col(name)).alias(name)
+    if aggregates:
+        own = {f"{name}_of_fill": column for name, column in aggregates.items()}
+        each_row = rows.withColumn("bar", F.struct("*")).withColumns(fill).groupBy(*place)
+        rows = each_row.agg(F.first("bar").alias("bar"), *named(own)).select("bar.*", *own)
+        of_one_fill.update(zip(aggregates, map(F.col, own)))
+    metrics = {
+        name: F.when(F.col(FILLED), of_one_fill.get(name)).otherwise(F.col(name))
         for name in blocks.rows.columns
         if name not in place
-    ]
-    return Blocks(rows.select(*place, *metrics), blocks.keys, blocks.grid, history)
+    }
+    return Blocks(rows.select(*place, *named(metrics)), blocks.keys, blocks.grid, history)
 
 
 def fills_as_points(newest: Blocks, policy: FillPolicy) -> DataFrame:
     """The fills alone, from blocks that hold the newest point of each window."""
     rows = _repeat_over_gaps(newest, policy, history=0).where(FILLED)
-    made_up = {
-        "ts": last_millisecond(newest.grid.start(F.col(BUCKET) + 1)),
-        "value": _fill_value(rows, "value"),
-        "is_gap_fill": F.lit(True),
-    }
-    return rows.withColumns(made_up).drop(BUCKET, BLOCK_START, BLOCK_END, FILLED, ZEROED)
+    fills = rows.withColumns(_fill_point(rows, newest.grid, "value"))
+    return fills.drop(BUCKET, BLOCK_START, BLOCK_END, FILLED, ZEROED)
 
 
-def _fill_value(rows: DataFrame, name: str) -> Column:
-    return F.when(F.col(ZEROED), F.lit(0).cast(rows.schema[name].dataType)).otherwise(F.col(name))
+def _fill_point(rows: DataFrame, grid: Grid, last_value: str) -> dict[str, Column]:
+    zero = F.lit(0).cast(rows.schema[last_value].dataType)
+    return {
+        "ts": last_millisecond(grid.start(F.col(BUCKET) + 1)),
+        "value": F.when(F.col(ZEROED), zero).otherwise(F.col(last_value)),
+        "is_gap_fill": F.lit(True),
+    }
 
 
 def _repeat_over_gaps(blocks: Blocks, policy: FillPolicy, history: int) -> DataFrame:
@@ -156,7 +162,7 @@ def _repeat_over_gaps(blocks: Blocks, policy: FillPolicy, history: int) -> DataF
     last_fill = F.least(before_next, policy.last_bucket(blocks.grid, bucket), F.col(BLOCK_END) - 1)
     extent = {"first": F.greatest(bucket, F.col(BLOCK_START) - history), "last": F.greatest(bucket, last_fill)}
     rows = (
-        blocks.rows.withColumn("extent", F.struct(*(column.alias(name) for name, column in extent.items())))
+        blocks.rows.withColumn("extent", F.struct(*named(extent)))
         .where(F.col("extent.first") <= F.col("extent.last"))
         .withColumn("covered", F.explode(F.sequence("extent.first", "extent.last")))
         .withColumns({FILLED: F.col("covered") != bucket, BUCKET: F.col("covered")})
@@ -167,7 +173,7 @@ def _repeat_over_gaps(blocks: Blocks, policy: FillPolicy, history: int) -> DataF
     return rows.withColumn(ZEROED, F.lit(not policy.carry))
 
 
-def _cut_for_filling(bars: DataFrame, keys: Sequence[str], grid: Grid, policy: FillPolicy, history: int) -> Blocks:
+def cut_for_filling(bars: DataFrame, keys: Sequence[str], grid: Grid, policy: FillPolicy, history: int = 0) -> Blocks:
     """Cut bars so that every block holds the bar that its first gap is filled from.
 
     For a short limit, a longer history does that for free. Otherwise a gap may cover many blocks, and each

@@ -22,13 +22,17 @@ def _close() -> Column:
     return F.col("bar_last").cast("double")
 
 
+def _origin(frame: Frame) -> Column:
+    return frame.anchor(_close())
+
+
 def _tick_mean(frame: Frame) -> Column:
     return frame.sum(F.col("bar_sum").cast("double")) / frame.sum(F.col("data_point_count"))
 
 
 def _deviation(frame: Frame) -> Column:
     """Measured from a close inside the frame, so that equal closes give exactly 0 at any price level."""
-    offset = _close() - frame.anchor(_close())
+    offset = _close() - frame.shared(_origin)
     count = frame.shared(Frame.count)
     mean = frame.sum(offset) / count
     return F.sqrt(F.greatest(frame.sum(offset * offset) / count - mean * mean, F.lit(0.0)))
@@ -92,8 +96,8 @@ class _ExponentialMean:
         decay = 1.0 - self.alpha
         if decay**frame.steps < SMALLEST_SAFE_WEIGHT:
             return frame.fold(_close(), self._of_array)
-        origin = frame.anchor(_close())
-        weight = F.pow(F.lit(decay), frame.steps - frame.position())
+        origin = frame.shared(_origin)
+        weight = F.pow(F.lit(decay), frame.steps - frame.shared(Frame.position))
         return origin + frame.sum(weight * (_close() - origin)) / frame.sum(weight)
 
     def _of_array(self, closes: Column) -> Column:

@@ -12,7 +12,7 @@ from tickframe.columns import SERIES
 from tickframe.functions.times import SECOND, Grid
 from tickframe.operators.bars import bars
 from tickframe.operators.blocks import Blocks
-from tickframe.operators.gap_fill import FillPolicy, fill_blocks, filled_blocks
+from tickframe.operators.gap_fill import FillPolicy, cut_for_filling, fill_blocks
 from tickframe.operators.indicators import DEFAULT_INDICATORS
 from tickframe.operators.rolling import RollingMetric, roll_blocks
 
@@ -57,17 +57,20 @@ def compute_metrics(
     There are two shuffles: one of partial bars, and one of finished bars into time blocks.
     """
     plain = bars(points, settings.bar_length, keys, settings.aggregates)
+    history = settings.steps - 1
     if settings.fill:
-        blocks = filled_blocks(plain, keys, settings.grid, settings.fill, settings.steps - 1)
+        with_gaps = cut_for_filling(plain, keys, settings.grid, settings.fill, history)
+        blocks = fill_blocks(with_gaps, settings.fill, history, settings.aggregates)
     else:
-        blocks = Blocks.cut(plain, keys, settings.grid, settings.steps - 1).shuffled()
+        blocks = Blocks.cut(plain, keys, settings.grid, history).shuffled()
     return roll_blocks(blocks, settings.steps, settings.indicators).stitch()
 
 
 def metrics_of_blocks(blocks: Blocks, settings: MetricSettings) -> Blocks:
     """``compute_metrics`` for plain bars in blocks with at least ``settings.reach`` buckets of history."""
     if settings.fill:
-        blocks = fill_blocks(blocks, settings.fill, blocks.history_after(settings.fill.reach(blocks.grid)))
+        history = blocks.history_after(settings.fill.reach(blocks.grid))
+        blocks = fill_blocks(blocks, settings.fill, history, settings.aggregates)
     return roll_blocks(blocks, settings.steps, settings.indicators)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickframe.columns import SERIES, published_name
 from tickframe.functions import entries
-from tickframe.functions.evaluation import once
+from tickframe.functions.projections import once
 from tickframe.functions.times import MILLISECOND, Grid, shift
 from tickframe.operators.metrics import metric_columns
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickframe.columns import SERIES
 from tickframe.functions import readings
 from tickframe.functions.numbers import is_finite
+from tickframe.functions.projections import named
 from tickframe.functions.times import EPOCH, instant
 from tickframe.operators.bars import per_window
 from tickframe.storage import save
@@ -70,7 +71,7 @@ def numeric_points(records: DataFrame, extra: Mapping[str, Column] | None = None
         "ts",
         readings.numeric_value().alias("value"),
         F.col("is_gap_fill").eqNullSafe(True).alias("is_gap_fill"),
-        *(column.alias(name) for name, column in (extra or {}).items()),
+        *named(extra or {}),
     )
 
 

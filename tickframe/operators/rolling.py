@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tickframe.columns import SERIES
 from tickframe.functions.numbers import floor_div
+from tickframe.functions.projections import named
 from tickframe.functions.times import Grid
 from tickframe.operators.blocks import BLOCK_END, BLOCK_START, BUCKET, Blocks
 
@@ -35,9 +36,9 @@ Running = Callable[[Aggregate, Column], Column]
 class Frame:
     """What a rolling metric can ask about the frame of the current bar.
 
-    Each method returns an ordinary Column. Equal requests from different metrics are computed once. The
-    results of the positional methods (``previous``, ``following``, ``anchor``, ``position``) may be passed to
-    the aggregating ones.
+    Each method returns an ordinary Column, and notes in ``passes`` the window expression behind it, so that all
+    metrics share the same sorts. The results of the positional methods (``following``, ``anchor``, ``position``)
+    may be passed to the aggregating ones.
     """
 
     def __init__(self, identity: Sequence[str], steps: int) -> None:
@@ -49,7 +50,6 @@ class Frame:
         self._newer_part = self._forwards.rowsBetween(Window.unboundedPreceding, 0)
         backwards = tile.orderBy(F.pmod(BUCKET, F.lit(steps)).desc(), IS_COPY)
         self._older_part = backwards.rowsBetween(Window.unboundedPreceding, 0)
-        self._names: dict[str, str] = {}
         self._shared: dict[Callable, Column] = {}
         self.passes: dict[str, dict[str, Column]] = {"positional": {}, "newer": {}, "older": {}}
 
@@ -69,7 +69,7 @@ class Frame:
         return self._request("positional", F.lead(value).over(self._forwards))
 
     def anchor(self, value: Column) -> Column:
-        """``value`` at one bar of the frame, the same for all its bars: a safe origin for differences."""
+        """``value``, which is never null, at one fixed bar of the frame: a safe origin for differences."""
         own = F.when(self._is_own, value)
         return self._request("positional", F.first(own, ignorenulls=True).over(self._whole_tile))
 
@@ -132,8 +132,8 @@ class Frame:
         return self.older(summary), self.newer(summary)
 
     def _request(self, stage: str, column: Column) -> Column:
-        name = self._names.setdefault(str(column), f"{stage}_{len(self._names)}")
-        self.passes[stage].setdefault(name, column)
+        name = f"{stage}_{len(self.passes[stage])}"
+        self.passes[stage][name] = column
         return F.col(name)
 
 
@@ -166,6 +166,5 @@ def roll_blocks(blocks: Blocks, steps: int, metrics: Sequence[RollingMetric]) ->
     for columns in frame.passes.values():
         rows = rows.withColumns(columns)
     own = rows.where(~F.col(IS_COPY) & (F.col(BUCKET) >= first_bucket))
-    named = [column.alias(name) for name, column in results.items()]
     kept = [name for name in blocks.rows.columns if name not in results]
-    return blocks.with_rows(own.select(*kept, *named), used=steps - 1)
+    return blocks.with_rows(own.select(*kept, *named(results)), used=steps - 1)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.columns import SERIES, SPAN
-from tickframe.functions.evaluation import once
+from tickframe.functions.projections import once
 from tickframe.functions.times import Grid, micros, shift
 from tickframe.operators.blocks import BLOCK_START, BUCKET, Blocks
 

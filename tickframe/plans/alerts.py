@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.functions.signals import RsiBounds
+from tickframe.functions.times import MILLISECOND
 from tickframe.model.store import ModelStore
 from tickframe.model.thresholds import DEFAULT_THRESHOLD
 from tickframe.model.windows import WindowSettings
@@ -19,13 +22,16 @@ from tickframe.plans.live_metrics import start_live_metrics
 from tickframe.plans.live_scores import start_live_scores
 from tickframe.sources.messages import METRIC_BODY, PRICE_BODY, SCORE_BODY
 from tickframe.streaming.clock import Lateness
-from tickframe.streaming.run import StreamRun
+from tickframe.streaming.run import StreamRun, start_all
 from tickframe.streaming.sinks import FolderSink
 from tickframe.streaming.ticks import TickFeed
 from tickframe.streaming.windows import MetricFeed
 
 BODIES = {"prices": PRICE_BODY, "metrics": METRIC_BODY.from_own_job(), "reconerr": SCORE_BODY.from_own_job()}
 
+# The metrics stage publishes whole windows in time order, so the scoring stage need not wait for stragglers.
+IN_ORDER = Lateness(allowed=MILLISECOND, disorder=timedelta(0))
+
 
 @dataclass(frozen=True)
 class AlertChain:
@@ -51,24 +57,25 @@ class AlertChain:
 
         In a run that ends by itself, a stage starts when the stage that feeds it has ended.
         """
+        self.store.ensure_models(ticks.sparkSession, self.bootstrap)
+        return start_all(self._stages(ticks, run))
+
+    def _stages(self, ticks: DataFrame, run: StreamRun) -> Iterator[StreamingQuery]:
         spark = ticks.sparkSession
-        self.store.ensure_models(spark, self.bootstrap)
         metrics, scores = FolderSink(f"{self.folder}/topics/metrics"), FolderSink(f"{self.folder}/topics/scores")
+        tick_feed = TickFeed(ticks, lateness=self.lateness)
+        metric_feed = MetricFeed(metrics.stream(spark), body=BODIES["metrics"], lateness=IN_ORDER)
 
         def feeding(query: StreamingQuery) -> StreamingQuery:
             if run.interval is None:
                 query.awaitTermination()
             return query
 
-        tick_feed = TickFeed(ticks, lateness=self.lateness)
-        metric_feed = MetricFeed(metrics.stream(spark), body=BODIES["metrics"], lateness=self.lateness)
-        return [
-            self.archive("prices").start(ticks, run.stage("archive-prices")),
-            feeding(start_live_metrics(tick_feed, metrics, run.stage("metrics"), self.metrics)),
-            self.archive("metrics").start(metrics.stream(spark), run.stage("archive-metrics")),
-            feeding(start_live_scores(metric_feed, self.store, scores, run.stage("scores"), self.windows)),
-            self.archive("reconerr").start(scores.stream(spark), run.stage("archive-errors")),
-        ]
+        yield self.archive("prices").start(ticks, run.stage("archive-prices"))
+        yield feeding(start_live_metrics(tick_feed, metrics, run.stage("metrics"), self.metrics))
+        yield self.archive("metrics").start(metrics.stream(spark), run.stage("archive-metrics"))
+        yield feeding(start_live_scores(metric_feed, self.store, scores, run.stage("scores"), self.windows))
+        yield self.archive("reconerr").start(scores.stream(spark), run.stage("archive-errors"))
 
     def alerts(self, spark: SparkSession) -> DataFrame:
         """Each archived bar's RSI signals and, where its window was ``scored``, the model's verdict."""

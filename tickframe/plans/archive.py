@@ -15,7 +15,7 @@ from tickframe.functions.times import DAY, utc_date
 from tickframe.sources import schemas
 from tickframe.sources.messages import METRIC_BODY, PRICE_BODY, SCORE_BODY, Body, decode
 from tickframe.sources.tables import stream_files
-from tickframe.streaming.run import StreamRun
+from tickframe.streaming.run import StreamRun, start_all
 
 # The declared body of each archive, by the table's name.
 BODIES: Mapping[str, Body] = {"prices": PRICE_BODY, "metrics": METRIC_BODY, "reconerr": SCORE_BODY}
@@ -73,6 +73,8 @@ def start_archives(
     routes = [Route.parse(mapping) for mapping in mappings]
     if not len(routes) == len({route.label for route in routes}) == len({route.table for route in routes}):
         raise ValueError("each mapping needs a label and a table of its own")
-    archives = {route: Archive.at(route.table, bodies) for route in routes}
-    streams = {route: stream_files(spark, route.source, schemas.MESSAGES) for route in routes}
-    return [archives[route].start(streams[route], run.stage(route.label)) for route in routes]
+    archives = [Archive.at(route.table, bodies) for route in routes]
+    return start_all(
+        archive.start(stream_files(spark, route.source, schemas.MESSAGES), run.stage(route.label))
+        for route, archive in zip(routes, archives)
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -23,6 +24,8 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_OVERRIDING = threading.RLock()
+
 
 def build_session(
     name: str = "tickframe", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -39,17 +42,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a ``with`` block, then restore the caller's."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
+    with _OVERRIDING:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            _apply(spark, settings)
+            yield
+        finally:
+            _apply(spark, before)
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
             spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
 
 
 @contextmanager

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tickframe.columns import SYMBOL, published_name
 from tickframe.functions import entries
-from tickframe.functions.evaluation import once
 from tickframe.functions.numbers import finite_or_null
+from tickframe.functions.projections import once
 from tickframe.functions.times import last_millisecond
 from tickframe.operators.metrics import metric_columns
 from tickframe.operators.nested import LOWER, NESTED_KEYS, UPPER

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickframe import storage
 from tickframe.columns import SERIES
-from tickframe.functions.evaluation import once
+from tickframe.functions.projections import once
 from tickframe.functions.times import HOUR, Grid
 from tickframe.operators.features import EXAMPLE_SCHEMA, SPAN_MS
 from tickframe.operators.snapshots import snapshots_in_parts

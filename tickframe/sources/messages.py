@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.columns import METRIC_TYPES, published_name
-from tickframe.functions.evaluation import once
 from tickframe.functions.numbers import finite_or_null, parse_decimal, parse_whole
+from tickframe.functions.projections import once
 from tickframe.functions.times import MILLISECOND, shift
 
 PARSERS = {"double": parse_decimal, "bigint": parse_whole, "string": lambda text: text}

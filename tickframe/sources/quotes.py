@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.functions.evaluation import once
 from tickframe.functions.numbers import parse_decimal
+from tickframe.functions.projections import once
 from tickframe.functions.times import MILLISECOND, Grid
 from tickframe.operators.points import keep_series
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
@@ -84,11 +85,23 @@ class StreamRun:
         return f"{self.checkpoint}/heartbeats"
 
 
+def start_all(starting: Iterable[StreamingQuery]) -> list[StreamingQuery]:
+    """Collect queries as a generator starts them. If it fails, those already running are stopped."""
+    queries = []
+    with ExitStack() as on_failure:
+        for query in starting:
+            on_failure.callback(query.stop)
+            queries.append(query)
+        on_failure.pop_all()
+    return queries
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until the queries have ended. If one fails, the others are stopped and its error is raised."""
+    running = queries
     try:
-        while not all([query.awaitTermination(POLL_SECONDS) for query in queries]):
-            continue
+        while running:
+            running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
     finally:
         for query in queries:
             query.stop()
