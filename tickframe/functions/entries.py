@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from tickframe.functions.projections import in_one_field
+
 VALUE_FIELDS = {
     "str_data": "string",
     "dbl_data": "double",
@@ -23,9 +25,7 @@ def field_for(kind: DataType | str) -> str:
 
 
 def make_entry(metric: str, value: Column, kind: DataType) -> Column:
-    used = field_for(kind)
-    fields = ((value if name == used else F.lit(None)).cast(held).alias(name) for name, held in VALUE_FIELDS.items())
-    return F.struct(F.lit(metric).alias("metric"), *fields)
+    return F.struct(F.lit(metric).alias("metric"), *in_one_field(value, field_for(kind), VALUE_FIELDS))
 
 
 def fields_in_use(entry: Column) -> Column:

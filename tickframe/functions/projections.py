@@ -12,6 +12,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def in_one_field(value: Column, chosen: str, types: Mapping[str, str]) -> list[Column]:
+    """The fields of a tagged value: ``chosen`` holds ``value``, and the others are typed nulls."""
+    return [(value if name == chosen else F.lit(None)).cast(kind).alias(name) for name, kind in types.items()]
+
+
 def once(costly: Column) -> Column:
     """``costly`` as a top-level column that is computed a single time per row.
 

@@ -4,14 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tickframe.functions.numbers import parse_decimal
+from tickframe.functions.projections import in_one_field
+
+FIELD_TYPES = {
+    "double_val": "double",
+    "int_val": "int",
+    "float_val": "float",
+    "long_val": "bigint",
+    "num_as_string": "string",
+    "categorical_val": "string",
+}
+READING_TYPE = f"struct<{','.join(f'{name}:{kind}' for name, kind in FIELD_TYPES.items())}>"
 
 # Where several fields are set, the first one in this order counts.
 BINARY_FIELDS = ("double_val", "float_val", "long_val", "int_val")
 FIELDS = (*BINARY_FIELDS, "num_as_string", "categorical_val")
 
 
+def make_reading(value: Column, kind: DataType) -> Column:
+    """Text is a category. Numbers without a field of their own, such as decimals, are kept as text."""
+    field_by_type = {held: name for name, held in FIELD_TYPES.items() if name != "num_as_string"}
+    return F.struct(*in_one_field(value, field_by_type.get(kind.simpleString(), "num_as_string"), FIELD_TYPES))
+
+
 def field(name: str) -> Column:
     return F.col("reading")[name]
 

@@ -7,6 +7,7 @@ that many times cheaper to shuffle or store. Long stretches come as several over
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -41,7 +42,7 @@ def extreme_rows(metrics: DataFrame, settings: WindowSettings, allow_missing: bo
     if lacking := [name for name in settings.features if name not in metrics.columns]:
         raise ValueError(f"the input has no feature {', '.join(lacking)}")
     complete = () if allow_missing else map(is_finite, settings.features)
-    return metrics.where(reduce(Column.__and__, complete, settings.bounds.extreme()))
+    return metrics.where(reduce(operator.and_, complete, settings.bounds.extreme()))
 
 
 def single_steps(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -47,7 +48,7 @@ def rejection_reason() -> Column:
 
 def valid_records(records: DataFrame) -> DataFrame:
     """The records that break no rule. The checks on keys and times reach the scan."""
-    return records.where(reduce(Column.__and__, _rules().values()))
+    return records.where(reduce(operator.and_, _rules().values()))
 
 
 @dataclass(frozen=True)
@@ -77,12 +78,8 @@ def numeric_points(records: DataFrame, extra: Mapping[str, Column] | None = None
 
 def nested_points(points: DataFrame) -> DataFrame:
     """The inverse of ``numeric_points``: ``value`` moves to the field of ``reading`` that fits its type."""
-    held_in = {"double": "double_val", "int": "int_val", "float": "float_val", "bigint": "long_val"}
-    kinds = {**{name: kind for kind, name in held_in.items()}, "num_as_string": "string", "categorical_val": "string"}
-    kind = points.schema["value"].dataType.simpleString()
-    used = "categorical_val" if kind == "string" else held_in.get(kind, "num_as_string")
-    fields = ((F.col("value") if name == used else F.lit(None)).cast(kinds[name]).alias(name) for name in kinds)
-    return points.withColumn("reading", F.struct(*fields)).drop("value")
+    reading = readings.make_reading(F.col("value"), points.schema["value"].dataType)
+    return points.withColumn("reading", reading).drop("value")
 
 
 def finite_points(points: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -79,7 +80,7 @@ def decode(messages: DataFrame, body: Body) -> DataFrame:
     timed = messages.where(F.col("attr_timestamp").rlike(rf"\A\d{{1,{body.time_digits}}}\z"))
     # Nearly every body parses straight to its declared types. Only the others take the slower, forgiving way.
     typed = timed.withColumn("typed", once(_parse(body, [field.kind for field in body.fields])))
-    is_whole = reduce(Column.__and__, (F.get("typed", 0)[field.name].isNotNull() for field in body.fields), F.lit(True))
+    is_whole = reduce(operator.and_, (F.get("typed", 0)[field.name].isNotNull() for field in body.fields), F.lit(True))
     parsed = typed.withColumn("bodies", once(F.when(is_whole, F.col("typed")).otherwise(_parse_forgivingly(body))))
     record = F.get("bodies", 0)
     symbol = record[body.symbol_field]
@@ -87,7 +88,7 @@ def decode(messages: DataFrame, body: Body) -> DataFrame:
     def value(field: Field) -> Column:
         return finite_or_null(record[field.name]) if field.kind == "double" else record[field.name]
 
-    return parsed.where((F.size("bodies") == 1) & (F.schema_of_variant(symbol) == "STRING")).select(
+    return parsed.where((F.size("bodies") == 2) & (F.schema_of_variant(symbol) == "STRING")).select(
         "message_id",
         "publish_time",
         symbol.try_cast("string").alias("symbol"),
@@ -97,13 +98,13 @@ def decode(messages: DataFrame, body: Body) -> DataFrame:
 
 
 def _parse(body: Body, kinds: Sequence[str]) -> Column:
-    """The payload as a list of one object, so that anything after the closing brace makes it invalid.
+    """The list ``[payload, null]``. On its own, a payload would be accepted whatever follows its closing brace.
 
     The symbol is read as a variant, which keeps its JSON type; as a string it would accept numbers and objects.
     """
     fields = "".join(f", `{field.name}`: {kind}" for field, kind in zip(body.fields, kinds))
     schema = f"array<struct<`{body.symbol_field}`: variant{fields}>>"
-    return F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), schema, {"allowSingleQuotes": "false"})
+    return F.from_json(F.concat(F.lit("["), "payload", F.lit(",null]")), schema, {"allowSingleQuotes": "false"})
 
 
 def _parse_forgivingly(body: Body) -> Column:

@@ -6,6 +6,7 @@ rejected line can be reported exactly as it was written.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from functools import reduce
 
@@ -17,12 +18,18 @@ from tickframe.functions.projections import once
 from tickframe.functions.times import MILLISECOND, Grid
 from tickframe.operators.points import keep_series
 
-QUOTE_SCHEMA = "ticker string, time string, ask string, bid string, ask_volume string, bid_volume string"
-NUMBERS = ("ask", "bid", "ask_volume", "bid_volume")
-CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+QUOTE_SCHEMA = {
+    "ticker": "string",
+    "time": "timestamp",
+    "ask": "double",
+    "bid": "double",
+    "ask_volume": "double",
+    "bid_volume": "double",
+}
+NUMBERS = tuple(name for name, kind in QUOTE_SCHEMA.items() if kind == "double")
 
 FIELD_PATTERN = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-LINE_PATTERN = rf"\A{FIELD_PATTERN}(?:,{FIELD_PATTERN}){{0,5}}\z"
+LINE_PATTERN = rf"\A{FIELD_PATTERN}(?:,{FIELD_PATTERN}){{0,{len(QUOTE_SCHEMA) - 1}}}\z"
 TIME_PATTERN = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{6}\z"
 
 
@@ -36,29 +43,39 @@ def read_lines(spark: SparkSession, path: str, file_format: str = "csv") -> Data
 
 def parse_quotes(lines: DataFrame) -> DataFrame:
     """Add ``ticker``, ``ts``, the four numbers and ``reason``, which is null for a good line. Skips empty lines."""
-    split = lines.where("raw_line != ''").withColumn("fields", once(F.from_csv("raw_line", QUOTE_SCHEMA, CSV_OPTIONS)))
-
-    def text(name: str) -> Column:
-        return F.coalesce(F.col("fields")[name], F.lit(""))
-
-    time = F.when(text("time").rlike(TIME_PATTERN), F.concat(text("time"), F.lit("Z")).try_cast("timestamp"))
-    values = F.struct(time.alias("time"), *(parse_decimal(text(name)).alias(name) for name in NUMBERS))
+    parsers = {"string": lambda text: text, "timestamp": _parse_time, "double": parse_decimal}
+    texts = {name: F.coalesce(F.get("fields", place), F.lit("")) for place, name in enumerate(QUOTE_SCHEMA)}
+    typed = F.struct(*(parsers[kind](texts[name]).alias(name) for name, kind in QUOTE_SCHEMA.items()))
     quote = F.col("quote")
     reason = (
-        F.when(~F.col("raw_line").rlike(LINE_PATTERN), "bad_shape")
-        .when(text("ticker") == "", "no_ticker")
+        F.when(F.col("fields").isNull() | (F.size("fields") > len(QUOTE_SCHEMA)), "bad_shape")
+        .when(quote["ticker"] == "", "no_ticker")
         .when(quote["time"].isNull(), "bad_time")
-        .when(reduce(Column.__or__, ((text(name) != "") & quote[name].isNull() for name in NUMBERS)), "bad_number")
+        .when(reduce(operator.or_, ((texts[name] != "") & quote[name].isNull() for name in NUMBERS)), "bad_number")
     )
-    return split.withColumn("quote", once(values)).select(
+    split = lines.where("raw_line != ''").withColumn("fields", once(_split(F.col("raw_line"))))
+    return split.withColumn("quote", once(typed)).select(
         *lines.columns,
-        text("ticker").alias("ticker"),
+        *(quote[name].alias(name) for name in ("ticker", *NUMBERS)),
         Grid(MILLISECOND).floor(quote["time"]).alias("ts"),
-        *(quote[name].alias(name) for name in NUMBERS),
         once(reason).alias("reason"),
     )
 
 
+def _split(line: Column) -> Column:
+    """The fields of a line; null if its quoting is broken.
+
+    ``from_csv`` is too forgiving here: it repairs stray quotes and drops what precedes a byte order mark.
+    """
+    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD_PATTERN}),"))
+    unquoted = F.transform(written, lambda field: F.regexp_replace(field, r'\A"|"\z|"(")', "$1"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(LINE_PATTERN), unquoted)
+
+
+def _parse_time(text: Column) -> Column:
+    return F.when(text.rlike(TIME_PATTERN), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+
+
 def quote_points(quotes: DataFrame, tickers: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """One point per number of each good quote, under the minor keys ASK, BID, ASK_VOLUME and BID_VOLUME."""
     good = keep_series(quotes.where(F.col("reason").isNull()), "ticker", tickers)

@@ -1,17 +1,16 @@
 """Declared schemas of the input tables and streams."""
 
 from tickframe.columns import METRIC_TYPES
+from tickframe.functions.readings import READING_TYPE
 from tickframe.operators.nested import NESTED_SCHEMA
 
 # A broker's envelope. A redelivered message repeats every column; event time travels outside the JSON body.
 MESSAGES = "message_id bigint, publish_time timestamp, attr_timestamp string, payload string"
 
-POINT_RECORDS = """
-    record_id bigint, major_key string, minor_key string, ts timestamp,
-    reading struct<double_val:double, int_val:int, float_val:float, long_val:bigint,
-                   num_as_string:string, categorical_val:string>,
-    metadata array<struct<name:string, value:string>>, is_gap_fill boolean
-"""
+POINT_RECORDS = (
+    f"record_id bigint, major_key string, minor_key string, ts timestamp, reading {READING_TYPE}, "
+    "metadata array<struct<name:string,value:string>>, is_gap_fill boolean"
+)
 
 METRIC_COLUMNS = ", ".join(f"{name} {kind}" for name, kind in METRIC_TYPES.items())
 
