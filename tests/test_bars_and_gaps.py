@@ -9,7 +9,7 @@ from tests.comparison import assert_same_rows
 from tests.helpers import at, frame_of, listed, one_series, points_of
 from tickframe.columns import BAR_METRICS
 from tickframe.functions.times import DAY, SECOND
-from tickframe.operators.bars import bars, collapse_repeats, single_point_bars
+from tickframe.operators.bars import bars, single_point_bars
 from tickframe.operators.gap_fill import Exclusions, FillPolicy, fill_bars, fill_points, suppress_early_values
 
 
@@ -34,9 +34,7 @@ def test_decimal_values_stay_exact_through_bars_and_fills(spark):
     assert listed(filled, "window_start", "bar_sum") == [(0, Decimal("0.3")), (1, Decimal(0))]
 
 
-def test_shortcuts_give_the_same_bars(spark):
-    repeated = one_series(spark, [(0, 1.0), (0, 1.0), (0.5, 4.0), (3, 2.0)])
-    assert_same_rows(bars(collapse_repeats(repeated), SECOND), bars(repeated, SECOND))
+def test_single_points_give_the_same_bars_without_a_shuffle(spark):
     sparse = one_series(spark, [(0.5, 4.0), (3, 2.0)])
     assert_same_rows(single_point_bars(sparse, SECOND), bars(sparse, SECOND))
 

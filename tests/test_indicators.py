@@ -93,7 +93,7 @@ def test_pandas_functions_can_serve_as_aggregates_and_metrics(spark):
         return frames.str[0]
 
     points = one_series(spark, [(0, 5.0), (0.5, 3.0), (1, 6.0)])
-    plain = bars(points, SECOND, pandas_extra={"spread": spread("value")})
+    plain = bars(points, SECOND, summaries=[lambda rows, bar: rows.groupBy(*bar).agg(spread("value").alias("spread"))])
     rolled = rolling(plain, SECOND, 2 * SECOND, [lambda frame: {"oldest": frame.fold(F.col("bar_last"), oldest)}])
     assert listed(rolled, "window_start", "spread", "oldest") == [(0, 2, 3), (1, 0, 3)]
 

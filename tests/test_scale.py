@@ -13,6 +13,7 @@ from tickframe.operators.bars import bars
 from tickframe.operators.blocks import Blocks, block_size
 from tickframe.queries import bars as bar_queries
 from tickframe.queries import bars_sql, explore, explore_sql, indicators, ingest, models, multiseries, multiseries_sql
+from tickframe.session import overridden
 
 
 @pytest.mark.parametrize(
@@ -64,6 +65,20 @@ def test_results_are_the_same_when_nothing_may_be_broadcast(spark, awkward_dir,
     assert_same_rows(result, run_sql(awkward_dir, statement))
 
 
+def test_medians_are_the_same_when_bars_are_too_large_for_memory(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(distributions, "LARGEST_IN_MEMORY_GROUP", 30)
+    expected = run_sql(awkward_dir, bars_sql.MEDIAN_AND_TIME_WEIGHTED_BARS)
+    assert_same_rows(bar_queries.custom_bar_aggregate(spark, awkward_dir), expected)
+
+
+@pytest.mark.parametrize("partitions", ["3", "150"])
+def test_returns_are_the_same_however_the_series_are_sliced(spark, awkward_dir, partitions):
+    slicing = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with overridden(spark, slicing):
+        result = explore.returns_distribution(spark, awkward_dir)
+    assert_same_rows(result, run_sql(awkward_dir, explore_sql.RETURN_DISTRIBUTIONS))
+
+
 @pytest.mark.parametrize("accuracy", [5, 100, 10_000])
 def test_quantiles_are_exact_however_coarse_the_sketch(spark, accuracy):
     random = np.random.default_rng(1)

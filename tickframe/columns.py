@@ -38,6 +38,9 @@ METRIC_TYPES = {name: "bigint" if name in WHOLE_METRICS else "double" for name i
 
 RSI = "relative_strength_indicator"
 
+# In a table of tallied values: how many equal values a row stands for.
+COPIES = "copies"
+
 
 def published_name(column: str) -> str:
     """A metric's name in messages, nested rows and features: ``bar_last`` is ``LAST``."""

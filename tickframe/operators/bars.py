@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.columns import SERIES
 from tickframe.functions.projections import named
 from tickframe.functions.times import Grid, shift
 
-COPIES = "copies"
+# An aggregate that needs a plan of its own: from points and the columns that identify a bar to one row per bar.
+Summary = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 def bars(
@@ -20,25 +21,32 @@ def bars(
     bar_length: timedelta,
     keys: Sequence[str] = SERIES,
     extra: Mapping[str, Column] | None = None,
-    pandas_extra: Mapping[str, Column] | None = None,
+    summaries: Sequence[Summary] = (),
 ) -> DataFrame:
-    """Aggregate points into bars. ``extra`` names the caller's own aggregates, which join the standard ones.
+    """Aggregate points into bars.
 
     Every standard aggregate is reduced before the shuffle, so a busy series costs the network one row per
-    window and input split, however many points it has. Aggregating pandas UDFs go in ``pandas_extra`` (batch
-    only): Spark must run them in a second aggregation, which hands each of them a bar's points whole.
+    window and input split, however many points it has. ``extra`` names aggregates of the caller's own, which run
+    beside them. ``summaries`` (batch only) are for what a single Column cannot do, such as a pandas aggregate or
+    anything that needs the order of a bar's points.
     """
-    plain = per_window(points, bar_length, keys, {**bar_aggregates(points), **(extra or {})})
-    if not pandas_extra:
-        return plain
-    return plain.join(per_window(points, bar_length, keys, pandas_extra), [*keys, "window_start", "window_end"])
+    result = per_window(points, bar_length, keys, {**bar_aggregates(points), **(extra or {})})
+    bar = [*keys, "window_start", "window_end"]
+    for summarise in summaries:
+        result = result.join(summarise(with_bounds(points, bar_length), bar), bar, "left")
+    return result
+
+
+def with_bounds(points: DataFrame, length: timedelta) -> DataFrame:
+    """Add the bounds of the window that holds each point."""
+    start = Grid(length).floor("ts")
+    return points.withColumns({"window_start": start, "window_end": shift(start, length)})
 
 
 def bar_aggregates(points: DataFrame, only: Column | None = None) -> dict[str, Column]:
     """The standard aggregates of ``points``, or of those among them that satisfy ``only``.
 
-    First and last go by time, then by value, so the order of the input never matters. If there is a
-    ``copies`` column, each row stands for that many equal points.
+    First and last go by time, then by value, so the order of the input never matters.
     """
 
     def chosen(column: Column) -> Column:
@@ -46,16 +54,13 @@ def bar_aggregates(points: DataFrame, only: Column | None = None) -> dict[str, C
 
     value = F.col("value")
     is_fill = F.col("is_gap_fill").eqNullSafe(True) if "is_gap_fill" in points.columns else None
-    if COPIES in points.columns:
-        count, total = F.sum(chosen(F.col(COPIES))), F.sum(chosen(value * F.col(COPIES)))
-    else:
-        count, total = F.count(chosen(value)), F.sum(chosen(value))
+    count = F.count(chosen(value))
     timed = chosen(F.struct("ts", "value"))
     first, last = F.min(timed), F.max(timed)
     all_fills = F.lit(False) if is_fill is None else F.bool_and(chosen(is_fill))
     return {
         "data_point_count": count,
-        "bar_sum": total,
+        "bar_sum": F.sum(chosen(value)),
         "bar_min": F.min(chosen(value)),
         "bar_max": F.max(chosen(value)),
         "bar_first": first["value"],
@@ -79,10 +84,8 @@ def one_point_metrics(value: Column, ts: Column, is_fill: bool) -> dict[str, Col
 
 def single_point_bars(points: DataFrame, bar_length: timedelta, keys: Sequence[str] = SERIES) -> DataFrame:
     """``bars`` without the shuffle, for a derived series that has at most one point per window."""
-    start = Grid(bar_length).floor("ts")
-    bounds = {"window_start": start, "window_end": shift(start, bar_length)}
     metrics = one_point_metrics(F.col("value"), F.col("ts"), is_fill=False)
-    return points.withColumns({**bounds, **metrics}).select(*keys, *bounds, *metrics)
+    return with_bounds(points, bar_length).select(*keys, "window_start", "window_end", *named(metrics))
 
 
 def per_window(
@@ -106,21 +109,3 @@ def latest_points(
     return per_window(points, length, keys, {"point": newest}).select(
         *keys, "window_start", "window_end", "point.*"
     )
-
-
-def collapse_repeats(rows: DataFrame) -> DataFrame:
-    """One row for each set of equal rows, with their number in ``copies``."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
-
-
-def with_holding_time(points: DataFrame, bar_length: timedelta, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Prepare points for time-weighted aggregates.
-
-    ``held_micros`` is how long a value stood: until the next point, or the end of its bar. Repeats are
-    collapsed first, so a flood of copies never reaches the per-bar sort.
-    """
-    grid = Grid(bar_length)
-    distinct = collapse_repeats(points.select(*keys, "ts", "value"))
-    in_bar = Window.partitionBy(grid.floor("ts"), *keys).orderBy("ts", "value")
-    until = F.coalesce(F.lead("ts").over(in_bar), shift(grid.floor("ts"), bar_length))
-    return distinct.withColumn("held_micros", F.unix_micros(until) - F.unix_micros("ts"))

@@ -12,8 +12,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe.columns import COPIES
 from tickframe.functions.times import MINUTE, Grid
-from tickframe.operators.bars import COPIES
+from tickframe.session import shuffle_partitions
 from tickframe.storage import materialize
 
 SLICE = 5 * MINUTE
@@ -27,7 +28,9 @@ def successive_differences(rows: DataFrame, of: Column, keys: Sequence[str], fir
     part of the input.
     """
     levels = rows.select(*keys, "ts", of.alias("level"), F.spark_partition_id().alias("source"))
-    sliced = levels.repartitionByRange(*levels.columns).withColumn("slice", F.spark_partition_id())
+    ranged = levels.repartitionByRange(*levels.columns).withColumn("slice", F.spark_partition_id())
+    # The window below needs a shuffle by slice. Going by number instead of by hash keeps one slice per task.
+    sliced = ranged.repartitionById(shuffle_partitions(rows.sparkSession), "slice")
     in_slice = Window.partitionBy(*keys, "slice").orderBy("ts", "level")
     level, before, after = F.col("level"), F.col("before"), F.col("after")
     neighbours = {"before": F.lag(level).over(in_slice), "after": F.lead(level).over(in_slice)}

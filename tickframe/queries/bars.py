@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.columns import BAR_METRICS, SERIES, SYMBOL
 from tickframe.functions import readings
 from tickframe.functions.times import MINUTE, SECOND
 from tickframe.operators import gap_fill, points, sequences
-from tickframe.operators.bars import COPIES, bars, latest_points, with_holding_time
+from tickframe.operators.bars import bars, latest_points
+from tickframe.operators.distributions import exact_quantiles
 from tickframe.operators.gap_fill import Exclusions, FillPolicy, fill_points
 from tickframe.queries import inputs
 from tickframe.sources.tables import read_table
@@ -47,14 +50,25 @@ def merge_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.select("major_key", "window_start", "name", "value")
 
 
+def median(ticks: DataFrame, bar: Sequence[str]) -> DataFrame:
+    return exact_quantiles(ticks, bar, {"median_value": 0.5})
+
+
+def time_weighted_mean(ticks: DataFrame, bar: Sequence[str]) -> DataFrame:
+    """Each value weighs as long as it stood. Of the values at one instant only the greatest, the last, stands."""
+    standing = ticks.groupBy(*bar, "ts").agg(F.max("value").alias("value"))
+    until = F.coalesce(F.lead("ts").over(Window.partitionBy(*bar).orderBy("ts")), "window_end")
+    held = standing.withColumn("held", F.unix_micros(until) - F.unix_micros("ts"))
+    mean = F.sum(F.col("value") * F.col("held")) / F.sum("held")
+    return held.groupBy(*bar).agg(F.least(F.greatest(mean, F.min("value")), F.max("value")).alias("time_weighted_mean"))
+
+
 def custom_bar_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute bars with two aggregates of the caller's own: the median and the time-weighted mean."""
-    own = {
-        "median_value": F.percentile("value", 0.5, F.col(COPIES)),
-        "time_weighted_mean": F.sum(F.col("value") * F.col("held_micros")) / F.sum("held_micros"),
-    }
-    held = with_holding_time(inputs.ticks(spark, data_dir), MINUTE, SYMBOL)
-    return bars(held, MINUTE, SYMBOL, extra=own).select("symbol", "window_start", "data_point_count", "bar_last", *own)
+    extended = bars(inputs.ticks(spark, data_dir), MINUTE, SYMBOL, summaries=[median, time_weighted_mean])
+    return extended.select(
+        "symbol", "window_start", "data_point_count", "bar_last", "median_value", "time_weighted_mean"
+    )
 
 
 def gap_fill_previous(spark: SparkSession, data_dir: str) -> DataFrame:
