@@ -51,6 +51,7 @@ OPTIONS = {
     "lookback": {"type": seconds, "default": "300"},
     "fill-limit": {"type": seconds, "default": "60"},
     "fill-with": {"choices": ["previous", "zero"], "default": "previous"},
+    "max-delay": {"type": seconds, "help": "how late a point may be; by default only heartbeats close windows"},
     "span": {"type": seconds, "required": True, "help": "length of an example"},
     "stop": {"type": datetime.fromisoformat, "required": True, "help": "fill gaps up to this time"},
     "time": {"type": datetime.fromisoformat, "required": True, "help": "all input before it has arrived"},
@@ -106,7 +107,7 @@ def live_scores(spark: SparkSession, args: Namespace) -> None:
 
 def live_examples(spark: SparkSession, args: Namespace) -> None:
     """A stream of point records to a metrics table, example files and example messages."""
-    feed = PointFeed(stream_files(spark, args.input, schemas.POINT_RECORDS))
+    feed = PointFeed(stream_files(spark, args.input, schemas.POINT_RECORDS), args.max_delay)
     await_all(start_live_examples(feed, _metrics(args), args.span, _run(args), args.table, args.files, args.messages))
 
 
@@ -157,7 +158,7 @@ def bootstrap_examples(spark: SparkSession, args: Namespace) -> None:
 JOBS = {
     live_metrics: ("input", "output", *STREAM, *METRICS),
     live_scores: ("input", "output", *STREAM, *WINDOWS, "symbols", "bootstrap"),
-    live_examples: ("input", *STREAM, *METRICS, "span", "table", "files", "messages"),
+    live_examples: ("input", *STREAM, *METRICS, "max-delay", "span", "table", "files", "messages"),
     archive: ("mappings", *STREAM),
     alerts: ("input", "output", *STREAM, *METRICS, *WINDOWS, "bootstrap"),
     heartbeat: ("checkpoint", "time"),

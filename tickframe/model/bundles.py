@@ -1,6 +1,6 @@
 """Bundles: a bounded share of one symbol's runs in a single row, which is the unit of numerical work.
 
-A model is joined to each bundle instead of to each window, and is never broadcast: models grow with the number
+A model is joined to each bundle instead of to each window, by an ordinary join, since models grow with the number
 of symbols. A symbol with a long history has many bundles and so is spread over many tasks.
 """
 
@@ -45,12 +45,18 @@ def _pack(runs: DataFrame, settings: WindowSettings, keys: Sequence[str], part:
     gathered = runs.groupBy(*keys, part.alias("part")).agg(in_order.alias("runs"))
     return gathered.select(
         *keys,
+        "part",
         F.transform("runs.times", F.size).alias("run_sizes"),
         F.flatten("runs.times").alias("times"),
         F.concat(*(F.flatten(F.col("runs")[name]) for name in settings.features)).alias("values"),
     )
 
 
+def with_parameters(bundles: DataFrame, per_symbol: DataFrame) -> DataFrame:
+    """Join each bundle with its symbol's row, then spread the bundles again, as the join may have gathered them."""
+    return bundles.join(per_symbol, "symbol").repartition("symbol", "part")
+
+
 def records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """The rows of Arrow batches, with lists as NumPy arrays."""
 

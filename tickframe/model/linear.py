@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.model.bundles import bundle, one_row, raw_windows, records, standardise
+from tickframe.model.bundles import bundle, one_row, raw_windows, records, standardise, with_parameters
 from tickframe.model.windows import WindowSettings
 
 KIND = "linear"
@@ -26,7 +26,8 @@ class LinearAutoencoder:
     code_size: int = 16
 
     def fit(self, runs: DataFrame, scaling: DataFrame, settings: WindowSettings) -> DataFrame:
-        bundles, length, code_size = bundle(runs, settings).join(scaling, "symbol"), settings.length, self.code_size
+        bundles = with_parameters(bundle(runs, settings), scaling)
+        length, code_size = settings.length, self.code_size
 
         def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for record in records(batches):

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe.columns import SYMBOL
 from tickframe.functions.times import as_utc
 from tickframe.model import profile
 from tickframe.model.linear import LinearAutoencoder
@@ -19,6 +20,7 @@ from tickframe.model.store import ModelStore
 from tickframe.model.thresholds import Calibration, flag_anomalies
 from tickframe.model.training import Learner, fit_models
 from tickframe.model.windows import WindowSettings, find_runs, windows_of_runs
+from tickframe.operators.lookup import Lookup
 from tickframe.operators.points import keep_series, union_series
 from tickframe.session import concurrently
 from tickframe.storage import materialize, save
@@ -57,8 +59,9 @@ def split_runs(history: DataFrame, settings: TrainingSettings, allow_missing: bo
 
 def gated_runs(history: DataFrame, settings: TrainingSettings) -> DataFrame:
     """``split_runs`` of the symbols with enough rows, stored for the several passes that training makes."""
-    passing = check_gate(history.where(settings.split.covers()), settings).where("passes")
-    return materialize(split_runs(history, settings).join(passing, "symbol", "left_semi"), "runs")
+    recent = history.where(settings.split.covers())
+    passing = Lookup.of(check_gate(recent, settings).where("passes").select("symbol"))
+    return materialize(passing.attach(split_runs(recent, settings), SYMBOL, "left_semi"), "runs")
 
 
 def publish_models(history: DataFrame, store: ModelStore, settings: TrainingSettings) -> DataFrame:
