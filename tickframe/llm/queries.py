@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 from itertools import cycle
 
@@ -9,10 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm import quality
+from tickframe.llm.embedding_dedup import Forest
+from tickframe.llm.language import LanguageModel
 from tickframe.llm.line_dedup import remove_repeated_chunks
 from tickframe.llm.mixing import Mixture, plan_mix
+from tickframe.llm.near_dedup import find_near_duplicates
+from tickframe.llm.packing import Packing, pack_documents
 from tickframe.llm.sharding import assign_shards
 from tickframe.llm.substring_dedup import remove_repeated_passages
+from tickframe.llm.toxicity import ClassifierChain
 from tickframe.sources.tables import read_table
 from tickframe.storage import materialize
 
@@ -26,6 +32,11 @@ def alternating_weights(sources: Sequence[str | None]) -> dict[str | None, float
 TRAINING_MIXTURE = Mixture(alternating_weights, total_share=1.5, max_epochs=2)
 
 
+def training_packing(tokenizer_dir: str | None = None) -> Packing:
+    """Sequences of 1,024 byte-level tokens. The folder defaults to the environment's ``TOKENIZER_DIR``."""
+    return Packing(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
+
+
 def texts(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text", *others)
 
@@ -35,6 +46,19 @@ def line_chunk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_chunks(texts(spark, data_dir))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, given its words and how likely it is to be junk."""
+    docs = texts(spark, data_dir)
+    labels = read_table(spark, data_dir, "labels").select("doc_id", (F.col("quality") == 0).alias("junk"), "toxic")
+    scored = ClassifierChain.fit(docs, labels, ["junk", "toxic"]).predict(docs)
+    return scored.select("doc_id", "toxic", "toxic_score", "junk_score")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of links and its component, at a cosine of 0.95."""
+    return Forest.build(read_table(spark, data_dir, "embeddings")).duplicates(cosine=0.95)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the training mixture takes."""
     plan = plan_mix(texts(spark, data_dir, "source"), TRAINING_MIXTURE)
@@ -48,6 +72,11 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at 75 % of five-word shingles."""
+    return find_near_duplicates(texts(spark, data_dir))
+
+
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(quality.build_ledger(texts(spark, data_dir)).drop("text"), "quality-ledger")
 
@@ -67,6 +96,21 @@ def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ablate(quality_ledger(spark, data_dir))
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by models that learn from the three quarters that are not ``held_out``."""
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    docs = texts(spark, data_dir, "lang")
+    predicted = LanguageModel.fit(docs.where(~held_out)).predict(docs.drop("lang"))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its tokens."""
+    pieces = pack_documents(texts(spark, data_dir), training_packing())
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight shards of nearly equal bytes, with equal texts in the same shard."""
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
