@@ -16,6 +16,7 @@ from tickframe.llm.near_dedup import drop_near_duplicates
 from tickframe.llm.packing import pack_documents
 from tickframe.llm.quality import keep_passing
 from tickframe.llm.queries import TRAINING_MIXTURE, training_packing
+from tickframe.llm.workers import tune_workers
 from tickframe.sources.tables import read_table
 from tickframe.storage import materialize
 
@@ -27,6 +28,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated chunks of lines. A shortened text gets a new ``n_chars``, and goes if it has no word left."""
+    tune_workers(spark)
     carried = Carried.of(docs)
     renamed = carried.rows.withColumnsRenamed({carried.private(name): name for name in ("doc_id", "text")})
     untouched = F.col("n_removed_lines") == 0

@@ -24,6 +24,7 @@ from tickframe.llm.arrays import bounds_of, ranges
 from tickframe.llm.components import connected_components, least_reachable_ids, unite
 from tickframe.llm.cover_tree import SLACK, CoverTree, arrange, linked_nodes
 from tickframe.llm.frames import Carried
+from tickframe.llm.workers import tune_workers
 from tickframe.storage import materialize
 
 MAX_PIVOTS = 4096
@@ -47,6 +48,7 @@ class Forest:
     @classmethod
     def build(cls, vectors: DataFrame, tree_size: int = 4096) -> Forest:
         """Index every vector. Pivots come from a sample of at most ``MAX_SAMPLE_VALUES`` numbers and only affect speed."""
+        tune_workers(vectors.sparkSession)
         rows = _with_digests(vectors)
         copies = rows.where("digest IS NOT NULL").groupBy("digest", "vector")
         distinct = materialize(copies.agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id")), "vectors")

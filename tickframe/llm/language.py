@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from tickframe.llm.arrays import text_slices
 from tickframe.llm.frames import Carried
 from tickframe.llm.ppm import MAX_ORDER, ContextTree, grams_of
+from tickframe.llm.workers import tune_workers
 from tickframe.storage import materialize
 
 UNDETERMINED = "und"
@@ -36,6 +37,7 @@ class LanguageModel:
         """
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
+        tune_workers(docs.sparkSession)
         carried = Carried.of(docs)
         labelled = carried.rows.select(carried["lang"].cast("string").alias("lang"), carried["text"].alias("text"))
         partial = labelled.dropna().mapInArrow(lambda rows: _count_grams(rows, order), "lang string, gram long, n long")
@@ -65,6 +67,7 @@ class LanguageModel:
         letter is ``und`` with score 0 and no code length, and so is every text under a model without languages.
         A tie goes to the language that sorts first. Rows are judged one by one, and an empty table gives no rows.
         """
+        tune_workers(docs.sparkSession)
         carried = Carried.of(docs)
         text = carried.private("text")
         model = docs.sparkSession.sparkContext.broadcast(self)

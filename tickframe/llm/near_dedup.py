@@ -24,6 +24,7 @@ from tickframe.llm.frames import IDENTITY, Carried
 from tickframe.llm.set_sketch import REGISTER, estimate_similarity, sketch_sets
 from tickframe.llm.tiles import Test, components_within_groups
 from tickframe.llm.words import Words, hash_pairs, number_pairs, windows
+from tickframe.llm.workers import tune_workers
 from tickframe.operators.lookup import Lookup
 from tickframe.storage import materialize
 
@@ -127,6 +128,7 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
 
 
 def _verdicts(carried: Carried, resemblance: Resemblance) -> DataFrame:
+    tune_workers(carried.rows.sparkSession)
     texts = carried.identified().select(*IDENTITY, carried["doc_id"].cast("long").alias("doc_id"), carried["text"])
     texts = texts.toDF(*IDENTITY, "doc_id", "text")
     sketches = materialize(_sketches(texts, resemblance), "set-sketches")

@@ -21,6 +21,7 @@ from tickframe.llm.arrays import bounds_of, owners, text_slices, to_binary
 from tickframe.llm.bin_completion import pack_sizes
 from tickframe.llm.frames import IDENTITY, Carried
 from tickframe.llm.tokens import Encoder
+from tickframe.llm.workers import tune_workers
 
 PIECES = "doc_id long, piece int, start long, length long, token_ids binary, sequence_id long, offset long"
 TOKENIZED_AT_ONCE = 4 << 20
@@ -54,6 +55,7 @@ def pack_documents(docs: DataFrame, packing: Packing) -> DataFrame:
     upsampled corpus keeps its copies. Pieces of equal length take their places in order of id, so reruns agree.
     Other columns are ignored, and an empty table gives no rows.
     """
+    tune_workers(docs.sparkSession)
     carried = Carried.of(docs)
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(packing.tokenizer_file))
 

@@ -21,6 +21,7 @@ from tickframe.llm.arrays import bounds_of, find, from_binary, owners, text_slic
 from tickframe.llm.frames import Carried
 from tickframe.llm.logistic import Sparse, fit_logistic, sigmoid
 from tickframe.llm.words import Words, fingerprints
+from tickframe.llm.workers import tune_workers
 from tickframe.storage import materialize
 
 TERM_BITS = 32
@@ -100,6 +101,7 @@ class ClassifierChain:
         Rows without an id or without words teach nothing. Equal texts count once, so they cannot leak across folds.
         A category without any label gets probability 0.5 everywhere and flags nothing.
         """
+        tune_workers(docs.sparkSession)
         sample = _labelled_sample(docs, labels, categories, training)
         terms, bounds = from_binary(sample["terms"], "<u4")
         bags = Bags(terms, from_binary(sample["counts"], "<u4")[0], bounds)
@@ -126,6 +128,7 @@ class ClassifierChain:
         Whole texts are scored one by one, without a shuffle, so ids may be null or repeated. Null and blank texts
         score 0. An empty table gives no rows.
         """
+        tune_workers(docs.sparkSession)
         carried = Carried.of(docs)
         text = carried.private("text")
         scores = [f"score_{place}" for place in range(len(self.links))]
