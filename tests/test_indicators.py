@@ -6,6 +6,7 @@ from fractions import Fraction
 from statistics import pstdev
 
 import pandas as pd
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -149,3 +150,17 @@ def test_random_series_match_the_plain_statement(spark, series, steps, policy, a
     computed = listed(metrics, "major_key", "window_start", *names.split())
     for (_, *actual), wanted in zip(computed, expected, strict=True):
         assert actual == pytest.approx(wanted, rel=1e-12, abs=1e-9)
+
+
+@pytest.mark.parametrize("steps", [300, 399, 1000])
+def test_the_exponential_average_is_exact_for_any_lookback_and_forgets_a_spike(spark, steps):
+    closes = {t: 1e12 if t % 600 == 0 else 1.2 + t % 7 / 100 for t in range(2400) if t % 11 != 3}
+    alphas = {"none": 0, "slow": 0.01, "half": 0.5, "quick": 0.99, "instant": 1}
+    indicators = [ExponentialMovingAverage(alpha, name) for name, alpha in alphas.items()]
+    settings = MetricSettings(SECOND, steps * SECOND, None, indicators)
+    metrics = compute_metrics(one_series(spark, closes.items()), settings)
+    seconds, values = np.array(list(closes.items())).T
+    for second, *averages in listed(metrics, "window_start", *alphas):
+        newest_first = values[(seconds > second - steps) & (seconds <= second)][::-1]
+        weights = np.power.outer(1 - np.array(list(alphas.values())), np.arange(len(newest_first)))
+        assert averages == pytest.approx(weights @ newest_first / weights.sum(axis=1), rel=1e-12)

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from tickframe.functions.numbers import finite_or_null
 from tickframe.operators.rolling import Frame, RollingMetric
 
-# Exponential weights are scaled relative to the frame's anchor; smaller ones than this could overflow.
-SMALLEST_SAFE_WEIGHT = 1e-120
-
 
 def _close() -> Column:
     return F.col("bar_last").cast("double")
@@ -93,21 +90,7 @@ class _ExponentialMean:
     def __call__(self, frame: Frame) -> Column:
         if not 0 <= self.alpha <= 1:
             raise ValueError(f"alpha must lie between 0 and 1, not {self.alpha}")
-        decay = 1.0 - self.alpha
-        if decay**frame.steps < SMALLEST_SAFE_WEIGHT:
-            return frame.fold(_close(), self._of_array)
-        origin = frame.shared(_origin)
-        weight = F.pow(F.lit(decay), frame.steps - frame.shared(Frame.position))
-        return origin + frame.sum(weight * (_close() - origin)) / frame.sum(weight)
-
-    def _of_array(self, closes: Column) -> Column:
-        decay = 1.0 - self.alpha
-        return F.aggregate(
-            closes,
-            F.array(F.lit(0.0), F.lit(0.0)),
-            lambda sums, close: F.array(sums[0] * decay + close, sums[1] * decay + 1),
-            lambda sums: sums[0] / sums[1],
-        )
+        return frame.decaying_mean(_close(), 1.0 - self.alpha)
 
 
 @dataclass(frozen=True)

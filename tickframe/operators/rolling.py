@@ -14,10 +14,11 @@ frame ever enters a result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickframe.columns import SERIES
@@ -28,11 +29,19 @@ from tickframe.operators.blocks import BLOCK_END, BLOCK_START, BUCKET, Blocks
 
 TILE = "tile"
 IS_COPY = "is_copy"
+PASSES = ("positional", "derived", "newer", "stretch", "carried", "older")
+
+# The least weight within a stretch of a decaying sum. Its square must leave room in a double for the values.
+SMALLEST_WEIGHT = 1e-120
 
 Aggregate = Callable[[Column], Column]
 Running = Callable[[Aggregate, Column], Column]
 
 
+def _up_to(ordered: WindowSpec, last_row: int) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, last_row)
+
+
 class Frame:
     """What a rolling metric can ask about the frame of the current bar.
 
@@ -44,14 +53,15 @@ class Frame:
     def __init__(self, identity: Sequence[str], steps: int) -> None:
         self.steps = steps
         self._is_copy, self._is_own = F.col(IS_COPY), ~F.col(IS_COPY)
-        tile = Window.partitionBy(*identity, TILE)
+        self._tile_keys = (*identity, TILE)
+        tile = Window.partitionBy(*self._tile_keys)
         self._forwards = tile.orderBy(BUCKET)
         self._whole_tile = self._forwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        self._newer_part = self._forwards.rowsBetween(Window.unboundedPreceding, 0)
+        self._newer_part = _up_to(self._forwards, 0)
         backwards = tile.orderBy(F.pmod(BUCKET, F.lit(steps)).desc(), IS_COPY)
-        self._older_part = backwards.rowsBetween(Window.unboundedPreceding, 0)
+        self._older_part = _up_to(backwards, 0)
         self._shared: dict[Callable, Column] = {}
-        self.passes: dict[str, dict[str, Column]] = {"positional": {}, "newer": {}, "older": {}}
+        self.passes: dict[str, dict[str, Column]] = {name: {} for name in PASSES}
 
     def shared(self, build: Callable[[Frame], Column]) -> Column:
         """``build(self)``, built only once however many metrics use it."""
@@ -85,7 +95,7 @@ class Frame:
 
     def sum_of_steps(self, value: Column) -> Column:
         """The sum over the steps from each bar to the next, which leaves out the frame's newest bar."""
-        before = self._forwards.rowsBetween(Window.unboundedPreceding, -1)
+        before = _up_to(self._forwards, -1)
         newer = self._request("newer", F.sum(F.when(self._is_own, value)).over(before))
         older = self.older(lambda running: running(F.sum, value))
         return F.coalesce(older, F.lit(0)) + F.coalesce(newer, F.lit(0))
@@ -98,6 +108,32 @@ class Frame:
     def mean(self, value: Column) -> Column:
         return F.try_divide(self.sum(value), self.count(value))
 
+    def decaying_mean(self, value: Column, decay: float) -> Column:
+        """The mean in which each bar weighs ``decay`` times as much as the next. ``value`` is never null.
+
+        Over a long frame those weights would underflow, so they start afresh in stretches of bars. A bar's sum is
+        that of its own stretch so far plus the scaled sum of the stretch before. Anything older weighs less than
+        ``SMALLEST_WEIGHT``, far below what a double can hold beside the rest.
+        """
+        fitting = self.steps if decay**self.steps > SMALLEST_WEIGHT else decay and math.log(SMALLEST_WEIGHT, decay)
+        length, position = max(int(fitting), 1), self.shared(Frame.position)
+        stretch, age = self._request("derived", floor_div(position, length)), length - 1 - F.pmod(position, length)
+        # Where a tile is a single stretch, leaving the stretch out of the window saves a sort.
+        stretches = [stretch] if length < self.steps else []
+        so_far = Window.partitionBy(*self._tile_keys, *stretches).orderBy(BUCKET)
+        before = Window.partitionBy(*self._tile_keys).orderBy(stretch, BUCKET)
+
+        def total(term: Column) -> Column:
+            own = self._request("stretch", F.sum(F.when(self._is_own, term)).over(_up_to(so_far, 0)))
+            earlier = [self.older(lambda running: running(F.sum, F.when(stretch == -1, term))), F.lit(0.0)]
+            if stretches:
+                finished = F.last(F.when(self._is_own & (age == 0), own), ignorenulls=True)
+                earlier.insert(0, self._request("carried", finished.over(_up_to(before, -1))))
+            return own + decay**length * F.coalesce(*earlier)
+
+        weight = self._request("derived", F.pow(F.lit(decay), age))
+        return total(weight * value) / total(weight)
+
     def min(self, value: Column) -> Column:
         return F.least(*self._parts(F.min, value))
 
