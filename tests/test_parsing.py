@@ -38,6 +38,13 @@ def plain_decode(payload):
     return body["symbol"], plain_number(body.get("x")), None if count is None or count % 1 else int(count)
 
 
+def test_a_payload_cannot_end_itself_early(spark):
+    endings = [",{}]", ",null] junk", ',{"symbol":"A"}]', ",{}", "]", ""]
+    rows = [(number, at(0), "1", '{"symbol":"A","x":1}' + ending) for number, ending in enumerate(endings)]
+    decoded = decode(frame_of(spark, rows, schemas.MESSAGES), Body((Field("x", "x", "double"),)))
+    assert listed(decoded, "message_id") == [(endings.index(""),)]
+
+
 @pytest.mark.parametrize(
     "good",
     ['{"symbol": "A\\u00e9", "x": -1.5e2, "more": [{"x": "y"}], "n": 12}', '{"n":"12","x":"2.50","symbol":"B"}'],

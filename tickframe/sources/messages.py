@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -17,6 +18,9 @@ from tickframe.functions.times import MILLISECOND, shift
 
 PARSERS = {"double": parse_decimal, "bigint": parse_whole, "string": lambda text: text}
 
+# Random, so that no payload can bring its own.
+END_MARKER = secrets.token_hex(6)
+
 
 @dataclass(frozen=True)
 class Field:
@@ -88,7 +92,8 @@ def decode(messages: DataFrame, body: Body) -> DataFrame:
     def value(field: Field) -> Column:
         return finite_or_null(record[field.name]) if field.kind == "double" else record[field.name]
 
-    return parsed.where((F.size("bodies") == 2) & (F.schema_of_variant(symbol) == "STRING")).select(
+    ends_after_one = F.get("bodies", 1)[body.symbol_field].try_cast("string") == END_MARKER
+    return parsed.where(ends_after_one & (F.schema_of_variant(symbol) == "STRING")).select(
         "message_id",
         "publish_time",
         symbol.try_cast("string").alias("symbol"),
@@ -98,13 +103,14 @@ def decode(messages: DataFrame, body: Body) -> DataFrame:
 
 
 def _parse(body: Body, kinds: Sequence[str]) -> Column:
-    """The list ``[payload, null]``. On its own, a payload would be accepted whatever follows its closing brace.
+    """The list of the payload and an end marker. Alone, a payload is accepted whatever follows its closing brace.
 
     The symbol is read as a variant, which keeps its JSON type; as a string it would accept numbers and objects.
     """
     fields = "".join(f", `{field.name}`: {kind}" for field, kind in zip(body.fields, kinds))
     schema = f"array<struct<`{body.symbol_field}`: variant{fields}>>"
-    return F.from_json(F.concat(F.lit("["), "payload", F.lit(",null]")), schema, {"allowSingleQuotes": "false"})
+    ending = F.lit(f',{{"{body.symbol_field}":"{END_MARKER}"}}]')
+    return F.from_json(F.concat(F.lit("["), "payload", ending), schema, {"allowSingleQuotes": "false"})
 
 
 def _parse_forgivingly(body: Body) -> Column:
