@@ -1,19 +1,39 @@
 """The properties that matter at scale: few shuffles, pushdown, and no dependence on the size of one key."""
 
+from datetime import date
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import plan_of
-from tickframe.columns import SYMBOL
-from tickframe.functions.times import SECOND, Grid
-from tickframe.operators import distributions, lookup
+from tickframe.columns import RSI, SYMBOL
+from tickframe.functions.signals import RsiBounds
+from tickframe.functions.times import DAY, SECOND, Grid, midnight, utc_date
+from tickframe.operators import distributions, holistic, lookup, ordering
 from tickframe.operators.bars import bars
 from tickframe.operators.blocks import Blocks, block_size
+from tickframe.operators.explore import day_in_local_time, series_slice
+from tickframe.operators.indicators import bar_count
+from tickframe.operators.metrics import MetricSettings, compute_metrics
+from tickframe.plans import daily
 from tickframe.queries import bars as bar_queries
-from tickframe.queries import bars_sql, explore, explore_sql, indicators, ingest, models, multiseries, multiseries_sql
+from tickframe.queries import (
+    bars_sql,
+    explore,
+    explore_sql,
+    indicators,
+    ingest,
+    inputs,
+    models,
+    multiseries,
+    multiseries_sql,
+)
 from tickframe.session import overridden
+from tickframe.sources.metric_tables import DailyTable
+from tickframe.sources.tables import read_table
 
 
 @pytest.mark.parametrize(
@@ -35,6 +55,44 @@ def test_time_ranges_and_columns_reach_the_scan(spark, sample_dir):
     assert "bar_last" not in scan
 
 
+def test_readers_of_an_archive_open_only_their_dates(spark, sample_dir, tmp_path, monkeypatch):
+    history = read_table(spark, sample_dir, "metric_history").withColumn("value", F.col("bar_last"))
+    history.withColumn("date", utc_date("ts")).write.partitionBy("date").parquet(f"{tmp_path}/archive")
+    archive, day, built = spark.read.parquet(f"{tmp_path}/archive"), date(2024, 3, 4), []
+    monkeypatch.setattr(DailyTable, "replace", lambda table, day, rows: built.append(rows))
+
+    def readers(rows):
+        daily.build_day(rows, day, DailyTable("unused"), MetricSettings(indicators=[bar_count]))
+        gate = models.TRAINING.gate.check(rows, models.TRAINING.split)
+        chart = series_slice(rows, midnight(day), midnight(day) + DAY, ["value"])
+        return gate, chart, day_in_local_time(rows, day, 2).drop("date"), built.pop().select("bar_count")
+
+    for pruned, plain in zip(readers(archive), readers(history)):
+        assert plan_of(pruned).count("PartitionFilters: [isnotnull(date") == plan_of(pruned).count("FileScan")
+        assert_same_rows(pruned, plain)
+
+
+@pytest.mark.parametrize("decimals", [None, 6])
+def test_the_rsi_bounds_reach_the_scan(spark, sample_dir, decimals):
+    extreme = read_table(spark, sample_dir, "metric_history").where(RsiBounds(decimals=decimals).extreme())
+    assert f"PushedFilters: [Or(GreaterThan({RSI}" in plan_of(extreme)
+
+
+def test_ticks_are_read_and_shuffled_once(spark, sample_dir, monkeypatch):
+    tallies = []
+    monkeypatch.setattr(ordering, "materialize", lambda rows, label: tallies.append(rows) or rows)
+    ordering.successive_differences(read_table(spark, sample_dir, "prices"), F.col("value"), SYMBOL)
+    planned = [*tallies, bar_queries.custom_bar_aggregate(spark, sample_dir), ingest.route_by_type(spark, sample_dir)]
+    counts = [(plan.count("FileScan"), plan.count("Exchange")) for plan in map(plan_of, planned)]
+    assert counts == [(1, 1), (1, 1), (1, 0)]
+
+
+@pytest.mark.parametrize("steps", [399, 1800])
+def test_a_long_lookback_gathers_no_arrays(spark, sample_dir, steps):
+    plan = plan_of(compute_metrics(inputs.ticks(spark, sample_dir), MetricSettings(lookback=steps * SECOND), SYMBOL))
+    assert "collect_list" not in plan and plan.count("Exchange") == 2
+
+
 def test_a_payload_is_parsed_once_on_the_usual_path(spark, sample_dir):
     plan = plan_of(ingest.ingest_tick_json(spark, sample_dir))
     assert plan.count("StructField(value,DoubleType") == 1
@@ -60,13 +118,15 @@ def test_one_long_series_is_spread_over_bounded_blocks(spark):
 )
 def test_results_are_the_same_when_nothing_may_be_broadcast(spark, awkward_dir, monkeypatch, query, statement):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(lookup, "HOT_KEY_ROWS", 1)
+    monkeypatch.setattr(lookup, "MAX_HOT_KEYS", 2)
     result = query(spark, awkward_dir)
     assert "salt" in plan_of(result)
     assert_same_rows(result, run_sql(awkward_dir, statement))
 
 
 def test_medians_are_the_same_when_bars_are_too_large_for_memory(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(distributions, "LARGEST_IN_MEMORY_GROUP", 30)
+    monkeypatch.setattr(holistic, "LARGEST_IN_MEMORY_BAR", 30)
     expected = run_sql(awkward_dir, bars_sql.MEDIAN_AND_TIME_WEIGHTED_BARS)
     assert_same_rows(bar_queries.custom_bar_aggregate(spark, awkward_dir), expected)
 

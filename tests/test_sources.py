@@ -19,6 +19,7 @@ from tickframe.operators.bars import bars
 from tickframe.operators.features import list_features, series_features
 from tickframe.operators.sequences import full_sequences
 from tickframe.queries import inputs_sql, nested, nested_sql
+from tickframe.session import concurrently
 from tickframe.sources import examples, messages, quotes, schemas, tables
 from tickframe.sources.metric_tables import DailyTable, NestedTable
 
@@ -58,6 +59,12 @@ def test_points_survive_a_trip_through_json_records(spark, tmp_path, kind, value
     assert listed(flat, "major_key", "ts", "value", "field") == [("A", 1.5, float(value), field)]
 
 
+def test_nested_points_feed_the_typed_point_jobs_directly(spark):
+    records = points.nested_points(one_series(spark, [(1, 2.0)]).drop("is_gap_fill"))
+    flat = points.numeric_points(records, {name: F.col(name) for name in ("record_id", "metadata")})
+    assert listed(flat, "ts", "value", "is_gap_fill", "record_id", "metadata") == [(1, 2, False, None, None)]
+
+
 def test_strict_validation_fails_only_on_invalid_records(spark, tmp_path):
     good = points.nested_points(one_series(spark, [(0, 1.0)]))
     assert_same_rows(points.validate(good, f"{tmp_path}/none", strict=True).valid, good)
@@ -112,6 +119,15 @@ def test_work_folders_lie_in_the_shared_folder(spark):
     assert all(folder.startswith(spark.conf.get("spark.checkpoint.dir")) for folder in folders)
 
 
+def test_scratch_removes_only_the_work_folders_made_inside_it(spark, tmp_path):
+    earlier = storage.materialize(spark.range(1), "earlier")
+    with storage.scratch(spark):
+        (passing,) = concurrently(spark, lambda: storage.materialize(earlier, "passing"))
+        result = storage.save(passing, f"{tmp_path}/result")
+    assert not storage.exists(spark, passing.inputFiles()[0])
+    assert earlier.count() == result.count() == 1
+
+
 @pytest.fixture
 def two_hours_of_examples(spark):
     series = {(key, "a"): [(second, float(second)) for second in range(3580, 3620)] for key in "ABCDE"}

@@ -43,4 +43,7 @@ class RsiBounds:
         return self.value() < self.lower
 
     def extreme(self) -> Column:
-        return self.overvalued() | self.undervalued()
+        """The plain comparisons, which the exact ones imply, are there to be pushed down to the scan."""
+        rsi, rounding = F.col(RSI), 0 if self.decimals is None else 10.0**-self.decimals
+        roughly = (rsi > self.upper - rounding) | (rsi < self.lower + rounding)
+        return roughly & (self.overvalued() | self.undervalued())

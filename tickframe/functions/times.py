@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tickframe.functions.numbers import floor_div
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+MICROSECOND = timedelta(microseconds=1)
 MILLISECOND = timedelta(milliseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
@@ -19,7 +20,7 @@ DAY = timedelta(days=1)
 
 
 def micros(length: timedelta) -> int:
-    return length // timedelta(microseconds=1)
+    return length // MICROSECOND
 
 
 def as_utc(moment: datetime) -> datetime:

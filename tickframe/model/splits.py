@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.signals import RsiBounds
-from tickframe.functions.times import DAY, HOUR, instant, within
+from tickframe.functions.times import DAY, HOUR, instant
+from tickframe.operators.points import during
 
 TRAIN, EVAL = "train", "eval"
 BY_SPLIT = ("symbol", "split")
@@ -24,17 +25,11 @@ class TimeSplit:
     train_period: timedelta = DAY
     eval_period: timedelta = 2 * HOUR
 
-    def covers(self) -> Column:
-        return within("ts", self.now - self.eval_period - self.train_period, self.now)
-
-    def name(self) -> Column:
-        """``train`` or ``eval``; null outside both periods."""
-        is_train = F.col("ts") < instant(self.now - self.eval_period)
-        return F.when(self.covers(), F.when(is_train, TRAIN).otherwise(EVAL))
-
     def apply(self, rows: DataFrame) -> DataFrame:
-        """The rows of the two periods, labelled in ``split``."""
-        return rows.where(self.covers()).withColumn("split", self.name())
+        """The rows of the two periods, labelled ``train`` or ``eval`` in ``split``."""
+        boundary = self.now - self.eval_period
+        split = F.when(F.col("ts") < instant(boundary), TRAIN).otherwise(EVAL)
+        return during(rows, boundary - self.train_period, self.now).withColumn("split", split)
 
 
 def split_by_ratio(rows: DataFrame, identity: Sequence[str], train: int = 2, evaluate: int = 1) -> DataFrame:
@@ -50,11 +45,16 @@ class Gate:
     train_rows: int = 500
     eval_rows: int = 100
 
+    def passes(self) -> Column:
+        return (F.col("train_rows") >= self.train_rows) & (F.col("eval_rows") >= self.eval_rows)
+
     def check(self, metrics: DataFrame, split: TimeSplit, bounds: RsiBounds = RsiBounds()) -> DataFrame:
-        """One row for every symbol of ``metrics``: its two row counts and whether it ``passes``."""
-        period = F.when(bounds.extreme(), split.name())
-        counts = metrics.groupBy("symbol").agg(
-            F.count_if(period == TRAIN).alias("train_rows"), F.count_if(period == EVAL).alias("eval_rows")
-        )
-        enough = (F.col("train_rows") >= self.train_rows) & (F.col("eval_rows") >= self.eval_rows)
-        return counts.withColumn("passes", enough)
+        """For each symbol with an extreme row in either period: its two row counts and whether it ``passes``."""
+        counts = (F.count_if(F.col("split") == name).alias(f"{name}_rows") for name in (TRAIN, EVAL))
+        extreme = split.apply(metrics).where(bounds.extreme())
+        return extreme.groupBy("symbol").agg(*counts).withColumn("passes", self.passes())
+
+    def for_all_symbols(self, checked: DataFrame, metrics: DataFrame) -> DataFrame:
+        """Add the other symbols of ``metrics`` to a result of ``check``. Only their ``symbol`` column is read."""
+        every = metrics.select("symbol").distinct().join(checked, "symbol", "left")
+        return every.fillna(0, ["train_rows", "eval_rows"]).withColumn("passes", self.passes())

@@ -14,7 +14,6 @@ from tickframe.operators.lookup import Lookup
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 SKETCH_ACCURACY = 2000
-LARGEST_IN_MEMORY_GROUP = 100_000
 NORMAL_95_PERCENT = 1.96
 
 
@@ -70,18 +69,6 @@ def describe(
     return described.withColumn("mean", F.col("mean") + F.col("correction")).drop("brackets", "correction")
 
 
-def exact_quantiles(values: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
-    """For many groups that are mostly small: Spark's percentile for those, and ``describe`` for any large ones."""
-    sizes = values.groupBy(*groups).count()
-    large = Lookup.of(sizes.where(F.col("count") > LARGEST_IN_MEMORY_GROUP).select(*groups))
-    in_memory = {name: F.percentile("value", share) for name, share in quantiles.items()}
-    of_small = large.attach(values, groups, "left_anti").groupBy(*groups).agg(*named(in_memory))
-    if large.table.isEmpty():
-        return of_small
-    of_large = describe(large.attach(values, groups, "left_semi"), groups, quantiles)
-    return of_small.union(of_large.select(*of_small.columns))
-
-
 def _ranked_cells(values: DataFrame, groups: Sequence[str], brackets: int) -> DataFrame:
     """One cell per distinct value inside a bracket and per stretch between brackets, with its range of ranks."""
     value = F.col("value")

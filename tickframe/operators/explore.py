@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tickframe.columns import SYMBOL
 from tickframe.functions.numbers import finite_or_null
 from tickframe.functions.signals import RsiBounds, flag
-from tickframe.functions.times import DAY, HOUR, instant, midnight, shift, utc_clock, within
+from tickframe.functions.times import DAY, HOUR, MICROSECOND, midnight, shift, utc_clock
 from tickframe.operators.lookup import Lookup
 from tickframe.operators.ordering import with_time_steps
-from tickframe.operators.points import keep_series, union_series
+from tickframe.operators.points import during, keep_series, union_series
 
 
 def newest_rows(rows: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
@@ -39,13 +39,13 @@ def series_slice(
     rows: DataFrame, start: datetime, end: datetime, columns: Sequence[str], symbols: Sequence[str] | None = None
 ) -> DataFrame:
     """Chart data from ``start`` to ``end``, both included. ``step`` gives each symbol's time order."""
-    shown = keep_series(rows, "symbol", symbols).where(F.col("ts").between(instant(start), instant(end)))
+    shown = during(keep_series(rows, "symbol", symbols), start, end + MICROSECOND)
     return with_time_steps(shown, SYMBOL).select("symbol", "ts", "step", *columns)
 
 
 def day_in_local_time(rows: DataFrame, day: date, utc_offset_hours: float) -> DataFrame:
     """The rows of one UTC date, with ``ts`` replaced by ``local_ts``, the clock time at a fixed offset."""
-    of_day = rows.where(within("ts", midnight(day), midnight(day) + DAY))
+    of_day = during(rows, midnight(day), midnight(day) + DAY)
     return of_day.withColumn("ts", utc_clock(shift("ts", utc_offset_hours * HOUR))).withColumnRenamed("ts", "local_ts")
 
 

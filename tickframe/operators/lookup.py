@@ -7,11 +7,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, TimestampType
 
 from tickframe import storage
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 SALTS = 32
+HOT_KEY_ROWS = 1_000_000
+MAX_HOT_KEYS = 1000
+HASHABLE = (NumericType, StringType, TimestampType)
 
 # Stored without compression or dictionaries, a table's size on disk is the size of its values.
 UNPACKED = {"compression": "uncompressed", "parquet.enable.dictionary": "false", "parquet.writer.version": "v1"}
@@ -37,11 +41,16 @@ class Lookup:
     def attach(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` (the left side) with the table.
 
-        A table too large to broadcast is replicated over a few salts, which spreads a hot key's rows over
-        as many tasks before adaptive execution splits them further.
+        If the table is too large to broadcast, the commonest keys of ``rows`` are counted first. Only their rows
+        of the table are replicated, over a few salts, and adaptive execution splits what is still too large.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
-        salted = rows.withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
-        copies = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
+        crowded = rows.groupBy(*on).count().where(F.col("count") > HOT_KEY_ROWS)
+        commonest = crowded.orderBy(F.desc("count"), *on).limit(MAX_HOT_KEYS)
+        hot = F.broadcast(commonest.select(*on, F.lit(SALTS).alias("salts")))
+        salts = F.coalesce("salts", F.lit(1))
+        plain = [field.name for field in rows.schema if isinstance(field.dataType, HASHABLE)]
+        salted = rows.join(hot, list(on), "left").withColumn("salt", F.pmod(F.xxhash64(*on, *plain), salts))
+        copies = self.table.join(hot, list(on), "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.drop("salts").join(copies.drop("salts").hint("merge"), [*on, "salt"], how).drop("salt")

@@ -6,15 +6,20 @@ comes from a second, far smaller table with one row per slice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickframe.columns import COPIES
 from tickframe.functions.times import MINUTE, Grid
-from tickframe.session import shuffle_partitions
 from tickframe.storage import materialize
 
 SLICE = 5 * MINUTE
@@ -24,25 +29,15 @@ def successive_differences(rows: DataFrame, of: Column, keys: Sequence[str], fir
     """The differences in ``of`` between neighbours ordered by ``ts``, then by ``of``, as ``value, copies`` rows.
 
     A series' first row has no predecessor. It counts as the difference ``first``, or not at all if that is None.
-    The slices are Spark's range partitions, so they stay even when one instant, or one repeated row, is a large
-    part of the input.
+    The rows are shuffled once, into Spark's range partitions, which stay even when one instant or one repeated
+    row is a large part of the input.
     """
     levels = rows.select(*keys, "ts", of.alias("level"), F.spark_partition_id().alias("source"))
-    ranged = levels.repartitionByRange(*levels.columns).withColumn("slice", F.spark_partition_id())
-    # The window below needs a shuffle by slice. Going by number instead of by hash keeps one slice per task.
-    sliced = ranged.repartitionById(shuffle_partitions(rows.sparkSession), "slice")
-    in_slice = Window.partitionBy(*keys, "slice").orderBy("ts", "level")
-    level, before, after = F.col("level"), F.col("before"), F.col("after")
-    neighbours = {"before": F.lag(level).over(in_slice), "after": F.lead(level).over(in_slice)}
-    # Inner rows are tallied by difference. The two ends of a slice stay apart, to be joined up below.
-    tallied = sliced.withColumns(neighbours).groupBy(
-        *keys,
-        (level - before).cast("double").alias("value"),
-        F.when(before.isNull() | after.isNull(), F.col("slice")).alias("end_of"),
-        F.when(before.isNull(), level).alias("opening"),
-        F.when(after.isNull(), level).alias("closing"),
-    )
-    tally = materialize(tallied.agg(F.count("*").alias(COPIES)), "differences")
+    ordered = levels.repartitionByRange(*levels.columns).sortWithinPartitions(*keys, "ts", "level")
+    level = levels.schema["level"].dataType.simpleString()
+    added = f"value double, {COPIES} long, end_of long, opening {level}, closing {level}"
+    schema = StructType([*levels.select(*keys).schema, *StructType.fromDDL(added)])
+    tally = materialize(ordered.select(*keys, "level").mapInArrow(partial(_tally, keys), schema), "differences")
     slices = (
         tally.dropna(subset="end_of")
         .groupBy(*keys, "end_of")
@@ -53,6 +48,24 @@ def successive_differences(rows: DataFrame, of: Column, keys: Sequence[str], fir
     return tally.select(*keys, "value", COPIES).union(seams).dropna(subset="value")
 
 
+def _tally(keys: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each sorted batch is a slice. Its inner differences are tallied, and its series' two ends are reported.
+
+    A window function would do the same, but Spark would shuffle the sorted rows a second time for it.
+    """
+    for number, batch in enumerate(filter(len, batches), TaskContext.get().partitionId() << 32):
+        codes = np.stack([batch[key].dictionary_encode("encode").indices.to_numpy() for key in keys])
+        continues, level = (np.diff(codes) == 0).all(axis=0), batch["level"]
+        series = pa.table(batch.select(keys))
+        steps = series[1:].append_column("value", pc.subtract(level[1:], level[:-1]).cast(pa.float64(), safe=False))
+        inner = steps.filter(continues).group_by([*keys, "value"], use_threads=False).aggregate([([], "count_all")])
+        firsts, lasts = np.flatnonzero(np.append(True, ~continues)), np.flatnonzero(np.append(~continues, True))
+        ends = series.take(firsts).append_column("end_of", pa.repeat(number, len(firsts)))
+        ends = ends.append_column("opening", level.take(firsts)).append_column("closing", level.take(lasts))
+        both = [inner.rename_columns({"count_all": COPIES}), ends]
+        yield from pa.concat_tables(both, promote_options="default").to_batches()
+
+
 def with_time_steps(rows: DataFrame, keys: Sequence[str], slice_length: timedelta = SLICE) -> DataFrame:
     """Add ``step``, which numbers each series' distinct times from 1. Rows with equal times share a step."""
     slices = rows.groupBy(Grid(slice_length).bucket("ts").alias("slice"), *keys).agg(

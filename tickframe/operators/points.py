@@ -10,13 +10,15 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickframe.columns import SERIES
 from tickframe.functions import readings
 from tickframe.functions.numbers import is_finite
 from tickframe.functions.projections import named
-from tickframe.functions.times import EPOCH, instant
+from tickframe.functions.times import EPOCH, MICROSECOND, as_utc, instant, within
 from tickframe.operators.bars import per_window
+from tickframe.sources.schemas import POINT_RECORDS
 from tickframe.storage import save
 
 # Senders use these two times to mean "since always" and "forever".
@@ -51,6 +53,11 @@ def valid_records(records: DataFrame) -> DataFrame:
     return records.where(reduce(operator.and_, _rules().values()))
 
 
+def invalid_records(records: DataFrame) -> DataFrame:
+    """The other records, whole, with their ``reason``."""
+    return records.withColumn("reason", rejection_reason()).dropna(subset="reason")
+
+
 @dataclass(frozen=True)
 class Validation:
     valid: DataFrame
@@ -59,7 +66,7 @@ class Validation:
 
 def validate(records: DataFrame, quarantine: str, strict: bool = False) -> Validation:
     """Pass valid records on unchanged and write the others, with their reason, to the folder ``quarantine``."""
-    rejected = save(records.withColumn("reason", rejection_reason()).dropna(subset="reason"), quarantine)
+    rejected = save(invalid_records(records), quarantine)
     if strict and (example := rejected.select("reason").first()):
         raise InvalidPointError(f"invalid records ({example.reason}, for one) were written to {quarantine}")
     return Validation(valid_records(records), rejected)
@@ -77,9 +84,14 @@ def numeric_points(records: DataFrame, extra: Mapping[str, Column] | None = None
 
 
 def nested_points(points: DataFrame) -> DataFrame:
-    """The inverse of ``numeric_points``: ``value`` moves to the field of ``reading`` that fits its type."""
-    reading = readings.make_reading(F.col("value"), points.schema["value"].dataType)
-    return points.withColumn("reading", reading).drop("value")
+    """The inverse of ``numeric_points``: whole point records, with null for what the points don't have.
+
+    ``value`` moves to the field of ``reading`` that fits its type.
+    """
+    given = points.withColumn("reading", readings.make_reading(F.col("value"), points.schema["value"].dataType))
+    fields = StructType.fromDDL(POINT_RECORDS)
+    lacking = {field.name: F.lit(None).cast(field.dataType) for field in fields if field.name not in given.columns}
+    return given.withColumns(lacking).select(*fields.names)
 
 
 def finite_points(points: DataFrame) -> DataFrame:
@@ -92,29 +104,51 @@ def earliest_time(points: DataFrame) -> datetime | None:
     return None if first is None else EPOCH + timedelta(microseconds=first)
 
 
+def during(rows: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The rows from ``start``, included, to ``end``, excluded.
+
+    Archives are divided by ``date``, the UTC date of ``ts``. Where that column exists, other dates aren't opened.
+    """
+    if ("date", "date") in rows.dtypes:
+        rows = rows.where(F.col("date").between(as_utc(start).date(), as_utc(end - MICROSECOND).date()))
+    return rows.where(within("ts", start, end))
+
+
 def keep_series(rows: DataFrame, key: str, wanted: Sequence[str] | None) -> DataFrame:
     """The rows whose ``key`` is in ``wanted``; all rows if that is None."""
     return rows if wanted is None else rows.where(F.col(key).isin(list(wanted)))
 
 
-def route_by_type(records: DataFrame) -> dict[str, DataFrame]:
-    """Split records into ``int``, ``long``, ``double`` and ``string`` outputs, each with a typed ``value``.
+def typed_values() -> dict[str, Column]:
+    """A record's value on the routes ``int``, ``long``, ``double`` and ``string``; null on all but its own.
 
-    Floats and text-coded numbers count as doubles. Nothing is validated; only empty readings are dropped.
+    Floats and text-coded numbers count as doubles. Nothing is validated; only empty readings have no route.
     """
     kind, number = readings.value_type(), readings.numeric_value()
-    values = {
+    return {
         "int": F.when(kind == "int_val", readings.field("int_val")),
         "long": F.when(kind == "long_val", readings.field("long_val")),
         "double": F.when(~kind.isin("int_val", "long_val"), number),
         "string": F.when(number.isNull(), F.coalesce(*map(readings.field, ("num_as_string", "categorical_val")))),
     }
+
+
+def route_by_type(records: DataFrame) -> dict[str, DataFrame]:
+    """Split records into one output per route, each with a typed ``value``."""
     return {
         route: records.withColumn("value", value).where(value.isNotNull()).drop("reading")
-        for route, value in values.items()
+        for route, value in typed_values().items()
     }
 
 
+def label_by_type(records: DataFrame) -> DataFrame:
+    """All routes in one pass: each record's ``route``, and a ``<route>_value`` column for each."""
+    values = typed_values()
+    route = F.coalesce(*(F.when(value.isNotNull(), name) for name, value in values.items()))
+    labelled = records.withColumns({"route": route, **{f"{name}_value": value for name, value in values.items()}})
+    return labelled.dropna(subset="route").drop("reading")
+
+
 def union_series(*parts: DataFrame) -> DataFrame:
     """All rows of several point or bar tables, repeats included. A column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

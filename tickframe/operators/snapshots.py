@@ -22,14 +22,17 @@ def snapshots(rows: DataFrame, by: Sequence[str], members: Sequence[str]) -> Dat
 
 
 def snapshots_in_parts(
-    rows: DataFrame, by: Sequence[str], members: Sequence[str], part_size: int, keys: Sequence[str] = SERIES
+    rows: DataFrame, by: Sequence[str], members: Sequence[str], part_size: int | None, keys: Sequence[str] = SERIES
 ) -> DataFrame:
-    """Like ``snapshots``, but one with more than ``part_size`` series is spread over rows of about that size.
+    """Like ``snapshots``, but spread over rows of about ``part_size`` series. With None each is one row, part 0.
 
     No member is lost: ``part`` numbers the rows of a snapshot from 0, and ``series_count`` is the size of the
     whole, which tells a reader when it has all parts. Members are in no particular order.
     """
-    sizes = Lookup.of(rows.groupBy(*by).agg(F.count("*").alias("series_count")))
+    gathered = F.collect_list(F.struct(*members)).alias("members")
+    series_count = F.count("*").alias("series_count")
+    if part_size is None:
+        return rows.groupBy(*by).agg(series_count, F.lit(0).alias("part"), gathered)
+    sizes = Lookup.of(rows.groupBy(*by).agg(series_count))
     part = F.pmod(F.xxhash64(*keys), F.ceil(F.col("series_count") / part_size)).cast("int")
-    parts = sizes.attach(rows, by).groupBy(*by, "series_count", part.alias("part"))
-    return parts.agg(F.collect_list(F.struct(*members)).alias("members"))
+    return sizes.attach(rows, by).groupBy(*by, "series_count", part.alias("part")).agg(gathered)

@@ -15,13 +15,11 @@ from tickframe.operators.metrics import MetricSettings, compute_metrics, metric_
 from tickframe.operators.points import numeric_points, validate
 from tickframe.operators.sequences import full_sequences
 from tickframe.operators.snapshots import snapshots_in_parts
-from tickframe.session import concurrently
+from tickframe.session import cached, concurrently
 from tickframe.sources import quotes
 from tickframe.sources.examples import read_hourly, write_hourly
 from tickframe.sources.metric_tables import NestedTable
-from tickframe.storage import materialize, save
-
-SERIES_PER_SNAPSHOT_ROW = 1000
+from tickframe.storage import materialize, run_name, save, scratch
 
 
 @dataclass(frozen=True)
@@ -43,28 +41,25 @@ def backfill_quotes(
     tickers: Sequence[str] | None = None,
     input_format: str = "csv",
     table: NestedTable | None = None,
+    series_per_row: int | None = None,
 ) -> HistoryOutput:
     """Backfill metrics from CSV quote history, carrying values forward through every gap up to ``stop``.
 
-    Under the new folder ``output`` it writes ``dead_letters`` and ``snapshots``: for each span of one lookback,
-    the sequences of all series that are complete in it. Bars are appended to ``table``, by default ``metrics`` in
-    the same folder.
+    Each run adds a folder of its own to ``dead_letters`` and ``snapshots`` under ``output``. A snapshot is one row
+    with the sequences of all series that are complete in a span of one lookback, unless ``series_per_row`` asks
+    for parts. Bars are appended to ``table``, by default ``metrics`` under ``output``.
     """
     settings = MetricSettings(bar_length, lookback, FillPolicy(until=stop))
-    table = table or NestedTable(f"{output}/metrics")
+    table, run = table or NestedTable(f"{output}/metrics"), f"run={run_name()}"
     parsed = quotes.parse_quotes(quotes.read_lines(spark, input_path, input_format))
-    rejected, metrics = concurrently(
-        spark,
-        lambda: save(quotes.dead_letters(parsed), f"{output}/dead_letters"),
-        lambda: materialize(compute_metrics(quotes.quote_points(parsed, tickers), settings), "metrics"),
-    )
-
-    def write_snapshots() -> DataFrame:
+    with scratch(spark):
+        with cached(parsed):
+            rejected = save(quotes.dead_letters(parsed), f"{output}/dead_letters/{run}")
+            metrics = materialize(compute_metrics(quotes.quote_points(parsed, tickers), settings), "metrics")
         sequences = full_sequences(metrics, bar_length, lookback, metric_columns(metrics))
-        gathered = snapshots_in_parts(sequences, SPAN, [*SERIES, "bars"], SERIES_PER_SNAPSHOT_ROW)
-        return save(gathered, f"{output}/snapshots")
-
-    spans, _ = concurrently(spark, write_snapshots, lambda: table.append(metrics))
+        gathered = snapshots_in_parts(sequences, SPAN, [*SERIES, "bars"], series_per_row)
+        folder = f"{output}/snapshots/{run}"
+        spans, _ = concurrently(spark, lambda: save(gathered, folder), lambda: table.append(metrics))
     return HistoryOutput(table, spans, rejected)
 
 
@@ -80,16 +75,17 @@ def bootstrap_examples(
 ) -> HistoryOutput:
     """Turn typed point records into training examples, filling every gap up to ``stop`` with zero.
 
-    Under the new folder ``output`` it writes ``quarantine`` and ``examples``, in ``shards`` files per hour. Bars
-    are appended to ``table``, by default ``metrics`` in the same folder.
+    Each run adds a folder of its own to ``quarantine`` and ``examples`` under ``output``, with ``shards`` files of
+    examples per hour. Bars are appended to ``table``, by default ``metrics`` under ``output``.
     """
     spark = records.sparkSession
     settings = MetricSettings(bar_length, lookback, FillPolicy(until=stop, carry=False))
     settings.grid.steps(span, "span length")
-    table = table or NestedTable(f"{output}/metrics")
-    checked = validate(records, f"{output}/quarantine")
-    metrics = materialize(compute_metrics(numeric_points(checked.valid), settings), "metrics")
-    names = metric_columns(metrics)
-    examples = series_features(full_sequences(metrics, bar_length, span, names), names)
-    concurrently(spark, lambda: write_hourly(examples, f"{output}/examples", shards), lambda: table.append(metrics))
-    return HistoryOutput(table, read_hourly(spark, f"{output}/examples"), checked.quarantined)
+    table, run = table or NestedTable(f"{output}/metrics"), f"run={run_name()}"
+    checked, files = validate(records, f"{output}/quarantine/{run}"), f"{output}/examples/{run}"
+    with scratch(spark):
+        metrics = materialize(compute_metrics(numeric_points(checked.valid), settings), "metrics")
+        names = metric_columns(metrics)
+        examples = series_features(full_sequences(metrics, bar_length, span, names), names)
+        concurrently(spark, lambda: write_hourly(examples, files, shards), lambda: table.append(metrics))
+    return HistoryOutput(table, read_hourly(spark, files), checked.quarantined)

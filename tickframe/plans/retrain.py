@@ -23,7 +23,7 @@ from tickframe.model.windows import WindowSettings, find_runs, windows_of_runs
 from tickframe.operators.lookup import Lookup
 from tickframe.operators.points import keep_series, union_series
 from tickframe.session import concurrently
-from tickframe.storage import materialize, save
+from tickframe.storage import materialize, save, scratch
 
 
 @dataclass(frozen=True)
@@ -47,6 +47,12 @@ class Retraining:
 
 
 def check_gate(history: DataFrame, settings: TrainingSettings) -> DataFrame:
+    """Every chosen symbol's row counts, and whether they are enough."""
+    chosen = keep_series(history, "symbol", settings.symbols)
+    return settings.gate.for_all_symbols(_recent_counts(history, settings), chosen)
+
+
+def _recent_counts(history: DataFrame, settings: TrainingSettings) -> DataFrame:
     chosen = keep_series(history, "symbol", settings.symbols)
     return settings.gate.check(chosen, settings.split, settings.windows.bounds)
 
@@ -57,17 +63,17 @@ def split_runs(history: DataFrame, settings: TrainingSettings, allow_missing: bo
     return find_runs(rows, settings.windows, BY_SPLIT, allow_missing)
 
 
-def gated_runs(history: DataFrame, settings: TrainingSettings) -> DataFrame:
+def _gated_runs(history: DataFrame, counts: DataFrame, settings: TrainingSettings) -> DataFrame:
     """``split_runs`` of the symbols with enough rows, stored for the several passes that training makes."""
-    recent = history.where(settings.split.covers())
-    passing = Lookup.of(check_gate(recent, settings).where("passes").select("symbol"))
-    return materialize(passing.attach(split_runs(recent, settings), SYMBOL, "left_semi"), "runs")
+    passing = Lookup.of(counts.where("passes").select("symbol"))
+    return materialize(passing.attach(split_runs(history, settings), SYMBOL, "left_semi"), "runs")
 
 
 def publish_models(history: DataFrame, store: ModelStore, settings: TrainingSettings) -> DataFrame:
     """Fit and publish a new version, without a report. Returns the runs that it was trained and is judged on."""
-    runs = gated_runs(history, settings)
-    store.publish(fit_models(runs, settings.windows, settings.learner))
+    runs = _gated_runs(history, _recent_counts(history, settings), settings)
+    with scratch(history.sparkSession):
+        store.publish(fit_models(runs, settings.windows, settings.learner))
     return runs
 
 
@@ -79,21 +85,23 @@ def retrain(history: DataFrame, store: ModelStore, settings: TrainingSettings) -
     """
     spark, windows = history.sparkSession, settings.windows
     folder = f"{store.path}/runs/{as_utc(settings.split.now):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    runs = gated_runs(history, settings)
-    version, _, _ = concurrently(
-        spark,
-        lambda: store.publish(fit_models(runs, windows, settings.learner)),
-        lambda: windows_of_runs(runs, windows, BY_SPLIT).write.partitionBy("split").parquet(f"{folder}/examples"),
-        lambda: _write_profile(history, settings, folder),
-    )
-    quality = evaluate(score(runs, store.load(spark).where(F.col("version") == version), windows, BY_SPLIT))
-    report = (
-        check_gate(history, settings)
-        .join(quality, "symbol", "left")
-        .withColumn("trained", F.col("train_mse").isNotNull())
-        .select("symbol", "train_rows", "eval_rows", "trained", *quality.columns[1:])
-    )
-    return Retraining(version, folder, save(report, f"{folder}/report"))
+    with scratch(spark):
+        counts = materialize(_recent_counts(history, settings), "gate")
+        runs = _gated_runs(history, counts, settings)
+        version, _, _ = concurrently(
+            spark,
+            lambda: store.publish(fit_models(runs, windows, settings.learner)),
+            lambda: windows_of_runs(runs, windows, BY_SPLIT).write.partitionBy("split").parquet(f"{folder}/examples"),
+            lambda: _write_profile(history, settings, folder),
+        )
+        quality = evaluate(score(runs, store.load(spark).where(F.col("version") == version), windows, BY_SPLIT))
+        report = (
+            settings.gate.for_all_symbols(counts, keep_series(history, "symbol", settings.symbols))
+            .join(quality, "symbol", "left")
+            .withColumn("trained", F.col("train_mse").isNotNull())
+            .select("symbol", "train_rows", "eval_rows", "trained", *quality.columns[1:])
+        )
+        return Retraining(version, folder, save(report, f"{folder}/report"))
 
 
 def _write_profile(history: DataFrame, settings: TrainingSettings, folder: str) -> None:
@@ -117,7 +125,7 @@ def evaluation_run(
 def compare_window_lengths(
     history: DataFrame, folder: str, settings: TrainingSettings, lengths: Sequence[int]
 ) -> DataFrame:
-    """Train once per length, into ``folder/length=N``, and mark each symbol's lowest evaluation error."""
+    """Train once per length, into ``folder/length=N``, and mark each symbol's lowest evaluation error per value."""
     spark = history.sparkSession
 
     def trial(length: int) -> DataFrame:
@@ -126,6 +134,8 @@ def compare_window_lengths(
         return score(runs, store.load(spark), windows, BY_SPLIT).withColumn("window_length", F.lit(length))
 
     trials = concurrently(spark, *(partial(trial, length) for length in lengths))
-    ranking = Window.partitionBy("symbol").orderBy(F.asc_nulls_last("eval_mse"), "window_length")
-    is_best = (F.row_number().over(ranking) == 1) & F.col("eval_mse").isNotNull()
-    return evaluate(union_series(*trials), ["symbol", "window_length"]).withColumn("is_best", is_best)
+    quality = evaluate(union_series(*trials), ["symbol", "window_length"])
+    per_value = F.col("eval_mse") / (len(settings.windows.features) * F.col("window_length"))
+    ranking = Window.partitionBy("symbol").orderBy(per_value.asc_nulls_last(), "window_length")
+    is_best = (F.row_number().over(ranking) == 1) & per_value.isNotNull()
+    return quality.withColumns({"eval_mse_per_value": per_value, "is_best": is_best})

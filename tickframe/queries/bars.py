@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.columns import BAR_METRICS, SERIES, SYMBOL
 from tickframe.functions import readings
-from tickframe.functions.times import MINUTE, SECOND
+from tickframe.functions.times import MINUTE, SECOND, Grid
 from tickframe.operators import gap_fill, points, sequences
 from tickframe.operators.bars import bars, latest_points
-from tickframe.operators.distributions import exact_quantiles
+from tickframe.operators.distributions import describe
 from tickframe.operators.gap_fill import Exclusions, FillPolicy, fill_points
+from tickframe.operators.holistic import Holistic, holistic_bars
 from tickframe.queries import inputs
 from tickframe.sources.tables import read_table
 from tickframe.storage import materialize
@@ -51,7 +52,7 @@ def merge_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def median(ticks: DataFrame, bar: Sequence[str]) -> DataFrame:
-    return exact_quantiles(ticks, bar, {"median_value": 0.5})
+    return describe(ticks, bar, {"median_value": 0.5}).select(*bar, "median_value")
 
 
 def time_weighted_mean(ticks: DataFrame, bar: Sequence[str]) -> DataFrame:
@@ -63,12 +64,23 @@ def time_weighted_mean(ticks: DataFrame, bar: Sequence[str]) -> DataFrame:
     return held.groupBy(*bar).agg(F.least(F.greatest(mean, F.min("value")), F.max("value")).alias("time_weighted_mean"))
 
 
+def time_weighted_mean_in_memory(grid: Grid) -> Column:
+    ticks = F.sort_array(F.collect_list(F.struct(F.unix_micros("ts").alias("time"), "value")))
+    end = F.unix_micros(grid.start(grid.bucket(F.min("ts")) + 1))
+    following = F.array_append(F.slice(ticks["time"], 2, F.size(ticks)), end)
+    areas = F.zip_with(ticks, following, lambda tick, until: tick["value"] * (until - tick["time"]))
+    mean = F.aggregate(areas, F.lit(0.0), lambda total, area: total + area) / (end - F.unix_micros(F.min("ts")))
+    return F.least(F.greatest(mean, F.min("value")), F.max("value"))
+
+
 def custom_bar_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute bars with two aggregates of the caller's own: the median and the time-weighted mean."""
-    extended = bars(inputs.ticks(spark, data_dir), MINUTE, SYMBOL, summaries=[median, time_weighted_mean])
-    return extended.select(
-        "symbol", "window_start", "data_point_count", "bar_last", "median_value", "time_weighted_mean"
-    )
+    own = {
+        "median_value": Holistic(F.median("value"), median),
+        "time_weighted_mean": Holistic(time_weighted_mean_in_memory(Grid(MINUTE)), time_weighted_mean),
+    }
+    extended = holistic_bars(inputs.ticks(spark, data_dir), MINUTE, own, SYMBOL)
+    return extended.select("symbol", "window_start", "data_point_count", "bar_last", *own)
 
 
 def gap_fill_previous(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,12 +54,8 @@ def ingest_point_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four typed outputs of mixed records, listed together with a value column for each."""
-    routes = points.route_by_type(read_table(spark, data_dir, "data_points"))
-    labelled = (
-        rows.select("record_id", F.lit(route).alias("route"), *SERIES, "ts", F.col("value").alias(f"{route}_value"))
-        for route, rows in routes.items()
-    )
-    return points.union_series(*labelled)
+    labelled = points.label_by_type(read_table(spark, data_dir, "data_points"))
+    return labelled.select("record_id", "route", *SERIES, "ts", *(f"{route}_value" for route in points.typed_values()))
 
 
 def union_series(spark: SparkSession, data_dir: str) -> DataFrame:

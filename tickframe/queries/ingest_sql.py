@@ -48,7 +48,8 @@ HOURLY_BARS_OF_ALL_SOURCES = f"""
     FROM ({shared.bars(_ALL_POINTS, shared.SERIES_COLUMNS, 3600)})"""
 
 NESTED_TICKS = f"""
-    SELECT symbol AS major_key, 'Spot' AS minor_key, make_timestamp(us) AS ts,
+    SELECT NULL::BIGINT AS record_id, symbol AS major_key, 'Spot' AS minor_key, make_timestamp(us) AS ts,
            struct_pack(double_val := value, int_val := NULL::INT, float_val := NULL::FLOAT, long_val := NULL::BIGINT,
-                       num_as_string := NULL::VARCHAR, categorical_val := NULL::VARCHAR) AS reading
+                       num_as_string := NULL::VARCHAR, categorical_val := NULL::VARCHAR) AS reading,
+           NULL::STRUCT(name VARCHAR, value VARCHAR)[] AS metadata, NULL::BOOLEAN AS is_gap_fill
     FROM ({shared.TICKS})"""

@@ -14,7 +14,6 @@ from tickframe.operators.snapshots import snapshots_in_parts
 from tickframe.session import shuffle_partitions
 from tickframe.sources.messages import envelope
 
-SERIES_PER_MESSAGE = 2000
 MESSAGE_SCHEMA = (
     "span_start_ms bigint, span_end_ms bigint, timesteps int, series_count bigint, part int, "
     "members array<struct<major_key:string, minor_key:string, features:map<string,array<double>>>>"
@@ -41,8 +40,8 @@ def read_hourly(spark: SparkSession, path: str) -> DataFrame:
     return files.withColumn("file_hour", F.timestamp_seconds("hour_start"))
 
 
-def example_messages(examples: DataFrame, series_per_message: int = SERIES_PER_MESSAGE) -> DataFrame:
-    """One compact JSON message per example. Only an example too wide for one message comes in numbered parts."""
+def example_messages(examples: DataFrame, series_per_message: int | None = None) -> DataFrame:
+    """One compact JSON message per example. Numbered parts are for callers who limit the series per message."""
     gathered = snapshots_in_parts(examples, [*SPAN_MS, "timesteps"], [*SERIES, "features"], series_per_message)
     last_millisecond = F.timestamp_millis(F.col("span_end_ms") - 1)
     return gathered.select(*envelope(["part"], last_millisecond, F.to_json(F.struct("*"))))

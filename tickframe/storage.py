@@ -1,10 +1,18 @@
-"""Folders on the cluster's shared file system. Nothing in this module deletes or overwrites data."""
+"""Folders on the cluster's shared file system.
+
+Nothing here overwrites data, and the only thing it deletes is a work folder that it has just made itself.
+"""
 
 from __future__ import annotations
 
-import tempfile
+import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from datetime import datetime, timezone
+from functools import cache
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,21 +22,49 @@ from tickframe.session import overridden
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+_CHOOSING_FOLDER = threading.Lock()
+_SCRATCH_FOLDERS: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A path nobody has used, inside the shared folder named by ``spark.checkpoint.dir``."""
-    return f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    path = f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    _SCRATCH_FOLDERS.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders made inside a ``with`` block when it ends. Results must be written elsewhere."""
+    made: list[str] = []
+    outer = _SCRATCH_FOLDERS.set(made)
+    try:
+        yield
+    finally:
+        _SCRATCH_FOLDERS.reset(outer)
+        for path in made:
+            files, location = _locate(spark, path)
+            files.delete(location, True)
+
+
+def run_name() -> str:
+    """A name for one run's outputs that sorts by time."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
+    if not folder and context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tickframe-"))
-    return context.getCheckpointDir()
+    with _CHOOSING_FOLDER:
+        return folder or _folder_of_this_process().name
+
+
+@cache
+def _folder_of_this_process() -> TemporaryDirectory:
+    """For a local session without the setting, where one machine does everything. It goes when the process ends."""
+    return TemporaryDirectory(prefix="tickframe-", ignore_cleanup_errors=True)
 
 
 def save(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
