@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import at, frame_of, listed
 from tickframe.columns import MODEL_FEATURES, RSI
-from tickframe.functions.times import SECOND
+from tickframe.functions.times import DAY, HOUR, SECOND
 from tickframe.model import bundles, lstm
 from tickframe.model.linear import LinearAutoencoder
 from tickframe.model.recurrent import RecurrentAutoencoder
+from tickframe.model.scaling import fit_scaling
 from tickframe.model.scoring import score
-from tickframe.model.splits import Gate, TimeSplit
+from tickframe.model.splits import Gate, TimeSplit, split_by_ratio
 from tickframe.model.store import ModelStore, NoModelError
 from tickframe.model.windows import WindowSettings, find_runs, model_windows
 from tickframe.plans import retrain
+from tickframe.plans.replay import Schedule, replay_retraining
 from tickframe.queries import inputs_sql, models, models_sql, streams, streams_sql
 
 SPLITS = {
@@ -127,7 +129,7 @@ def test_batch_scores_show_raw_scaled_and_rebuilt_values(spark, data_dir):
 
 def test_window_lengths_are_compared_on_their_own_models(spark, data_dir):
     trials = [
-        (symbol, length, *quality)
+        (symbol, length, *quality, quality[-1] and quality[-1] / (4 * length))
         for length in (5, 10, 30, 60)
         for symbol, quality in plain_quality(data_dir, length).items()
     ]
@@ -139,6 +141,31 @@ def test_window_lengths_are_compared_on_their_own_models(spark, data_dir):
     assert_rows(models.compare_window_lengths(spark, data_dir), [(*trial, is_best(trial)) for trial in trials])
 
 
+def test_the_replay_equals_retraining_run_by_run(spark, data_dir):
+    statement = f"SELECT symbol, make_timestamp(epoch_us(ts)), {inputs_sql.EXTREME_RSI} FROM metric_history"
+    rows = [tuple(row.values()) for row in run_sql(data_dir, statement).to_pylist()]
+    hours = {ts.replace(hour=ts.hour // 2 * 2, minute=0, second=0, microsecond=0) for _, ts, _ in rows}
+    expected = []
+    for symbol in {row[0] for row in rows}:
+        extreme = [ts for name, ts, is_extreme in rows if name == symbol and is_extreme]
+        own, versions = [(end, values) for name, end, _, values in plain_windows(data_dir) if name == symbol], {}
+        for boundary in hours - {max(hours)}:
+            train_rows = sum(boundary - DAY <= ts < boundary for ts in extreme)
+            eval_rows = sum(boundary <= ts < boundary + 2 * HOUR for ts in extreme)
+            training = [values for end, values in own if boundary - DAY + 29 * SECOND <= end < boundary]
+            if train_rows >= 500 and eval_rows >= 100 and training:
+                versions[boundary + 2 * HOUR] = len(training), PlainModel(training)
+        for end, values in own:
+            outcome = (None,) * 4
+            if newest := max((time for time in versions if time <= end), default=None):
+                size, model = versions[newest]
+                outcome = newest, size, *np.log1p([np.square(model.scaled(values)).sum(), model.error(values)])
+            expected.append((symbol, end, *outcome))
+    logarithms = {name: F.log1p(name) for name in ("scaled_energy", "reconstruction_error")}
+    assert any(row[2] for row in expected)
+    assert_rows(models.replay_retraining_schedule(spark, data_dir).withColumns(logarithms), expected)
+
+
 def test_the_evaluation_run_flags_under_a_tenth_of_the_windows(spark, data_dir):
     expected = []
     for symbol, model in plain_models(data_dir).items():
@@ -189,11 +216,18 @@ def test_the_ratio_split_is_two_to_one(spark, data_dir):
         assert abs(train - 2 * total / 3) <= 1 + 2.5 * math.sqrt(total)
 
 
+def test_the_ratio_split_survives_new_and_reordered_rows(spark):
+    few, more = spark.range(100), spark.range(300).orderBy(F.desc("id"))
+    assert_same_rows(split_by_ratio(more, ["id"]).where("id < 100"), split_by_ratio(few, ["id"]))
+
+
 def test_the_recurrent_models_beat_the_mean_on_the_sample(spark, sample_dir):
     report = models.train_recurrent_autoencoder(spark, sample_dir).collect()
     assert {row.symbol for row in report} == set(plain_models(sample_dir))
     assert all(row.mse < max(0.6 * row.baseline_mse, 0.1) for row in report if row.split == "train")
     assert all(row.mse < max(row.baseline_mse, 0.1) for row in report if row.split == "eval")
+    linear = {symbol: quality[2] for symbol, quality in plain_quality(sample_dir).items()}
+    assert all(row.mse < 2 * linear[row.symbol] + 0.1 for row in report if row.split == "train")
 
 
 def test_the_lstm_gradient_matches_finite_differences():
@@ -224,7 +258,7 @@ def waves(spark, symbols="AB", seconds=range(600)):
 
 
 @pytest.mark.parametrize(
-    "learner", [SMALL.learner, RecurrentAutoencoder(12, 6, least_batches=60)], ids=["linear", "recurrent"]
+    "learner", [SMALL.learner, RecurrentAutoencoder(12, 6, steps=240)], ids=["linear", "recurrent"]
 )
 def test_a_planted_spike_gets_the_highest_held_out_errors(spark, tmp_path, monkeypatch, learner):
     monkeypatch.setattr(bundles, "STEPS_PER_BUNDLE", 128)
@@ -232,6 +266,25 @@ def test_a_planted_spike_gets_the_highest_held_out_errors(spark, tmp_path, monke
     assert listed(flagged.where("anomaly = 1"), "end_ts") == [(SPIKE + step,) for step in range(8)]
 
 
+def test_the_recurrent_model_makes_as_many_updates_as_asked(spark):
+    runs = find_runs(waves(spark, "A"), WAVES)
+    fitted = RecurrentAutoencoder(3, 2, steps=7, periods=2).fit(runs, fit_scaling(runs, WAVES).drop("features"), WAVES)
+    assert listed(fitted, "updates") == [(7,)]
+
+
+def test_a_replay_keeps_every_version_and_reports_skipped_symbols(spark, tmp_path):
+    store, history = ModelStore(str(tmp_path)), waves(spark, "A").union(waves(spark, "B", range(320)))
+    schedule = Schedule(100 * SECOND, 200 * SECOND, 100 * SECOND, WAVES, gate=Gate(150, 50), learner=SMALL.learner)
+    replay = replay_retraining(history, store, schedule)
+    trained = listed(replay.report.where("trained"), "symbol", "run_time")
+    assert trained == [("A", 300), ("A", 400), ("A", 500), ("B", 300)]
+    assert ("B", 400, 20) in listed(replay.report.where("NOT passes"), "symbol", "run_time", "eval_rows")
+    assert len(store.versions(spark)) == 3 and store.load(spark).count() == 2
+    first_uses = replay.scores.dropna().groupBy("symbol", "model_time").agg(F.min("end_ts").alias("first_use"))
+    assert listed(first_uses, "model_time", "first_use") == [(300, 300), (300, 300), (400, 400), (500, 500)]
+    assert replay.scores.count() == model_windows(history, WAVES).count()
+
+
 def test_retraining_writes_its_records_and_spares_thin_symbols(spark, tmp_path):
     store = ModelStore(str(tmp_path))
     retrain.publish_models(waves(spark, "ABC"), store, replace(SMALL, symbols=["A", "B"]))

@@ -17,6 +17,7 @@ from tickframe.model.store import ModelStore
 from tickframe.model.training import fit_models
 from tickframe.operators.distributions import histogram, metric_values
 from tickframe.plans import retrain
+from tickframe.plans.replay import replay_retraining
 from tickframe.queries import inputs
 from tickframe.sources.tables import read_query, read_table, table_path
 from tickframe.storage import materialize, save, work_folder
@@ -158,6 +159,11 @@ def compare_window_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrain.compare_window_lengths(_history(spark, data_dir), folder, TRAINING, [5, 10, 30, 60])
 
 
+def replay_retraining_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archived window, scored with the model that two-hourly retraining would have had in use at its time."""
+    return replay_retraining(_history(spark, data_dir), _new_store(spark)).scores
+
+
 def anomaly_rate_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each symbol's logged errors that every candidate threshold would flag."""
     return thresholds.Calibration().rates(read_table(spark, data_dir, "recon_errors"))
