@@ -13,9 +13,10 @@ from tickframe.operators.blend import Baskets, member_prices
 from tickframe.operators.composite import VolumeWeightedPrice, composite_bars, composite_key
 from tickframe.operators.features import list_features, series_features
 from tickframe.operators.gap_fill import FillPolicy
-from tickframe.operators.nested import NESTED_SCHEMA, flatten
+from tickframe.operators.nested import LOWER, NESTED_KEYS, NESTED_SCHEMA, flatten, nest
 from tickframe.operators.rolling import rolling
 from tickframe.operators.snapshots import snapshots_in_parts
+from tickframe.operators.typed_features import typed_examples
 
 WEIGHTS = [("mix", "A", 0.25), ("mix", "B", 0.25), ("mix", "C", 0.5)]
 
@@ -124,3 +125,15 @@ def test_a_conflict_is_reported_or_fails_a_strict_merge(spark, tmp_path):
     assert listed(merged.in_conflict, *merged.in_conflict.columns) == [("A", "a", 0)]
     with pytest.raises(merge.MergeConflictError):
         merge.merge_metric_sets(partials, f"{tmp_path}/strict", strict=True)
+
+
+def test_typed_examples_keep_integers_exact_and_can_name_the_instrument(spark):
+    large = 2**53 + 1
+    nested = nest(bars(points_of(spark, {("A", "a"): [(0, large), (1, 2)]}, "bigint"), SECOND))
+    timed = nested.withColumnRenamed(LOWER, "window_start")
+    spans = sequences.tumbling_sequences(timed, 2 * SECOND, ["entries"], NESTED_KEYS)
+    (example,) = typed_examples(spans, {"HALF": F.col("bar_count") / 2}, entity_in_name=True).collect()
+    found = {feature.feature: tuple(feature)[2:] for feature in example.features}
+    assert found["A-a-LAST"] == (False, "INT64", [large, 2], None)
+    assert found["A-a-HALF"] == (True, "FLOAT", None, [1.0])
+    assert "timeseries_key" not in example

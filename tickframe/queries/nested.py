@@ -13,6 +13,7 @@ from tickframe.functions.times import MINUTE, SECOND
 from tickframe.operators import features, merge, sequences
 from tickframe.operators.bars import bars
 from tickframe.operators.nested import IS_FILL, LOWER, NESTED_KEYS, UPPER, newest_entries, unnest, with_metric_names
+from tickframe.operators.typed_features import typed_examples
 from tickframe.queries import inputs
 from tickframe.sources import documents
 from tickframe.sources.metric_tables import NestedTable
@@ -36,16 +37,28 @@ def metric_merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.conflicts(_partial_sets(spark, data_dir))
 
 
-def complete_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five-second spans that suit a model: five merged bars, all with the same metrics."""
+def _model_spans(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     merged = merge.merged_bars(_partial_sets(spark, data_dir))
     named = with_metric_names(merged).withColumnRenamed(LOWER, "window_start")
-    spans = sequences.sliding_sequences(named, 5 * SECOND, SECOND, ["metric_names", IS_FILL], NESTED_KEYS)
-    return sequences.complete_sequences(spans, 5, alike_in="metric_names").select(
+    spans = sequences.sliding_sequences(named, 5 * SECOND, SECOND, ["metric_names", IS_FILL, *columns], NESTED_KEYS)
+    filled_count = F.size(F.array_remove(F.col("bars")[IS_FILL], False))
+    return sequences.complete_sequences(spans, 5, alike_in="metric_names").withColumn("filled_count", filled_count)
+
+
+def complete_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-second spans that suit a model: five merged bars, all with the same metrics."""
+    names = F.get("bars", 0)["metric_names"].alias("metric_names")
+    return _model_spans(spark, data_dir).select(*NESTED_KEYS, *SPAN, names, "filled_count")
+
+
+def typed_span_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those spans written as typed examples, with how much of each was filled, and read back feature by feature."""
+    filled = {"FILLED_COUNT": F.col("filled_count"), "FILLED_SHARE": F.col("filled_count") / F.col("bar_count")}
+    examples = save(typed_examples(_model_spans(spark, data_dir, "entries"), filled), work_folder(spark, "examples"))
+    return examples.select("*", F.inline("features")).select(
         *NESTED_KEYS,
-        *SPAN,
-        F.get("bars", 0)["metric_names"].alias("metric_names"),
-        F.size(F.array_remove(F.col("bars")[IS_FILL], False)).alias("filled_count"),
+        *("span_start_ms", "feature", "is_span_level", "span_end_ms", "timesteps"),
+        *("feature_type", "int_values", "float_values"),
     )
 
 

@@ -50,6 +50,22 @@ COMPLETE_SEQUENCES = f"""
                 FROM ({_MERGED}) GROUP BY {_KEYS}, us, is_gap_fill_value))
     GROUP BY {_KEYS}, first_b HAVING count(*) = 5 AND count(DISTINCT names) = 1"""
 
+TYPED_FEATURES = f"""
+    WITH spans AS MATERIALIZED ({COMPLETE_SEQUENCES}),
+    steps AS (SELECT *, {start(1, f"{bucket(1)} - unnest(range(5))")} AS span_start FROM ({_MERGED})),
+    features AS (
+        SELECT {_KEYS}, span_start, metric, false AS is_span_level, count(dbl_data) + count(flt_data) = 0 AS is_whole,
+               list(coalesce(lng_data, int_data) ORDER BY us) AS wholes, list({_NUMBER} ORDER BY us) AS fractions
+        FROM spans JOIN steps USING ({_KEYS}, span_start)
+        GROUP BY {_KEYS}, span_start, metric HAVING count({_NUMBER}) = 5
+        UNION ALL SELECT {_KEYS}, span_start, 'FILLED_COUNT', true, true, [filled_count], NULL FROM spans
+        UNION ALL SELECT {_KEYS}, span_start, 'FILLED_SHARE', true, false, NULL, [filled_count / 5] FROM spans)
+    SELECT {_KEYS}, epoch_ms(span_start) AS span_start_ms, timeseries_minor_key || '-' || metric AS feature,
+           is_span_level, span_start_ms + 5000 AS span_end_ms, 5 AS timesteps,
+           if(is_whole, 'INT64', 'FLOAT') AS feature_type, if(is_whole, wholes, NULL) AS int_values,
+           if(is_whole, NULL, fractions) AS float_values
+    FROM features"""
+
 NEWEST_METRICS_PER_SPAN = f"""
     SELECT timeseries_key AS symbol, timeseries_minor_key AS minor_key, ({bucket(5)} + 1) * 5 AS end_timestamp, metric,
            if(isfinite({_NUMBER}), {_NUMBER}, NULL) AS num_value, if({_NUMBER} IS NULL, str_data, NULL) AS text_value
