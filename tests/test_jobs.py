@@ -1,12 +1,13 @@
 """The jobs as a user starts them, with settings other than the usual ones."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.helpers import at, listed, one_series
+from tests.helpers import at, listed, one_series, points_of
 from tickframe.cli import main
 from tickframe.columns import SYMBOL
 from tickframe.functions.times import MINUTE
@@ -17,7 +18,7 @@ from tickframe.operators.nested import flatten
 from tickframe.operators.points import nested_points
 from tickframe.plans.alerts import AlertChain
 from tickframe.queries import inputs
-from tickframe.sources.examples import read_hourly
+from tickframe.sources.examples import read_example_messages, read_hourly
 from tickframe.sources.metric_tables import DailyTable, NestedTable
 from tickframe.streaming.sinks import FolderSink
 
@@ -46,6 +47,32 @@ def test_quote_files_are_backfilled(spark, job, tmp_path):
     assert listed(reasons, "reason", "count") == [("bad_time", 1), ("missing_value", 3 * len(lines))]
 
 
+def test_a_wide_backfill_has_one_snapshot_per_span_appends_and_leaves_no_work_folder(spark, job, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    for day in ("2000-01-01", "2000-01-02"):
+        (tmp_path / day).write_text("\n".join(f"T{number},{day} 00:00:00.000000,1,2,3,4" for number in range(625)))
+        job(f"backfill-quotes --input {tmp_path}/{day} --output {tmp_path}/out --lookback 1 --stop {day}T00:00:01")
+    snapshots = spark.read.parquet(f"{tmp_path}/out/snapshots").withColumn("size", F.size("members"))
+    assert listed(snapshots, "span_start", "size") == [(0, 2500), (86_400, 2500)]
+    assert NestedTable(f"{tmp_path}/out/metrics").read(spark).count() == 5000
+    assert set(shared.iterdir()) == before
+
+
+def test_a_wide_example_is_one_message_and_leaves_no_work_folder(spark, job, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    series = {(f"T{number}", "a"): [(0, 1.0)] for number in range(2500)}
+    nested_points(points_of(spark, series)).write.parquet(f"{tmp_path}/records")
+    job(
+        f"live-examples --input {tmp_path}/records --checkpoint {tmp_path}/progress --messages {tmp_path}/topic",
+        "--lookback 1 --span 1 --fill-limit 0 --final --files-per-batch 1",
+    )
+    messages = FolderSink(f"{tmp_path}/topic").read(spark)
+    assert (messages.count(), read_example_messages(messages).count()) == (1, 2500)
+    assert set(shared.iterdir()) == before
+
+
 def test_examples_are_bootstrapped(spark, job, tmp_path):
     nested_points(one_series(spark, [(0, 7.0), (1, float("nan"))])).write.parquet(f"{tmp_path}/records")
     command = f"bootstrap-examples --input {tmp_path}/records --output {tmp_path}/out --stop {at(6).isoformat()}"

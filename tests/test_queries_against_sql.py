@@ -64,6 +64,7 @@ STATEMENTS = {
     multiseries.blended_index_indicators: multiseries_sql.INDEX_INDICATORS,
     multiseries.composite_bars: multiseries_sql.COMPOSITE_BARS,
     multiseries.vwap: multiseries_sql.VOLUME_WEIGHTED_PRICES,
+    multiseries.instrument_metrics: multiseries_sql.SERIES_AND_COMPOSITE_METRICS,
     multiseries.custom_composite_metric: multiseries_sql.SPREAD_AND_IMBALANCE,
     multiseries.window_snapshot: multiseries_sql.MARKET_SNAPSHOTS,
     multiseries.entity_snapshot: multiseries_sql.INSTRUMENT_SNAPSHOTS,
@@ -72,6 +73,7 @@ STATEMENTS = {
     nested.merge_metric_sets: nested_sql.MERGED_METRICS,
     nested.metric_merge_conflicts: nested_sql.CONFLICTS,
     nested.complete_sequences: nested_sql.COMPLETE_SEQUENCES,
+    nested.typed_span_features: nested_sql.TYPED_FEATURES,
     nested.flatten_sequence_latest: nested_sql.NEWEST_METRICS_PER_SPAN,
     nested.append_metrics_table: nested_sql.MINUTE_BAR_ENTRIES,
     nested.unnest_metrics: nested_sql.UNNESTED_METRICS,
@@ -106,11 +108,14 @@ STATEMENTS = {
     streams.stream_bars: streams_sql.LIVE_BARS,
     streams.stream_late_data: streams_sql.LATENESS,
     streams.stream_gap_fill: streams_sql.LIVE_FILLED_TICKS,
+    streams.stream_gap_fill_until: streams_sql.TICKS_FILLED_TO_THE_STOP,
+    streams.stream_point_quarantine: streams_sql.CHECKED_RECORDS,
     streams.stream_blended_index: streams_sql.LIVE_INDEX_VALUES,
     streams.stream_vwap: streams_sql.LIVE_VOLUME_WEIGHTED_PRICES,
     streams.stream_entity_snapshot: multiseries_sql.INSTRUMENT_SNAPSHOTS,
     streams.stream_model_windows: streams_sql.LIVE_WINDOWS,
     streams.live_tick_metrics: streams_sql.LIVE_METRICS,
+    streams.live_sequence_snapshots: streams_sql.SEQUENCE_SNAPSHOTS,
     streams.live_example_export: streams_sql.LIVE_EXAMPLES,
     streams.archive_streams: streams_sql.ARCHIVED_VALUES,
 }

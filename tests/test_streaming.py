@@ -1,5 +1,6 @@
 """Streams give the batch result across micro-batches, restarts and failures, and keep no needless state."""
 
+import time
 from dataclasses import replace
 
 import pyarrow as pa
@@ -10,21 +11,25 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import at, frame_of, listed, one_series
-from tickframe.columns import SERIES
-from tickframe.functions.times import MINUTE, SECOND
+from tickframe.columns import BAR_METRICS, SERIES, SYMBOL
+from tickframe.functions.times import DAY, EPOCH, MILLISECOND, MINUTE, SECOND, instant, micros
 from tickframe.model.windows import WindowSettings
 from tickframe.operators.blend import Baskets
 from tickframe.operators.composite import VolumeWeightedPrice
 from tickframe.operators.features import SPAN_MS, list_features
-from tickframe.operators.gap_fill import FillPolicy
+from tickframe.operators.gap_fill import FillPolicy, fill_points, suppress_early_values
 from tickframe.operators.metrics import MetricSettings, compute_metrics
 from tickframe.operators.nested import nest
 from tickframe.operators.points import nested_points
+from tickframe.operators.sequences import sliding_sequences
 from tickframe.plans.archive import Archive, start_archives
+from tickframe.plans.instruments import start_instrument_metrics
 from tickframe.plans.live_examples import span_files, start_live_examples
 from tickframe.plans.live_metrics import start_live_metrics
-from tickframe.queries import ingest_sql, inputs, streams_sql
+from tickframe.plans.live_sequences import start_live_sequences
+from tickframe.queries import ingest_sql, inputs, multiseries_sql, streams_sql
 from tickframe.queries.history import example_summary
+from tickframe.queries.multiseries import instrument_settings
 from tickframe.sources import schemas
 from tickframe.sources.examples import read_example_messages
 from tickframe.sources.messages import METRIC_BODY, decode
@@ -32,7 +37,8 @@ from tickframe.sources.metric_tables import NestedTable
 from tickframe.sources.tables import read_table, stream_files, table_path
 from tickframe.streaming import ticks
 from tickframe.streaming.clock import Lateness
-from tickframe.streaming.points import PointFeed, start_composite_metrics
+from tickframe.streaming.pace import Pace
+from tickframe.streaming.points import PointFeed, Quarantine, start_composite_metrics, start_validation
 from tickframe.streaming.run import StreamRun, await_all
 from tickframe.streaming.sinks import FolderSink
 from tickframe.streaming.windows import MetricFeed, start_model_windows
@@ -47,7 +53,7 @@ class Rig:
         self.spark, self.folder, self.data_dir = spark, folder, data_dir
         self.input = folder / "input"
         self.input.mkdir()
-        self.run = StreamRun(f"{folder}/checkpoint", state_partitions=2)
+        self.run = StreamRun(f"{folder}/checkpoint", state_partitions=2, state_shards=3)
         self.sink = FolderSink(f"{folder}/output")
 
     def stream(self, schema=schemas.MESSAGES):
@@ -61,7 +67,8 @@ class Rig:
         for part in range(3):
             again = rows[: part * size][::-7] if redeliver and part else rows[:0]
             pq.write_table(pa.concat_tables([rows.slice(part * size, size), again]), self.input / f"{part}.parquet")
-            await_all(start(self.stream(schemas.TABLES[table]), replace(self.run, final=part == 2)))
+            run = replace(self.run, final=part == 2, disorder=SECOND if order else None)
+            await_all(start(self.stream(schemas.TABLES[table]), run))
 
     def assert_output(self, statement, present=lambda rows: rows, least_batches=3):
         expected = run_sql(self.data_dir, statement)
@@ -89,6 +96,57 @@ def test_gap_filling_resumes(rig):
     rig.assert_output(streams_sql.LIVE_FILLED_TICKS)
 
 
+def test_filling_to_a_stop_time_resumes(rig):
+    def start(stream, run):
+        fill = FillPolicy(until=stop)
+        return ticks.start_gap_fill(ticks.TickFeed(stream), SECOND, fill, rig.sink, run, warm_up)
+
+    on_time = ticks.TickFeed(read_table(rig.spark, rig.data_dir, "price_messages")).decoded()
+    points = on_time.where(~Lateness().is_late()).distinct().select("symbol", "ts", "value")
+    early, late = points.agg(F.percentile_approx(F.unix_millis("ts"), [0.1, 0.9])).first()[0]
+    warm_up, stop = EPOCH + early * MILLISECOND, EPOCH + late * MILLISECOND
+    rig.in_instalments("price_messages", start)
+    recent = points.withColumn("ts", F.greatest("ts", instant(warm_up - DAY)))
+    in_batch = suppress_early_values(fill_points(recent, SECOND, FillPolicy(until=stop), SYMBOL), warm_up)
+    assert_same_rows(rig.spark.read.parquet(rig.sink.path).drop("batch"), in_batch)
+
+
+@pytest.mark.parametrize("overlapping", [True, False], ids=["sliding", "tumbling"])
+def test_partial_sequences_equal_those_of_a_batch(rig, overlapping):
+    settings, snapshots = MetricSettings(fill=None, indicators=[]), FolderSink(f"{rig.folder}/snapshots")
+
+    def start(stream, run):
+        feed = ticks.TickFeed(stream)
+        return start_live_sequences(feed, rig.sink, snapshots, run, 4 * SECOND, settings, True, overlapping)
+
+    rig.in_instalments("price_messages", start)
+    expected_bars = run_sql(rig.data_dir, f"SELECT *, epoch_us(window_start) AS us FROM ({streams_sql.LIVE_BARS})")
+    bars = rig.spark.createDataFrame(expected_bars).withColumn("window_start", F.timestamp_micros("us"))
+    in_batch = sliding_sequences(bars, 4 * SECOND, SECOND if overlapping else 4 * SECOND, BAR_METRICS, SYMBOL).toArrow()
+    assert_same_rows(rig.spark.read.parquet(rig.sink.path).drop("batch"), in_batch)
+    sizes = rig.spark.read.parquet(snapshots.path).agg(F.count("*"), F.sum("series_count")).first()
+    assert sizes == (len(in_batch["span_start"].unique()), len(in_batch))
+
+
+def test_instrument_metrics_are_the_same_on_a_stream(rig):
+    settings, quarantine = instrument_settings(rig.spark, rig.data_dir), Quarantine(f"{rig.folder}/invalid")
+
+    def start(stream, run):
+        return start_instrument_metrics(PointFeed(stream, quarantine), settings, rig.sink, run)
+
+    rig.in_instalments("data_points", start, order="ts", redeliver=False)
+    rig.assert_output(multiseries_sql.SERIES_AND_COMPOSITE_METRICS)
+    counts = f"SELECT reason, count(*) AS count FROM ({streams_sql.CHECKED_RECORDS}) WHERE NOT is_valid GROUP BY reason"
+    assert_same_rows(quarantine.counts(rig.spark), run_sql(rig.data_dir, counts))
+
+
+def test_a_strict_stream_fails_before_passing_anything_on(rig):
+    nested_points(one_series(rig.spark, [(0, 1.0), (1, float("nan"))])).write.parquet(f"{rig.input}/first")
+    with pytest.raises(StreamingQueryException, match="bad_number"):
+        await_all(start_validation(PointFeed(rig.stream(schemas.POINT_RECORDS), strict=True), rig.sink, rig.run))
+    assert rig.sink.read(rig.spark).isEmpty()
+
+
 def test_indices_resume(rig):
     baskets = Baskets.of(read_table(rig.spark, rig.data_dir, "index_weights"))
     rig.in_instalments(
@@ -114,7 +172,7 @@ def test_model_windows_resume(rig):
 
 def test_bars_tolerate_any_order_when_only_heartbeats_close_them(rig):
     def start(stream, run):
-        feed = ticks.TickFeed(stream, lateness=Lateness(disorder=None))
+        feed = ticks.TickFeed(stream)
         return run.start(ticks.closed_bars(feed, SECOND, run), rig.sink)
 
     rig.in_instalments("price_messages", start, order=None)
@@ -135,7 +193,7 @@ def test_the_three_example_outputs_agree_and_resume(rig):
     table, files = NestedTable(f"{rig.folder}/table"), span_files(f"{rig.folder}/files")
 
     def start(stream, run):
-        return start_live_examples(PointFeed(stream, SECOND), settings, 5 * SECOND, run, table, files, rig.sink)
+        return start_live_examples(PointFeed(stream), settings, 5 * SECOND, run, table, files, rig.sink)
 
     rig.in_instalments("data_points", start, order="ts", redeliver=False)
     examples = files.read(rig.spark)
@@ -148,9 +206,10 @@ def test_the_three_example_outputs_agree_and_resume(rig):
     assert_same_rows(table.read(rig.spark).drop("bar_date"), in_batch)
 
 
-def test_an_archive_keeps_every_column_once(rig):
+@pytest.mark.parametrize("horizon", [None, DAY])
+def test_an_archive_keeps_every_column_once(rig, horizon):
     mapping = f"m::{rig.input}::{rig.folder}/metrics"
-    rig.in_instalments("metric_messages", lambda _, run: start_archives(rig.spark, [mapping], run)[0])
+    rig.in_instalments("metric_messages", lambda _, run: start_archives(rig.spark, [mapping], run, horizon=horizon)[0])
     expected = run_sql(rig.data_dir, f"SELECT * EXCLUDE (message_id) FROM ({ingest_sql.METRIC_RECORDS})")
     assert_same_rows(Archive.at(f"{rig.folder}/metrics").read(rig.spark).drop("date"), expected)
 
@@ -168,19 +227,59 @@ def one_tick(rig):
     return ticks.TickFeed(rig.stream())
 
 
-def test_a_silent_symbol_is_filled_as_time_passes_and_then_forgotten(rig, one_tick):
+@pytest.mark.parametrize("fill", [FillPolicy(limit=3 * SECOND), FillPolicy(until=at(4))], ids=["limit", "stop time"])
+def test_a_silent_symbol_is_filled_as_time_passes_and_then_forgotten(rig, one_tick, fill):
     def fills_and_state_after(second):
         rig.run.send_heartbeat(rig.spark, at(second))
-        query = ticks.start_gap_fill(one_tick, SECOND, FillPolicy(limit=3 * SECOND), rig.sink, rig.run)
-        await_all(query)
+        job = ticks.start_gap_fill(one_tick, SECOND, fill, rig.sink, rig.run)
+        await_all(job)
         fills = listed(rig.spark.read.parquet(rig.sink.path).where("is_gap_fill"), "ts")
-        return [ts for (ts,) in fills], any(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+        return [ts for (ts,) in fills], any(step.numRowsTotal for step in job.query.lastProgress.stateOperators)
 
     assert fills_and_state_after(2.5) == ([1.999], True)
     assert fills_and_state_after(3) == ([1.999, 2.999], True)
     assert fills_and_state_after(4) == ([1.999, 2.999, 3.999], False)
 
 
+def test_a_running_job_fills_a_silent_source_by_itself_also_after_a_restart(rig, one_tick):
+    feed, sink = replace(one_tick, lateness=Lateness(SECOND)), replace(rig.sink, schema="ts timestamp")
+    with pytest.raises(ValueError, match="disorder"):
+        ticks.start_gap_fill(feed, SECOND, FILL, sink, replace(rig.run, interval=SECOND))
+    times = []
+    for _ in range(2):
+        job = ticks.start_gap_fill(feed, SECOND, FILL, sink, replace(rig.run, interval=SECOND, disorder=SECOND))
+        wanted, deadline = len(times) + 5, time.monotonic() + 120
+        while len(times) < wanted and time.monotonic() < deadline and not job.wait(1):
+            times = listed(sink.read(rig.spark), "ts")
+        job.stop()
+        assert len(times) >= wanted
+    assert [ts for (ts,) in times] == pytest.approx([0.5, *(second + 0.999 for second in range(1, len(times)))])
+
+
+def test_time_follows_the_bulk_of_a_batch_and_the_wall_clock_in_silence():
+    def arrivals(rows, median, high=None):
+        return {"rows": rows, "of_1": micros(at(median) - EPOCH), "of_100": high and micros(at(high) - EPOCH)}
+
+    pace, reached = Pace(), []
+    batches = [None, arrivals(3, 10), arrivals(1, 10**6), arrivals(200, 15, 20), arrivals(2, 5), {"rows": 0}]
+    for number, batch in enumerate(batches):
+        pace.advance(at(1000 + 2 * number), batch)
+        reached.append(pace.reached)
+    assert reached == [None, *map(at, [10, 12, 20, 20, 22])]
+
+
+def test_input_for_a_closed_window_is_reported(rig, one_tick):
+    def overdue_after_a_run():
+        await_all(rig.run.start(ticks.closed_bars(one_tick, SECOND, rig.run), rig.sink))
+        return listed(rig.run.overdue(rig.spark), "dropped")
+
+    rig.run.send_heartbeat(rig.spark, at(100))
+    assert overdue_after_a_run() == []
+    straggler = (2, at(1.6), "946684801500", '{"symbol": "A", "value": 3.0}')
+    frame_of(rig.spark, [straggler], schemas.MESSAGES).write.parquet(f"{rig.input}/second")
+    assert overdue_after_a_run() == [(1,)]
+
+
 def test_a_failure_after_writing_repeats_nothing(rig, one_tick):
     def write_then_fail(rows, batch_id):
         rig.sink(rows, batch_id)

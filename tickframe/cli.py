@@ -13,29 +13,31 @@ from tickframe.model.linear import LinearAutoencoder
 from tickframe.model.recurrent import RecurrentAutoencoder
 from tickframe.model.splits import TimeSplit
 from tickframe.model.store import ModelStore
+from tickframe.model.training import Learner
 from tickframe.model.windows import WindowSettings
+from tickframe.operators.composite import VolumeWeightedPrice
 from tickframe.operators.gap_fill import FillPolicy
 from tickframe.operators.metrics import MetricSettings
 from tickframe.operators.points import finite_points
-from tickframe.plans import daily, history
+from tickframe.plans import daily, history, replay
 from tickframe.plans.alerts import AlertChain
 from tickframe.plans.archive import start_archives
+from tickframe.plans.instruments import InstrumentSettings, append_instrument_metrics, start_instrument_metrics
 from tickframe.plans.live_examples import span_files, start_live_examples
 from tickframe.plans.live_metrics import start_live_metrics
 from tickframe.plans.live_scores import start_live_scores
+from tickframe.plans.live_sequences import start_live_sequences
 from tickframe.plans.retrain import TrainingSettings, retrain
 from tickframe.session import build_session
 from tickframe.sources import schemas
 from tickframe.sources.metric_tables import DailyTable, NestedTable
 from tickframe.sources.tables import read_point_records, stream_files
-from tickframe.streaming.points import PointFeed
+from tickframe.streaming.points import PointFeed, Quarantine, start_validation
 from tickframe.streaming.run import StreamRun, await_all
 from tickframe.streaming.sinks import FolderSink
-from tickframe.streaming.ticks import TickFeed
+from tickframe.streaming.ticks import TickFeed, start_gap_fill
 from tickframe.streaming.windows import MetricFeed
 
-LEARNERS = {"linear": LinearAutoencoder, "recurrent": RecurrentAutoencoder}
-
 
 def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
@@ -47,12 +49,22 @@ OPTIONS = {
     "checkpoint": {"required": True, "help": "folder that keeps the job's progress"},
     "interval": {"type": seconds, "help": "keep running at this pace; by default stop once caught up"},
     "final": {"action": "store_true", "help": "the input is complete: close the last windows too"},
+    "disorder": {"type": seconds, "help": "close windows this far behind the input; needed with --interval"},
+    "files-per-batch": {"type": int, "help": "read at most this many files per micro-batch"},
+    "horizon": {"type": seconds, "help": "forget a message's id this long after reading it; by default never"},
     "bar-length": {"type": seconds, "default": "1"},
     "lookback": {"type": seconds, "default": "300"},
     "fill-limit": {"type": seconds, "default": "60"},
     "fill-with": {"choices": ["previous", "zero"], "default": "previous"},
-    "max-delay": {"type": seconds, "help": "how late a point may be; by default only heartbeats close windows"},
-    "span": {"type": seconds, "required": True, "help": "length of an example"},
+    "fill-until": {"type": datetime.fromisoformat, "help": "fill every gap up to this time, whatever its length"},
+    "start": {"type": datetime.fromisoformat, "help": "pass nothing on up to this time"},
+    "quarantine": {"type": Quarantine, "help": "write invalid records here; by default they are skipped"},
+    "strict": {"action": "store_true", "help": "fail on an invalid record"},
+    "partial": {"action": "store_true", "help": "keep sequences that lack bars"},
+    "tumbling": {"action": "store_true", "help": "make spans that don't overlap"},
+    "series-per-part": {"type": int, "help": "split examples or snapshots into parts of about this many series"},
+    "price-and-quantity": {"nargs": 2, "default": ["Price", "QTY"], "help": "the properties to weigh prices by"},
+    "span": {"type": seconds, "required": True, "help": "length of an example or a sequence"},
     "stop": {"type": datetime.fromisoformat, "required": True, "help": "fill gaps up to this time"},
     "time": {"type": datetime.fromisoformat, "required": True, "help": "all input before it has arrived"},
     "now": {"type": datetime.fromisoformat, "help": "end of the evaluation period; by default the present"},
@@ -61,7 +73,9 @@ OPTIONS = {
     "shards": {"type": int, "default": 5, "help": "files per hour"},
     "models": {"type": ModelStore, "required": True, "help": "folder of model versions"},
     "bootstrap": {"type": ModelStore, "help": "models to install if none has been saved"},
-    "learner": {"choices": list(LEARNERS), "default": "linear"},
+    "learner": {"choices": ["linear", "recurrent"], "default": "linear"},
+    "steps": {"type": int, "default": RecurrentAutoencoder.steps, "help": "training steps of the recurrent learner"},
+    "every": {"type": seconds, "default": "7200", "help": "time between retraining runs"},
     "window-length": {"type": int, "default": 30, "help": "steps per model window"},
     "rsi-bounds": {"type": float, "nargs": 2, "default": [30, 70]},
     "rsi-decimals": {"type": int, "help": "compare the RSI at this precision"},
@@ -70,13 +84,14 @@ OPTIONS = {
     "messages": {"type": FolderSink, "help": "publish one JSON message per example here"},
     "mappings": {"nargs": "+", "required": True, "metavar": "LABEL::INPUT::TABLE"},
 }
-STREAM = ("checkpoint", "interval", "final")
+STREAM = ("checkpoint", "interval", "final", "disorder", "files-per-batch")
+POINTS = ("input", "quarantine", "strict")
 METRICS = ("bar-length", "lookback", "fill-limit", "fill-with")
 WINDOWS = ("models", "bar-length", "window-length", "rsi-bounds", "rsi-decimals")
 
 
 def _run(args: Namespace) -> StreamRun:
-    return StreamRun(args.checkpoint, args.interval, args.final)
+    return StreamRun(args.checkpoint, args.interval, args.final, args.disorder)
 
 
 def _metrics(args: Namespace) -> MetricSettings:
@@ -89,8 +104,51 @@ def _windows(args: Namespace) -> WindowSettings:
     return WindowSettings(args.window_length, bounds=bounds, step=args.bar_length)
 
 
+def _learner(args: Namespace) -> Learner:
+    return RecurrentAutoencoder(steps=args.steps) if args.learner == "recurrent" else LinearAutoencoder()
+
+
+def _instruments(args: Namespace) -> InstrumentSettings:
+    return InstrumentSettings(_metrics(args), args.price_and_quantity, [VolumeWeightedPrice(*args.price_and_quantity)])
+
+
+def _rate_limit(args: Namespace) -> dict[str, str]:
+    return {"maxFilesPerTrigger": str(args.files_per_batch)} if args.files_per_batch else {}
+
+
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
-    return stream_files(spark, args.input, schemas.MESSAGES)
+    return stream_files(spark, args.input, schemas.MESSAGES, **_rate_limit(args))
+
+
+def _points(spark: SparkSession, args: Namespace) -> PointFeed:
+    records = stream_files(spark, args.input, schemas.POINT_RECORDS, **_rate_limit(args))
+    return PointFeed(records, args.quarantine, args.strict)
+
+
+def live_fill(spark: SparkSession, args: Namespace) -> None:
+    """Tick messages to ticks without gaps."""
+    fill = FillPolicy(None if args.fill_until else args.fill_limit, args.fill_until, args.fill_with == "previous")
+    feed, sink = TickFeed(_messages(spark, args)), FolderSink(args.output)
+    await_all(start_gap_fill(feed, args.bar_length, fill, sink, _run(args), args.start))
+
+
+def live_sequences(spark: SparkSession, args: Namespace) -> None:
+    """Tick messages to sequences of metrics and market-wide snapshots."""
+    feed, options = TickFeed(_messages(spark, args)), {"partial": args.partial, "overlapping": not args.tumbling}
+    sinks = FolderSink(f"{args.output}/sequences"), FolderSink(f"{args.output}/snapshots")
+    await_all(start_live_sequences(feed, *sinks, _run(args), args.span, _metrics(args), **options))
+
+
+def live_validation(spark: SparkSession, args: Namespace) -> None:
+    """A stream of point records to the valid ones and a quarantine."""
+    await_all(start_validation(_points(spark, args), FolderSink(args.output), _run(args)))
+    if args.quarantine:
+        args.quarantine.counts(spark).show()
+
+
+def live_instruments(spark: SparkSession, args: Namespace) -> None:
+    """A stream of point records to every series' indicators and each instrument's volume-weighted price."""
+    await_all(start_instrument_metrics(_points(spark, args), _instruments(args), FolderSink(args.output), _run(args)))
 
 
 def live_metrics(spark: SparkSession, args: Namespace) -> None:
@@ -107,13 +165,14 @@ def live_scores(spark: SparkSession, args: Namespace) -> None:
 
 def live_examples(spark: SparkSession, args: Namespace) -> None:
     """A stream of point records to a metrics table, example files and example messages."""
-    feed = PointFeed(stream_files(spark, args.input, schemas.POINT_RECORDS), args.max_delay)
-    await_all(start_live_examples(feed, _metrics(args), args.span, _run(args), args.table, args.files, args.messages))
+    feed = _points(spark, args)
+    outputs = args.table, args.files, args.messages, args.series_per_part
+    await_all(start_live_examples(feed, _metrics(args), args.span, _run(args), *outputs))
 
 
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Message streams to archive tables."""
-    await_all(*start_archives(spark, args.mappings, _run(args)))
+    await_all(*start_archives(spark, args.mappings, _run(args), horizon=args.horizon, **_rate_limit(args)))
 
 
 def alerts(spark: SparkSession, args: Namespace) -> None:
@@ -130,11 +189,23 @@ def heartbeat(spark: SparkSession, args: Namespace) -> None:
 def retrain_models(spark: SparkSession, args: Namespace) -> None:
     """A metrics table to a new version of the models."""
     split = TimeSplit(args.now or datetime.now(timezone.utc))
-    settings = TrainingSettings(split, _windows(args), args.symbols, learner=LEARNERS[args.learner]())
+    settings = TrainingSettings(split, _windows(args), args.symbols, learner=_learner(args))
     outcome = retrain(spark.read.parquet(args.input), args.models, settings)
     print(f"Published version {outcome.version}; its report is in {outcome.folder}")
 
 
+def replay_retraining(spark: SparkSession, args: Namespace) -> None:
+    """A metrics table to the models that scheduled retraining would have made, and every window's score."""
+    schedule = replay.Schedule(args.every, windows=_windows(args), symbols=args.symbols, learner=_learner(args))
+    replay.replay_retraining(spark.read.parquet(args.input), args.models, schedule)
+    print(f"The scores and the report of each run are in {args.models.path}/replay")
+
+
+def instrument_metrics(spark: SparkSession, args: Namespace) -> None:
+    """A table of point records to every series' indicators and each instrument's volume-weighted price."""
+    append_instrument_metrics(read_point_records(spark, args.input), args.output, _instruments(args))
+
+
 def daily_metrics(spark: SparkSession, args: Namespace) -> None:
     """A table of ticks to a metrics table, one date at a time."""
     ticks, table = finite_points(spark.read.parquet(args.input)), DailyTable(args.output)
@@ -146,26 +217,34 @@ def daily_metrics(spark: SparkSession, args: Namespace) -> None:
 
 def backfill_quotes(spark: SparkSession, args: Namespace) -> None:
     """CSV quote history to a metrics table, snapshots and dead letters."""
-    history.backfill_quotes(spark, args.input, args.output, args.bar_length, args.lookback, args.stop, args.symbols)
+    options = {"tickers": args.symbols, "table": args.table, "series_per_row": args.series_per_part}
+    history.backfill_quotes(spark, args.input, args.output, args.bar_length, args.lookback, args.stop, **options)
 
 
 def bootstrap_examples(spark: SparkSession, args: Namespace) -> None:
     """A table of point records to a metrics table and hourly example files."""
     records = read_point_records(spark, args.input)
-    history.bootstrap_examples(records, args.output, args.bar_length, args.lookback, args.span, args.stop, args.shards)
+    lengths = args.bar_length, args.lookback, args.span
+    history.bootstrap_examples(records, args.output, *lengths, args.stop, args.shards, args.table)
 
 
 JOBS = {
     live_metrics: ("input", "output", *STREAM, *METRICS),
     live_scores: ("input", "output", *STREAM, *WINDOWS, "symbols", "bootstrap"),
-    live_examples: ("input", *STREAM, *METRICS, "max-delay", "span", "table", "files", "messages"),
+    live_fill: ("input", "output", *STREAM, "bar-length", "fill-limit", "fill-until", "fill-with", "start"),
+    live_sequences: ("input", "output", *STREAM, *METRICS, "span", "partial", "tumbling"),
+    live_validation: (*POINTS, "output", *STREAM),
+    live_instruments: (*POINTS, "output", *STREAM, *METRICS, "price-and-quantity"),
+    live_examples: (*POINTS, *STREAM, *METRICS, "span", "table", "files", "messages", "series-per-part"),
     archive: ("mappings", *STREAM),
     alerts: ("input", "output", *STREAM, *METRICS, *WINDOWS, "bootstrap"),
     heartbeat: ("checkpoint", "time"),
-    retrain_models: ("input", *WINDOWS, "symbols", "now", "learner"),
+    retrain_models: ("input", *WINDOWS, "symbols", "now", "learner", "steps"),
+    replay_retraining: ("input", *WINDOWS, "symbols", "every", "learner", "steps"),
+    instrument_metrics: ("input", "output", *METRICS, "price-and-quantity"),
     daily_metrics: ("input", "output", *METRICS, "date"),
-    backfill_quotes: ("input", "output", "bar-length", "lookback", "stop", "symbols"),
-    bootstrap_examples: ("input", "output", "bar-length", "lookback", "span", "stop", "shards"),
+    backfill_quotes: ("input", "output", "bar-length", "lookback", "stop", "symbols", "table", "series-per-part"),
+    bootstrap_examples: ("input", "output", "bar-length", "lookback", "span", "stop", "shards", "table"),
 }
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.operators.bars import bar_aggregates, per_window
+from tickframe.operators.blocks import BLOCK_END, BUCKET, Blocks
 from tickframe.operators.rolling import Frame
 
 SIDE_METRICS = ("sum", "min", "max", "first", "last")
@@ -29,6 +30,13 @@ def composite_key(properties: Sequence[str]) -> str:
     return "-".join(sorted(properties))
 
 
+def check_properties(properties: Sequence[str]) -> None:
+    if len(set(properties)) < 2:
+        raise ValueError("a composite needs at least two different properties")
+    if len({side_name(prop, "") for prop in properties}) < len(properties):
+        raise ValueError(f"the properties {list(properties)} would share column names")
+
+
 def composite_bars(
     points: DataFrame, bar_length: timedelta, properties: Sequence[str], keys: Sequence[str] = ("major_key",)
 ) -> DataFrame:
@@ -38,10 +46,7 @@ def composite_bars(
     which is 1 if all its points are fills. They are null where the property has no point. Conditional
     aggregates line the properties up in a single shuffle, without a join.
     """
-    if len(set(properties)) < 2:
-        raise ValueError("a composite needs at least two different properties")
-    if len({side_name(prop, "") for prop in properties}) < len(properties):
-        raise ValueError(f"the properties {list(properties)} would share column names")
+    check_properties(properties)
     aggregates = {}
     for prop in properties:
         bar = bar_aggregates(points, only=F.col("minor_key") == prop)
@@ -51,6 +56,22 @@ def composite_bars(
     return per_window(points.where(F.col("minor_key").isin(list(properties))), bar_length, keys, aggregates)
 
 
+def composite_blocks(blocks: Blocks, properties: Sequence[str]) -> Blocks:
+    """``composite_bars`` from the finished bars of single series, which may have been filled."""
+    sources = {
+        "count": F.col("data_point_count"),
+        **{metric: F.col(f"bar_{metric}") for metric in SIDE_METRICS},
+        "hb": F.col("is_all_gap_fill").cast("int"),
+    }
+    sides = (
+        F.max(F.when(F.col("minor_key") == prop, source)).alias(side_name(prop, metric))
+        for prop in properties
+        for metric, source in sources.items()
+    )
+    chosen = replace(blocks, rows=blocks.rows.where(F.col("minor_key").isin(list(properties))), keys=("major_key",))
+    return chosen.with_rows(chosen.shuffled().rows.groupBy(*chosen.identity, BLOCK_END, BUCKET).agg(*sides))
+
+
 @dataclass(frozen=True)
 class VolumeWeightedPrice:
     """A rolling metric over composite bars: typical prices (low, high and close averaged) weighted by quantity.

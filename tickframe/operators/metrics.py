@@ -56,22 +56,30 @@ def compute_metrics(
 
     There are two shuffles: one of partial bars, and one of finished bars into time blocks.
     """
+    return roll_blocks(filled_bars(points, settings, keys), settings.steps, settings.indicators).stitch()
+
+
+def filled_bars(points: DataFrame, settings: MetricSettings, keys: Sequence[str] = SERIES) -> Blocks:
+    """The real and filled bars, in blocks with the history that a frame needs."""
     plain = bars(points, settings.bar_length, keys, settings.aggregates)
     history = settings.steps - 1
-    if settings.fill:
-        with_gaps = cut_for_filling(plain, keys, settings.grid, settings.fill, history)
-        blocks = fill_blocks(with_gaps, settings.fill, history, settings.aggregates)
-    else:
-        blocks = Blocks.cut(plain, keys, settings.grid, history).shuffled()
-    return roll_blocks(blocks, settings.steps, settings.indicators).stitch()
+    if settings.fill is None:
+        return Blocks.cut(plain, keys, settings.grid, history).shuffled()
+    with_gaps = cut_for_filling(plain, keys, settings.grid, settings.fill, history)
+    return fill_blocks(with_gaps, settings.fill, history, settings.aggregates)
+
+
+def filled_blocks(blocks: Blocks, settings: MetricSettings) -> Blocks:
+    """``filled_bars`` for plain bars in blocks with at least ``settings.reach`` buckets of history."""
+    if settings.fill is None:
+        return blocks
+    history = blocks.history_after(settings.fill.reach(blocks.grid))
+    return fill_blocks(blocks, settings.fill, history, settings.aggregates)
 
 
 def metrics_of_blocks(blocks: Blocks, settings: MetricSettings) -> Blocks:
-    """``compute_metrics`` for plain bars in blocks with at least ``settings.reach`` buckets of history."""
-    if settings.fill:
-        history = blocks.history_after(settings.fill.reach(blocks.grid))
-        blocks = fill_blocks(blocks, settings.fill, history, settings.aggregates)
-    return roll_blocks(blocks, settings.steps, settings.indicators)
+    """``compute_metrics`` for such blocks."""
+    return roll_blocks(filled_blocks(blocks, settings), settings.steps, settings.indicators)
 
 
 def metric_columns(metrics: DataFrame, keys: Sequence[str] = SERIES) -> list[str]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickframe.columns import SERIES, SPAN
 from tickframe.functions.projections import once
 from tickframe.functions.times import Grid, micros, shift
-from tickframe.operators.blocks import BLOCK_START, BUCKET, Blocks
+from tickframe.operators.blocks import BLOCK_END, BLOCK_START, BUCKET, Blocks
 
 
 def tumbling_sequences(
@@ -73,6 +73,23 @@ def full_sequences_of_blocks(blocks: Blocks, steps: int, columns: Sequence[str])
     return _with_bounds(spans, steps * blocks.grid.length, blocks.keys)
 
 
+def sequences_of_blocks(
+    blocks: Blocks, steps: int, columns: Sequence[str], partial: bool = False, overlapping: bool = True
+) -> DataFrame:
+    """The sequences that end in the blocks' own parts: only full ones unless ``partial``, sliding or tumbling."""
+    span = steps * blocks.grid.length
+    if partial:
+        blocks.history_after(steps - 1)
+        first, last = F.greatest(BUCKET, BLOCK_START), F.least(F.col(BUCKET) + steps, BLOCK_END) - 1
+        copies = blocks.rows.where(first <= last).withColumn("last_bucket", F.explode(F.sequence(first, last)))
+        starts = {"window_start": F.col(BUCKET), "span_start": F.col("last_bucket") + 1 - steps}
+        timed = copies.withColumns({name: blocks.grid.start(bucket) for name, bucket in starts.items()})
+        sequences = _with_bounds(_gather(timed, "span_start", columns, blocks.identity), span, blocks.keys)
+    else:
+        sequences = full_sequences_of_blocks(blocks, steps, columns)
+    return sequences if overlapping else sequences.where(F.col("span_start") == Grid(span).floor("span_start"))
+
+
 def unpack_sequences(sequences: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """One row per sequence and bar, with the bar's place in ``step``."""
     return sequences.select(*keys, *SPAN, F.posexplode("bars").alias("step", "bar")).select("*", "bar.*").drop("bar")

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.functions.signals import RsiBounds
 from tickframe.functions.times import MILLISECOND
@@ -22,15 +20,15 @@ from tickframe.plans.live_metrics import start_live_metrics
 from tickframe.plans.live_scores import start_live_scores
 from tickframe.sources.messages import METRIC_BODY, PRICE_BODY, SCORE_BODY
 from tickframe.streaming.clock import Lateness
-from tickframe.streaming.run import StreamRun, start_all
+from tickframe.streaming.run import StreamJob, StreamRun, start_all
 from tickframe.streaming.sinks import FolderSink
 from tickframe.streaming.ticks import TickFeed
 from tickframe.streaming.windows import MetricFeed
 
 BODIES = {"prices": PRICE_BODY, "metrics": METRIC_BODY.from_own_job(), "reconerr": SCORE_BODY.from_own_job()}
 
-# The metrics stage publishes whole windows in time order, so the scoring stage need not wait for stragglers.
-IN_ORDER = Lateness(allowed=MILLISECOND, disorder=timedelta(0))
+# The metrics stage dates each message at the end of its window, so the scoring stage allows for no further delay.
+PUNCTUAL = Lateness(allowed=MILLISECOND)
 
 
 @dataclass(frozen=True)
@@ -52,7 +50,7 @@ class AlertChain:
     def archive(self, name: str) -> Archive:
         return Archive(f"{self.folder}/archive/{name}", BODIES[name])
 
-    def start(self, ticks: DataFrame, run: StreamRun) -> list[StreamingQuery]:
+    def start(self, ticks: DataFrame, run: StreamRun) -> list[StreamJob]:
         """Start the five queries. Each reads what the one before it published and has its own checkpoint.
 
         In a run that ends by itself, a stage starts when the stage that feeds it has ended.
@@ -60,16 +58,16 @@ class AlertChain:
         self.store.ensure_models(ticks.sparkSession, self.bootstrap)
         return start_all(self._stages(ticks, run))
 
-    def _stages(self, ticks: DataFrame, run: StreamRun) -> Iterator[StreamingQuery]:
+    def _stages(self, ticks: DataFrame, run: StreamRun) -> Iterator[StreamJob]:
         spark = ticks.sparkSession
         metrics, scores = FolderSink(f"{self.folder}/topics/metrics"), FolderSink(f"{self.folder}/topics/scores")
         tick_feed = TickFeed(ticks, lateness=self.lateness)
-        metric_feed = MetricFeed(metrics.stream(spark), body=BODIES["metrics"], lateness=IN_ORDER)
+        metric_feed = MetricFeed(metrics.stream(spark), body=BODIES["metrics"], lateness=PUNCTUAL)
 
-        def feeding(query: StreamingQuery) -> StreamingQuery:
+        def feeding(job: StreamJob) -> StreamJob:
             if run.interval is None:
-                query.awaitTermination()
-            return query
+                job.wait()
+            return job
 
         yield self.archive("prices").start(ticks, run.stage("archive-prices"))
         yield feeding(start_live_metrics(tick_feed, metrics, run.stage("metrics"), self.metrics))

@@ -8,14 +8,14 @@ from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
 from tickframe import storage
-from tickframe.functions.times import DAY, utc_date
+from tickframe.functions.times import MILLISECOND, utc_date
 from tickframe.sources import schemas
 from tickframe.sources.messages import METRIC_BODY, PRICE_BODY, SCORE_BODY, Body, decode
 from tickframe.sources.tables import stream_files
-from tickframe.streaming.run import StreamRun, start_all
+from tickframe.streaming.run import StreamJob, StreamRun, start_all
 
 # The declared body of each archive, by the table's name.
 BODIES: Mapping[str, Body] = {"prices": PRICE_BODY, "metrics": METRIC_BODY, "reconerr": SCORE_BODY}
@@ -36,14 +36,20 @@ class Archive:
             raise ValueError(f"no schema is declared for the table {name}; known are {', '.join(bodies)}")
         return cls(path, bodies[name])
 
-    def start(self, messages: DataFrame, run: StreamRun, horizon: timedelta = DAY) -> StreamingQuery:
-        """Append each usable message once, however late for its event time it was published.
+    def start(self, messages: DataFrame, run: StreamRun, horizon: timedelta | None = None) -> StreamJob:
+        """Append each usable message once, whatever its times and however late it is read.
 
-        ``horizon`` is how far behind the newest publish time the broker can still deliver or redeliver a
-        message. Ids are remembered for that long.
+        By default every id is remembered for good. A ``horizon`` bounds that state: an id is forgotten that long
+        after it was read, by the wall clock. No message is lost by it, but a later redelivery is archived again.
         """
-        decoded = decode(messages, self.body).withWatermark("publish_time", f"{horizon.total_seconds():.0f} seconds")
-        rows = decoded.dropDuplicates(["message_id", "publish_time"]).drop("message_id", "publish_time")
+        decoded = decode(messages, self.body)
+        if horizon is None:
+            unique = decoded.dropDuplicates(["message_id"])
+        else:
+            timed = decoded.withColumn("read_at", F.current_timestamp())
+            watched = timed.withWatermark("read_at", f"{horizon // MILLISECOND} milliseconds")
+            unique = watched.dropDuplicatesWithinWatermark(["message_id"])
+        rows = unique.drop("message_id", "publish_time", "read_at")
         writer = rows.withColumn("date", utc_date("ts")).writeStream.format("parquet").partitionBy("date")
         return run.launch(messages.sparkSession, writer.option("path", self.path))
 
@@ -67,14 +73,20 @@ class Route(NamedTuple):
 
 
 def start_archives(
-    spark: SparkSession, mappings: Sequence[str], run: StreamRun, bodies: Mapping[str, Body] = BODIES
-) -> list[StreamingQuery]:
+    spark: SparkSession,
+    mappings: Sequence[str],
+    run: StreamRun,
+    bodies: Mapping[str, Body] = BODIES,
+    horizon: timedelta | None = None,
+    **source_options: str,
+) -> list[StreamJob]:
     """Start one query for each ``label::input::table`` mapping, after checking all of them."""
     routes = [Route.parse(mapping) for mapping in mappings]
     if not len(routes) == len({route.label for route in routes}) == len({route.table for route in routes}):
         raise ValueError("each mapping needs a label and a table of its own")
     archives = [Archive.at(route.table, bodies) for route in routes]
+    sources = [stream_files(spark, route.source, schemas.MESSAGES, **source_options) for route in routes]
     return start_all(
-        archive.start(stream_files(spark, route.source, schemas.MESSAGES), run.stage(route.label))
-        for route, archive in zip(routes, archives)
+        archive.start(source, run.stage(route.label), horizon)
+        for route, source, archive in zip(routes, sources, archives)
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.columns import SERIES
 from tickframe.operators.bars import bars
@@ -18,7 +17,7 @@ from tickframe.sources.metric_tables import NestedTable
 from tickframe.streaming.clock import CLOSES_AT
 from tickframe.streaming.history import closed_blocks
 from tickframe.streaming.points import PointFeed
-from tickframe.streaming.run import Sink, StreamRun
+from tickframe.streaming.run import Sink, StreamJob, StreamRun
 from tickframe.streaming.sinks import FolderSink
 
 
@@ -35,18 +34,20 @@ def start_live_examples(
     table: NestedTable | None = None,
     files: Sink | None = None,
     messages: Sink | None = None,
-) -> StreamingQuery:
+    series_per_message: int | None = None,
+) -> StreamJob:
     """Compute metrics and examples once and deliver them to up to three outputs; one left as None is off.
 
     ``table`` gets nested bars, ``files`` each example's rows, and ``messages`` one JSON message per example. An
-    example holds every series that has a bar in each step of its span.
+    example holds every series that has a bar in each step of its span. It comes in parts only if
+    ``series_per_message`` is given.
     """
     if table is None and files is None and messages is None:
         raise ValueError("switch on at least one output")
     steps = settings.grid.steps(span, "span length")
     points = feed.points(settings.bar_length, run)
     plain = bars(points, settings.bar_length, [*SERIES, CLOSES_AT], settings.aggregates)
-    blocks = closed_blocks(plain, SERIES, settings.grid, settings.reach + steps - 1)
+    blocks = closed_blocks(plain, SERIES, settings.grid, settings.reach + steps - 1, run)
 
     def deliver(rows: DataFrame, batch_id: int) -> None:
         metrics = metrics_of_blocks(blocks.with_rows(rows), settings)
@@ -57,8 +58,8 @@ def start_live_examples(
             deliveries = (
                 (table, lambda: table.append_batch(new_bars, batch_id)),
                 (files, lambda: files(examples, batch_id)),
-                (messages, lambda: messages(example_messages(examples), batch_id)),
+                (messages, lambda: messages(example_messages(examples, series_per_message), batch_id)),
             )
             concurrently(rows.sparkSession, *(write for output, write in deliveries if output is not None))
 
-    return run.start(blocks.rows, deliver)
+    return feed.start(blocks.rows, deliver, run)

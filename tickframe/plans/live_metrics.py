@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.columns import SYMBOL
 from tickframe.operators.bars import bars
@@ -11,13 +10,13 @@ from tickframe.operators.blocks import Blocks
 from tickframe.operators.metrics import MetricSettings, metrics_of_blocks
 from tickframe.sources.documents import metric_messages
 from tickframe.streaming.history import closed_blocks, start_blocks
-from tickframe.streaming.run import Sink, StreamRun
+from tickframe.streaming.run import Sink, StreamJob, StreamRun
 from tickframe.streaming.ticks import OPEN_WINDOW, TickFeed
 
 
 def start_live_metrics(
     feed: TickFeed, sink: Sink, run: StreamRun, settings: MetricSettings = MetricSettings()
-) -> StreamingQuery:
+) -> StreamJob:
     """Publish one JSON message per symbol and closed bar, real or filled, with all its indicators.
 
     Unusable and late messages are skipped. A silent symbol's fills are published as time passes.
@@ -27,4 +26,4 @@ def start_live_metrics(
     def publishable(closed: Blocks) -> DataFrame:
         return metric_messages(metrics_of_blocks(closed, settings).stitch())
 
-    return start_blocks(closed_blocks(plain, SYMBOL, settings.grid, settings.reach), publishable, sink, run)
+    return start_blocks(closed_blocks(plain, SYMBOL, settings.grid, settings.reach, run), publishable, sink, run)

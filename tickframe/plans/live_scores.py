@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.columns import SYMBOL
 from tickframe.model.scoring import score
@@ -12,12 +14,33 @@ from tickframe.model.store import ModelStore, check_fit
 from tickframe.model.windows import WindowSettings
 from tickframe.operators.points import keep_series
 from tickframe.sources.messages import Body, Field, envelope
-from tickframe.streaming.run import Sink, StreamRun
+from tickframe.streaming.run import Sink, StreamJob, StreamRun
 from tickframe.streaming.windows import MetricFeed, start_on_runs
 
 PUBLISHED_BODY = Body(tuple(Field(name, name, "double") for name in ("scaled_energy", "reconstruction_error")))
 
 
+@dataclass
+class _NewestModels:
+    """Each symbol's newest model. It is looked up and checked again only when the list of versions changes."""
+
+    spark: SparkSession
+    store: ModelStore
+    symbols: Sequence[str] | None
+    settings: WindowSettings
+    versions: list[int] | None = None
+    models: DataFrame | None = None
+
+    def current(self) -> DataFrame:
+        if (versions := self.store.versions(self.spark)) != self.versions:
+            if self.models is not None:
+                self.models.unpersist()
+            self.models = keep_series(self.store.load(self.spark), "symbol", self.symbols).persist()
+            check_fit(self.models, self.settings)
+            self.versions = versions
+        return self.models
+
+
 def start_live_scores(
     feed: MetricFeed,
     store: ModelStore,
@@ -25,7 +48,7 @@ def start_live_scores(
     run: StreamRun,
     settings: WindowSettings = WindowSettings(),
     bootstrap: ModelStore | None = None,
-) -> StreamingQuery:
+) -> StreamJob:
     """Publish the reconstruction error of every full extreme-RSI window of each symbol that has a model.
 
     An empty store is filled from ``bootstrap``; without one the job refuses to start. Every micro-batch uses the
@@ -33,10 +56,11 @@ def start_live_scores(
     """
     spark = feed.messages.sparkSession
     store.ensure_models(spark, bootstrap)
-    check_fit(keep_series(store.load(spark), "symbol", feed.symbols), settings)
+    models = _NewestModels(spark, store, feed.symbols, settings)
+    models.current()
 
     def publishable(runs: DataFrame) -> DataFrame:
-        scores = score(runs, keep_series(store.load(runs.sparkSession), "symbol", feed.symbols), settings)
+        scores = score(runs, models.current(), settings, checked=True)
         return scores.select(*envelope(SYMBOL, F.col("end_ts"), F.to_json(F.struct("symbol", *PUBLISHED_BODY.columns))))
 
     return start_on_runs(feed, settings, publishable, sink, run)

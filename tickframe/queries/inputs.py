@@ -17,6 +17,10 @@ QUOTES_STOP = datetime(2024, 2, 27)
 POINTS_STOP = datetime(2024, 3, 1, 10, 1)
 NOW = datetime(2024, 3, 5)
 
+# The end of the warm-up and the stop time of the live ticks that are kept dense.
+LIVE_START = datetime(2024, 3, 8, 11, 58)
+LIVE_STOP = datetime(2024, 3, 8, 12, 5)
+
 
 def ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived ticks that have a finite price."""

@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.columns import RSI, SERIES
+from tickframe.columns import BAR_METRICS, MODEL_FEATURES, RSI, SERIES
 from tickframe.functions.times import MINUTE, SECOND
 from tickframe.operators import composite, indicators
 from tickframe.operators.bars import bars, single_point_bars
 from tickframe.operators.blend import Baskets, member_prices
 from tickframe.operators.composite import VolumeWeightedPrice, side
 from tickframe.operators.features import coalesce_examples, list_features, series_features
-from tickframe.operators.gap_fill import FillPolicy
+from tickframe.operators.gap_fill import Exclusions, FillPolicy
+from tickframe.operators.metrics import MetricSettings
 from tickframe.operators.rolling import Frame, rolling
 from tickframe.operators.sequences import full_sequences
 from tickframe.operators.snapshots import snapshots
+from tickframe.plans.instruments import InstrumentSettings, append_instrument_metrics
 from tickframe.queries import inputs
 from tickframe.sources.tables import read_table
 from tickframe.storage import work_folder
@@ -75,6 +77,20 @@ def vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolled.select("major_key", "window_start", "volume", "vwap")
 
 
+def instrument_settings(spark: SparkSession, data_dir: str) -> InstrumentSettings:
+    exclusions = Exclusions.of(read_table(spark, data_dir, "fill_exclusions"))
+    return InstrumentSettings(MetricSettings(fill=FillPolicy(limit=MINUTE, exclusions=exclusions)))
+
+
+def instrument_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One table with every filled series' indicators and each instrument's volume-weighted price, read back."""
+    records, output = read_table(spark, data_dir, "data_points"), work_folder(spark, "instruments")
+    return append_instrument_metrics(records, output, instrument_settings(spark, data_dir)).select(
+        *(*SERIES, "is_composite", "window_start", "is_all_gap_fill", *BAR_METRICS[:6]),
+        *("sum_movement_count", RSI, *MODEL_FEATURES, "volume", "vwap"),
+    )
+
+
 def order_book_pressure(frame: Frame) -> dict[str, Column]:
     """The mean gap between ask and bid, and which of the two has had more volume, from -1 (ask) to 1 (bid)."""
     bid, ask = frame.sum(side("BID_VOLUME", "sum")), frame.sum(side("ASK_VOLUME", "sum"))

@@ -1,6 +1,7 @@
 """DuckDB SQL for the queries in ``multiseries``."""
 
 from tickframe.queries import inputs_sql as shared
+from tickframe.queries.bars_sql import POINTS_FILLED_WITH_EXCLUSIONS
 from tickframe.queries.inputs_sql import POINTS, SERIES_COLUMNS, TICKS, bars, filled, frame, start
 
 _MEMBERS = "SELECT *, count(*) OVER (PARTITION BY index_name) AS member_count FROM index_weights"
@@ -35,25 +36,40 @@ INDEX_INDICATORS = f"""
     FROM ({shared.metrics(bars(_INDEX_POINTS, "index_name", 1), "index_name", 300)})"""
 
 
-def _side(minor_key: str) -> str:
+def _side(points: str, minor_key: str) -> str:
     name = minor_key.lower()
     values = ", ".join(f"bar_{metric} AS {name}_{metric}" for metric in ("sum", "min", "max", "first", "last"))
     return f"""
         SELECT major_key, b, data_point_count AS {name}_count, {values}, is_all_gap_fill::INT AS {name}_hb
-        FROM ({bars(POINTS, SERIES_COLUMNS, 1)}) WHERE minor_key = '{minor_key}'"""
+        FROM ({bars(points, SERIES_COLUMNS, 1)}) WHERE minor_key = '{minor_key}'"""
 
 
-_BOTH_SIDES = f"FROM ({_side('Price')}) FULL JOIN ({_side('QTY')}) USING (major_key, b)"
+def _both_sides(points: str) -> str:
+    return f"FROM ({_side(points, 'Price')}) FULL JOIN ({_side(points, 'QTY')}) USING (major_key, b)"
+
+
+def _volume_weighted_prices(points: str) -> str:
+    return f"""
+        SELECT major_key, {start(1)} AS window_start, coalesce(sum(quantity) OVER frame, 0) AS volume,
+               sum(quantity * (price_min + price_max + price_last) / 3) OVER frame / nullif(volume, 0) AS vwap
+        FROM (SELECT *, if(price_hb = 0 AND qty_hb = 0, qty_sum, NULL) AS quantity FROM ({_both_sides(points)}))
+        {frame("major_key", 300)}"""
+
 
 COMPOSITE_BARS = f"""
     SELECT major_key, {start(1)} AS window_start, 'Price-QTY' AS minor_key, * EXCLUDE (major_key, b)
-    FROM ({_BOTH_SIDES})"""
-
-VOLUME_WEIGHTED_PRICES = f"""
-    SELECT major_key, {start(1)} AS window_start, coalesce(sum(quantity) OVER frame, 0) AS volume,
-           sum(quantity * (price_min + price_max + price_last) / 3) OVER frame / nullif(volume, 0) AS vwap
-    FROM (SELECT *, if(price_hb = 0 AND qty_hb = 0, qty_sum, NULL) AS quantity FROM ({_BOTH_SIDES}))
-    {frame("major_key", 300)}"""
+    FROM ({_both_sides(POINTS)})"""
+
+VOLUME_WEIGHTED_PRICES = _volume_weighted_prices(POINTS)
+
+SERIES_AND_COMPOSITE_METRICS = f"""
+    WITH dense AS MATERIALIZED (SELECT *, epoch_us(ts) AS us FROM ({POINTS_FILLED_WITH_EXCLUSIONS}))
+    SELECT major_key, minor_key, false AS is_composite, {start(1)} AS window_start, is_all_gap_fill, data_point_count,
+           bar_sum, bar_min, bar_max, bar_first, bar_last, sum_movement_count, relative_strength_indicator,
+           {shared.FEATURE_COLUMNS}
+    FROM ({shared.metrics(bars("FROM dense", SERIES_COLUMNS, 1), SERIES_COLUMNS, 300)})
+    UNION ALL BY NAME
+    SELECT *, 'Price-QTY' AS minor_key, true AS is_composite FROM ({_volume_weighted_prices("FROM dense")})"""
 
 SPREAD_AND_IMBALANCE = f"""
     SELECT major_key, {start(60)} AS window_start, avg(spread) OVER frame AS mean_spread,

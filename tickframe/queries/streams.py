@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.columns import BAR_METRICS, METRIC_TYPES, MODEL_FEATURES, RSI, SERIES
+from tickframe.columns import BAR_METRICS, METRIC_TYPES, MODEL_FEATURES, RSI, SERIES, SPAN
 from tickframe.functions.times import MINUTE, SECOND
 from tickframe.operators.blend import Baskets
 from tickframe.operators.composite import VolumeWeightedPrice
@@ -18,20 +18,24 @@ from tickframe.plans.archive import Archive, start_archives
 from tickframe.plans.live_examples import span_files, start_live_examples
 from tickframe.plans.live_metrics import start_live_metrics
 from tickframe.plans.live_scores import PUBLISHED_BODY, start_live_scores
+from tickframe.plans.live_sequences import start_live_sequences
+from tickframe.queries import inputs
 from tickframe.queries.history import example_summary
 from tickframe.queries.models import WINDOWS, trained_store
 from tickframe.queries.multiseries import SNAPSHOT_METRICS
 from tickframe.sources.messages import METRIC_BODY, decode
 from tickframe.sources.metric_tables import NestedTable
+from tickframe.sources.schemas import POINT_RECORDS
 from tickframe.sources.tables import read_table, stream_table, table_path
 from tickframe.storage import work_folder
 from tickframe.streaming import ticks
-from tickframe.streaming.points import PointFeed, start_composite_metrics, start_snapshots
+from tickframe.streaming.points import PointFeed, Quarantine, start_composite_metrics, start_snapshots, start_validation
 from tickframe.streaming.run import StreamRun, await_all
 from tickframe.streaming.sinks import FolderSink
 from tickframe.streaming.windows import MetricFeed, start_model_windows
 
 ONE_MINUTE_FILL = FillPolicy(limit=MINUTE)
+FILLED_TICKS = "symbol string, ts timestamp, value double, is_gap_fill boolean"
 
 
 def _replay(spark: SparkSession) -> StreamRun:
@@ -63,11 +67,28 @@ def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live ticks, with a silent symbol's last price repeated every second for at most a minute."""
-    sink = FolderSink(work_folder(spark, "filled"), "symbol string, ts timestamp, value double, is_gap_fill boolean")
+    sink = FolderSink(work_folder(spark, "filled"), FILLED_TICKS)
     await_all(ticks.start_gap_fill(_tick_feed(spark, data_dir), SECOND, ONE_MINUTE_FILL, sink, _replay(spark)))
     return sink.read(spark)
 
 
+def stream_gap_fill_until(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live ticks after a warm-up, with every silent second filled up to a stop time, however long the gap."""
+    sink, fill = FolderSink(work_folder(spark, "filled"), FILLED_TICKS), FillPolicy(until=inputs.LIVE_STOP)
+    await_all(ticks.start_gap_fill(_tick_feed(spark, data_dir), SECOND, fill, sink, _replay(spark), inputs.LIVE_START))
+    return sink.read(spark)
+
+
+def stream_point_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both outputs of checking the live point records: those passed on, and those quarantined with a reason."""
+    valid = FolderSink(work_folder(spark, "valid"), POINT_RECORDS)
+    quarantine = Quarantine(work_folder(spark, "invalid"))
+    feed = PointFeed(stream_table(spark, data_dir, "data_points"), quarantine)
+    await_all(start_validation(feed, valid, _replay(spark)))
+    records = union_series(valid.read(spark), quarantine.read(spark))
+    return records.select("record_id", F.col("reason").isNull().alias("is_valid"), "reason", *SERIES, "ts", "reading")
+
+
 def stream_blended_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted indices, computed live from their members' sparse ticks."""
     feed, baskets = _tick_feed(spark, data_dir), Baskets.of(read_table(spark, data_dir, "index_weights"))
@@ -112,6 +133,27 @@ def live_tick_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.withColumn("end_timestamp", F.col("end_timestamp").cast("bigint"))
 
 
+def live_sequence_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots published for the live ticks: per five-second span, the symbols with a bar in each second."""
+    sequences, snapshots = work_folder(spark, "sequences"), work_folder(spark, "snapshots")
+    feed = _tick_feed(spark, data_dir)
+    await_all(start_live_sequences(feed, FolderSink(sequences), FolderSink(snapshots), _replay(spark), 5 * SECOND))
+    return snapshot_summary(spark, snapshots)
+
+
+def snapshot_summary(spark: SparkSession, path: str) -> DataFrame:
+    """The closes, moving averages and RSI values of published snapshots."""
+    shown = {"bar_last": "last_values", "simple_moving_average": "sma_values", RSI: "rsi_values"}
+    member = f"symbol: string, bars: array<struct<{', '.join(f'{metric}: double' for metric in shown)}>>"
+    schema = f"span_start timestamp, span_end timestamp, series_count int, members array<struct<{member}>>"
+
+    def values(metric: str) -> Column:
+        return F.transform("members", lambda sequence: sequence["bars"][metric]).alias(shown[metric])
+
+    symbols = F.col("members.symbol").alias("symbols")
+    return FolderSink(path, schema).read(spark).select(*SPAN, "series_count", symbols, *map(values, shown))
+
+
 def live_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score messages published for the live metrics, decoded: one error per full extreme-RSI window."""
     feed, topic = MetricFeed(stream_table(spark, data_dir, "metric_messages")), FolderSink(work_folder(spark, "scores"))

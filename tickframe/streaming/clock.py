@@ -1,8 +1,8 @@
 """Deciding when a window of a stream is closed.
 
-A watermark on event time alone is fragile: one tick dated years ahead would close every window, and which rows
-are late would depend on how they were batched. So lateness is judged per message, against its publish time, and
-the watermark follows a separate statement of progress: "everything before this time has arrived".
+A watermark on the rows' own times is fragile: one tick dated ahead would close every window, and which rows are
+late would depend on how they were batched. So lateness is judged per message, against its publish time, and the
+watermark follows nothing but heartbeats, each of which says "everything before this time has been read".
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.times import DAY, SECOND, Grid, micros, shift
+from tickframe.streaming.pace import observe_arrivals
 from tickframe.streaming.run import StreamRun
 
 CLOSES_AT = "closes_at"
@@ -24,14 +25,9 @@ CLOCK_OFFSET = 36525 * DAY
 
 @dataclass(frozen=True)
 class Lateness:
-    """A message is late if it was published more than ``allowed`` after its event time.
-
-    ``disorder`` is how far behind the newest publish time a message can still be read. With None, any order is
-    tolerated, and only heartbeats close windows.
-    """
+    """A message is late if it was published more than ``allowed`` after its event time."""
 
     allowed: timedelta = 10 * SECOND
-    disorder: timedelta | None = 5 * SECOND
 
     @staticmethod
     def delay_micros() -> Column:
@@ -42,31 +38,37 @@ class Lateness:
 
     def on_time(self, decoded: DataFrame, length: timedelta, run: StreamRun) -> DataFrame:
         """The messages that are not late, on a clock that closes a window once no more of them can come."""
-        lag = None if self.disorder is None else self.disorder + self.allowed
-        return on_clock(decoded.where(~self.is_late()), length, run, behind("publish_time", lag))
-
-
-def behind(time: str, lag: timedelta | None) -> Column:
-    """Progress that trails the column ``time`` by ``lag``; no progress at all if that is None."""
-    return F.lit(None).cast("timestamp") if lag is None else shift(time, -lag)
+        return on_clock(decoded.where(~self.is_late()), length, run, arrival="publish_time", lag=self.allowed)
 
 
-def on_clock(rows: DataFrame, length: timedelta, run: StreamRun, progress: Column, time: str = "ts") -> DataFrame:
+def on_clock(
+    rows: DataFrame,
+    length: timedelta,
+    run: StreamRun,
+    time: str = "ts",
+    arrival: str | None = None,
+    lag: timedelta = timedelta(0),
+) -> DataFrame:
     """Add the watermarked column ``closes_at``, which marks the end of the window that holds ``time``.
 
-    An aggregation or de-duplication that has it among its keys emits, and forgets, a window when ``progress`` or
-    one of the run's heartbeats has passed the window's end.
+    An aggregation or de-duplication that has it among its keys emits, and forgets, a window when a heartbeat has
+    passed the window's end. A run that sends its own keeps them ``lag`` behind the column ``arrival``, which
+    by default is ``time``.
     """
-    marked = rows.withColumn("complete_before", progress).unionByName(
-        run.heartbeats(rows.sparkSession), allowMissingColumns=True
-    )
+    if run.disorder is not None:
+        rows = observe_arrivals(rows, F.col(arrival or time), lag)
+    elif run.interval is not None:
+        raise ValueError("a job that keeps running needs a bound on disorder, or its windows would never close")
+    marked = rows.unionByName(run.heartbeats(rows.sparkSession), allowMissingColumns=True)
     clock = F.coalesce(shift("complete_before", CLOCK_OFFSET), F.timestamp_seconds(F.lit(0)))
     watched = marked.withColumn("clock", clock).withWatermark("clock", "0 seconds")
     # Heartbeats, which have no time of their own, are dropped by a generator. Spark would move a filter, and any
     # later one with it, in front of the watermark, which would then never see them.
     data = watched.select(F.inline(F.when(F.col(time).isNotNull(), F.array(F.struct(*rows.columns)))))
     closes_at = shift(Grid(length).floor(time), length + CLOCK_OFFSET)
-    return data.select(*rows.columns, closes_at.alias(CLOSES_AT, metadata=watched.schema["clock"].metadata))
+    if not (mark := watched.schema["clock"].metadata):
+        raise RuntimeError("this version of Spark doesn't mark watermarked columns in their metadata")
+    return data.select(*rows.columns, closes_at.alias(CLOSES_AT, metadata=mark))
 
 
 def each_message_once(timed: DataFrame) -> DataFrame:

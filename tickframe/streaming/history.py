@@ -1,81 +1,163 @@
-"""The one custom stateful step: it lets batch operators that look back in time run on a stream.
+"""The custom stateful steps: they let batch operators that look back in time run on a stream.
 
-Spark has no window functions on streams, and a silent series sends no rows that could trigger its fills. This
-step keeps each series' recent bars in state and holds an event-time timer for it. Whenever the watermark closes
-further buckets, it emits them as a block, history included, whether or not the series had new rows. The batch
-operators then run unchanged on each micro-batch, which is why streams and batches give the same results.
+Spark has no window functions on streams, and a silent series sends no rows that could trigger its fills. These
+steps keep recent rows in state and hold an event-time timer. Whenever the watermark closes further buckets, they
+emit those with their history, whether or not there were new rows. The batch operators then run unchanged on each
+micro-batch, which is why streams and batches give the same results.
+
+One state key serves a shard of many series, so the calls into Python don't grow with the number of series.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import replace
+from datetime import datetime
+from itertools import chain
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from tickframe.functions.times import MILLISECOND, Grid
-from tickframe.operators.blocks import BLOCK_END, BLOCK_START, BUCKET, Blocks
+from tickframe.operators.blocks import BLOCK_END, BLOCK_START, BUCKET, Blocks, with_buckets
 from tickframe.streaming.clock import CLOCK_OFFSET, CLOSES_AT
-from tickframe.streaming.run import Sink, StreamRun
+from tickframe.streaming.run import Sink, StreamJob, StreamRun
 
+FIRST_OPEN = "first_open"
+CHUNKS_BEFORE_MERGING = 16
 
-class ReleaseClosedBuckets(StatefulProcessor):
-    """State is keyed by series and block, so even a long catch-up of one series is shared among tasks.
 
-    It is cleared when the block is finished, or as soon as no kept row can affect a future bucket.
-    """
+class _OnClosedBuckets(StatefulProcessor):
+    """Calls ``_advance`` for new rows, and when the bucket that it waits for closes. Rows are kept in chunks."""
 
-    def __init__(self, grid: Grid, history: int) -> None:
+    def __init__(self, grid: Grid, keys: Sequence[str]) -> None:
         self._bucket_millis = grid.length // MILLISECOND
         self._offset_millis = CLOCK_OFFSET // MILLISECOND
-        self._history = history
+        self._keys = list(keys)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._handle = handle
-        self._state = handle.getValueState("recent", "next_bucket bigint, rows binary")
+        self._awaited = handle.getValueState("awaited", "bucket bigint")
+        self._chunks = handle.getListState("chunks", "rows binary")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        return self._advance(key, list(rows), timerValues.getCurrentWatermarkInMs())
+        (awaited,) = self._awaited.get() or (None,)
+        first_open = (timerValues.getCurrentWatermarkInMs() - self._offset_millis) // self._bucket_millis
+        if awaited is None:
+            yield from self._advance(key, rows, first_open, None, [])
+        else:
+            self._handle.deleteTimer(self._closing_time(awaited))
+            chunks = [pa.ipc.open_stream(chunk).read_all() for (chunk,) in self._chunks.get()]
+            yield from self._advance(key, rows, first_open, awaited, chunks)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        return self._advance(key, [], timerValues.getCurrentWatermarkInMs())
-
-    def _advance(self, key: tuple, parts: list[pd.DataFrame], watermark: int) -> Iterator[pd.DataFrame]:
-        *_, next_bucket, block_end = key
-        if saved := self._state.get():
-            next_bucket = saved[0]
-            parts = [pa.ipc.deserialize_pandas(saved[1]), *parts]
-            self._handle.deleteTimer(self._closing_time(next_bucket))
-        if not parts:
-            return
-        rows = pd.concat(parts, ignore_index=True)
-        first_open = min((watermark - self._offset_millis) // self._bucket_millis, block_end)
-        if first_open > next_bucket:
-            yield rows.assign(**{BLOCK_START: next_bucket, BLOCK_END: first_open})
-            next_bucket = first_open
-        recent = rows[rows[BUCKET] >= next_bucket - self._history]
-        if next_bucket < block_end and len(recent):
-            self._state.update((next_bucket, pa.ipc.serialize_pandas(recent, preserve_index=False).to_pybytes()))
-            self._handle.registerTimer(self._closing_time(next_bucket))
-        elif saved:
-            self._state.clear()
+        return self.handleInputRows(key, [], timerValues)
+
+    def _keep(self, rows: pd.DataFrame, instead_of_all: bool) -> None:
+        if instead_of_all:
+            self._chunks.clear()
+        self._chunks.appendValue((pa.ipc.serialize_pandas(rows, preserve_index=False).to_pybytes(),))
+
+    def _await(self, bucket: int) -> None:
+        self._awaited.update((bucket,))
+        self._handle.registerTimer(self._closing_time(bucket))
+
+    def _forget(self) -> None:
+        self._awaited.clear()
+        self._chunks.clear()
 
     def _closing_time(self, bucket: int) -> int:
         return (bucket + 1) * self._bucket_millis + self._offset_millis
 
 
-def closed_blocks(bars: DataFrame, keys: Sequence[str], grid: Grid, history: int) -> Blocks:
-    """A stream of blocks from a stream of closed bars. Each bucket is in one block's own part, in one micro-batch."""
+def _merged(chunks: Sequence[pa.Table]) -> list[pd.DataFrame]:
+    return [pa.concat_tables(chunks, promote_options="permissive").to_pandas(ignore_metadata=True)] if chunks else []
+
+
+class ReleaseClosedBuckets(_OnClosedBuckets):
+    """State is keyed by shard and block, so even a long catch-up of one series is shared among tasks.
+
+    A micro-batch adds a chunk and rewrites nothing. The chunks are merged when there are many, or as soon as a
+    series has no row left that can affect a future bucket.
+    """
+
+    def __init__(self, grid: Grid, keys: Sequence[str], history: int) -> None:
+        super().__init__(grid, keys)
+        self._history = history
+
+    def _advance(
+        self, key: tuple, parts: Iterable[pd.DataFrame], first_open: int, awaited: int | None, chunks: list[pa.Table]
+    ) -> Iterator[pd.DataFrame]:
+        _, block_start, block_end = key
+        start = block_start if awaited is None else awaited
+        end = max(min(first_open, block_end), start)
+        earlier, needed = _merged(chunks), []
+        for rows in chain(earlier, parts):
+            if end > start:
+                yield rows[rows[BUCKET] >= start - self._history].assign(**{BLOCK_START: start, BLOCK_END: end})
+            if end < block_end:
+                needed.append(rows[rows[BUCKET] >= end - self._history])
+        if not any(map(len, needed)):
+            if chunks:
+                self._forget()
+            return
+        has_expired = earlier and len(earlier[0].value_counts(self._keys)) > len(needed[0].value_counts(self._keys))
+        merging = has_expired or len(chunks) >= CHUNKS_BEFORE_MERGING
+        if unsaved := list(filter(len, needed if merging else needed[len(earlier) :])):
+            self._keep(pd.concat(unsaved), instead_of_all=merging)
+        self._await(end)
+
+
+class CarryLastRows(_OnClosedBuckets):
+    """Keeps each series' newest row up to a stop, and repeats it in the bucket before those that close next."""
+
+    def __init__(self, grid: Grid, keys: Sequence[str], stop: datetime) -> None:
+        super().__init__(grid, keys)
+        self._stop = grid.bucket_at(stop)
+
+    def _advance(
+        self, key: tuple, parts: Iterable[pd.DataFrame], first_open: int, awaited: int | None, chunks: list[pa.Table]
+    ) -> Iterator[pd.DataFrame]:
+        newest = None
+        for rows in chain(_merged(chunks), parts):
+            yield rows.assign(**{FIRST_OPEN: min(first_open, self._stop)})
+            newest = pd.concat([newest, rows]).sort_values(BUCKET).drop_duplicates(self._keys, keep="last")
+        if newest is None or first_open >= self._stop:
+            self._forget()
+        else:
+            self._keep(newest.assign(**{BUCKET: first_open - 1}), instead_of_all=True)
+            self._await(first_open)
+
+
+def closed_blocks(bars: DataFrame, keys: Sequence[str], grid: Grid, history: int, run: StreamRun) -> Blocks:
+    """A stream of blocks from a stream of closed bars. Each bucket is in one block's own part, in one micro-batch.
+
+    Series that agree in their first key get blocks with the same bounds.
+    """
     cut = Blocks.cut(bars.drop(CLOSES_AT), keys, grid, history)
-    released = cut.rows.groupBy(*cut.identity, BLOCK_END).transformWithStateInPandas(
-        ReleaseClosedBuckets(grid, history), cut.rows.schema.toNullable(), "append", "eventTime"
-    )
-    return replace(cut, rows=released)
+    processor = ReleaseClosedBuckets(grid, keys, history)
+    return replace(cut, rows=_by_shard(cut.rows, keys[0], [BLOCK_START, BLOCK_END], processor, run))
+
 
+def with_last_rows(bars: DataFrame, keys: Sequence[str], grid: Grid, stop: datetime, run: StreamRun) -> DataFrame:
+    """Closed bars by ``bucket``, each series' last one before them, and ``first_open``, where this batch ends."""
+    rows = with_buckets(bars.drop(CLOSES_AT), grid).withColumn(FIRST_OPEN, F.col(BUCKET))
+    return _by_shard(rows, keys[0], [], CarryLastRows(grid, keys, stop), run)
 
-def start_blocks(blocks: Blocks, compute: Callable[[Blocks], DataFrame], sink: Sink, run: StreamRun) -> StreamingQuery:
+
+def _by_shard(rows: DataFrame, key: str, also: Sequence[str], step: StatefulProcessor, run: StreamRun) -> DataFrame:
+    sharded = rows.withColumn("shard", F.pmod(F.xxhash64(key), F.lit(run.state_shards)))
+    groups = sharded.groupBy("shard", *also)
+    return groups.transformWithStateInPandas(step, sharded.schema.toNullable(), "append", "eventTime").drop("shard")
+
+
+def start_blocks(blocks: Blocks, compute: Callable[[Blocks], DataFrame], sink: Sink, run: StreamRun) -> StreamJob:
     """Run the batch operator ``compute`` on every micro-batch of ``blocks`` and pass its result to ``sink``."""
-    return run.start(blocks.rows, lambda rows, batch_id: sink(compute(blocks.with_rows(rows)), batch_id))
+    return run.start(blocks.rows, computing(blocks, compute, sink))
+
+
+def computing(blocks: Blocks, compute: Callable[[Blocks], DataFrame], sink: Sink) -> Sink:
+    return lambda rows, batch_id: sink(compute(blocks.with_rows(rows)), batch_id)

@@ -2,47 +2,87 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickframe.columns import SERIES
 from tickframe.functions.times import Grid
 from tickframe.operators.bars import bars
 from tickframe.operators.composite import composite_bars
-from tickframe.operators.points import numeric_points
+from tickframe.operators.points import InvalidPointError, invalid_records, numeric_points, valid_records
 from tickframe.operators.rolling import RollingMetric, roll_blocks
 from tickframe.operators.snapshots import snapshots
-from tickframe.streaming.clock import CLOSES_AT, behind, on_clock
-from tickframe.streaming.history import closed_blocks, start_blocks
-from tickframe.streaming.run import Sink, StreamRun
+from tickframe.sources.schemas import POINT_RECORDS
+from tickframe.streaming.clock import CLOSES_AT, on_clock
+from tickframe.streaming.history import closed_blocks, computing
+from tickframe.streaming.run import Sink, StreamJob, StreamRun
+from tickframe.streaming.sinks import FolderSink
+
+logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Quarantine(FolderSink):
+    """Invalid point records, whole, each with the first rule that it breaks."""
+
+    schema: str = f"{POINT_RECORDS}, reason string"
+
+    def counts(self, spark: SparkSession) -> DataFrame:
+        return self.read(spark).groupBy("reason").count()
 
 
 @dataclass(frozen=True)
 class PointFeed:
-    """A stream of point records, which carry no publish time.
+    """A stream of point records, which carry no publish time, and what to do with invalid ones.
 
-    A window closes when a point ``max_delay`` past its end has been seen. With None no point is ever late, and
-    only heartbeats close windows.
+    They go to ``quarantine`` if there is one, and are skipped otherwise. With ``strict`` they also fail the job,
+    before any other output of their micro-batch.
     """
 
     records: DataFrame
-    max_delay: timedelta | None = None
+    quarantine: Sink | None = None
+    strict: bool = False
 
     def points(self, length: timedelta, run: StreamRun) -> DataFrame:
-        """The valid records as numeric points. Invalid ones are skipped and don't stop the job."""
-        return on_clock(numeric_points(self.records), length, run, behind("ts", self.max_delay))
+        """The valid records as numeric points."""
+        return on_clock(numeric_points(self.records), length, run)
+
+    def start(self, results: DataFrame, sink: Sink, run: StreamRun) -> StreamJob:
+        """Start a job on a stream made from this feed. Invalid records ride along, so they share its checkpoint."""
+        if self.quarantine is None and not self.strict:
+            return run.start(results, sink)
+
+        def divide(rows: DataFrame, batch_id: int) -> None:
+            invalid = rows.where("invalid IS NOT NULL").select("invalid.*")
+            if reasons := dict(invalid.groupBy("reason").count().collect()):
+                logger.warning("%s: batch %d had invalid records: %s", run.checkpoint, batch_id, reasons)
+                if self.quarantine:
+                    self.quarantine(invalid, batch_id)
+                if self.strict:
+                    raise InvalidPointError(f"invalid records: {reasons}")
+            if not (others := rows.where("invalid IS NULL").drop("invalid")).isEmpty():
+                sink(others, batch_id)
+
+        packed = invalid_records(self.records).select(F.struct("*").alias("invalid"))
+        return run.start(results.unionByName(packed, allowMissingColumns=True), divide)
+
+
+def start_validation(feed: PointFeed, sink: Sink, run: StreamRun) -> StreamJob:
+    """Pass the valid records on whole, as they arrive."""
+    return feed.start(valid_records(feed.records), sink, run)
 
 
 def start_snapshots(
     feed: PointFeed, bar_length: timedelta, by: Sequence[str], members: Sequence[str], sink: Sink, run: StreamRun
-) -> StreamingQuery:
+) -> StreamJob:
     """Live ``snapshots`` of bars. All series close a window in the same micro-batch, so each snapshot is whole."""
     closed = bars(feed.points(bar_length, run), bar_length, [*SERIES, CLOSES_AT]).drop(CLOSES_AT)
-    return run.start(closed, lambda rows, batch_id: sink(snapshots(rows, by, members), batch_id))
+    return feed.start(closed, lambda rows, batch_id: sink(snapshots(rows, by, members), batch_id), run)
 
 
 def start_composite_metrics(
@@ -53,10 +93,11 @@ def start_composite_metrics(
     metrics: Sequence[RollingMetric],
     sink: Sink,
     run: StreamRun,
-) -> StreamingQuery:
+) -> StreamJob:
     """Rolling metrics over several properties of each instrument, such as VWAP. Each row is emitted once."""
     grid = Grid(bar_length)
     steps = grid.steps(lookback, "lookback")
     sides = composite_bars(feed.points(bar_length, run), bar_length, properties, ["major_key", CLOSES_AT])
-    blocks = closed_blocks(sides, ["major_key"], grid, steps - 1)
-    return start_blocks(blocks, lambda closed: roll_blocks(closed, steps, metrics).stitch(), sink, run)
+    blocks = closed_blocks(sides, ["major_key"], grid, steps - 1, run)
+    rolled = computing(blocks, lambda closed: roll_blocks(closed, steps, metrics).stitch(), sink)
+    return feed.start(blocks.rows, rolled, run)

@@ -1,23 +1,31 @@
-"""Starting, resuming and finishing streaming queries."""
+"""Starting, pacing, resuming and finishing streaming jobs."""
 
 from __future__ import annotations
 
+import logging
+import threading
 from collections.abc import Callable, Iterable
+from concurrent import futures
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tickframe import storage
-from tickframe.functions.times import MILLISECOND, instant
+from tickframe.functions.times import EPOCH, MICROSECOND, MILLISECOND, instant
 from tickframe.session import cached, overridden, shuffle_partitions
+from tickframe.streaming.pace import ARRIVALS, Pace
 
 Sink = Callable[[DataFrame, int], None]
 
 END_OF_INPUT = datetime(9000, 1, 1)
-POLL_SECONDS = 5
+HEARTBEAT_SCHEMA = "complete_before timestamp"
+POLL_SECONDS = 0.2
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,20 +33,29 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StreamRun:
     """Where a streaming job keeps its progress, and how it runs. Starting it again here resumes it.
 
-    With an ``interval`` the job runs until it is stopped. Without one it handles the input that is available and
-    ends, keeping open windows for next time. ``final`` declares that no input will follow what the first
-    micro-batch takes, so that the last windows close too; a rate-limited source must have caught up before.
+    With an ``interval`` the job runs until it is stopped. Without one it ends when it has caught up, and keeps open
+    windows for next time. ``final`` declares the input complete: once all of it is read, every window closes.
+
+    By default nothing else closes a window but ``send_heartbeat``, so input may come in any order. ``disorder`` is
+    the caller's promise that no row is read more than that behind the bulk of the input, and lets the job send its
+    own heartbeats, also while the source is silent. Rows that break the promise are counted in ``overdue``.
+
+    Series share ``state_shards`` state keys. Like the partitions, that number is fixed for a checkpoint.
     """
 
     checkpoint: str
     interval: timedelta | None = None
     final: bool = False
+    disorder: timedelta | None = None
     state_partitions: int | None = None
+    state_shards: int = 32
 
     def __post_init__(self) -> None:
         if self.final and self.interval is not None:
@@ -49,59 +66,150 @@ class StreamRun:
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
     def send_heartbeat(self, spark: SparkSession, complete_before: datetime) -> None:
-        """Tell the job that all input before this time has arrived. It keeps a silent source's fills coming."""
+        """Tell the job that it has read all input with an event time before this one."""
         beat = spark.range(0, 1, numPartitions=1).select(instant(complete_before).alias("complete_before"))
         beat.write.mode("append").parquet(self._heartbeat_folder)
 
     def heartbeats(self, spark: SparkSession) -> DataFrame:
         storage.make_folder(spark, self._heartbeat_folder)
-        if self.final:
-            self.send_heartbeat(spark, END_OF_INPUT)
-        return spark.readStream.schema("complete_before timestamp").parquet(self._heartbeat_folder)
+        return spark.readStream.schema(HEARTBEAT_SCHEMA).parquet(self._heartbeat_folder)
+
+    def last_heartbeat(self, spark: SparkSession) -> datetime | None:
+        beats = storage.read_published(spark, self._heartbeat_folder, HEARTBEAT_SCHEMA)
+        newest = beats.agg(F.unix_micros(F.max("complete_before"))).first()[0]
+        return None if newest is None else EPOCH + newest * MICROSECOND
+
+    def overdue(self, spark: SparkSession) -> DataFrame:
+        """The micro-batches that brought input for closed windows, with how much of it was ``dropped``.
 
-    def start(self, stream: DataFrame, sink: Sink) -> StreamingQuery:
-        """Hand each non-empty micro-batch to ``sink``, which may see one again after a failure."""
+        Redeliveries count too. Jobs that aggregate before anything else count partial bars rather than rows.
+        """
+        return storage.read_published(spark, f"{self.checkpoint}/overdue", "batch_id bigint, dropped bigint")
+
+    def report_overdue(self, spark: SparkSession, batch_id: int, dropped: int) -> None:
+        logger.warning("%s: batch %d had %d rows for windows that had closed", self.checkpoint, batch_id, dropped)
+        batch = spark.range(batch_id, batch_id + 1, numPartitions=1).toDF("batch_id")
+        batch.withColumn("dropped", F.lit(dropped).cast("bigint")).write.parquet(f"{self.checkpoint}/overdue", "append")
+
+    def start(self, stream: DataFrame, sink: Sink) -> StreamJob:
+        """Hand each non-empty micro-batch to ``sink``, which may see one again after a failure.
+
+        Work folders that the sink makes are removed when it returns.
+        """
 
         def handle(rows: DataFrame, batch_id: int) -> None:
             # The batch is computed in full exactly once, as the state stores need, however the sink reads it.
-            with cached(rows):
+            with cached(rows), storage.scratch(rows.sparkSession):
                 if rows.count():
                     sink(rows, batch_id)
 
         return self.launch(stream.sparkSession, stream.writeStream.foreachBatch(handle))
 
-    def launch(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    def launch(self, spark: SparkSession, writer: DataStreamWriter) -> StreamJob:
         """Start a writer to any of Spark's own sinks."""
-        if self.interval is None:
-            writer = writer.trigger(availableNow=True)
-        else:
+        sends_heartbeats = (self.final or self.disorder is not None) and storage.exists(spark, self._heartbeat_folder)
+        if self.interval is not None:
             writer = writer.trigger(processingTime=f"{self.interval // MILLISECOND} milliseconds")
+        elif not sends_heartbeats:
+            writer = writer.trigger(availableNow=True)
         partitions = str(self.state_partitions or shuffle_partitions(spark))
         with overridden(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
-            return writer.option("checkpointLocation", f"{self.checkpoint}/progress").start()
+            query = writer.option("checkpointLocation", f"{self.checkpoint}/progress").start()
+        return StreamJob(spark, query, self, drain=sends_heartbeats and self.interval is None)
 
     @property
     def _heartbeat_folder(self) -> str:
         return f"{self.checkpoint}/heartbeats"
 
 
-def start_all(starting: Iterable[StreamingQuery]) -> list[StreamingQuery]:
-    """Collect queries as a generator starts them. If it fails, those already running are stopped."""
-    queries = []
+class StreamJob:
+    """A running query, with a thread that reviews its micro-batches and one that ends it if Spark won't."""
+
+    def __init__(self, spark: SparkSession, query: StreamingQuery, run: StreamRun, drain: bool) -> None:
+        self.query, self._spark, self._run = query, spark, run
+        self._pace, self._reviewed, self._reviewing = Pace(), -1, threading.Lock()
+        duties = [self._watch, self._drain] if drain else [self._watch]
+        pool = futures.ThreadPoolExecutor(len(duties))
+        self._duties = [pool.submit(inheritable_thread_target(spark)(self._then_stop), duty) for duty in duties]
+        pool.shutdown(wait=False)
+
+    def wait(self, seconds: float | None = None) -> bool:
+        """Whether the job has ended within that time. If it failed, its error is raised."""
+        ended, running = futures.wait(self._duties, seconds)
+        for duty in ended:
+            duty.result()
+        return not running
+
+    def stop(self) -> None:
+        self.query.stop()
+        futures.wait(self._duties)
+
+    def _then_stop(self, duty: Callable[[], None]) -> None:
+        try:
+            duty()
+        finally:
+            self.query.stop()
+
+    def _watch(self) -> None:
+        run = self._run
+        if None not in (run.interval, run.disorder) and (resumed := run.last_heartbeat(self._spark)):
+            # Each heartbeat starts a batch and each batch a heartbeat, so this gets time going on a silent source.
+            self._pace.reached = resumed + run.disorder
+            run.send_heartbeat(self._spark, resumed)
+        while not self.query.awaitTermination(POLL_SECONDS):
+            self._review()
+        self._review()
+
+    def _drain(self) -> None:
+        self.query.processAllAvailable()
+        # That call also returns when the job is stopped, and input may then be left.
+        if self.query.isActive:
+            self._review()
+            if self._run.final:
+                with self._reviewing:
+                    self._run.send_heartbeat(self._spark, END_OF_INPUT)
+            self.query.processAllAvailable()
+
+    def _review(self) -> None:
+        run = self._run
+        with self._reviewing:
+            before = self._pace.reached
+            for batch in self._new_batches():
+                if dropped := max((step.numRowsDroppedByWatermark for step in batch.stateOperators), default=0):
+                    run.report_overdue(self._spark, batch.batchId, dropped)
+                # For a job that ends when it has caught up, the wall clock stands still.
+                start = EPOCH if run.interval is None else datetime.fromisoformat(batch.timestamp)
+                self._pace.advance(start, batch.observedMetrics.get(ARRIVALS))
+                self._reviewed = batch.batchId
+            if self._pace.reached != before:
+                run.send_heartbeat(self._spark, self._pace.reached - run.disorder)
+
+    def _new_batches(self) -> list[StreamingQueryProgress]:
+        """The finished batches since the last review. Spark also reports idle triggers, under the next batch's id."""
+        last = self.query.lastProgress
+        if last is None:
+            return []
+        reports = self.query.recentProgress if last.batchId > self._reviewed + 1 else [last]
+        return [batch for batch in reports if batch.batchId > self._reviewed and "addBatch" in batch.durationMs]
+
+
+def start_all(starting: Iterable[StreamJob]) -> list[StreamJob]:
+    """Collect jobs as a generator starts them. If it fails, those already running are stopped."""
+    jobs = []
     with ExitStack() as on_failure:
-        for query in starting:
-            on_failure.callback(query.stop)
-            queries.append(query)
+        for job in starting:
+            on_failure.callback(job.stop)
+            jobs.append(job)
         on_failure.pop_all()
-    return queries
+    return jobs
 
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait until the queries have ended. If one fails, the others are stopped and its error is raised."""
-    running = queries
+def await_all(*jobs: StreamJob) -> None:
+    """Wait until the jobs have ended. If one fails, the others are stopped and its error is raised."""
+    running = jobs
     try:
         while running:
-            running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
+            running = [job for job in running if not job.wait(POLL_SECONDS)]
     finally:
-        for query in queries:
-            query.stop()
+        for job in jobs:
+            job.stop()

@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import timedelta
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.columns import SYMBOL
 from tickframe.functions.numbers import floor_div
-from tickframe.functions.times import MINUTE, Grid
+from tickframe.functions.times import EPOCH, MINUTE, Grid
 from tickframe.operators.bars import bars, latest_points, per_window
 from tickframe.operators.blend import Baskets, closes
-from tickframe.operators.blocks import BUCKET
-from tickframe.operators.gap_fill import FillPolicy, fill_blocks, fills_as_points
+from tickframe.operators.blocks import BLOCK_END, BUCKET
+from tickframe.operators.gap_fill import (
+    FillPolicy,
+    cut_for_filling,
+    fill_blocks,
+    fills_as_points,
+    suppress_early_values,
+)
 from tickframe.sources.messages import PRICE_BODY, Body, decode_ticks
-from tickframe.streaming.clock import CLOSES_AT, Lateness, behind, each_message_once, on_clock
-from tickframe.streaming.history import closed_blocks, start_blocks
-from tickframe.streaming.run import Sink, StreamRun
+from tickframe.streaming.clock import CLOSES_AT, Lateness, each_message_once, on_clock
+from tickframe.streaming.history import FIRST_OPEN, closed_blocks, start_blocks, with_last_rows
+from tickframe.streaming.run import Sink, StreamJob, StreamRun
 
 OPEN_WINDOW = (*SYMBOL, CLOSES_AT)
 
@@ -50,8 +56,7 @@ def closed_bars(feed: TickFeed, bar_length: timedelta, run: StreamRun) -> DataFr
 
 def lateness_report(feed: TickFeed, run: StreamRun, period: timedelta = MINUTE) -> DataFrame:
     """A stream of counts of accepted and late ticks, per symbol and period of publish time."""
-    progress = behind("publish_time", feed.lateness.disorder)
-    ticks = each_message_once(on_clock(feed.decoded(), period, run, progress, time="publish_time"))
+    ticks = each_message_once(on_clock(feed.decoded(), period, run, time="publish_time"))
     delays = ticks.select(
         *OPEN_WINDOW,
         F.col("publish_time").alias("ts"),
@@ -66,26 +71,47 @@ def lateness_report(feed: TickFeed, run: StreamRun, period: timedelta = MINUTE)
     return per_window(delays, period, OPEN_WINDOW, counts).drop(CLOSES_AT)
 
 
-def start_gap_fill(feed: TickFeed, length: timedelta, fill: FillPolicy, sink: Sink, run: StreamRun) -> StreamingQuery:
-    """Pass each tick on at once, and add a fill whenever a window closes on a silent symbol."""
+def start_gap_fill(
+    feed: TickFeed, length: timedelta, fill: FillPolicy, sink: Sink, run: StreamRun, start: datetime | None = None
+) -> StreamJob:
+    """Pass each tick on at once, and add a fill whenever a window closes on a silent symbol.
+
+    With a ``start``, nothing up to that time is passed on, though earlier ticks still give fills their values.
+    """
     grid, deliveries = Grid(length), feed.deliveries(length, run)
     ticks = each_message_once(deliveries).select("symbol", "ts", "value", F.lit(False).alias("is_gap_fill"))
     newest = latest_points(deliveries.drop("message_id"), length, OPEN_WINDOW).drop("ts")
-    blocks = closed_blocks(newest, SYMBOL, grid, fill.reach(grid))
+    if fill.until is None:
+        blocks = closed_blocks(newest, SYMBOL, grid, fill.reach(grid), run)
+        closed, fills_of = blocks.rows, lambda rows: fills_as_points(blocks.with_rows(rows), fill)
+    else:
+        closed = with_last_rows(newest, SYMBOL, grid, fill.until, run)
+        fills_of = partial(_fills_so_far, grid, fill, start)
 
     def add_fills(rows: DataFrame, batch_id: int) -> None:
         is_tick = F.col(BUCKET).isNull()
-        fills = fills_as_points(blocks.with_rows(rows.where(~is_tick)), fill)
-        sink(rows.where(is_tick).select(*ticks.columns).unionByName(fills), batch_id)
+        dense = rows.where(is_tick).select(*ticks.columns).unionByName(fills_of(rows.where(~is_tick)))
+        sink(suppress_early_values(dense, start) if start else dense, batch_id)
+
+    return run.start(ticks.unionByName(closed, allowMissingColumns=True), add_fills)
+
 
-    return run.start(ticks.unionByName(blocks.rows, allowMissingColumns=True), add_fills)
+def _fills_so_far(grid: Grid, fill: FillPolicy, start: datetime | None, rows: DataFrame) -> DataFrame:
+    """Fill as in batch, with the end of this micro-batch as the stop. Blocks before ``start`` are not filled."""
+    first_open = rows.agg(F.max(FIRST_OPEN)).first()[0] or 0
+    so_far = replace(fill, until=EPOCH + first_open * grid.length)
+    newest = rows.select("symbol", grid.start(F.col(BUCKET)).alias("window_start"), "value")
+    blocks = cut_for_filling(newest, SYMBOL, grid, so_far)
+    if start:
+        blocks = blocks.with_rows(blocks.rows.where(F.col(BLOCK_END) > grid.bucket_at(start)))
+    return fills_as_points(blocks, so_far)
 
 
 def start_blended_index(
     feed: TickFeed, baskets: Baskets, length: timedelta, fill: FillPolicy, sink: Sink, run: StreamRun
-) -> StreamingQuery:
+) -> StreamJob:
     """Live weighted indices. All symbols close a window in the same micro-batch, so blending needs no state."""
     grid = Grid(length)
     prices = closes(baskets.only_members(feed.deliveries(length, run)), length, OPEN_WINDOW)
-    blocks = closed_blocks(prices, SYMBOL, grid, fill.reach(grid))
+    blocks = closed_blocks(prices, SYMBOL, grid, fill.reach(grid), run)
     return start_blocks(blocks, lambda closed: baskets.blend(fill_blocks(closed, fill).stitch()), sink, run)

@@ -6,7 +6,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.columns import RSI, SYMBOL
 from tickframe.functions.times import Grid
@@ -15,7 +14,7 @@ from tickframe.operators.points import keep_series
 from tickframe.sources.messages import METRIC_BODY, Body, decode
 from tickframe.streaming.clock import CLOSES_AT, Lateness
 from tickframe.streaming.history import closed_blocks, start_blocks
-from tickframe.streaming.run import Sink, StreamRun
+from tickframe.streaming.run import Sink, StreamJob, StreamRun
 
 
 @dataclass(frozen=True)
@@ -30,15 +29,15 @@ class MetricFeed:
 
 def start_on_runs(
     feed: MetricFeed, settings: WindowSettings, compute: Callable[[DataFrame], DataFrame], sink: Sink, run: StreamRun
-) -> StreamingQuery:
+) -> StreamJob:
     """Apply ``compute`` to the runs of each micro-batch. A window is in them once: when its last step closes."""
     decoded = decode(feed.messages, feed.body.only([RSI, *settings.features]))
     records = keep_series(feed.lateness.on_time(decoded, settings.step, run), "symbol", feed.symbols)
     steps = single_steps(extreme_rows(records, settings), settings, [*SYMBOL, CLOSES_AT], row_id="message_id")
-    blocks = closed_blocks(steps, SYMBOL, Grid(settings.step), settings.length - 1)
+    blocks = closed_blocks(steps, SYMBOL, Grid(settings.step), settings.length - 1, run)
     return start_blocks(blocks, lambda closed: compute(runs_of_blocks(closed, settings)), sink, run)
 
 
-def start_model_windows(feed: MetricFeed, settings: WindowSettings, sink: Sink, run: StreamRun) -> StreamingQuery:
+def start_model_windows(feed: MetricFeed, settings: WindowSettings, sink: Sink, run: StreamRun) -> StreamJob:
     """Emit every full window, with one array per feature."""
     return start_on_runs(feed, settings, lambda runs: windows_of_runs(runs, settings), sink, run)
