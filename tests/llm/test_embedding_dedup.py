@@ -41,7 +41,8 @@ def test_levels_cover_and_separate(points):
     points = points[order]
     for level in range(1, LAST_LEVEL):
         centres = np.flatnonzero(levels <= level)
-        assert np.linalg.norm(points - points[centres[np.cumsum(levels <= level) - 1]], axis=1).max() <= 2.001 / 2**level
+        own_centres = centres[np.cumsum(levels <= level) - 1]
+        assert np.linalg.norm(points - points[own_centres], axis=1).max() <= 2.001 / 2**level
         parents = np.cumsum(levels < level)[centres]
         siblings = np.triu(parents[:, None] == parents, 1)
         assert (np.linalg.norm(points[centres, None] - points[centres], axis=2)[siblings] > 1.999 / 2**level).all()

@@ -62,7 +62,8 @@ def test_held_out_documents_are_recognised(spark, sample_dir):
 def test_odd_rows_ties_and_whole_texts(spark):
     # Two made-up languages, the first under two names.
     examples = [(1, "la le li", None, "b"), (1, "la le li", None, "a"), (None, "zu zo zy", None, "z")]
-    model = LanguageModel.fit(with_clashes(documents(spark, [*ODD_ROWS, *examples, (2, None, None, "c"), (3, "", None, "d")])))
+    textless = [(2, None, None, "c"), (3, "", None, "d")]
+    model = LanguageModel.fit(with_clashes(documents(spark, [*ODD_ROWS, *examples, *textless])))
     assert list(model.trees) == ["a", "b", "z"]
     rows = [*ODD_ROWS, (20, "le la"), (21, "la " * 5000 + "zu " * 20_000), (22, "12 + 3 😀")]
     found = model.predict(with_clashes(documents(spark, rows))).collect()

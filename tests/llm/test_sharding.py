@@ -25,7 +25,8 @@ def shard_sizes(rows, group="text"):
     """The bytes in each shard, after checking that groups are whole and slots have no gaps."""
     assert len(tally(rows, group, "shard")) == len(tally(rows, group))
     lengths = tally(rows, "shard")
-    assert tally(rows, "shard", "slot") == Counter((*shard, slot) for shard in lengths for slot in range(lengths[shard]))
+    gapless = Counter((*shard, slot) for shard in lengths for slot in range(lengths[shard]))
+    assert tally(rows, "shard", "slot") == gapless
     return [sum(row.size for row in rows if row.shard == shard) for shard in range(len(lengths))]
 
 
@@ -63,7 +64,8 @@ def test_a_huge_group_gets_its_own_shard_and_the_rest_stay_even(spark):
 
 def test_odd_rows(spark):
     found = assign_shards(with_clashes(documents(spark, ODD_ROWS)), shards=4).collect()
-    assert tally(found, "doc_id", "size") == Counter((doc_id, len((text or "").encode()) + 1) for doc_id, text in ODD_ROWS)
+    sizes = Counter((doc_id, len((text or "").encode()) + 1) for doc_id, text in ODD_ROWS)
+    assert tally(found, "doc_id", "size") == sizes
     assert len(shard_sizes(found)) == 4
     assert_clashes_survive(found)
 

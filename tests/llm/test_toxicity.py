@@ -30,7 +30,7 @@ def example(number):
 @pytest.fixture(scope="module")
 def chain(spark):
     rows, labels = zip(*map(example, range(100, 500)))
-    odd_labels = [(None, 1, 1, 1), (1, 1, 1, 1), (7, 0, None, 0), (8, None, None, None), (100, 0, 0, 0), (9999, 1, 1, 1)]
+    odd_labels = [(None, 1, 1, 1), (1, 1, 1, 1), (7, 0, None, 0), (8, None, None, None), (100, 0, 0, 0), (99, 1, 1, 1)]
     docs, marks = documents(spark, [*rows, *ODD_ROWS]), frame_of(spark, [*labels, *odd_labels], LABELS)
     return ClassifierChain.fit(with_clashes(docs), with_clashes(marks), CATEGORIES)
 

@@ -48,7 +48,7 @@ def least_reachable_ids(nodes: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Join the sets of each ``a[i]`` and ``b[i]``. ``roots`` holds every element's least set member, before and after."""
+    """Join the sets of each ``a[i]`` and ``b[i]``. ``roots`` names every element's set by its least member."""
     while True:
         a, b = roots[a], roots[b]
         apart = a != b

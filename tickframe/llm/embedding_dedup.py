@@ -47,7 +47,7 @@ class Forest:
 
     @classmethod
     def build(cls, vectors: DataFrame, tree_size: int = 4096) -> Forest:
-        """Index every vector. Pivots come from a sample of at most ``MAX_SAMPLE_VALUES`` numbers and only affect speed."""
+        """Index every vector. The pivots, from a sample of ``MAX_SAMPLE_VALUES`` numbers, only affect speed."""
         tune_workers(vectors.sparkSession)
         rows = _with_digests(vectors)
         copies = rows.where("digest IS NOT NULL").groupBy("digest", "vector")

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tickframe.llm.arrays import text_slices
 from tickframe.llm.frames import Carried
 from tickframe.llm.ppm import MAX_ORDER, ContextTree, grams_of
-from tickframe.llm.workers import tune_workers
+from tickframe.llm.workers import broadcast_with_code, tune_workers
 from tickframe.storage import materialize
 
 UNDETERMINED = "und"
@@ -70,14 +70,15 @@ class LanguageModel:
         tune_workers(docs.sparkSession)
         carried = Carried.of(docs)
         text = carried.private("text")
-        model = docs.sparkSession.sparkContext.broadcast(self)
+        model = broadcast_with_code(docs.sparkSession, self)
 
         def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches, text):
                 yield pa.record_batch({**dict(zip(batch.column_names, batch)), **model.value.verdicts(batch[text])})
 
         added = StructType.fromDDL("lang_pred string, score double, bits_per_byte double")
-        return carried.release(carried.rows.mapInArrow(classify, StructType([*carried.rows.schema, *added])), *added.names)
+        classified = carried.rows.mapInArrow(classify, StructType([*carried.rows.schema, *added]))
+        return carried.release(classified, *added.names)
 
     def verdicts(self, texts: pa.Array) -> dict[str, pa.Array]:
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)

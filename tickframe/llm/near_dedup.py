@@ -188,7 +188,7 @@ def _bucket_members(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 
 def _cluster_texts(texts: DataFrame, nodes: DataFrame, clusters: DataFrame, resemblance: Resemblance) -> DataFrame:
-    wanted = Lookup.of(nodes.join(clusters, "node").select("least_id.doc_rank", "least_id.text_hash", *clusters.columns))
+    wanted = Lookup.of(nodes.join(clusters, "node").select("least_id.*", *clusters.columns).drop("doc_id"))
     fetched = wanted.attach(texts, IDENTITY).select("component", "node", "text").distinct()
     bulk = F.least(F.octet_length("text") / TEXT_BYTES_PER_TILE, F.lit(1.0))
     return fetched.toDF("group", "node", "text").withColumn("load", F.greatest(bulk, F.lit(1 / resemblance.tile_rows)))

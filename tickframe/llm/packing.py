@@ -21,11 +21,12 @@ from tickframe.llm.arrays import bounds_of, owners, text_slices, to_binary
 from tickframe.llm.bin_completion import pack_sizes
 from tickframe.llm.frames import IDENTITY, Carried
 from tickframe.llm.tokens import Encoder
-from tickframe.llm.workers import tune_workers
+from tickframe.llm.workers import broadcast_with_code, tune_workers
 
 PIECES = "doc_id long, piece int, start long, length long, token_ids binary, sequence_id long, offset long"
 TOKENIZED_AT_ONCE = 4 << 20
-SEQUENCE_BITS = 36
+MAX_TASKS = 1 << 16
+SEQUENCE_BITS = 40
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,7 @@ def pack_documents(docs: DataFrame, packing: Packing) -> DataFrame:
     """
     tune_workers(docs.sparkSession)
     carried = Carried.of(docs)
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(packing.tokenizer_file))
+    encoder = broadcast_with_code(docs.sparkSession, Encoder(packing.tokenizer_file))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (_pieces(batch, encoder.value, packing) for batch in text_slices(batches, "text", TOKENIZED_AT_ONCE))
@@ -68,7 +69,7 @@ def pack_documents(docs: DataFrame, packing: Packing) -> DataFrame:
             yield from pool.append_column("offset", pa.array(offsets)).to_batches()
             next_sequence += int(sequences.max()) + 1
 
-    pooled = carried.identified().repartition(docs.count() // packing.pool_size + 1, *IDENTITY)
+    pooled = carried.identified().repartition(min(docs.count() // packing.pool_size + 1, MAX_TASKS), *IDENTITY)
     ordered = pooled.sortWithinPartitions(*IDENTITY).select(carried["doc_id"].cast("long"), carried["text"])
     return ordered.toDF("doc_id", "text").mapInArrow(pack, PIECES)
 

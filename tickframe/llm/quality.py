@@ -20,7 +20,7 @@ REPEAT_WIDTH = 3
 
 @dataclass(frozen=True)
 class Rule:
-    """``fails`` is an SQL condition on the measurements. A bit must keep its meaning while ledgers that use it exist."""
+    """``fails`` is an SQL condition on the measurements. A bit must keep its meaning while any ledger uses it."""
 
     bit: int
     name: str

@@ -98,7 +98,8 @@ shingles AS (
 sizes AS (SELECT doc_id, count(*) AS n_shingles FROM shingles GROUP BY doc_id),
 links AS MATERIALIZED (
     SELECT a, b
-    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
+    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n
+          FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
     JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * n >= 75 * (x.n_shingles + y.n_shingles - n)
 ),

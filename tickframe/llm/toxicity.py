@@ -78,7 +78,9 @@ class Classifier:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, bags: Bags, earlier: np.ndarray, labels: np.ndarray, used: np.ndarray, training: Training) -> Classifier:
+    def fit(
+        cls, bags: Bags, earlier: np.ndarray, labels: np.ndarray, used: np.ndarray, training: Training
+    ) -> Classifier:
         vocabulary, salience = _telling_words(bags, labels, used, training)
         weights = fit_logistic(_features(bags, earlier, vocabulary, salience), labels, used, training.penalty)
         return cls(vocabulary, salience, weights)
@@ -161,7 +163,8 @@ def _forms(words: pa.Array) -> list[pa.Array]:
     plain = pc.utf8_trim(pc.utf8_lower(words), PUNCTUATION)
     ending = pc.utf8_slice_codeunits(words, -1)
     is_mark = pc.equal(pc.utf8_trim(ending, PUNCTUATION), "")
-    shape = pc.binary_join_element_wise(pc.if_else(pc.utf8_is_upper(words), "A", "a"), pc.if_else(is_mark, ending, ""), " ")
+    case = pc.if_else(pc.utf8_is_upper(words), "A", "a")
+    shape = pc.binary_join_element_wise(case, pc.if_else(is_mark, ending, ""), " ")
     return [plain, pc.utf8_slice_codeunits(plain, 0, STEM_LETTERS), shape]
 
 
@@ -173,7 +176,9 @@ def _features(bags: Bags, earlier: np.ndarray, vocabulary: np.ndarray, salience:
     return words.beside(np.column_stack([5 * earlier, np.log1p(np.diff(bags.bounds)), np.full(len(earlier), 10)]))
 
 
-def _telling_words(bags: Bags, labels: np.ndarray, used: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray]:
+def _telling_words(
+    bags: Bags, labels: np.ndarray, used: np.ndarray, training: Training
+) -> tuple[np.ndarray, np.ndarray]:
     """The words that are most clearly commoner in positive rows, sorted, with the logarithm of how much commoner."""
     sizes = np.diff(bags.bounds)
     terms, positive = np.unique(bags.terms[np.repeat(used & labels, sizes)], return_counts=True)
@@ -185,7 +190,8 @@ def _telling_words(bags: Bags, labels: np.ndarray, used: np.ndarray, training: T
     surprise += negative * np.log(np.maximum(negative, 1) / (both * (1 - share)))
     salience = np.log((positive / share + 2) / (negative / (1 - share) + 2))
     ranked = np.argsort(-surprise, kind="stable")
-    chosen = np.sort(ranked[(2 * surprise[ranked] >= training.evidence) & (salience[ranked] > 0)][: training.vocabulary])
+    is_telling = (2 * surprise >= training.evidence) & (salience > 0)
+    chosen = np.sort(ranked[is_telling[ranked]][: training.vocabulary])
     return terms[chosen], salience[chosen]
 
 

@@ -1,7 +1,12 @@
-"""Settings for the Python workers that run this package's array code."""
+"""Settings and shared objects for the Python workers that run this package's array code."""
 
 from __future__ import annotations
 
+import pickle
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
 # Array code frees and allocates megabytes at every step. By default the allocators hand that memory back to the
@@ -19,3 +24,18 @@ def tune_workers(spark: SparkSession) -> None:
     """Give workers started from now on these variables, except those that ``spark.executorEnv`` sets."""
     for name, value in ENVIRONMENT.items():
         spark.sparkContext.environment.setdefault(name, value)
+
+
+def broadcast_with_code(spark: SparkSession, value: Any) -> Broadcast:
+    """Send an object of bounded size once per worker, with its class, so that the package needn't be installed."""
+    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))
+
+
+@dataclass(frozen=True)
+class _Pickled:
+    """Unpickles as the object that it holds. Broadcasts use plain pickle, which would only name the class."""
+
+    payload: bytes
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.payload,)
