@@ -11,7 +11,6 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from datetime import datetime, timezone
-from functools import cache
 from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +21,32 @@ from tickframe.session import overridden
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-_CHOOSING_FOLDER = threading.Lock()
-_SCRATCH_FOLDERS: ContextVar[list[str]] = ContextVar("scratch_folders")
+
+class _ThisProcess:
+    """The work folders that a scratch block must remove, and the fallback folder of a local session."""
+
+    def __init__(self) -> None:
+        self.scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+        self._lock, self._local = threading.Lock(), None
+
+    def local_folder(self) -> str:
+        """For a session in which one machine does everything. It goes when the process ends."""
+        with self._lock:
+            self._local = self._local or TemporaryDirectory(prefix="tickframe-", ignore_cleanup_errors=True)
+            return self._local.name
+
+    def __reduce__(self) -> tuple:
+        """Classes sent to executors take along all that their methods name. None of this state is wanted there."""
+        return _ThisProcess, ()
+
+
+_PROCESS = _ThisProcess()
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A path nobody has used, inside the shared folder named by ``spark.checkpoint.dir``."""
     path = f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    _SCRATCH_FOLDERS.get([]).append(path)
+    _PROCESS.scratch_folders.get([]).append(path)
     return path
 
 
@@ -37,11 +54,11 @@ def work_folder(spark: SparkSession, label: str) -> str:
 def scratch(spark: SparkSession) -> Iterator[None]:
     """Remove the work folders made inside a ``with`` block when it ends. Results must be written elsewhere."""
     made: list[str] = []
-    outer = _SCRATCH_FOLDERS.set(made)
+    outer = _PROCESS.scratch_folders.set(made)
     try:
         yield
     finally:
-        _SCRATCH_FOLDERS.reset(outer)
+        _PROCESS.scratch_folders.reset(outer)
         for path in made:
             files, location = _locate(spark, path)
             files.delete(location, True)
@@ -57,14 +74,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder and context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    with _CHOOSING_FOLDER:
-        return folder or _folder_of_this_process().name
-
-
-@cache
-def _folder_of_this_process() -> TemporaryDirectory:
-    """For a local session without the setting, where one machine does everything. It goes when the process ends."""
-    return TemporaryDirectory(prefix="tickframe-", ignore_cleanup_errors=True)
+    return folder or _PROCESS.local_folder()
 
 
 def save(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
