@@ -18,7 +18,7 @@ from tickframe.llm.quality import keep_passing
 from tickframe.llm.queries import TRAINING_MIXTURE, training_packing
 from tickframe.llm.workers import tune_workers
 from tickframe.sources.tables import read_table
-from tickframe.storage import materialize
+from tickframe.storage import save, scratch, work_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,5 +69,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        path = work_folder(spark, name)
+        with scratch(spark):
+            docs = save(stage(spark, docs, sf_dir), path)
     return docs
