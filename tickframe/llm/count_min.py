@@ -14,8 +14,7 @@ import pyarrow as pa
 
 from tickframe.llm.arrays import bounds_of, from_binary, ranges, run_bounds, to_binary
 
-SLICE_BITS = 23
-SEPTET_SHIFTS = (0, 7, 14, 21)
+SLICE_BITS = 22
 
 
 @dataclass(frozen=True)
@@ -35,27 +34,27 @@ class CountMin:
         bounds = run_bounds(touched >> SLICE_BITS)
         gaps = np.diff(touched, prepend=0)
         gaps[bounds[:-1]] = touched[bounds[:-1]] % (1 << SLICE_BITS)
-        return touched[bounds[:-1]] >> SLICE_BITS, _to_varints(gaps << 1 | (counts > 1), bounds)
+        return touched[bounds[:-1]] >> SLICE_BITS, _to_varints(gaps.astype(np.uint32) << 1 | (counts > 1), bounds)
 
     def seen_twice(self, fingerprints: np.ndarray, answers: pa.ChunkedArray) -> np.ndarray:
         """Whether each item's least counter reached two, given the answers to the partition's slices in order."""
         touched, places = np.unique(self.cells(fingerprints).ravel(), return_inverse=True)
-        reached = unpack_flags(answers, run_bounds(touched >> SLICE_BITS))
+        reached = _unpack_flags(answers, run_bounds(touched >> SLICE_BITS))
         return reached[places].reshape(self.depth, len(fingerprints)).all(axis=0)
 
 
 def merge_slices(copies: pa.ChunkedArray) -> pa.Array:
     """Add up the partitions' copies of one slice, and flag in each the counters whose sum is two or more."""
-    bulk = bounds_of(np.diff(from_binary(copies)[1]))[:-1] >> 20
-    lots = run_bounds(bulk)
-    parts = [copies[start:end] for start, end in zip(lots[:-1], lots[1:])]
+    values, bounds = _from_varints(copies)
+    # Sums of gaps may wrap around, which their differences undo.
+    travelled = np.cumsum(np.append(np.uint32(0), values >> 1), dtype=np.uint32)
+    cells = (travelled[1:] - np.repeat(travelled[bounds[:-1]], np.diff(bounds))).astype(np.intp)
     counters = np.zeros(1 << SLICE_BITS, np.uint32)
-    for cells, counts, _ in map(_read_slices, parts):
-        np.add.at(counters, cells, counts)
-    return pa.concat_arrays([pack_flags(counters[cells] > 1, bounds) for cells, _, bounds in map(_read_slices, parts)])
+    np.add.at(counters, cells, 1 + (values & 1))
+    return _pack_flags((counters > 1).take(cells), bounds)
 
 
-def pack_flags(flags: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def _pack_flags(flags: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One bit string per stretch of ``flags``."""
     sizes = np.diff(bounds)
     byte_bounds = bounds_of((sizes + 7) // 8)
@@ -64,35 +63,26 @@ def pack_flags(flags: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return to_binary(np.packbits(padded), byte_bounds)
 
 
-def unpack_flags(column: pa.ChunkedArray, bounds: np.ndarray) -> np.ndarray:
+def _unpack_flags(column: pa.ChunkedArray, bounds: np.ndarray) -> np.ndarray:
     packed, byte_bounds = from_binary(column)
     return np.unpackbits(packed).view(bool)[ranges(byte_bounds[:-1] * 8, np.diff(bounds))]
 
 
-def _read_slices(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    values, bounds = _from_varints(column)
-    travelled = bounds_of(values >> 1)
-    return travelled[1:] - np.repeat(travelled[bounds[:-1]], np.diff(bounds)), 1 + (values & 1), bounds
-
-
 def _to_varints(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Seven bits per byte, lowest first, with the eighth set on each value's first byte."""
-    lengths = 1 + sum(values >> shift > 0 for shift in SEPTET_SHIFTS[1:])
-    starts = bounds_of(lengths)
-    encoded = np.empty(starts[-1], np.uint8)
-    for place, shift in enumerate(SEPTET_SHIFTS):
-        longer = np.flatnonzero(lengths > place)
-        encoded[starts[longer] + place] = values[longer] >> shift & 127
-    encoded[starts[:-1]] |= 128
-    return to_binary(encoded, starts[bounds])
+    """Values below 2^28 as seven bits per byte, lowest first, with the eighth set on each value's first byte."""
+    spread, in_use = np.full((2, len(values)), [[128], [1]], "<u4")
+    for place in range(4):
+        rest = values >> 7 * place
+        spread |= (rest & 127) << 8 * place
+        in_use |= np.minimum(rest, 1) << 8 * place
+    encoded = spread.view(np.uint8).compress(in_use.view(bool))
+    return to_binary(encoded, np.append(np.flatnonzero(encoded >= 128), len(encoded))[bounds])
 
 
 def _from_varints(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     encoded, byte_bounds = from_binary(column)
     starts = np.flatnonzero(encoded >= 128)
-    lengths = np.diff(starts, append=len(encoded))
-    values = np.zeros(len(starts), np.uint32)
-    for place, shift in enumerate(SEPTET_SHIFTS):
-        longer = np.flatnonzero(lengths > place)
-        values[longer] |= (encoded[starts[longer] + place] & 127).astype(np.uint32) << shift
-    return values, np.searchsorted(starts, byte_bounds)
+    four_bytes = np.ndarray(len(encoded), "<u4", np.append(encoded, np.zeros(3, np.uint8)), strides=1)[starts]
+    surplus = (32 - 8 * np.diff(starts, append=len(encoded))).astype(np.uint32)
+    spread = four_bytes << surplus >> surplus
+    return sum((spread >> 8 * place & 127) << 7 * place for place in range(4)), np.searchsorted(starts, byte_bounds)

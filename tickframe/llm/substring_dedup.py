@@ -8,7 +8,7 @@ Documents are dealt into blocks by their hash. That one shuffle of the texts is
 3. Each block cuts the windows that an earlier document has.
 
 A block reports a counter or a window once however often it holds it, so common passages make no hot keys.
-What it reports depends on its rows and not on their order, so any task can be run again.
+It sorts its rows before each reading, so any task can be run again.
 """
 
 from __future__ import annotations
@@ -18,20 +18,22 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickframe.llm.arrays import bounds_of, from_binary, owners, run_bounds, to_binary
-from tickframe.llm.count_min import CountMin, merge_slices, pack_flags, unpack_flags
-from tickframe.llm.frames import IDENTITY, Carried
+from tickframe.llm.count_min import CountMin, merge_slices
+from tickframe.llm.frames import IDENTITY, LAST_RANK, Carried
 from tickframe.llm.words import Words, windows
+from tickframe.llm.workers import tune_workers
 
 # The bytes of a typical word with its space. They size the sketch and the tasks, and don't affect the result.
 BYTES_PER_WORD = 6
 WINDOWS_PER_PART = 1 << 20
 
-ANSWERS = "block long, part long, flags binary"
+MESSAGES = "block long, part long, content binary"
 RESULTS = "kept_text string, n_words long, n_removed long, removed_words array<struct<start: long, end: long>>"
 
 
@@ -62,6 +64,7 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     id, repeated rows among them, take nothing from each other. Documents without an id share the last rank. A text
     is processed whole, in memory proportional to its length. An empty table gives no rows.
     """
+    tune_workers(docs.sparkSession)
     carried = Carried.of(docs)
     text_bytes, row_count = carried.rows.agg(F.sum(F.octet_length(carried["text"])), F.count("*")).first()
     expected_windows = (text_bytes or 0) // BYTES_PER_WORD
@@ -73,15 +76,14 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     distinct = dealt.repartition("block").groupBy("block", "doc_rank", *carried.rows.columns).count()
     blocks = distinct.groupBy("block")
 
-    slices = blocks.applyInArrow(lambda block: steps.sketch_block(block), "block long, part long, counters binary")
-    estimates = slices.groupBy("part").applyInArrow(_merge_sketches, ANSWERS)
-    suspects = blocks.cogroup(estimates.groupBy("block")).applyInArrow(
+    slices = blocks.applyInArrow(lambda block: steps.sketch_block(block), MESSAGES)
+    estimates = slices.groupBy("part").applyInArrow(_merge_sketches, MESSAGES)
+    reports = blocks.cogroup(estimates.groupBy("block")).applyInArrow(
         lambda block, answers: steps.report_suspects(block, answers),
-        "block long, part long, fingerprints binary, ranks binary",
+        "block long, part long, content binary, ranks binary",
     )
-    verdicts = suspects.groupBy("part").applyInArrow(_find_earlier_holders, ANSWERS)
-    answers = estimates.withColumn("is_exact", F.lit(False)).union(verdicts.withColumn("is_exact", F.lit(True)))
-    cut = blocks.cogroup(answers.groupBy("block")).applyInArrow(
+    verdicts = reports.groupBy("part").applyInArrow(_find_earlier_holders, MESSAGES)
+    cut = blocks.cogroup(verdicts.groupBy("block")).applyInArrow(
         lambda block, answers: steps.cut_block(block, answers),
         StructType([*distinct.schema, *StructType.fromDDL(RESULTS)]),
     )
@@ -89,18 +91,6 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     return carried.release(repeated, "kept_text", "n_words", "n_removed", "removed_words")
 
 
-@dataclass(frozen=True)
-class _Suspects:
-    """A block's distinct suspected windows, in the order that it reports them, and where they occur."""
-
-    parts: np.ndarray
-    fingerprints: np.ndarray
-    least_ranks: np.ndarray
-    occurrence_of: np.ndarray
-    occurrence_starts: np.ndarray
-    occurrence_ranks: np.ndarray
-
-
 @dataclass(frozen=True)
 class _Steps:
     """What a block does in each of its three readings."""
@@ -113,65 +103,81 @@ class _Steps:
     def sketch_block(self, block: pa.Table) -> pa.Table:
         words = Words.of(block[self.text])
         fingerprints, _, _ = windows(words.fingerprints(), words.bounds, self.width)
-        parts, counters = self.sketch.slices(fingerprints)
-        return _messages(block, parts, counters=counters)
+        return _messages(block, *self.sketch.slices(fingerprints))
 
     def report_suspects(self, block: pa.Table, estimates: pa.Table) -> pa.Table:
-        suspects = self._suspects(block, Words.of(block[self.text]), estimates)
-        bounds = run_bounds(suspects.parts)
-        return _messages(
-            block,
-            suspects.parts[bounds[:-1]],
-            fingerprints=to_binary(suspects.fingerprints, bounds),
-            ranks=to_binary(suspects.least_ranks, bounds),
-        )
+        """Each distinct suspected window with its least rank, by part, and a memo for the last reading.
+
+        The memo has where each suspected window starts and which report decides on it; report -1 stands for "an
+        earlier document of this block". It travels in a negative part of its own.
+        """
+        block = self._in_order(block)
+        words = Words.of(block[self.text])
+        fingerprints, starts, bounds = windows(words.fingerprints(), words.bounds, self.width)
+        suspected = np.flatnonzero(self.sketch.seen_twice(fingerprints, estimates.sort_by("part")["content"]))
+        parts = (fingerprints[suspected, 1] % np.uint64(self.part_count)).astype(np.int64)
+        parts, suspected = np.divmod(np.sort(parts * len(starts) + suspected), max(len(starts), 1))
+        fingerprints = fingerprints.take(suspected, axis=0)
+        ranks = block["doc_rank"].to_numpy()[owners(bounds)[suspected]]
+
+        reports = _number_windows(fingerprints)
+        firsts = np.flatnonzero(np.diff(np.maximum.accumulate(reports), prepend=-1))
+        part_bounds = run_bounds(parts[firsts])
+        reported = _messages(block, parts[firsts[part_bounds[:-1]]], to_binary(fingerprints[firsts], part_bounds))
+        memo = _pack_memo(starts[suspected], np.where(ranks[firsts][reports] < ranks, -1, reports))
+        noted = _messages(block, np.array([-1 - block["block"][0].as_py()]), pa.array([memo]))
+        reported = reported.append_column("ranks", to_binary(ranks[firsts], part_bounds))
+        return pa.concat_tables([reported, noted], promote_options="default")
 
     def cut_block(self, block: pa.Table, answers: pa.Table) -> pa.Table:
+        block, contents = self._in_order(block), answers.sort_by("part")["content"]
         words = Words.of(block[self.text])
-        suspects = self._suspects(block, words, answers.filter(pc.invert(answers["is_exact"])))
-        verdicts = answers.filter(answers["is_exact"]).sort_by("part")["flags"]
-        earlier_elsewhere = unpack_flags(verdicts, run_bounds(suspects.parts))[suspects.occurrence_of]
-        earlier_here = suspects.least_ranks[suspects.occurrence_of] < suspects.occurrence_ranks
-        starts = suspects.occurrence_starts[earlier_elsewhere | earlier_here]
+        starts, reports = _unpack_memo(contents[0].as_py())
+        has_earlier = np.append(from_binary(contents[1:], "?")[0], True)
         removed = np.zeros(len(words.values), bool)
-        for shift in range(self.width):
-            removed[starts + shift] = True
+        removed[starts[has_earlier[reports]]] = True
+        for _ in range(self.width - 1):
+            removed[1:] |= removed[:-1]
         return pa.table({**dict(zip(block.column_names, block.columns)), **_results(words, removed)})
 
-    def _suspects(self, block: pa.Table, words: Words, estimates: pa.Table) -> _Suspects:
-        fingerprints, starts, bounds = windows(words.fingerprints(), words.bounds, self.width)
-        suspected = self.sketch.seen_twice(fingerprints, estimates.sort_by("part")["flags"])
-        fingerprints, ranks = fingerprints[suspected], block["doc_rank"].to_numpy()[owners(bounds)[suspected]]
-        firsts, groups = _group_windows(fingerprints, ranks)
-        parts = (fingerprints[firsts, 1] % np.uint64(self.part_count)).astype(np.int64)
-        # Runs of equal ranks all but vanish in the shuffle's compression.
-        order = np.lexsort((ranks[firsts], parts))
-        firsts = firsts[order]
-        reported_as = np.argsort(order)[groups]
-        return _Suspects(parts[order], fingerprints[firsts], ranks[firsts], reported_as, starts[suspected], ranks)
+    def _in_order(self, block: pa.Table) -> pa.Table:
+        return block.sort_by([("doc_rank", "ascending"), (self.text, "ascending")])
 
 
-def _messages(block: pa.Table, parts: np.ndarray, **contents: pa.Array) -> pa.Table:
-    return pa.table({"block": pa.repeat(block["block"][0], len(parts)), "part": parts, **contents})
+def _messages(block: pa.Table, parts: np.ndarray, contents: pa.Array) -> pa.Table:
+    return pa.table({"block": pa.repeat(block["block"][0], len(parts)), "part": parts, "content": contents})
 
 
 def _merge_sketches(slices: pa.Table) -> pa.Table:
-    return slices.select(["block", "part"]).append_column("flags", merge_slices(slices["counters"]))
+    return slices.select(["block", "part"]).append_column("content", merge_slices(slices["content"]))
 
 
 def _find_earlier_holders(reports: pa.Table) -> pa.Table:
+    """For each reported window, whether another block has it in an earlier document. A memo is just sent back."""
+    if reports["part"][0].as_py() < 0:
+        return reports.drop_columns("ranks")
     ranks, bounds = from_binary(reports["ranks"], "<i8")
-    firsts, groups = _group_windows(from_binary(reports["fingerprints"], "<u8")[0].reshape(-1, 2), ranks)
-    return reports.select(["block", "part"]).append_column("flags", pack_flags(ranks[firsts][groups] < ranks, bounds))
+    groups = _number_windows(from_binary(reports["content"], "<u8")[0].reshape(-1, 2))
+    least = np.full(len(ranks), LAST_RANK)
+    np.minimum.at(least, groups, ranks)
+    return reports.select(["block", "part"]).append_column("content", to_binary(least[groups] < ranks, bounds))
+
+
+def _number_windows(fingerprints: np.ndarray) -> np.ndarray:
+    """Equal fingerprints get equal numbers, in order of their first appearance."""
+    keys = pa.Array.from_buffers(pa.binary(16), len(fingerprints), [None, pa.py_buffer(fingerprints.tobytes())])
+    return keys.dictionary_encode().indices.to_numpy().astype(np.intp)
+
+
+def _pack_memo(starts: np.ndarray, reports: np.ndarray) -> bytes:
+    """Both mostly rise in small steps, so the steps are stored, with their mostly equal high bytes together."""
+    steps = np.diff(np.stack([starts, reports]), prepend=0).astype("<i4")
+    return zstandard.compress(steps.ravel().view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
-def _group_windows(fingerprints: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each distinct fingerprint, in their order, an entry of least rank; and for each entry, its group."""
-    order = np.lexsort((ranks, fingerprints[:, 1], fingerprints[:, 0]))
-    bounds = run_bounds(fingerprints[order, 0], fingerprints[order, 1])
-    groups = np.empty(len(order), np.int64)
-    groups[order] = owners(bounds)
-    return order[bounds[:-1]], groups
+def _unpack_memo(memo: bytes) -> np.ndarray:
+    steps = np.frombuffer(zstandard.decompress(memo), np.uint8).reshape(4, -1).T.ravel().view("<i4")
+    return np.cumsum(steps.reshape(2, -1), axis=1)
 
 
 def _results(words: Words, removed: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
