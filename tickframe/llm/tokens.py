@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import json
 import string
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tickframe.llm.arrays import bounds_of, from_binary, ranges, text_slices
+from tickframe.llm.arrays import bounds_of, from_binary, text_slices, to_binary
 
 MAX_KNOWN_BYTES = 48 << 20
-BYTES_PER_CALL = 1 << 18
+BYTES_PER_CALL = 1 << 16
+WORDS_PER_TEXT = 256
+BEFORE, BETWEEN = 1, 2
 
 # The first bytes of all white space beyond ASCII in UTF-8.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -29,60 +32,87 @@ class Encoder:
 
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._cuts_before, self._cuts_inside = _safe_pairs(json.loads(self._definition))
+        self._safe_pairs = _safe_pairs(json.loads(self._definition))
         self._tokenizer: Tokenizer | None = None
-        self._forget()
+        self._known = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's. A null text has none."""
-        if self._known.nbytes + self._ids.nbytes > MAX_KNOWN_BYTES:
-            self._forget()
+        if self._known.nbytes + self._known_ids.nbytes > MAX_KNOWN_BYTES:
+            self._known = self._known_ids = self._known[:0]
         parts, text_bounds = self._cut(texts)
-        # Encoding the known parts first keeps their numbers, and puts the new ones after them.
-        coded = pa.concat_arrays([self._known, parts]).dictionary_encode()
-        numbers = coded.indices.to_numpy()[len(self._known) :]
-        self._learn(coded.dictionary)
-        starts = self._bounds[numbers]
-        sizes = self._bounds[numbers + 1] - starts
-        return self._ids[ranges(starts, sizes)], bounds_of(sizes)[text_bounds]
+        coded = parts.dictionary_encode()
+        ids, bounds = from_binary(self._look_up(coded.dictionary).take(coded.indices), "<u4")
+        return ids, bounds[text_bounds]
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, bounds = from_binary(texts)
+        allowed = self._safe_pairs.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut = np.zeros(len(data) + 1, bool)
-        pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
-        is_cut[:-2] = self._cuts_before.take(pairs)
-        is_cut[1:-1] |= self._cuts_inside.take(pairs)
+        is_cut[:-2] = allowed == BEFORE
         is_cut[bounds - 1] = False
+        is_cut[1:-1] |= allowed == BETWEEN
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        return parts, np.searchsorted(cuts, bounds)
-
-    def _learn(self, parts: pa.Array) -> None:
+        return _parts(data, cuts), np.searchsorted(cuts, bounds)
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """Each part's ids, tokenizing and remembering the new ones."""
+        places = pc.index_in(self._known, distinct).fill_null(len(distinct)).to_numpy()
+        numbers = np.full(len(distinct) + 1, -1)
+        numbers[places] = np.arange(len(places))
+        data, bounds = from_binary(distinct)
+        opening = self._safe_pairs[data[bounds[:-1]], data[np.minimum(bounds[:-1] + 1, bounds[1:] - 1)]]
+        for are_words in (True, False):
+            new = np.flatnonzero((numbers[:-1] < 0) & ((opening == BEFORE) == are_words))
+            numbers[new] = len(self._known) + np.arange(len(new))
+            ids = self._tokenize_words(distinct.take(new)) if are_words else self._tokenize(distinct.take(new))
+            self._known = pa.concat_arrays([self._known, distinct.take(new)])
+            self._known_ids = pa.concat_arrays([self._known_ids, ids])
+        return self._known_ids.take(numbers[:-1])
+
+    def _tokenize_words(self, words: pa.Array) -> pa.Array:
+        """Parts that open with a cut can be strung together, which is twice as fast, and told apart by their bytes."""
+        data, bounds = from_binary(words)
+        ids, _ = from_binary(self._tokenize(_parts(data, np.append(bounds[:-1:WORDS_PER_TEXT], len(data)))), "<u4")
+        token_bounds = bounds_of(self._token_bytes[ids])
+        if token_bounds[-1] != len(data):
+            return self._tokenize(words)
+        return _parts(ids, np.searchsorted(token_bounds, bounds))
+
+    def _tokenize(self, parts: pa.Array) -> pa.Array:
         if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_padding()
-            self._tokenizer.no_truncation()
-        ids, sizes = [self._ids], [np.diff(self._bounds)]
-        for new in text_slices([pa.record_batch({"part": parts[len(self._known) :]})], "part", BYTES_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(new["part"].to_pylist(), add_special_tokens=False)
-            encoded = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(encoded), self._ids.dtype))
-            sizes.append(np.fromiter(map(len, encoded), np.int64))
-        self._known, self._ids, self._bounds = parts, np.concatenate(ids), bounds_of(np.concatenate(sizes))
-
-    def _forget(self) -> None:
-        self._known, self._ids, self._bounds = pa.array([], pa.large_string()), np.zeros(0, "<u4"), np.zeros(1, int)
-
-
-def _safe_pairs(definition: dict) -> tuple[np.ndarray, np.ndarray]:
-    """For each pair of bytes, whether a text may be cut before it, and whether between its two bytes."""
+            self._load()
+        encoded = []
+        for lot in text_slices([pa.record_batch({"part": parts.cast(pa.large_string())})], "part", BYTES_PER_CALL):
+            encodings = self._tokenizer.encode_batch_fast(lot["part"].to_pylist(), add_special_tokens=False)
+            encoded += [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
+        return pa.array(encoded, pa.large_binary())
+
+    def _load(self) -> None:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        # A byte-level vocabulary spells each byte as one character.
+        vocabulary = tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._tokenizer = tokenizer
+
+
+def _parts(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return to_binary(values, bounds).cast(pa.large_binary())
+
+
+def _safe_pairs(definition: dict) -> np.ndarray:
+    """For each pair of bytes, whether a text may be cut ``BEFORE`` it or ``BETWEEN`` the two."""
     splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens") or []
     splits_at_spaces = (
         definition.get("normalizer") is None
         and (splitter.get("type"), splitter.get("add_prefix_space")) == ("ByteLevel", False)
         and splitter.get("use_regex", True)
-        and not any(token["lstrip"] or token["rstrip"] or len(token["content"].split(" ")) > 1 for token in added)
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and all(token["content"].isascii() and " " not in token["content"] for token in added)
     )
     before, inside = np.zeros((2, 256, 256), bool)
     if splits_at_spaces:
@@ -94,4 +124,4 @@ def _safe_pairs(definition: dict) -> tuple[np.ndarray, np.ndarray]:
         before[ord(" "), content[0]] = False
         for pair in pairwise(content):
             inside[pair] = False
-    return before, inside
+    return (before * BEFORE + inside * BETWEEN).astype(np.uint8)
