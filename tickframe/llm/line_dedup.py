@@ -10,13 +10,15 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickframe.llm.arrays import text_slices
-from tickframe.llm.frames import IDENTITY, Carried
+from tickframe.llm.frames import IDENTITY, Carried, evaluated_once
+from tickframe.llm.workers import tune_workers
 
 # The rolling hash is a polynomial in the line hashes, modulo a Mersenne prime.
 MODULUS = 2**61 - 1
@@ -65,26 +67,35 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     empty. Documents without an id come after all others. Rows with the same id and text are one document and get
     the same result; different texts under one id are ordered by their hash. An empty table gives no rows.
     """
+    tune_workers(docs.sparkSession)
     carried = Carried.of(docs)
     text = carried.private("text")
     rows = carried.identified()
 
     hashed = _occurrences(rows.select(*IDENTITY, text), text, chunking)
     by_hash = hashed.groupBy("content").agg(F.count("*").alias("times"), F.min("place").alias("place"))
-    unique = _starts_per_document(by_hash.where("times = 1"), "unique")
+    unique = _per_document(by_hash.where("times = 1")).agg(
+        F.collect_list("start").alias("unique"), (F.count("*") == F.max("chunks")).alias("all_unique")
+    )
     screened = rows.join(unique.hint("merge"), list(IDENTITY), "left")
+    in_doubt = ~F.col("all_unique").eqNullSafe(True)
 
     # Both readers of ``screened`` take all its columns, which lets Spark shuffle the texts only once.
-    by_bytes = _occurrences(screened, text, chunking).groupBy("content").agg(F.min("place").alias("place"))
-    judged = screened.join(_starts_per_document(by_bytes, "first").hint("merge"), list(IDENTITY), "left")
+    by_bytes = _occurrences(screened.where(in_doubt), text, chunking).groupBy("content")
+    first = _per_document(by_bytes.agg(F.min("place").alias("place"))).agg(F.collect_list("start").alias("first"))
     spared = F.flatten(F.array_compact(F.array("unique", "first")))
-    cut = _without_repeats(judged.select(*carried.rows.columns, spared.alias("spared")), text, chunking)
-    removed = F.aggregate("removed_lines", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
-    return carried.release(cut, "removed_lines", n_removed_lines=removed)
+    judged = screened.join(first.hint("merge"), list(IDENTITY), "left")
+    cut = evaluated_once(judged, cut=_without_repeats(F.when(in_doubt, F.col(text)), spared, chunking))
+    return carried.release(
+        cut,
+        text=F.coalesce("cut.text", text),
+        removed_lines=F.col("cut.removed"),
+        n_removed_lines=F.col("cut.count"),
+    )
 
 
-def _starts_per_document(chunks: DataFrame, name: str) -> DataFrame:
-    return chunks.select("place.*").groupBy(*IDENTITY).agg(F.collect_list("start").alias(name))
+def _per_document(chunks: DataFrame) -> GroupedData:
+    return chunks.select("place.*").groupBy(*IDENTITY)
 
 
 def _lines(texts: pa.Array) -> Iterator[list[bytes]]:
@@ -98,39 +109,35 @@ def _occurrences(rows: DataFrame, text: str, chunking: Chunking) -> DataFrame:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, text):
             unique = batch["unique"].to_pylist() if is_screened else [None] * len(batch)
-            holders, starts, contents = [], [], []
+            places, contents = [], []
             for row, lines in enumerate(_lines(batch[text])):
-                settled = set(unique[row] or ())
-                for start, end in chunking.chunks(lines):
+                chunks, settled = list(chunking.chunks(lines)), set(unique[row] or ())
+                for start, end in chunks:
                     if start not in settled:
                         chunk = b"\n".join(lines[start:end])
-                        holders.append(row)
-                        starts.append(start)
+                        places.append((row, start, len(chunks)))
                         contents.append(chunk if is_screened else chunking.digest(chunk))
-            found = batch.select(IDENTITY).take(pa.array(holders, pa.int64()))
-            found = found.append_column("start", pa.array(starts, pa.int32()))
-            yield found.append_column("content", pa.array(contents, pa.binary()))
+            holders, starts, counts = np.array(places, np.int32).reshape(-1, 3).T
+            columns = [*batch.select(IDENTITY).take(holders), starts, counts, pa.array(contents, pa.binary())]
+            yield pa.record_batch(columns, [*IDENTITY, "start", "chunks", "content"])
 
-    found = rows.mapInArrow(emit, "doc_rank long, text_hash long, start int, content binary")
-    return found.select("content", F.struct(*IDENTITY, "start").alias("place"))
+    found = rows.mapInArrow(emit, "doc_rank long, text_hash long, start int, chunks int, content binary")
+    return found.select("content", F.struct(*IDENTITY, "start", "chunks").alias("place"))
 
 
-def _without_repeats(rows: DataFrame, text: str, chunking: Chunking) -> DataFrame:
-    """Remove the chunks that don't start at a ``spared`` line."""
+def _without_repeats(text: Column, spared: Column, chunking: Chunking) -> Column:
+    """Remove the chunks that don't start at a ``spared`` line. The new text is null if nothing changes."""
+    span = pa.struct({"start": pa.int32(), "end": pa.int32()})
+    outcome = pa.struct({"text": pa.string(), "removed": pa.list_(span), "count": pa.int64()})
 
-    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        span_lists = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
-        for batch in text_slices(batches, text):
-            texts, removals = [], []
-            for lines, spared in zip(_lines(batch[text]), map(set, batch["spared"].to_pylist())):
-                removed = [span for span in chunking.chunks(lines) if span[0] not in spared]
-                gone = {number for span in removed for number in range(*span)}
-                texts.append(b"\n".join(line for number, line in enumerate(lines) if number not in gone))
-                removals.append(removed)
-            was_null = batch[text].is_null().to_numpy(zero_copy_only=False)
-            shorter = pa.array(texts, pa.binary(), mask=was_null).view(pa.string())
-            batch = batch.drop_columns("spared").set_column(batch.schema.get_field_index(text), text, shorter)
-            yield batch.append_column("removed_lines", pa.array(removals, span_lists))
-
-    spans = F.lit(None).cast("array<struct<start: int, end: int>>")
-    return rows.mapInArrow(rewrite, rows.drop("spared").withColumn("removed_lines", spans).schema)
+    def cut(lines: list[bytes], starts: set[int]) -> tuple:
+        removed = [chunk for chunk in chunking.chunks(lines) if chunk[0] not in starts]
+        gone = {number for chunk in removed for number in range(*chunk)}
+        left = b"\n".join(line for number, line in enumerate(lines) if number not in gone)
+        return left if gone else None, removed, len(gone)
+
+    @F.arrow_udf("text string, removed array<struct<start: int, end: int>>, count long")
+    def rewrite(texts: pa.Array, starts: pa.Array) -> pa.Array:
+        return pa.array(map(cut, _lines(texts), map(set, starts.to_pylist())), outcome)
+
+    return rewrite(text, spared)
