@@ -121,4 +121,6 @@ def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
     histogram = counts.groupBy("lang", "n").count()
     as_frequent = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("n")))
     fitting = histogram.withColumn("as_frequent", as_frequent).where(F.col("as_frequent") <= share)
-    return counts.join(fitting.groupBy("lang").agg(F.min("n").alias("least")), "lang").where("n >= least").drop("least")
+    # A language is only here if a gram of it fits, so there are no more than ``max_grams`` of them.
+    cuts = F.broadcast(fitting.groupBy("lang").agg(F.min("n").alias("least")))
+    return counts.join(cuts, "lang").where("n >= least").drop("least")
