@@ -20,6 +20,7 @@ from tickframe.storage import materialize
 
 UNDETERMINED = "und"
 GRAMS_PER_TASK = 1_000_000
+LEVELS_PER_DOUBLING = 8
 
 
 @dataclass(frozen=True)
@@ -118,8 +119,9 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
 def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
     """At most ``max_grams`` rows. Each language's cut is found on a histogram of counts, so nothing large is sorted."""
     share = max_grams // max(counts.select("lang").distinct().count(), 1)
-    histogram = counts.groupBy("lang", "n").count()
-    as_frequent = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("n")))
+    level = F.floor(F.log2("n") * LEVELS_PER_DOUBLING)
+    histogram = counts.groupBy("lang", level).agg(F.count("*").alias("grams"), F.min("n").alias("n"))
+    as_frequent = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("n")))
     fitting = histogram.withColumn("as_frequent", as_frequent).where(F.col("as_frequent") <= share)
     # A language is only here if a gram of it fits, so there are no more than ``max_grams`` of them.
     cuts = F.broadcast(fitting.groupBy("lang").agg(F.min("n").alias("least")))
