@@ -90,7 +90,9 @@ class _ExponentialMean:
     def __call__(self, frame: Frame) -> Column:
         if not 0 <= self.alpha <= 1:
             raise ValueError(f"alpha must lie between 0 and 1, not {self.alpha}")
-        return frame.decaying_mean(_close(), 1.0 - self.alpha)
+        # Rounding could move the mean of equal closes off them, and so a flat price outside its bands.
+        is_flat = frame.shared(_deviation) == 0
+        return F.when(is_flat, _close()).otherwise(frame.decaying_mean(_close(), 1.0 - self.alpha))
 
 
 @dataclass(frozen=True)

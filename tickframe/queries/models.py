@@ -43,7 +43,7 @@ def trained_store(spark: SparkSession, data_dir: str) -> ModelStore:
 
 def train_eval_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extreme-RSI rows of the last two hours for evaluation, and of the day before them for training."""
-    rows = TRAINING.split.apply(windows.extreme_rows(_history(spark, data_dir), WINDOWS, allow_missing=True))
+    rows = windows.extreme_rows(TRAINING.split.apply(_history(spark, data_dir)), WINDOWS, allow_missing=True)
     return rows.select("symbol", "split", "ts", *MODEL_FEATURES)
 
 
