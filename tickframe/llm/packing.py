@@ -24,7 +24,7 @@ from tickframe.llm.tokens import Encoder
 from tickframe.llm.workers import broadcast_with_code, tune_workers
 
 PIECES = "doc_id long, piece int, start long, length long, token_ids binary, sequence_id long, offset long"
-TOKENIZED_AT_ONCE = 4 << 20
+TOKENIZED_AT_ONCE = 2 << 20
 MAX_TASKS = 1 << 16
 SEQUENCE_BITS = 40
 

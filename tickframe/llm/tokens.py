@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tickframe.llm.arrays import bounds_of, from_binary, text_slices, to_binary
 
-MAX_KNOWN_BYTES = 48 << 20
+MAX_KNOWN_BYTES = 24 << 20
 BYTES_PER_CALL = 1 << 16
 WORDS_PER_TEXT = 256
 BEFORE, BETWEEN = 1, 2
@@ -39,7 +39,9 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's. A null text has none."""
         if self._known.nbytes + self._known_ids.nbytes > MAX_KNOWN_BYTES:
-            self._known = self._known_ids = self._known[:0]
+            # Common words are met early, so the older half is the one worth keeping.
+            half = len(self._known) // 2
+            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
         parts, text_bounds = self._cut(texts)
         coded = parts.dictionary_encode()
         ids, bounds = from_binary(self._look_up(coded.dictionary).take(coded.indices), "<u4")
