@@ -253,6 +253,8 @@ def test_a_running_job_fills_a_silent_source_by_itself_also_after_a_restart(rig,
             times = listed(sink.read(rig.spark), "ts")
         job.stop()
         assert len(times) >= wanted
+        await_all(ticks.start_gap_fill(feed, SECOND, FILL, sink, rig.run))
+        times = listed(sink.read(rig.spark), "ts")
     assert [ts for (ts,) in times] == pytest.approx([0.5, *(second + 0.999 for second in range(1, len(times)))])
 
 

@@ -11,7 +11,7 @@ indicators, then sequences therefore needs one shuffle in all.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -49,12 +49,15 @@ class Blocks:
 
     A block answers for the buckets ``[block_start, block_end)`` of one series, and also holds all of the
     series' rows in the ``history`` buckets before them.
+
+    Blocks made from one another share a ``memo``, so that a stream builds its expressions once, not per micro-batch.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     grid: Grid
     history: int
+    memo: dict = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
     def cut(cls, bars: DataFrame, keys: Sequence[str], grid: Grid, history: int) -> Blocks:

@@ -7,7 +7,7 @@ goes on after its last, and fills never prolong the filling.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -136,7 +136,7 @@ def fill_blocks(
         for name in blocks.rows.columns
         if name not in place
     }
-    return Blocks(rows.select(*place, *named(metrics)), blocks.keys, blocks.grid, history)
+    return replace(blocks, rows=rows.select(*place, *named(metrics)), history=history)
 
 
 def fills_as_points(newest: Blocks, policy: FillPolicy) -> DataFrame:

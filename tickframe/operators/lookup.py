@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, TimestampType
+from pyspark.sql.types import IntegralType, StringType, TimestampType
 
 from tickframe import storage
 
@@ -15,7 +15,9 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 SALTS = 32
 HOT_KEY_ROWS = 1_000_000
 MAX_HOT_KEYS = 1000
-HASHABLE = (NumericType, StringType, TimestampType)
+
+# Salts come from these types. A floating-point sum could differ in its last digit when a task is run again.
+EXACT_TYPES = (IntegralType, StringType, TimestampType)
 
 # Stored without compression or dictionaries, a table's size on disk is the size of its values.
 UNPACKED = {"compression": "uncompressed", "parquet.enable.dictionary": "false", "parquet.writer.version": "v1"}
@@ -50,7 +52,8 @@ class Lookup:
         commonest = crowded.orderBy(F.desc("count"), *on).limit(MAX_HOT_KEYS)
         hot = F.broadcast(commonest.select(*on, F.lit(SALTS).alias("salts")))
         salts = F.coalesce("salts", F.lit(1))
-        plain = [field.name for field in rows.schema if isinstance(field.dataType, HASHABLE)]
-        salted = rows.join(hot, list(on), "left").withColumn("salt", F.pmod(F.xxhash64(*on, *plain), salts))
+        exact = [field.name for field in rows.schema if isinstance(field.dataType, EXACT_TYPES)]
+        draw = F.xxhash64(F.spark_partition_id(), *exact)
+        salted = rows.join(hot, list(on), "left").withColumn("salt", F.pmod(draw, salts))
         copies = self.table.join(hot, list(on), "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.drop("salts").join(copies.drop("salts").hint("merge"), [*on, "salt"], how).drop("salt")

@@ -191,15 +191,20 @@ def rolling(
 
 def roll_blocks(blocks: Blocks, steps: int, metrics: Sequence[RollingMetric]) -> Blocks:
     """``rolling`` for bars that are in blocks already."""
-    frame = Frame(blocks.identity, steps)
-    results = {name: column for metric in metrics for name, column in metric(frame).items()}
+    key = (blocks.identity, steps, *map(id, metrics))
+    if key not in blocks.memo:
+        frame = Frame(blocks.identity, steps)
+        results = {name: column for metric in metrics for name, column in metric(frame).items()}
+        # Holding the metrics keeps their ids from being reused.
+        blocks.memo[key] = frame, results, tuple(metrics)
+    frame, results, _ = blocks.memo[key]
     first_bucket = F.col(BLOCK_START) - blocks.history_after(steps - 1)
     rows = (
         blocks.rows.withColumn(IS_COPY, F.explode(F.array(F.lit(False), F.lit(True))))
         .withColumn(TILE, floor_div(F.col(BUCKET), steps) + F.col(IS_COPY).cast("int"))
         .where(F.col(TILE).between(floor_div(first_bucket, steps), floor_div(F.col(BLOCK_END) - 1, steps)))
     )
-    for columns in frame.passes.values():
+    for columns in filter(None, frame.passes.values()):
         rows = rows.withColumns(columns)
     own = rows.where(~F.col(IS_COPY) & (F.col(BUCKET) >= first_bucket))
     kept = [name for name in blocks.rows.columns if name not in results]

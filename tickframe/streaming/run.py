@@ -173,15 +173,16 @@ class StreamJob:
     def _review(self) -> None:
         run = self._run
         with self._reviewing:
-            before = self._pace.reached
-            for batch in self._new_batches():
+            before, batches = self._pace.reached, self._new_batches()
+            for batch in batches:
                 if dropped := max((step.numRowsDroppedByWatermark for step in batch.stateOperators), default=0):
                     run.report_overdue(self._spark, batch.batchId, dropped)
                 # For a job that ends when it has caught up, the wall clock stands still.
                 start = EPOCH if run.interval is None else datetime.fromisoformat(batch.timestamp)
                 self._pace.advance(start, batch.observedMetrics.get(ARRIVALS))
                 self._reviewed = batch.batchId
-            if self._pace.reached != before:
+            # In a job that keeps running, even a heartbeat that says nothing new is needed to start the next batch.
+            if self._pace.reached != before or (before and batches and run.interval is not None):
                 run.send_heartbeat(self._spark, self._pace.reached - run.disorder)
 
     def _new_batches(self) -> list[StreamingQueryProgress]:
