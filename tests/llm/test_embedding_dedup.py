@@ -1,6 +1,8 @@
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
@@ -9,7 +11,7 @@ from tests.llm.corpora import with_clashes
 from tests.llm.graphs import reachable_sets
 from tickframe.llm import queries, queries_sql
 from tickframe.llm.cover_tree import LAST_LEVEL, CoverTree, arrange, linked_nodes
-from tickframe.llm.embedding_dedup import Forest
+from tickframe.llm.embedding_dedup import VALUES_PER_GROVE, Forest, _Cells
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -72,6 +74,22 @@ def test_many_trees_match_brute_force_and_distant_ones_never_meet(spark):
     assert sum(len(forest.cells.partners(tree, 0.95)) for tree in range(trees)) < trees**2
 
 
+def test_links_do_not_depend_on_the_size_of_groves_even_where_trees_are_empty(spark):
+    points = cloud(40, 3, 4, 0.2)
+    forest = Forest.build(frame_of(spark, enumerate(points.tolist()), SCHEMA), tree_size=1)
+    assert forest.points.select("tree").distinct().count() < forest.cells.tree_count
+    expected = np.argwhere(np.triu(points @ points.T >= 0.95, 1)).tolist()
+    for size in (1, 7, 100):
+        assert sorted(map(sorted, replace(forest, grove_size=size).pairs().collect())) == expected
+
+
+@pytest.mark.parametrize("trees, length, size", [(1, 64, 1), (40, 64, 10), (10**6, 64, 32), (10**6, 4096, 1)])
+def test_groves_grow_with_the_table_until_they_fill_a_task(trees, length, size):
+    cells = _Cells(pa.table({"length": [length], "trees": [trees]}), {})
+    assert cells.grove_size(4096, cores=8) == size
+    assert size == 1 or size * 4096 * length <= VALUES_PER_GROVE
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     along_one_line = [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (None, [2.0, 2.0]), (21, [1e300] * 2), (22, [1e-320] * 2)]

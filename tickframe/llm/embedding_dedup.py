@@ -1,7 +1,8 @@
 """Near-duplicate embeddings, exactly, by dual traversal of cover trees.
 
 Equal vectors become one point. The points are divided among far-apart pivots, and each pivot's cell into cover
-trees of bounded size. Two trees meet in a task only if the covering radii of their cells allow a link.
+trees of bounded size. Two trees meet only if the covering radii of their cells allow a link. Trees travel in groves,
+and a task holds all the meetings of two groves, so a vector is shuffled once per partner grove, not per partner tree.
 
 Pruning depends on the data. Clustered vectors, or ones of low intrinsic dimension, need few comparisons. Vectors
 spread evenly over many dimensions defeat every exact metric index: all trees then meet, and the cost is that of
@@ -10,8 +11,10 @@ blocked matrix products, quadratic but spread over the cluster.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, StructType
 
-from tickframe.llm.arrays import bounds_of, ranges
+from tickframe.llm.arrays import bounds_of, ranges, run_bounds
 from tickframe.llm.components import connected_components, least_reachable_ids, unite
 from tickframe.llm.cover_tree import SLACK, CoverTree, arrange, linked_nodes
 from tickframe.llm.frames import Carried
@@ -30,6 +33,8 @@ from tickframe.storage import materialize
 MAX_PIVOTS = 4096
 MAX_SAMPLE_VALUES = 4_000_000
 SAMPLE_PER_PIVOT = 16
+VALUES_PER_GROVE = 8 << 20
+TREES_PER_GROVE = 32
 
 
 @dataclass(frozen=True)
@@ -44,6 +49,7 @@ class Forest:
     rows: DataFrame
     points: DataFrame
     cells: _Cells
+    grove_size: int
 
     @classmethod
     def build(cls, vectors: DataFrame, tree_size: int = 4096) -> Forest:
@@ -59,7 +65,8 @@ class Forest:
         tree = F.col("first_tree") + F.pmod(F.xxhash64("digest"), F.col("trees"))
         planted = planted.select(*distinct.columns, tree.alias("tree"))
         schema = StructType([*planted.schema, *StructType.fromDDL("node long, level byte")])
-        return cls(rows, materialize(planted.groupBy("tree").applyInArrow(_grow, schema), "cover-trees"), cells)
+        points = materialize(planted.groupBy("tree").applyInArrow(_grow, schema), "cover-trees")
+        return cls(rows, points, cells, cells.grove_size(tree_size, rows.sparkSession.sparkContext.defaultParallelism))
 
     def duplicates(self, cosine: float = 0.95) -> DataFrame:
         """Per row: ``vec_id``, ``n_links`` to other rows, ``component_id`` (the least id reachable) and ``kept``.
@@ -92,14 +99,22 @@ class Forest:
     def _traverse(self, cosine: float, report: Callable[[_Meeting], pa.Table], schema: str) -> DataFrame:
         if not -1 <= cosine <= 1:
             raise ValueError("a cosine lies between -1 and 1")
-        cells, spark = self.cells, self.points.sparkSession
-        partners = spark.range(cells.tree_count).mapInArrow(
-            lambda batches: (cells.partners(tree, cosine) for batch in batches for tree in batch["id"].to_numpy()),
-            "tree long, partner long",
+        groves = _Groves(self.cells, self.grove_size, cosine)
+
+        def meet(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            points = pa.Table.from_batches(batches).sort_by("node")
+            for meeting in groves.meetings(points, *(grove.as_py() for grove in key)):
+                yield from report(meeting).to_batches()
+
+        partners = self.points.sparkSession.range(groves.count).mapInArrow(
+            lambda batches: (groves.partners(grove) for batch in batches for grove in batch["id"].to_numpy()),
+            "grove long, partner long",
         )
-        sent = self.points.drop("digest").join(partners, "tree")
-        sent = sent.withColumns({"low": F.least("tree", "partner"), "high": F.greatest("tree", "partner")})
-        return sent.groupBy("low", "high").applyInArrow(lambda points: report(_Meeting(points, cosine)), schema)
+        grove = F.call_function("div", F.col("tree"), F.lit(groves.size))
+        # The pairs of groves grow with the square of the table, which the planner's size estimate does not know.
+        sent = self.points.drop("digest").withColumn("grove", grove).join(partners.hint("merge"), "grove")
+        sent = sent.withColumns({"low": F.least("grove", "partner"), "high": F.greatest("grove", "partner")})
+        return sent.drop("grove", "partner").groupBy("low", "high").applyInArrow(meet, schema)
 
 
 @dataclass(frozen=True)
@@ -120,29 +135,66 @@ class _Cells:
     def tree_count(self) -> int:
         return int(self.table["trees"].to_numpy().sum())
 
-    def partners(self, tree: int, cosine: float) -> pa.RecordBatch:
-        """The trees, this one included, whose cells come close enough to this tree's for a link."""
+    def grove_size(self, tree_size: int, cores: int) -> int:
+        """As many trees as a task's memory allows, while there is still about a pair of groves for every core."""
+        fitting = min(VALUES_PER_GROVE // (tree_size * (pc.max(self.table["length"]).as_py() or 1)), TREES_PER_GROVE)
+        return max(min(fitting, math.ceil(self.tree_count / math.sqrt(2 * cores))), 1)
+
+    def partners(self, tree: int, cosine: float, first: int = 0, end: int | None = None) -> np.ndarray:
+        """The trees from ``first`` up to ``end`` whose cells come close enough to this tree's for a link."""
         length, pivot, radius, trees, first_tree = (column.to_numpy() for column in self.table.columns)
         home = np.searchsorted(first_tree, tree, side="right") - 1
-        peers = np.flatnonzero(length == length[home])
+        starts, ends = first_tree.clip(first, end), (first_tree + trees).clip(first, end)
+        peers = np.flatnonzero((length == length[home]) & (starts < ends))
         centres = _pivots_for(self.pivots, length[home])
         gaps = np.linalg.norm(centres[pivot[peers]] - centres[pivot[home]], axis=1) - (radius[peers] + radius[home])
         near = peers[gaps <= np.sqrt(2 - 2 * cosine) + SLACK]
-        partners = ranges(first_tree[near], trees[near])
-        return pa.record_batch({"tree": np.full(len(partners), tree), "partner": partners})
+        return ranges(starts[near], ends[near] - starts[near])
+
+
+@dataclass(frozen=True)
+class _Groves:
+    """Runs of ``size`` trees with consecutive numbers, which keeps the trees of one cell together."""
+
+    cells: _Cells
+    size: int
+    cosine: float
+
+    @property
+    def count(self) -> int:
+        return math.ceil(self.cells.tree_count / self.size)
+
+    def partners(self, grove: int) -> pa.RecordBatch:
+        """The groves, this one included, that hold a partner of any of its trees."""
+        trees = range(grove * self.size, min((grove + 1) * self.size, self.cells.tree_count))
+        partners = np.unique(np.concatenate([self.cells.partners(tree, self.cosine) for tree in trees]) // self.size)
+        return pa.record_batch({"grove": np.full(len(partners), grove), "partner": partners})
+
+    def meetings(self, points: pa.Table, low: int, high: int) -> Iterator[_Meeting]:
+        """Each pair of partner trees between two groves or within one, once. ``points`` are in order of ``node``."""
+        numbers = points["tree"].to_numpy()
+        trees = {numbers[start]: _Tree(points[start:end]) for start, end in pairwise(run_bounds(numbers))}
+        for own in (number for number in trees if number // self.size == low):
+            partners = self.cells.partners(own, self.cosine, max(own, high * self.size), (high + 1) * self.size)
+            yield from (_Meeting(trees[own], trees[other], self.cosine) for other in partners if other in trees)
+
+
+class _Tree:
+    """A stored tree, unpacked once for all its meetings in a task."""
+
+    def __init__(self, points: pa.Table) -> None:
+        self.points = points.select(["node", "copies", "least_id"])
+        self.cover = CoverTree.of(_unit_vectors(points["vector"]), points["level"].to_numpy())
 
 
 class _Meeting:
     """Two trees in one task, or one tree with itself. Places count through both trees' points."""
 
-    def __init__(self, points: pa.Table, cosine: float) -> None:
-        self.points = points.sort_by("node")
-        self.is_single = points["low"][0] == points["high"][0]
-        split = len(points) if self.is_single else int(np.sum(points["tree"].to_numpy() == points["low"][0].as_py()))
-        units, levels = _unit_vectors(self.points["vector"]), self.points["level"].to_numpy()
-        self.left = CoverTree.of(units[:split], levels[:split])
-        self.right = self.left if self.is_single else CoverTree.of(units[split:], levels[split:])
-        self.right_origin = 0 if self.is_single else split
+    def __init__(self, left: _Tree, right: _Tree, cosine: float) -> None:
+        self.is_single = left is right
+        self.points = left.points if self.is_single else pa.concat_tables([left.points, right.points])
+        self.left, self.right = left.cover, right.cover
+        self.right_origin = 0 if self.is_single else len(left.points)
         self.linked = linked_nodes(self.left, self.right, cosine)
 
 
