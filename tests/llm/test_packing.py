@@ -71,6 +71,13 @@ def test_a_large_pool_that_best_fit_packs_badly():
     assert [len(pack_sizes(sizes, 100, effort)) for effort in (0, 3000 * PACKING.effort)] == [1100, 900]
 
 
+def test_a_large_pool_of_varied_lengths_reaches_the_lower_bound():
+    sizes = Counter((np.random.default_rng(0).lognormal(6.5, 0.9, 6000).astype(int) % 1023 + 1).tolist())
+    best_fit, bins = (pack_sizes(sizes, 1024, effort) for effort in (0, 6000 * PACKING.effort))
+    assert Counter(chain(*bins)) == sizes and max(map(sum, bins)) <= 1024
+    assert least_bins(sizes, 1024) == len(bins) < len(best_fit)
+
+
 @settings(deadline=None, max_examples=400)
 @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=5))
 def test_cut_texts_get_the_ids_of_whole_texts(texts):

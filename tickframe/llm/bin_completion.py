@@ -3,17 +3,24 @@
 Each step fills the bin of the largest item left, trying only fillings that no other filling dominates, fullest
 first. A branch ends once it has wasted too much to beat the incumbent, which starts as the best-fit-decreasing
 packing. Items of equal size are interchangeable, so the search works on a tally of sizes.
+
+A search over thousands of bins never backtracks to its early choices. So the emptiest bins of a large incumbent are
+searched first, in ever larger sets, and each gain becomes the incumbent of the next search.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import chain
 
 import numpy as np
 
 from tickframe.llm.best_fit import best_fit_decreasing
 
+FEWEST_LOOSE_BINS = 8
+DONORS_PER_LOOSE_BIN = 3
+
 
 def pack_sizes(tally: Mapping[int, int], capacity: int, effort: int) -> list[Sequence[int]]:
     """The sizes in each bin: never more bins than best fit needs, and the fewest if ``effort`` steps suffice."""
@@ -21,7 +28,26 @@ def pack_sizes(tally: Mapping[int, int], capacity: int, effort: int) -> list[Seq
     for size, count, number in best_fit_decreasing(tally, capacity):
         best_fit[number] += [size] * count
     incumbent, floor = list(best_fit.values()), least_bins(tally, capacity)
-    volume = sum(size * count for size, count in tally.items())
+    loose = FEWEST_LOOSE_BINS
+    while len(incumbent) > max(floor, loose * (1 + DONORS_PER_LOOSE_BIN)):
+        reopened, closed = _reopen(incumbent, loose)
+        incumbent = closed + _improve(reopened, capacity, effort // 4)
+        loose *= 2
+    return _improve(incumbent, capacity, effort)
+
+
+def _reopen(bins: list[Sequence[int]], loose: int) -> tuple[list[Sequence[int]], list[Sequence[int]]]:
+    """Split off the ``loose`` emptiest bins, and a spread of bins whose small items can plug their gaps."""
+    bins = sorted(bins, key=sum)
+    donors = [place for place in range(loose, len(bins)) if len(bins[place]) > 2]
+    chosen = {*range(loose), *donors[:: max(len(donors) // (loose * DONORS_PER_LOOSE_BIN), 1)]}
+    return [bins[place] for place in sorted(chosen)], [items for place, items in enumerate(bins) if place not in chosen]
+
+
+def _improve(incumbent: list[Sequence[int]], capacity: int, effort: int) -> list[Sequence[int]]:
+    """Repack these bins into fewer, until the lower bound is met or the effort is spent."""
+    tally = Counter(chain.from_iterable(incumbent))
+    volume, floor = sum(map(sum, incumbent)), least_bins(tally, capacity)
     while len(incumbent) > floor:
         search = _Search(tally, capacity, effort)
         better = search.wasting_at_most((len(incumbent) - 1) * capacity - volume)

@@ -33,8 +33,8 @@ SEQUENCE_BITS = 40
 class Packing:
     """``tokenizer_file`` is read on the driver. ``end_id`` follows every document.
 
-    A pool has about ``pool_size`` documents and costs half a sequence of padding on average. Its search stops
-    after ``effort`` steps per piece and keeps the best packing so far.
+    A pool has about ``pool_size`` documents and costs half a sequence of padding on average. Each search of it
+    stops after ``effort`` steps per piece at most, and keeps the best packing so far.
     """
 
     tokenizer_file: str
