@@ -87,6 +87,13 @@ def test_ticks_are_read_and_shuffled_once(spark, sample_dir, monkeypatch):
     assert counts == [(1, 1), (1, 1), (1, 0)]
 
 
+def test_a_chart_reads_its_times_once_and_its_values_once(spark, sample_dir):
+    chart = explore.series_slice(spark, sample_dir)
+    assert chart.collect()
+    executed = chart._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert executed.count("FileScan") == 2
+
+
 @pytest.mark.parametrize("steps", [399, 1800])
 def test_a_long_lookback_gathers_no_arrays(spark, sample_dir, steps):
     plan = plan_of(compute_metrics(inputs.ticks(spark, sample_dir), MetricSettings(lookback=steps * SECOND), SYMBOL))

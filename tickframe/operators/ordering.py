@@ -72,7 +72,10 @@ def with_time_steps(rows: DataFrame, keys: Sequence[str], slice_length: timedelt
         F.sort_array(F.collect_set("ts")).alias("times")
     )
     earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.select(*keys, "slice", F.coalesce(F.sum(F.size("times")).over(earlier), F.lit(0)).alias("offset"))
-    times = slices.join(offsets, ["slice", *keys]).select(*keys, "offset", F.posexplode("times").alias("place", "ts"))
+    offset = F.coalesce(F.sum(F.size("times")).over(earlier), F.lit(0))
+    offsets = slices.select(*keys, F.col("slice").alias("offset_of"), offset.alias("offset"))
+    # A plain equality would push a null check below one side only, and the two could no longer share their scan.
+    placed = slices.join(offsets, list(keys)).where(F.col("slice").eqNullSafe(F.col("offset_of")))
+    times = placed.select(*keys, "offset", F.posexplode("times").alias("place", "ts"))
     steps = times.select(*keys, "ts", (F.col("offset") + F.col("place") + 1).cast("int").alias("step"))
     return rows.join(steps, [*keys, "ts"])
