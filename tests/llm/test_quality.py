@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import pytest
@@ -33,6 +34,15 @@ def test_odd_rows_are_measured_without_python_or_a_shuffle(spark):
     assert not any(node in plan_of(ledger) for node in ("Exchange", "Python", "InArrow"))
 
 
+def test_random_texts_full_of_repeats_match_brute_force(spark):
+    draw = random.Random(0)
+    rows = [(size, "".join(draw.choices(["a", "b ", "É ", "ab\t", "\n", "#\x0b"], k=size))) for size in range(120)]
+    found = quality.build_ledger(documents(spark, rows)).collect()
+    names = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_letters", "n_capitals")
+    expected = ((doc_id, *measured(text), sum(map(str.isalpha, text)), text.count("É")) for doc_id, text in rows)
+    assert tally(found, *names) == Counter(expected)
+
+
 def test_each_rule_sets_its_bit_and_policies_differ(spark):
     clean = prose(1, 80)
     failing = {
