@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -12,7 +13,7 @@ def one_by_one(rows, chunking):
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: rank_of(row[0])):
         lines, gone = (text or "").encode().split(b"\n"), set()
-        for start, end in chunking.chunks(lines):
+        for start, end in chunking.spans(lines):
             if tuple(lines[start:end]) in seen:
                 gone.update(range(start, end))
             seen.add(tuple(lines[start:end]))
@@ -53,6 +54,39 @@ def test_single_and_blank_lines_are_never_chunks():
     assert list(Chunking().chunks([b"", b" ", b"word", b"\r"] + [b""] * 50)) == []
 
 
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(mean_lines=1, min_lines=3)])
+def test_a_later_exact_copy_loses_all_its_lines(spark, chunking):
+    shapes = product(range(chunking.min_lines, 14), ["\n", "\n\n", "\n \n" * 40], ["", "\n"])
+    texts = [
+        edge + prose(seed, 8 * lines).replace("\n", gap) + edge for seed, (lines, gap, edge) in enumerate(shapes)
+    ]
+    found = sorted(remove_repeated_chunks(documents(spark, list(enumerate(texts * 2))), chunking).collect())
+    assert [row.text for row in found] == texts + [""] * len(texts)
+    for text, copy in zip(texts, found[len(texts) :]):
+        assert copy.n_removed_lines == text.count("\n") + 1
+        assert [line for span in copy.removed_lines for line in range(*span)] == list(range(copy.n_removed_lines))
+
+
+def test_a_shared_passage_leaves_no_lines_in_its_middle(spark):
+    passage = prose("passage", 1600)
+    rows = [(number, f"before {number}\n{passage}\nafter {number}") for number in range(2)]
+    first, later = sorted(remove_repeated_chunks(documents(spark, rows)).collect())
+    assert first.text == rows[0][1]
+    assert later.text.startswith("before 1") and later.text.endswith("after 1")
+    assert set(later.text.split("\n")).isdisjoint(passage.split("\n")[20:-20])
+
+
+def test_a_short_chunk_goes_with_either_neighbour_but_not_alone(spark):
+    rows = list(enumerate(["a\nb\nc", "a\nb\nx", "y\nb\nc", "v\nb\nw"]))
+    found = sorted(remove_repeated_chunks(documents(spark, rows), Chunking(mean_lines=1)).collect())
+    assert [row.text for row in found] == ["a\nb\nc", "x", "y", "v\nb\nw"]
+
+
+def test_a_run_of_blank_lines_is_compared_only_a_few_times():
+    lines = [b"a", b"b", *[b""] * 5000, b"c", b"d"]
+    assert len(lines) <= sum(end - start for start, end in Chunking(mean_lines=1).spans(lines)) < 4 * len(lines)
+
+
 def test_the_texts_are_shuffled_once(spark, sample_dir):
     cut = queries.line_chunk_dedup(spark, sample_dir)
     assert any(row.removed_lines for row in cut.collect())

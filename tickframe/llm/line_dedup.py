@@ -7,8 +7,10 @@ only equal bytes make a repeat. Both steps are aggregates, so a chunk that is ev
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,8 @@ BASE = 1_000_000_007
 class Chunking:
     """A chunk ends where the hash of the last ``window`` lines divides by ``mean_lines``, or after ``max_lines``.
 
-    Only chunks with ``min_lines`` lines that are not blank can be removed.
+    A repeat takes ``min_lines`` lines that are not blank. A chunk with fewer is joined with the chunks before it
+    until it has enough, and likewise with those after it. So if a text has that many, all its lines are compared.
     """
 
     window: int = 2
@@ -41,18 +44,35 @@ class Chunking:
         if min(self.window, self.mean_lines, self.min_lines) < 1 or self.max_lines < self.min_lines:
             raise ValueError("the line counts must be positive, and max_lines at least min_lines")
 
-    def chunks(self, lines: Sequence[bytes]) -> Iterator[tuple[int, int]]:
-        """The ranges of lines that could be removed. The end of a range is exclusive."""
+    def chunks(self, lines: Sequence[bytes], with_short: bool = False) -> Iterator[tuple[int, int]]:
+        """The ranges of the chunks that can be repeats by themselves, or of all. The end of a range is exclusive."""
+        filled = _filled_before(lines)
         hashes = [0] * self.window + [xxhash.xxh3_64_intdigest(line) for line in lines]
         oldest_weight = pow(BASE, self.window, MODULUS)
-        rolling = start = filled = 0
-        for end, (line, leaving, entering) in enumerate(zip(lines, hashes, hashes[self.window :]), 1):
+        rolling, bounds = 0, [0]
+        for end, (leaving, entering) in enumerate(zip(hashes, hashes[self.window :]), 1):
             rolling = (rolling * BASE + entering - leaving * oldest_weight) % MODULUS
-            filled += bool(line) and not line.isspace()
-            if rolling % self.mean_lines == 0 or end - start == self.max_lines or end == len(lines):
-                if filled >= self.min_lines:
-                    yield start, end
-                start, filled = end, 0
+            if rolling % self.mean_lines == 0 or end - bounds[-1] == self.max_lines or end == len(lines):
+                # Blank chunks in a row count as one, or each would be joined with all the others.
+                if len(bounds) > 1 and filled[end] == filled[bounds[-2]]:
+                    bounds.pop()
+                bounds.append(end)
+        for start, end in pairwise(bounds):
+            if with_short or filled[end] - filled[start] >= self.min_lines:
+                yield start, end
+
+    def spans(self, lines: Sequence[bytes]) -> list[tuple[int, int]]:
+        """The sorted ranges that could be removed: chunks, the short ones joined to either side. They may overlap."""
+        bounds, before = [0, *(end for _, end in self.chunks(lines, with_short=True))], _filled_before(lines)
+        filled, found = [before[bound] for bound in bounds], set()
+        for start, end in pairwise(bounds):
+            first = bisect_right(filled, before[end] - self.min_lines) - 1
+            last = bisect_left(filled, before[start] + self.min_lines)
+            if first >= 0:
+                found.add((bounds[first], end))
+            if last < len(bounds):
+                found.add((start, bounds[last]))
+        return sorted(found)
 
     def digest(self, chunk: bytes) -> bytes:
         """What chunks are first counted by. A collision costs a byte comparison and nothing else."""
@@ -62,7 +82,7 @@ class Chunking:
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Cut from each ``text`` the chunks that occur earlier in it, or in a document with a smaller ``doc_id``.
 
-    Adds ``removed_lines``, the removed ranges ``(start, end)`` counted from 0, and ``n_removed_lines``. Lines end
+    Adds ``removed_lines``, disjoint ranges ``(start, end)`` counted from 0, and ``n_removed_lines``. Lines end
     at ``\\n``. Every row is returned. Null and empty texts stay as they are, and a text that is all repeats becomes
     empty. Documents without an id come after all others. Rows with the same id and text are one document and get
     the same result; different texts under one id are ordered by their hash. An empty table gives no rows.
@@ -75,14 +95,14 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     hashed = _occurrences(rows.select(*IDENTITY, text), text, chunking)
     by_hash = hashed.groupBy("content").agg(F.count("*").alias("times"), F.min("place").alias("place"))
     unique = _per_document(by_hash.where("times = 1")).agg(
-        F.collect_list("start").alias("unique"), (F.count("*") == F.max("chunks")).alias("all_unique")
+        F.collect_list("number").alias("unique"), (F.count("*") == F.max("chunks")).alias("all_unique")
     )
     screened = rows.join(unique.hint("merge"), list(IDENTITY), "left")
     in_doubt = ~F.col("all_unique").eqNullSafe(True)
 
     # Both readers of ``screened`` take all its columns, which lets Spark shuffle the texts only once.
     by_bytes = _occurrences(screened.where(in_doubt), text, chunking).groupBy("content")
-    first = _per_document(by_bytes.agg(F.min("place").alias("place"))).agg(F.collect_list("start").alias("first"))
+    first = _per_document(by_bytes.agg(F.min("place").alias("place"))).agg(F.collect_list("number").alias("first"))
     spared = F.flatten(F.array_compact(F.array("unique", "first")))
     judged = screened.join(first.hint("merge"), list(IDENTITY), "left")
     cut = evaluated_once(judged, cut=_without_repeats(F.when(in_doubt, F.col(text)), spared, chunking))
@@ -94,6 +114,11 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     )
 
 
+def _filled_before(lines: Sequence[bytes]) -> list[int]:
+    """How many lines that are not blank come before each line, and before the end."""
+    return list(accumulate((bool(line) and not line.isspace() for line in lines), initial=0))
+
+
 def _per_document(chunks: DataFrame) -> GroupedData:
     return chunks.select("place.*").groupBy(*IDENTITY)
 
@@ -111,33 +136,44 @@ def _occurrences(rows: DataFrame, text: str, chunking: Chunking) -> DataFrame:
             unique = batch["unique"].to_pylist() if is_screened else [None] * len(batch)
             places, contents = [], []
             for row, lines in enumerate(_lines(batch[text])):
-                chunks, settled = list(chunking.chunks(lines)), set(unique[row] or ())
-                for start, end in chunks:
-                    if start not in settled:
+                chunks, settled = chunking.spans(lines), set(unique[row] or ())
+                for number, (start, end) in enumerate(chunks):
+                    if number not in settled:
                         chunk = b"\n".join(lines[start:end])
-                        places.append((row, start, len(chunks)))
+                        places.append((row, number, len(chunks)))
                         contents.append(chunk if is_screened else chunking.digest(chunk))
-            holders, starts, counts = np.array(places, np.int32).reshape(-1, 3).T
-            columns = [*batch.select(IDENTITY).take(holders), starts, counts, pa.array(contents, pa.binary())]
-            yield pa.record_batch(columns, [*IDENTITY, "start", "chunks", "content"])
+            holders, numbers, counts = np.array(places, np.int32).reshape(-1, 3).T
+            columns = [*batch.select(IDENTITY).take(holders), numbers, counts, pa.array(contents, pa.binary())]
+            yield pa.record_batch(columns, [*IDENTITY, "number", "chunks", "content"])
+
+    found = rows.mapInArrow(emit, "doc_rank long, text_hash long, number int, chunks int, content binary")
+    return found.select("content", F.struct(*IDENTITY, "number", "chunks").alias("place"))
+
 
-    found = rows.mapInArrow(emit, "doc_rank long, text_hash long, start int, chunks int, content binary")
-    return found.select("content", F.struct(*IDENTITY, "start", "chunks").alias("place"))
+def _disjoint(chunks: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Sorted ranges, with those that overlap made one."""
+    merged: list[tuple[int, int]] = []
+    for start, end in chunks:
+        if merged and start < merged[-1][1]:
+            merged[-1] = merged[-1][0], max(merged[-1][1], end)
+        else:
+            merged.append((start, end))
+    return merged
 
 
 def _without_repeats(text: Column, spared: Column, chunking: Chunking) -> Column:
-    """Remove the chunks that don't start at a ``spared`` line. The new text is null if nothing changes."""
+    """Remove the chunks whose numbers are not ``spared``. The new text is null if nothing changes."""
     span = pa.struct({"start": pa.int32(), "end": pa.int32()})
     outcome = pa.struct({"text": pa.string(), "removed": pa.list_(span), "count": pa.int64()})
 
-    def cut(lines: list[bytes], starts: set[int]) -> tuple:
-        removed = [chunk for chunk in chunking.chunks(lines) if chunk[0] not in starts]
+    def cut(lines: list[bytes], kept: set[int]) -> tuple:
+        removed = _disjoint(chunk for number, chunk in enumerate(chunking.spans(lines)) if number not in kept)
         gone = {number for chunk in removed for number in range(*chunk)}
         left = b"\n".join(line for number, line in enumerate(lines) if number not in gone)
         return left if gone else None, removed, len(gone)
 
     @F.arrow_udf("text string, removed array<struct<start: int, end: int>>, count long")
-    def rewrite(texts: pa.Array, starts: pa.Array) -> pa.Array:
-        return pa.array(map(cut, _lines(texts), map(set, starts.to_pylist())), outcome)
+    def rewrite(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+        return pa.array(map(cut, _lines(texts), map(set, numbers.to_pylist())), outcome)
 
     return rewrite(text, spared)
