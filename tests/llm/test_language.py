@@ -1,4 +1,6 @@
 import math
+import random
+import string
 import zlib
 from collections import Counter, defaultdict
 
@@ -6,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import ODD_ROWS, assert_clashes_survive, documents, tally, with_clashes
+from tests.llm.corpora import ODD_ROWS, assert_clashes_survive, documents, prose, tally, with_clashes
 from tickframe.llm import queries
 from tickframe.llm.language import LanguageModel
 from tickframe.llm.ppm import ContextTree, grams_of
@@ -20,10 +22,10 @@ def contexts(text, order):
         yield [padded[end - length : end] for length in range(order, -1, -1)], padded[end]
 
 
-def textbook_bits(text, order):
+def textbook_bits(text, order, training=TRAINING):
     """Method C with exclusions, one byte at a time."""
     seen = defaultdict(Counter)
-    for shrinking, byte in (event for example in TRAINING for event in contexts(example, order)):
+    for shrinking, byte in (event for example in training for event in contexts(example, order)):
         for context in shrinking:
             seen[context][byte] += 1
     bits = 0.0
@@ -78,6 +80,31 @@ def test_a_bounded_model_keeps_the_most_frequent_grams(spark):
     assert bytes(model.trees["x"].depths[0].grams.tolist()) == b"ab"
 
 
+def test_stray_labels_do_not_change_a_language(spark):
+    # A made-up language, and 200 made-up labels with one letter each.
+    training, text = prose("training", 5000), prose("unseen", 200)
+    strays = [(number, "q", None, f"stray {number}") for number in range(200)]
+    model = LanguageModel.fit(documents(spark, [(200, training, None, "x"), *strays]))
+    found = model.predict(documents(spark, [(1, text)])).first()
+    assert found.lang_pred == "x"
+    assert found.bits_per_byte == pytest.approx(textbook_bits(text, 3, [training]) / len(text.encode()))
+
+
+def test_a_large_model_keeps_every_gram(spark):
+    # Random letters and digits, made up for the test.
+    text = "".join(random.Random(0).choices(string.ascii_letters + string.digits, k=1_200_000))
+    grams = np.unique(grams_of(pa.array([text]), 3)[0])
+    model = LanguageModel.fit(documents(spark, [(1, text, None, "x")]))
+    assert len(grams) > 1_000_000 and np.array_equal(model.trees["x"].depths[3].grams, grams)
+
+
+@pytest.mark.parametrize("max_grams, kept", [(4, b"abc"), (5, b"abcd")])
+def test_a_bounded_model_gives_unused_room_to_larger_languages(spark, max_grams, kept):
+    docs = documents(spark, [(1, "aaaabbbccd", None, "x"), (2, "z", None, "y")])
+    model = LanguageModel.fit(docs, order=0, max_grams=max_grams)
+    assert [bytes(tree.depths[0].grams.tolist()) for tree in model.trees.values()] == [kept, b"z"]
+
+
 def test_an_empty_table(spark):
     model = LanguageModel.fit(documents(spark, []))
     assert model.predict(documents(spark, [])).collect() == []

@@ -29,12 +29,15 @@ class LanguageModel:
     trees: dict[str, ContextTree]
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 3, max_grams: int = 1_000_000) -> LanguageModel:
+    def fit(cls, docs: DataFrame, order: int = 3, max_grams: int | None = None) -> LanguageModel:
         """Count every byte of every ``text`` that has a ``lang``, in contexts of up to ``order`` bytes.
 
-        ``max_grams`` bounds the model, which is broadcast. It is shared equally among the languages, and one that
-        has more distinct grams keeps its most frequent. Rows without a language or text teach nothing, and repeated
-        rows count as often as they occur. An empty table gives a model without languages.
+        The model keeps every count. It is broadcast, and grows with the distinct grams of each language. Rows
+        without a language or text teach nothing, and repeated rows count as often as they occur. An empty table
+        gives a model without languages.
+
+        ``max_grams`` asks for a smaller, approximate model. Languages share it equally, and what small ones leave
+        goes to the others. One that still has too many grams learns from its most frequent only, at every order.
         """
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
@@ -43,10 +46,10 @@ class LanguageModel:
         labelled = carried.rows.select(carried["lang"].cast("string").alias("lang"), carried["text"].alias("text"))
         partial = labelled.dropna().mapInArrow(lambda rows: _count_grams(rows, order), "lang string, gram long, n long")
         counts = materialize(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "gram-counts")
-        frequent = _most_frequent(counts, max_grams).toArrow()
+        kept = (counts if max_grams is None else _most_frequent(counts, max_grams)).toArrow()
         trees = {}
-        for lang in sorted(frequent["lang"].unique().to_pylist()):
-            own = frequent.filter(pc.equal(frequent["lang"], lang))
+        for lang in sorted(kept["lang"].unique().to_pylist()):
+            own = kept.filter(pc.equal(kept["lang"], lang))
             trees[lang] = ContextTree.of(own["gram"].to_numpy(), own["n"].to_numpy(), order)
         return cls(order, trees)
 
@@ -116,9 +119,19 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
     yield from flush()
 
 
+def _largest_share(sizes: list[int], room: int) -> int:
+    """How many grams a language may keep, if those with fewer pass on the room that they don't need."""
+    for served, size in enumerate(sorted(sizes)):
+        share = room // (len(sizes) - served)
+        if size > share:
+            return share
+        room -= size
+    return max(sizes, default=0)
+
+
 def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
     """At most ``max_grams`` rows. Each language's cut is found on a histogram of counts, so nothing large is sorted."""
-    share = max_grams // max(counts.select("lang").distinct().count(), 1)
+    share = _largest_share([size for _, size in counts.groupBy("lang").count().collect()], max_grams)
     level = F.floor(F.log2("n") * LEVELS_PER_DOUBLING)
     histogram = counts.groupBy("lang", level).agg(F.count("*").alias("grams"), F.min("n").alias("n"))
     as_frequent = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("n")))
