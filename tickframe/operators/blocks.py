@@ -12,19 +12,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickframe.functions.numbers import floor_div
-from tickframe.functions.times import Grid
+from tickframe.functions.times import Grid, last_millisecond
+from tickframe.session import partitions_for, spread
 
 BUCKET = "bucket"
 BLOCK_START = "block_start"
 BLOCK_END = "block_end"
+SLICE = "time_slice"
 
 MIN_BLOCK_BUCKETS = 2048
 BUCKETS_PER_COPY = 8
+SPANS_PER_STEP = 4
+BARS_PER_SLICE = 1_500_000
 
 
 def block_size(history: int) -> int:
@@ -32,6 +37,16 @@ def block_size(history: int) -> int:
     return max(MIN_BLOCK_BUCKETS, BUCKETS_PER_COPY * history)
 
 
+def slice_size(steps: int, series: int = 1) -> int:
+    """Buckets per time slice: enough to make copies few, unless the slice's sequences would not fit in a task."""
+    return max(1, min(SPANS_PER_STEP * steps, BARS_PER_SLICE // (steps * max(series, 1))))
+
+
+def count_series(rows: DataFrame, keys: Sequence[str]) -> int:
+    """About how many series ``rows`` hold."""
+    return rows.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()[0]
+
+
 def with_buckets(bars: DataFrame, grid: Grid) -> DataFrame:
     """Replace the bounds of each bar by its bucket number."""
     return bars.withColumn(BUCKET, grid.bucket("window_start")).drop("window_start", "window_end")
@@ -86,7 +101,33 @@ class Blocks:
 
     def shuffled(self, partitions: int | None = None) -> Blocks:
         """Bring each block's rows together now, before a step that multiplies them."""
-        return self.with_rows(self.rows.repartition(*([partitions] if partitions else []), *self.identity))
+        return self.with_rows(spread(self.rows, partitions, *self.identity))
+
+    def sized(self, growth: int = 1) -> Blocks:
+        """``shuffled``, into a number of partitions that grows with the input."""
+        return self.shuffled(partitions_for(self.rows, growth))
+
+    def divided(self, name: str, length: timedelta) -> Blocks:
+        """Cut further at multiples of ``length``. The new first key ``name`` numbers the period a bucket ends in."""
+        periods, bucket, period = Grid(length), F.col(BUCKET), F.col(name)
+        first, last = F.greatest(bucket, BLOCK_START), F.least(bucket + self.history, F.col(BLOCK_END) - 1)
+        reached = (periods.bucket(last_millisecond(self.grid.start(end + 1))) for end in (first, last))
+        bounds = {
+            BLOCK_START: F.greatest(BLOCK_START, self.grid.bucket(periods.start(period))),
+            BLOCK_END: F.least(BLOCK_END, self.grid.bucket(periods.start(period + 1))),
+        }
+        rows = self.rows.withColumn(name, F.explode(F.when(first <= last, F.sequence(*reached)))).withColumns(bounds)
+        return replace(self, rows=rows, keys=(name, *self.keys))
+
+    def in_time_slices(self, series: int, growth: int = 1) -> Blocks:
+        """Bring all series together in short slices of time, numbered by the new first key ``time_slice``.
+
+        Spans that reach back over the history can then be built and gathered in place. So a bar crosses the network
+        little more than once, instead of once for every span that holds it.
+        """
+        steps = self.history + 1
+        sliced = self.divided(SLICE, slice_size(steps, series) * self.grid.length)
+        return sliced.with_rows(spread(sliced.rows, partitions_for(self.rows, growth * steps), SLICE))
 
     def stitch(self) -> DataFrame:
         """Drop the copies and restore the window bounds."""

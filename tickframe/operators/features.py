@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.columns import SERIES, published_name
+from tickframe.columns import SERIES, SPAN, published_name
 from tickframe.functions import entries
 from tickframe.operators.nested import NESTED_KEYS
 
@@ -28,16 +28,24 @@ def feature_name(metric: Column, entity_in_name: bool = True) -> Column:
     return F.concat_ws("-", *(SERIES if entity_in_name else ["minor_key"]), metric)
 
 
-def series_features(sequences: DataFrame, metrics: Sequence[str], entity_in_name: bool = True) -> DataFrame:
+def with_span_millis(sequences: DataFrame) -> DataFrame:
+    """Add the bounds of each span in epoch milliseconds, unless they are there."""
+    missing = {name: F.unix_millis(bound) for name, bound in zip(SPAN_MS, SPAN) if name not in sequences.columns}
+    return sequences.withColumns(missing)
+
+
+def series_features(
+    sequences: DataFrame, metrics: Sequence[str], entity_in_name: bool = True, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per sequence, with ``features`` mapping each feature's name to its values, oldest first."""
     names = F.transform(F.lit(list(map(published_name, metrics))), lambda name: feature_name(name, entity_in_name))
     values = F.array(*(F.col("bars")[metric].cast("array<double>") for metric in metrics))
-    return sequences.select(
-        F.unix_millis("span_start").alias("span_start_ms"),
-        F.unix_millis("span_end").alias("span_end_ms"),
+    return with_span_millis(sequences).select(
+        *SPAN_MS,
         F.col("bar_count").alias("timesteps"),
         *SERIES,
         F.map_from_arrays(names, values).alias("features"),
+        *keep,
     )
 
 

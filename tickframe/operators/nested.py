@@ -27,14 +27,14 @@ NESTED_SCHEMA = (
 TIME_METRICS = ("FIRST_TIMESTAMP", "LAST_TIMESTAMP")
 
 
-def nest(bars: DataFrame) -> DataFrame:
-    """Turn every metric column of flat bars into an entry of the matching type."""
+def nest(bars: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Turn every metric column of flat bars into an entry of the matching type. Those in ``keep`` stay columns."""
     listed = (
         entries.make_entry(published_name(name), F.col(name), bars.schema[name].dataType)
-        for name in metric_columns(bars)
+        for name in metric_columns(bars, [*SERIES, *keep])
     )
     header = (F.col(flat).alias(nested) for flat, nested in NESTED_NAMES.items())
-    return bars.select(*header, F.array(*listed).alias("entries"))
+    return bars.select(*header, F.array(*listed).alias("entries"), *keep)
 
 
 def flatten(nested: DataFrame, metrics: Mapping[str, str]) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from tickframe.columns import SERIES
 from tickframe.operators.bars import bars
-from tickframe.operators.features import EXAMPLE_SCHEMA, SPAN_MS, series_features
+from tickframe.operators.blocks import SLICE, count_series
+from tickframe.operators.features import EXAMPLE_SCHEMA, SPAN_MS, series_features, with_span_millis
 from tickframe.operators.metrics import MetricSettings, metric_columns, metrics_of_blocks
 from tickframe.operators.sequences import full_sequences_of_blocks
 from tickframe.session import cached, concurrently
@@ -20,10 +21,13 @@ from tickframe.streaming.points import PointFeed
 from tickframe.streaming.run import Sink, StreamJob, StreamRun
 from tickframe.streaming.sinks import FolderSink
 
+# Fills and feature names make a step of an example several times as large as the plain bar behind it.
+EXAMPLE_GROWTH = 3
+
 
 def span_files(path: str) -> FolderSink:
-    """A sink that gives each span's example a folder of its own, named by the span's bounds."""
-    return FolderSink(path, EXAMPLE_SCHEMA, SPAN_MS)
+    """A sink for ``start_live_examples`` that gives each span's example a folder, named by the span's bounds."""
+    return FolderSink(path, EXAMPLE_SCHEMA, SPAN_MS, grouped=True)
 
 
 def start_live_examples(
@@ -51,14 +55,17 @@ def start_live_examples(
 
     def deliver(rows: DataFrame, batch_id: int) -> None:
         metrics = metrics_of_blocks(blocks.with_rows(rows), settings)
-        with cached(metrics.rows):
-            new_bars = metrics.stitch()
+        sliced = metrics.in_time_slices(count_series(rows, SERIES), EXAMPLE_GROWTH)
+        with cached(sliced.rows):
+            new_bars = sliced.stitch().drop(SLICE)
             names = metric_columns(new_bars)
-            examples = series_features(full_sequences_of_blocks(metrics, steps, names), names)
+            sequences = with_span_millis(full_sequences_of_blocks(sliced, steps, names))
+            by_span = series_features(sequences.sortWithinPartitions(*SPAN_MS, *SERIES), names)
+            by_slice = series_features(sequences, names, keep=[SLICE])
             deliveries = (
-                (table, lambda: table.append_batch(new_bars, batch_id)),
-                (files, lambda: files(examples, batch_id)),
-                (messages, lambda: messages(example_messages(examples, series_per_message), batch_id)),
+                (table, lambda: table.append_batch(new_bars, batch_id, clustered=True)),
+                (files, lambda: files(by_span, batch_id)),
+                (messages, lambda: messages(example_messages(by_slice, series_per_message, [SLICE]), batch_id)),
             )
             concurrently(rows.sparkSession, *(write for output, write in deliveries if output is not None))
 

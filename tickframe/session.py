@@ -13,6 +13,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CONCURRENT_ACTIONS = 4
+ROWS_PER_TASK = 1_000_000
+STORED_BYTES_PER_ROW = 8
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -40,6 +42,36 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(rows: DataFrame, growth: int = 1) -> int | None:
+    """Enough partitions for a step that takes ``growth`` times the memory of the input behind ``rows``.
+
+    Spark never makes more partitions than its setting, and merges them by their compressed size, whatever a task then
+    makes of them. None means that the input is small enough to leave the choice to Spark.
+    """
+    spark = rows.sparkSession
+    needed = -(-_input_rows(rows) * growth // ROWS_PER_TASK)
+    return needed if needed > min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism) else None
+
+
+def _input_rows(rows: DataFrame) -> int:
+    """An estimate from the statistics of the sources, which runs no job. Sources of unknown size add nothing."""
+    if rows.isStreaming:
+        return 0
+    # A new projection sees a cache that was filled after ``rows`` were planned, and so its exact count.
+    sources, total = rows.select("*")._jdf.queryExecution().withCachedData().collectLeaves(), 0
+    for source in map(sources.apply, range(sources.size())):
+        known = source.stats()
+        # The size of a checkpoint is a guess from the plan that made it, where each join multiplies.
+        if source.nodeName() != "LogicalRDD" and (size := known.sizeInBytes()) < 2**63 - 1:
+            total += known.rowCount().get() if known.rowCount().isDefined() else size // STORED_BYTES_PER_ROW
+    return total
+
+
+def spread(rows: DataFrame, partitions: int | None, *by: str) -> DataFrame:
+    """Shuffle by the given columns, into as many partitions as Spark likes if ``partitions`` is None."""
+    return rows.repartition(partitions, *by) if partitions else rows.repartition(*by)
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a ``with`` block, then restore the caller's."""

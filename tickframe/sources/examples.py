@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,9 +42,15 @@ def read_hourly(spark: SparkSession, path: str) -> DataFrame:
     return files.withColumn("file_hour", F.timestamp_seconds("hour_start"))
 
 
-def example_messages(examples: DataFrame, series_per_message: int | None = None) -> DataFrame:
-    """One compact JSON message per example. Numbered parts are for callers who limit the series per message."""
-    gathered = snapshots_in_parts(examples, [*SPAN_MS, "timesteps"], [*SERIES, "features"], series_per_message)
+def example_messages(
+    examples: DataFrame, series_per_message: int | None = None, within: Sequence[str] = ()
+) -> DataFrame:
+    """One compact JSON message per example. Numbered parts are for callers who limit the series per message.
+
+    If the rows are partitioned by columns that follow from the span, naming them in ``within`` saves the shuffle.
+    """
+    by = [*within, *SPAN_MS, "timesteps"]
+    gathered = snapshots_in_parts(examples, by, [*SERIES, "features"], series_per_message).drop(*within)
     last_millisecond = F.timestamp_millis(F.col("span_end_ms") - 1)
     return gathered.select(*envelope(["part"], last_millisecond, F.to_json(F.struct("*"))))
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tickframe import storage
 from tickframe.columns import SERIES
 from tickframe.functions.times import as_utc, utc_date
-from tickframe.operators.nested import LOWER, NESTED_SCHEMA, nest
+from tickframe.operators.nested import NESTED_SCHEMA, nest
+from tickframe.session import partitions_for
 
 
 @dataclass(frozen=True)
@@ -26,20 +27,24 @@ class NestedTable:
 
     def append(self, bars: DataFrame) -> None:
         """Add flat bars, creating the table if it doesn't exist."""
-        self._dated(bars).write.mode("append").partitionBy("bar_date").parquet(self.path)
+        storage.writer(self._dated(bars)).mode("append").partitionBy("bar_date").parquet(self.path)
 
-    def append_batch(self, bars: DataFrame, batch_id: int) -> None:
-        """Add a stream's micro-batch, unless it was added before."""
+    def append_batch(self, bars: DataFrame, batch_id: int, clustered: bool = False) -> None:
+        """Add a stream's micro-batch, unless it was added before. Bars ``clustered`` by time need no shuffle."""
         if not storage.exists(bars.sparkSession, f"{self.path}/batch={batch_id}"):
-            storage.publish(self._dated(bars), self.path, f"batch={batch_id}", ["bar_date"])
+            storage.publish(self._dated(bars, clustered), self.path, f"batch={batch_id}", ["bar_date"])
 
     def read(self, spark: SparkSession) -> DataFrame:
         return storage.read_published(spark, self.path, f"{NESTED_SCHEMA}, bar_date date")
 
     @staticmethod
-    def _dated(bars: DataFrame) -> DataFrame:
+    def _dated(bars: DataFrame, clustered: bool = False) -> DataFrame:
         """Clustered by time, so that a task writes to one or two dates instead of a small file to each."""
-        return nest(bars.repartitionByRange("window_start", *SERIES)).withColumn("bar_date", utc_date(LOWER))
+        if not clustered:
+            bars = bars.repartitionByRange(*filter(None, [partitions_for(bars)]), "window_start", *SERIES)
+        # Sorted while flat: the writer would otherwise sort the nested rows, which are ten times as large.
+        dated = bars.withColumn("bar_date", utc_date("window_start"))
+        return nest(dated.sortWithinPartitions("bar_date", *SERIES, "window_start"), keep=["bar_date"])
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from contextvars import ContextVar
 from datetime import datetime, timezone
 from tempfile import TemporaryDirectory
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tickframe.session import overridden
@@ -21,6 +21,14 @@ from tickframe.session import overridden
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+PARQUET_OPTIONS = {
+    "compression": "zstd",
+    # Computed doubles seldom repeat except in nearby rows, which the codec finds. A dictionary only adds its indices.
+    "parquet.enable.dictionary": "false",
+    # A row may hold a whole market, so Parquet must not buffer its usual hundred before it looks at their size.
+    "parquet.page.size.row.check.min": "1",
+}
+
 
 class _ThisProcess:
     """The work folders that a scratch block must remove, and the fallback folder of a local session."""
@@ -77,9 +85,14 @@ def _shared_folder(spark: SparkSession) -> str:
     return folder or _PROCESS.local_folder()
 
 
+def writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer with the Parquet options of the library's tables."""
+    return rows.write.options(**PARQUET_OPTIONS)
+
+
 def save(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write a new Parquet table and return a reader of it. Fails if ``path`` exists."""
-    rows.write.options(**(options or {})).parquet(path)
+    writer(rows).options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -97,7 +110,7 @@ def publish(rows: DataFrame, parent: str, name: str, partition_by: Sequence[str]
     spark = rows.sparkSession
     hidden = f"_writing-{uuid.uuid4().hex}"
     target = f"{parent}/{name}"
-    rows.write.partitionBy(*partition_by).parquet(f"{parent}/{hidden}")
+    writer(rows).partitionBy(*partition_by).parquet(f"{parent}/{hidden}")
     files, source = _locate(spark, f"{parent}/{hidden}")
     # Some file systems move the source inside a target that another writer has just made.
     if exists(spark, target) or not files.rename(source, _locate(spark, target)[1]):

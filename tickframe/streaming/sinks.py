@@ -15,16 +15,18 @@ from tickframe.sources.tables import stream_files
 class FolderSink:
     """Parquet files under ``path/batch=N``. A batch appears whole, and one that is there already is skipped.
 
-    With the message schema this serves as a topic between jobs.
+    With the message schema this serves as a topic between jobs. ``grouped`` promises that the rows of each
+    ``partition_by`` folder are in one partition already, which saves a shuffle.
     """
 
     path: str
     schema: str = schemas.MESSAGES
     partition_by: tuple[str, ...] = ()
+    grouped: bool = False
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         if not storage.exists(rows.sparkSession, f"{self.path}/batch={batch_id}"):
-            grouped = rows.repartition(*self.partition_by) if self.partition_by else rows
+            grouped = rows.repartition(*self.partition_by) if self.partition_by and not self.grouped else rows
             storage.publish(grouped, self.path, f"batch={batch_id}", self.partition_by)
 
     def read(self, spark: SparkSession) -> DataFrame:
