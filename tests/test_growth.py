@@ -82,3 +82,15 @@ def test_time_slices_shorten_in_a_wide_market_and_lose_no_span(spark, series, sp
     sliced = full_sequences_of_blocks(whole.in_time_slices(series), 3, ["bar_last"])
     assert max(listed(sliced.groupBy(blocks.SLICE).count(), "count")) == (spans_per_slice,)
     assert_same_rows(sliced.drop(blocks.SLICE), full_sequences_of_blocks(whole, 3, ["bar_last"]))
+
+
+def test_a_training_step_reuses_its_memory_and_keeps_nothing_of_the_last_batch():
+    first, second = np.random.default_rng(0).normal(size=(2, 32, 30, 4))
+    weights, network = lstm.initial_weights(4, [32, 16], seed=1), lstm.Network([32, 16], first.shape, first.dtype)
+    network.run(2 * weights, first)[1]()
+    tracemalloc.start()
+    gradient = network.run(weights, second)[1]()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1_000_000
+    np.testing.assert_allclose(gradient, lstm.run(weights, [32, 16], second)[1](), rtol=0, atol=1e-12)
