@@ -94,3 +94,28 @@ def test_a_training_step_reuses_its_memory_and_keeps_nothing_of_the_last_batch()
     tracemalloc.stop()
     assert peak < 1_000_000
     np.testing.assert_allclose(gradient, lstm.run(weights, [32, 16], second)[1](), rtol=0, atol=1e-12)
+
+
+@pytest.fixture
+def small_tasks(monkeypatch, awkward_dir):
+    """Makes the awkward ticks count as a large input, of ten tasks before any step multiplies them."""
+    rows = Path(awkward_dir, "prices.parquet").stat().st_size // session.STORED_BYTES_PER_ROW
+    monkeypatch.setattr(session, "ROWS_PER_TASK", rows // 10)
+
+
+def assert_sized(plan):
+    """Every shuffle has more partitions than the session's eight."""
+    assert min(partitions for _, partitions in shuffles(plan)) > 8
+
+
+def test_partitions_grow_with_the_stored_input_and_an_unknown_size_is_left_to_spark(spark, awkward_dir, small_tasks):
+    ticks = inputs.ticks(spark, awkward_dir)
+    assert session.partitions_for(ticks) in (10, 11)
+    assert session.partitions_for(ticks.union(ticks)) == session.partitions_for(ticks, growth=2) >= 20
+    assert session.partitions_for(spark.createDataFrame([(1,)], "value int")) is None
+
+
+def test_all_metrics_are_the_same_in_many_small_tasks(spark, awkward_dir, small_tasks):
+    result = indicators.all_metrics(spark, awkward_dir)
+    assert_sized(plan_of(result))
+    assert_same_rows(result, run_sql(awkward_dir, indicators_sql.ALL_METRICS))

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from tickframe.columns import SERIES
 from tickframe.functions.projections import named
-from tickframe.functions.times import Grid, shift
+from tickframe.functions.times import SECOND, Grid, shift
+from tickframe.session import partitions_for
 
 # An aggregate that needs a plan of its own: from points and the columns that identify a bar to one row per bar.
 Summary = Callable[[DataFrame, Sequence[str]], DataFrame]
 
+# A task that aggregates in place holds both the points and their partial aggregates.
+AGGREGATE_GROWTH = 2
+
 
 def bars(
     points: DataFrame,
@@ -25,10 +29,9 @@ def bars(
 ) -> DataFrame:
     """Aggregate points into bars.
 
-    Every standard aggregate is reduced before the shuffle, so a busy series costs the network one row per
-    window and input split, however many points it has. ``extra`` names aggregates of the caller's own, which run
-    beside them. ``summaries`` (batch only) are for what a single Column cannot do, such as a pandas aggregate or
-    anything that needs the order of a bar's points.
+    The standard aggregates need one shuffle; see ``per_window``. ``extra`` names aggregates of the caller's own,
+    which run beside them. ``summaries`` (batch only) are for what a single Column cannot do, such as a pandas
+    aggregate or anything that needs the order of a bar's points.
     """
     result = per_window(points, bar_length, keys, {**bar_aggregates(points), **(extra or {})})
     bar = [*keys, "window_start", "window_end"]
@@ -91,9 +94,17 @@ def single_point_bars(points: DataFrame, bar_length: timedelta, keys: Sequence[s
 def per_window(
     rows: DataFrame, length: timedelta, keys: Sequence[str], aggregates: Mapping[str, Column]
 ) -> DataFrame:
-    """Apply named aggregates to each series and tumbling window of ``ts``."""
+    """Apply named aggregates to each series and tumbling window of ``ts``.
+
+    Rows are reduced before the shuffle, so a busy series costs the network one row per window and input split. But
+    windows of a second or less leave nearly as many rows as they were given, in however few partitions the session
+    has. For those, a large input is first spread over a number of tasks that grows with it.
+    """
+    timed = rows.withColumn("window_start", Grid(length).floor("ts"))
+    if length <= SECOND and (partitions := partitions_for(rows, AGGREGATE_GROWTH)):
+        timed = timed.repartition(partitions, "window_start", *keys)
     # The window leads the grouping key because Spark's sort settles most comparisons on the first column.
-    grouped = rows.groupBy(Grid(length).floor("ts").alias("window_start"), *keys)
+    grouped = timed.groupBy("window_start", *keys)
     return grouped.agg(*named(aggregates)).select(
         *keys, "window_start", shift("window_start", length).alias("window_end"), *aggregates
     )

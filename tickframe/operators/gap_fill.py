@@ -29,7 +29,7 @@ from tickframe.operators.blocks import (
     with_buckets,
 )
 from tickframe.operators.lookup import Lookup
-from tickframe.session import shuffle_partitions
+from tickframe.session import partitions_for, shuffle_partitions
 
 FILLED = "filled"
 ZEROED = "zeroed"
@@ -173,18 +173,23 @@ def _repeat_over_gaps(blocks: Blocks, policy: FillPolicy, history: int) -> DataF
     return rows.withColumn(ZEROED, F.lit(not policy.carry))
 
 
-def cut_for_filling(bars: DataFrame, keys: Sequence[str], grid: Grid, policy: FillPolicy, history: int = 0) -> Blocks:
+def cut_for_filling(
+    bars: DataFrame, keys: Sequence[str], grid: Grid, policy: FillPolicy, history: int = 0, growth: int = 1
+) -> Blocks:
     """Cut bars so that every block holds the bar that its first gap is filled from.
 
     For a short limit, a longer history does that for free. Otherwise a gap may cover many blocks, and each
     of them is sent the last bar before it, so that no task fills more than a block at a time.
+
+    ``growth`` is how many times the memory of the input the steps on these blocks will take.
     """
+    partitions = partitions_for(bars, growth)
     if policy.limit is not None and policy.reach(grid) <= MIN_BLOCK_BUCKETS:
-        return Blocks.cut(bars, keys, grid, history + policy.reach(grid))
+        return Blocks.cut(bars, keys, grid, history + policy.reach(grid)).shuffled(partitions)
     blocks = Blocks.cut(bars, keys, grid, history)
     rows = blocks.rows.unionByName(_bars_before_blocks(with_buckets(bars, grid), blocks, policy))
     # A fixed count stops adaptive execution from merging partitions that are small only until they are filled.
-    return blocks.with_rows(rows).shuffled(shuffle_partitions(bars.sparkSession))
+    return blocks.with_rows(rows).shuffled(max(partitions or 0, shuffle_partitions(bars.sparkSession)))
 
 
 def _bars_before_blocks(bars: DataFrame, blocks: Blocks, policy: FillPolicy) -> DataFrame:

@@ -14,10 +14,13 @@ from tickframe.operators.bars import bars
 from tickframe.operators.blocks import Blocks
 from tickframe.operators.gap_fill import FillPolicy, cut_for_filling, fill_blocks
 from tickframe.operators.indicators import DEFAULT_INDICATORS
-from tickframe.operators.rolling import RollingMetric, roll_blocks
+from tickframe.operators.rolling import ROLLING_GROWTH, RollingMetric, roll_blocks
 
 NOT_METRICS = ("window_start", "window_end", "has_gap_fill", "is_all_gap_fill")
 
+# Room for about as many fills as real bars.
+FILLED_GROWTH = 2 * ROLLING_GROWTH
+
 
 @dataclass(frozen=True)
 class MetricSettings:
@@ -54,7 +57,7 @@ def compute_metrics(
 ) -> DataFrame:
     """One row per series and real or filled bar, with the bar's metrics and its indicators.
 
-    There are two shuffles: one of partial bars, and one of finished bars into time blocks.
+    There are two shuffles: one that makes the bars, and one of finished bars into time blocks.
     """
     return roll_blocks(filled_bars(points, settings, keys), settings.steps, settings.indicators).stitch()
 
@@ -64,8 +67,8 @@ def filled_bars(points: DataFrame, settings: MetricSettings, keys: Sequence[str]
     plain = bars(points, settings.bar_length, keys, settings.aggregates)
     history = settings.steps - 1
     if settings.fill is None:
-        return Blocks.cut(plain, keys, settings.grid, history).shuffled()
-    with_gaps = cut_for_filling(plain, keys, settings.grid, settings.fill, history)
+        return Blocks.cut(plain, keys, settings.grid, history).sized(ROLLING_GROWTH)
+    with_gaps = cut_for_filling(plain, keys, settings.grid, settings.fill, history, FILLED_GROWTH)
     return fill_blocks(with_gaps, settings.fill, history, settings.aggregates)
 
 

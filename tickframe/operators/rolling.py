@@ -34,6 +34,9 @@ PASSES = ("positional", "derived", "newer", "stretch", "carried", "older")
 # The least weight within a stretch of a decaying sum. Its square must leave room in a double for the values.
 SMALLEST_WEIGHT = 1e-120
 
+# A rolling task holds every bar twice, in each of several sorts.
+ROLLING_GROWTH = 4
+
 Aggregate = Callable[[Column], Column]
 Running = Callable[[Aggregate, Column], Column]
 
@@ -186,7 +189,7 @@ def rolling(
     """Add the columns of ``metrics`` to every bar. A metric is any function from a Frame to named Columns."""
     grid = Grid(bar_length)
     steps = grid.steps(lookback, "lookback")
-    return roll_blocks(Blocks.cut(bars, keys, grid, steps - 1).shuffled(), steps, metrics).stitch()
+    return roll_blocks(Blocks.cut(bars, keys, grid, steps - 1).sized(ROLLING_GROWTH), steps, metrics).stitch()
 
 
 def roll_blocks(blocks: Blocks, steps: int, metrics: Sequence[RollingMetric]) -> Blocks:
