@@ -119,3 +119,10 @@ def test_all_metrics_are_the_same_in_many_small_tasks(spark, awkward_dir, small_
     result = indicators.all_metrics(spark, awkward_dir)
     assert_sized(plan_of(result))
     assert_same_rows(result, run_sql(awkward_dir, indicators_sql.ALL_METRICS))
+
+
+def test_a_day_is_built_in_small_tasks_and_stored_compactly(spark, awkward_dir, tmp_path, small_tasks, written):
+    table, settings = DailyTable(str(tmp_path)), MetricSettings(indicators=[])
+    daily.build_day(inputs.ticks(spark, awkward_dir), date(2024, 3, 7), table, settings)
+    assert_sized(written("bar_last"))
+    assert list(tmp_path.glob("*/*/*.zstd.parquet"))
