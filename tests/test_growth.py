@@ -126,3 +126,9 @@ def test_a_day_is_built_in_small_tasks_and_stored_compactly(spark, awkward_dir,
     daily.build_day(inputs.ticks(spark, awkward_dir), date(2024, 3, 7), table, settings)
     assert_sized(written("bar_last"))
     assert list(tmp_path.glob("*/*/*.zstd.parquet"))
+
+
+def test_index_indicators_shuffle_prices_and_values_but_no_memberships(spark, awkward_dir, small_tasks):
+    plan = plan_of(multiseries.blended_index_indicators(spark, awkward_dir))
+    assert [keys for keys, _ in shuffles(plan)[:2]] == [["index_name", "block_start"], ["window_end"]]
+    assert_sized(plan)

@@ -15,6 +15,10 @@ from tickframe.functions.times import last_millisecond
 from tickframe.operators.bars import bars
 from tickframe.operators.gap_fill import FillPolicy, fill_bars
 from tickframe.operators.lookup import Lookup
+from tickframe.session import partitions_for, spread
+
+# A price is filled, and then counts towards several baskets.
+BASKET_GROWTH = 4
 
 
 @dataclass(frozen=True)
@@ -40,12 +44,22 @@ class Baskets:
         """Drop the ticks of symbols that are in no basket, if that can be done without shuffling the ticks."""
         return self.members.attach(ticks, SYMBOL, "left_semi") if self.members.is_small else ticks
 
+    def _priced(self, closes: DataFrame, window: str) -> DataFrame:
+        """A row per basket, member and window.
+
+        Where the baskets are broadcast, prices are brought together by ``window`` first. Each then crosses the network
+        once instead of once per basket, and grouping by window and basket needs no further shuffle.
+        """
+        if self.members.is_small:
+            closes = spread(closes, partitions_for(closes, BASKET_GROWTH), window)
+        return self.members.attach(closes, SYMBOL)
+
     def blend(self, closes: DataFrame) -> DataFrame:
         """The sum of weight times price, for each index and window in which every member has a price.
 
         Weights are used as they are; they need not sum to 1.
         """
-        priced = self.members.attach(closes, SYMBOL).where("missing_weights = 0")
+        priced = self._priced(closes, "window_end").where("missing_weights = 0")
         totals = priced.groupBy("window_end", "index_name", "member_count").agg(
             F.count("*").alias("present"), F.sum(F.col("weight") * F.col("bar_last")).alias("index_value")
         )
@@ -55,7 +69,7 @@ class Baskets:
     def align(self, closes: DataFrame) -> DataFrame:
         """The members that have a price, and those prices, for each basket and window."""
         lined_up = (
-            self.members.attach(closes, SYMBOL)
+            self._priced(closes, "window_start")
             .groupBy("window_start", "index_name", "member_count")
             .agg(
                 F.sort_array(F.collect_list(F.struct("symbol", "bar_last"))).alias("present"),
