@@ -132,3 +132,15 @@ def test_index_indicators_shuffle_prices_and_values_but_no_memberships(spark, aw
     plan = plan_of(multiseries.blended_index_indicators(spark, awkward_dir))
     assert [keys for keys, _ in shuffles(plan)[:2]] == [["index_name", "block_start"], ["window_end"]]
     assert_sized(plan)
+
+
+def test_bootstrapped_examples_are_built_in_the_shards_of_their_hour(spark, tmp_path, written):
+    series = {(key, "a"): [(second, float(second)) for second in range(3500, 3700)] for key in "AB"}
+    records, bar = nested_points(points_of(spark, series)), 7 * SECOND
+    spans = history.bootstrap_examples(records, str(tmp_path), bar, bar, 2 * bar, at(3700), shards=2).spans
+    assert "map_from_arrays" in written("features").partition("Exchange")[0]
+    placed = listed(spans.withColumn("file", F.input_file_name()), "span_end_ms", "file_hour", "file")
+    ends = [(end / 1000 - at(0).timestamp(), hour) for end, hour, _ in sorted(set(placed))]
+    assert len(placed) == 2 * len(ends) and set(np.diff([end for end, _ in ends])) == {7}
+    assert all(hour < end <= hour + 3600 for end, hour in ends)
+    assert sorted(hour for hour, _ in {place[1:] for place in placed}) == [0, 0, 3600, 3600]

@@ -9,15 +9,16 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.columns import SERIES, SPAN
+from tickframe.operators.blocks import Blocks
 from tickframe.operators.features import series_features
 from tickframe.operators.gap_fill import FillPolicy
 from tickframe.operators.metrics import MetricSettings, compute_metrics, metric_columns
 from tickframe.operators.points import numeric_points, validate
-from tickframe.operators.sequences import full_sequences
+from tickframe.operators.sequences import full_sequences, full_sequences_of_blocks
 from tickframe.operators.snapshots import snapshots_in_parts
 from tickframe.session import cached, concurrently
 from tickframe.sources import quotes
-from tickframe.sources.examples import read_hourly, write_hourly
+from tickframe.sources.examples import in_hourly_shards, read_hourly, write_hourly
 from tickframe.sources.metric_tables import NestedTable
 from tickframe.storage import materialize, run_name, save, scratch
 
@@ -75,17 +76,18 @@ def bootstrap_examples(
 ) -> HistoryOutput:
     """Turn typed point records into training examples, filling every gap up to ``stop`` with zero.
 
-    Each run adds a folder of its own to ``quarantine`` and ``examples`` under ``output``, with ``shards`` files of
-    examples per hour. Bars are appended to ``table``, by default ``metrics`` under ``output``.
+    Each run adds a folder of its own to ``quarantine`` and ``examples`` under ``output``, with up to ``shards`` files
+    of examples per hour. Bars are appended to ``table``, by default ``metrics`` under ``output``.
     """
     spark = records.sparkSession
     settings = MetricSettings(bar_length, lookback, FillPolicy(until=stop, carry=False))
-    settings.grid.steps(span, "span length")
+    steps = settings.grid.steps(span, "span length")
     table, run = table or NestedTable(f"{output}/metrics"), f"run={run_name()}"
     checked, files = validate(records, f"{output}/quarantine/{run}"), f"{output}/examples/{run}"
     with scratch(spark):
         metrics = materialize(compute_metrics(numeric_points(checked.valid), settings), "metrics")
         names = metric_columns(metrics)
-        examples = series_features(full_sequences(metrics, bar_length, span, names), names)
+        placed = in_hourly_shards(Blocks.cut(metrics, SERIES, settings.grid, steps - 1), shards)
+        examples = series_features(full_sequences_of_blocks(placed, steps, names), names, keep=["hour_start"])
         concurrently(spark, lambda: write_hourly(examples, files, shards), lambda: table.append(metrics))
     return HistoryOutput(table, read_hourly(spark, files), checked.quarantined)

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe import storage
 from tickframe.columns import SERIES
 from tickframe.functions.projections import once
 from tickframe.functions.times import HOUR, Grid
+from tickframe.operators.blocks import SLICE, Blocks, slice_size
 from tickframe.operators.features import EXAMPLE_SCHEMA, SPAN_MS
 from tickframe.operators.snapshots import snapshots_in_parts
 from tickframe.session import shuffle_partitions
@@ -22,18 +24,34 @@ MESSAGE_SCHEMA = (
 )
 
 
+def _deal(rows: DataFrame, hour: Column, lot: Column, shards: int) -> DataFrame:
+    """Add ``hour_start`` and ``task``, and send the rows of an hour that agree in ``lot`` to one of its shards."""
+    if shards < 1:
+        raise ValueError(f"the number of shards must be positive, not {shards}")
+    tasks = max(shards, shuffle_partitions(rows.sparkSession))
+    task = F.pmod(hour * shards + F.pmod(lot, F.lit(shards)), F.lit(tasks)).cast("int")
+    placed = rows.withColumns({"hour_start": F.unix_seconds(Grid(HOUR).start(hour)), "task": task})
+    return placed.repartitionById(tasks, "task")
+
+
+def in_hourly_shards(bars: Blocks, shards: int) -> Blocks:
+    """Send bars to the tasks that will write their spans. ``hour_start`` becomes the first key, and so their order."""
+    sliced = bars.divided("hour", HOUR).divided(SLICE, slice_size(bars.history + 1) * bars.grid.length)
+    rows = _deal(sliced.rows, F.col("hour"), F.col(SLICE), shards).drop("hour")
+    return replace(bars, rows=rows, keys=("hour_start", "task", SLICE, *bars.keys))
+
+
 def write_hourly(examples: DataFrame, path: str, shards: int) -> None:
     """Write one folder per UTC hour, each of at most ``shards`` files. An example is never split across files.
 
     A span belongs to the hour of its last millisecond. Folders are named by the hour's start in epoch seconds.
+    Examples that keep the ``hour_start`` of ``in_hourly_shards`` are in place already, and are written as they lie.
     """
-    if shards < 1:
-        raise ValueError(f"the number of shards must be positive, not {shards}")
-    hour = Grid(HOUR).bucket(F.timestamp_millis(F.col("span_end_ms") - 1))
-    tasks = max(shards, shuffle_partitions(examples.sparkSession))
-    task = F.pmod(hour * shards + F.pmod(F.xxhash64("span_start_ms"), F.lit(shards)), F.lit(tasks)).cast("int")
-    hourly = examples.withColumn("hour_start", F.unix_seconds(Grid(HOUR).start(hour))).repartitionById(tasks, task)
-    hourly.sortWithinPartitions("hour_start", "span_start_ms").write.partitionBy("hour_start").parquet(path)
+    if "hour_start" not in examples.columns:
+        hour = Grid(HOUR).bucket(F.timestamp_millis(F.col("span_end_ms") - 1))
+        dealt = _deal(examples, hour, F.xxhash64("span_start_ms"), shards).drop("task")
+        examples = dealt.sortWithinPartitions("hour_start", "span_start_ms")
+    storage.writer(examples).partitionBy("hour_start").parquet(path)
 
 
 def read_hourly(spark: SparkSession, path: str) -> DataFrame:
