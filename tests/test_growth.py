@@ -144,3 +144,7 @@ def test_bootstrapped_examples_are_built_in_the_shards_of_their_hour(spark, tmp_
     assert len(placed) == 2 * len(ends) and set(np.diff([end for end, _ in ends])) == {7}
     assert all(hour < end <= hour + 3600 for end, hour in ends)
     assert sorted(hour for hour, _ in {place[1:] for place in placed}) == [0, 0, 3600, 3600]
+
+
+def test_the_tasks_of_custom_rolling_metric_multiply_with_the_input(spark, awkward_dir, small_tasks):
+    assert_sized(plan_of(indicators.custom_rolling_metric(spark, awkward_dir)))
