@@ -148,3 +148,11 @@ def test_bootstrapped_examples_are_built_in_the_shards_of_their_hour(spark, tmp_
 
 def test_the_tasks_of_custom_rolling_metric_multiply_with_the_input(spark, awkward_dir, small_tasks):
     assert_sized(plan_of(indicators.custom_rolling_metric(spark, awkward_dir)))
+
+
+def test_backfilled_snapshots_are_gathered_without_shuffling_sequences(spark, tmp_path, written):
+    # The quotes are made up for this test.
+    (tmp_path / "quotes").write_text("\n".join(f"{ticker},2000-01-01 00:00:00.000000,1,2,3,4" for ticker in "AB"))
+    output = history.backfill_quotes(spark, f"{tmp_path}/quotes", f"{tmp_path}/out", SECOND, 3 * SECOND, at(30))
+    assert [keys for keys, _ in shuffles(written("members"))] == [[blocks.SLICE]]
+    assert listed(output.spans, "span_start", "series_count") == [(second, 8) for second in range(28)]

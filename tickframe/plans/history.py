@@ -9,12 +9,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.columns import SERIES, SPAN
-from tickframe.operators.blocks import Blocks
+from tickframe.operators.blocks import SLICE, Blocks, count_series
 from tickframe.operators.features import series_features
 from tickframe.operators.gap_fill import FillPolicy
 from tickframe.operators.metrics import MetricSettings, compute_metrics, metric_columns
 from tickframe.operators.points import numeric_points, validate
-from tickframe.operators.sequences import full_sequences, full_sequences_of_blocks
+from tickframe.operators.sequences import full_sequences_of_blocks
 from tickframe.operators.snapshots import snapshots_in_parts
 from tickframe.session import cached, concurrently
 from tickframe.sources import quotes
@@ -57,8 +57,10 @@ def backfill_quotes(
         with cached(parsed):
             rejected = save(quotes.dead_letters(parsed), f"{output}/dead_letters/{run}")
             metrics = materialize(compute_metrics(quotes.quote_points(parsed, tickers), settings), "metrics")
-        sequences = full_sequences(metrics, bar_length, lookback, metric_columns(metrics))
-        gathered = snapshots_in_parts(sequences, SPAN, [*SERIES, "bars"], series_per_row)
+        blocks = Blocks.cut(metrics, SERIES, settings.grid, settings.steps - 1)
+        sliced = blocks.in_time_slices(count_series(metrics, SERIES))
+        sequences = full_sequences_of_blocks(sliced, settings.steps, metric_columns(metrics))
+        gathered = snapshots_in_parts(sequences, [SLICE, *SPAN], [*SERIES, "bars"], series_per_row).drop(SLICE)
         folder = f"{output}/snapshots/{run}"
         spans, _ = concurrently(spark, lambda: save(gathered, folder), lambda: table.append(metrics))
     return HistoryOutput(table, spans, rejected)
