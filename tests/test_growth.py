@@ -156,3 +156,23 @@ def test_backfilled_snapshots_are_gathered_without_shuffling_sequences(spark, tm
     output = history.backfill_quotes(spark, f"{tmp_path}/quotes", f"{tmp_path}/out", SECOND, 3 * SECOND, at(30))
     assert [keys for keys, _ in shuffles(written("members"))] == [[blocks.SLICE]]
     assert listed(output.spans, "span_start", "series_count") == [(second, 8) for second in range(28)]
+
+
+@pytest.fixture
+def tick_feed(spark, tmp_path):
+    """Two symbols with a tick in each of thirty seconds."""
+    rows = [(symbol, at(second), float(second)) for symbol in "AB" for second in range(30)]
+    ticks = frame_of(spark, rows, "symbol string, ts timestamp, value double")
+    messages = ticks.select(*envelope(SYMBOL, F.col("ts"), F.to_json(F.struct("symbol", "value"))))
+    messages.write.parquet(f"{tmp_path}/price_messages.parquet")
+    return TickFeed(stream_table(spark, str(tmp_path), "price_messages"))
+
+
+def test_live_snapshots_are_gathered_without_shuffling_sequences(tick_feed, replay):
+    seen = []
+
+    def note(rows, batch_id):
+        seen.append((shuffles(plan_of(rows))[0][0], rows.count()))
+
+    await_all(start_live_sequences(tick_feed, note, note, replay, 3 * SECOND, MetricSettings(SECOND, SECOND, None, [])))
+    assert seen == [([blocks.SLICE], 56), ([blocks.SLICE], 28)]

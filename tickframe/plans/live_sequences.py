@@ -8,14 +8,18 @@ from pyspark.sql import DataFrame
 
 from tickframe.columns import SPAN, SYMBOL
 from tickframe.operators.bars import bars
+from tickframe.operators.blocks import SLICE, count_series
 from tickframe.operators.metrics import MetricSettings, metric_columns, metrics_of_blocks
 from tickframe.operators.sequences import sequences_of_blocks
 from tickframe.operators.snapshots import snapshots
-from tickframe.storage import materialize
+from tickframe.session import cached
 from tickframe.streaming.history import closed_blocks
 from tickframe.streaming.run import Sink, StreamJob, StreamRun
 from tickframe.streaming.ticks import OPEN_WINDOW, TickFeed
 
+# Fills multiply the bars, and a task holds them both as sequences and as snapshots.
+SNAPSHOT_GROWTH = 4
+
 
 def start_live_sequences(
     feed: TickFeed,
@@ -39,8 +43,10 @@ def start_live_sequences(
     def publish(rows: DataFrame, batch_id: int) -> None:
         metrics = metrics_of_blocks(blocks.with_rows(rows), settings)
         names = metric_columns(metrics.stitch(), SYMBOL)
-        sequences = materialize(sequences_of_blocks(metrics, steps, names, partial, overlapping), "sequences")
-        sequence_sink(sequences, batch_id)
-        snapshot_sink(snapshots(sequences, SPAN, [*SYMBOL, "bars"]), batch_id)
+        sliced = metrics.in_time_slices(count_series(rows, SYMBOL), SNAPSHOT_GROWTH)
+        with cached(sliced.rows):
+            sequences = sequences_of_blocks(sliced, steps, names, partial, overlapping)
+            sequence_sink(sequences.drop(SLICE), batch_id)
+            snapshot_sink(snapshots(sequences, [SLICE, *SPAN], [*SYMBOL, "bars"]).drop(SLICE), batch_id)
 
     return run.start(blocks.rows, publish)
