@@ -176,3 +176,9 @@ def test_live_snapshots_are_gathered_without_shuffling_sequences(tick_feed, repl
 
     await_all(start_live_sequences(tick_feed, note, note, replay, 3 * SECOND, MetricSettings(SECOND, SECOND, None, [])))
     assert seen == [([blocks.SLICE], 56), ([blocks.SLICE], 28)]
+
+
+def test_the_tasks_of_instrument_metrics_multiply_with_the_input(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    settings = multiseries.instrument_settings(spark, awkward_dir)
+    assert_sized(plan_of(settings.rows(filled_bars(inputs.points(spark, awkward_dir), settings.series))))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickframe.operators.bars import bar_aggregates, per_window
 from tickframe.operators.blocks import BLOCK_END, BUCKET, Blocks
-from tickframe.operators.rolling import Frame
+from tickframe.operators.rolling import ROLLING_GROWTH, Frame
 
 SIDE_METRICS = ("sum", "min", "max", "first", "last")
 
@@ -69,7 +69,8 @@ def composite_blocks(blocks: Blocks, properties: Sequence[str]) -> Blocks:
         for metric, source in sources.items()
     )
     chosen = replace(blocks, rows=blocks.rows.where(F.col("minor_key").isin(list(properties))), keys=("major_key",))
-    return chosen.with_rows(chosen.shuffled().rows.groupBy(*chosen.identity, BLOCK_END, BUCKET).agg(*sides))
+    together = chosen.sized(ROLLING_GROWTH).rows
+    return chosen.with_rows(together.groupBy(*chosen.identity, BLOCK_END, BUCKET).agg(*sides))
 
 
 @dataclass(frozen=True)

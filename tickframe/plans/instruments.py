@@ -52,7 +52,8 @@ def append_instrument_metrics(records: DataFrame, output: str, settings: Instrum
     valid = validate(records, f"{output}/quarantine/run={storage.run_name()}").valid
     rows = settings.rows(filled_bars(numeric_points(valid), settings.series))
     dated = rows.withColumn("bar_date", utc_date("window_start"))
-    dated.hint("rebalance", "bar_date").write.mode("append").partitionBy("bar_date").parquet(f"{output}/metrics")
+    by_date = storage.writer(dated.hint("rebalance", "bar_date")).partitionBy("bar_date")
+    by_date.mode("append").parquet(f"{output}/metrics")
     return storage.read_published(records.sparkSession, f"{output}/metrics", dated.schema.toNullable().toDDL())
 
 
