@@ -182,3 +182,8 @@ def test_the_tasks_of_instrument_metrics_multiply_with_the_input(spark, awkward_
     monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
     settings = multiseries.instrument_settings(spark, awkward_dir)
     assert_sized(plan_of(settings.rows(filled_bars(inputs.points(spark, awkward_dir), settings.series))))
+
+
+def test_a_price_crosses_the_network_once_however_many_indices_hold_it(spark, awkward_dir):
+    plan = plan_of(multiseries.blended_index(spark, awkward_dir))
+    assert "Exchange" not in plan.partition("BroadcastHashJoin")[0]
