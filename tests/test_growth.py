@@ -187,3 +187,7 @@ def test_the_tasks_of_instrument_metrics_multiply_with_the_input(spark, awkward_
 def test_a_price_crosses_the_network_once_however_many_indices_hold_it(spark, awkward_dir):
     plan = plan_of(multiseries.blended_index(spark, awkward_dir))
     assert "Exchange" not in plan.partition("BroadcastHashJoin")[0]
+
+
+def test_the_tasks_of_bollinger_bands_multiply_with_the_input(spark, awkward_dir, small_tasks):
+    assert_sized(plan_of(indicators.bollinger_bands(spark, awkward_dir)))
