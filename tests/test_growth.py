@@ -191,3 +191,7 @@ def test_a_price_crosses_the_network_once_however_many_indices_hold_it(spark, aw
 
 def test_the_tasks_of_bollinger_bands_multiply_with_the_input(spark, awkward_dir, small_tasks):
     assert_sized(plan_of(indicators.bollinger_bands(spark, awkward_dir)))
+
+
+def test_the_tasks_of_ema_multiply_with_the_input(spark, awkward_dir, small_tasks):
+    assert_sized(plan_of(indicators.ema(spark, awkward_dir)))
