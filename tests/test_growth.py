@@ -195,3 +195,7 @@ def test_the_tasks_of_bollinger_bands_multiply_with_the_input(spark, awkward_dir
 
 def test_the_tasks_of_ema_multiply_with_the_input(spark, awkward_dir, small_tasks):
     assert_sized(plan_of(indicators.ema(spark, awkward_dir)))
+
+
+def test_the_tasks_of_sma_multiply_with_the_input(spark, awkward_dir, small_tasks):
+    assert_sized(plan_of(indicators.sma(spark, awkward_dir)))
