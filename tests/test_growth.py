@@ -203,3 +203,7 @@ def test_the_tasks_of_sma_multiply_with_the_input(spark, awkward_dir, small_task
 
 def test_the_tasks_of_rolling_stddev_multiply_with_the_input(spark, awkward_dir, small_tasks):
     assert_sized(plan_of(indicators.rolling_stddev(spark, awkward_dir)))
+
+
+def test_the_tasks_of_rsi_multiply_with_the_input(spark, awkward_dir, small_tasks):
+    assert_sized(plan_of(indicators.rsi(spark, awkward_dir)))
