@@ -207,3 +207,13 @@ def test_the_tasks_of_rolling_stddev_multiply_with_the_input(spark, awkward_dir,
 
 def test_the_tasks_of_rsi_multiply_with_the_input(spark, awkward_dir, small_tasks):
     assert_sized(plan_of(indicators.rsi(spark, awkward_dir)))
+
+
+def test_the_tasks_of_a_micro_batch_multiply_with_its_bars(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    ticks = spark.range(1000).selectExpr("'A' AS symbol", "timestamp_seconds(id) AS ts", "1D AS value")
+    closed = blocks.Blocks.cut(bars(ticks, SECOND, SYMBOL), SYMBOL, Grid(SECOND), MetricSettings().reach)
+    batch = closed.rows.localCheckpoint()
+    with session.cached(batch):
+        assert batch.count() == 1000
+        assert_sized(plan_of(metrics_of_blocks(closed.with_rows(batch), MetricSettings()).rows))

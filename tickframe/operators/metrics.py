@@ -75,9 +75,9 @@ def filled_bars(points: DataFrame, settings: MetricSettings, keys: Sequence[str]
 def filled_blocks(blocks: Blocks, settings: MetricSettings) -> Blocks:
     """``filled_bars`` for plain bars in blocks with at least ``settings.reach`` buckets of history."""
     if settings.fill is None:
-        return blocks
+        return blocks.sized(ROLLING_GROWTH)
     history = blocks.history_after(settings.fill.reach(blocks.grid))
-    return fill_blocks(blocks, settings.fill, history, settings.aggregates)
+    return fill_blocks(blocks.sized(FILLED_GROWTH), settings.fill, history, settings.aggregates)
 
 
 def metrics_of_blocks(blocks: Blocks, settings: MetricSettings) -> Blocks:
