@@ -217,3 +217,17 @@ def test_the_tasks_of_a_micro_batch_multiply_with_its_bars(spark, monkeypatch):
     with session.cached(batch):
         assert batch.count() == 1000
         assert_sized(plan_of(metrics_of_blocks(closed.with_rows(batch), MetricSettings()).rows))
+
+
+def test_live_indices_are_blended_in_small_tasks(spark, tick_feed, replay, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 6)
+    weights = frame_of(spark, [("I", "A", 1.0), ("I", "B", 2.0)], "index_name string, symbol string, weight double")
+    plans, values = [], []
+
+    def note(rows, batch_id):
+        plans.append(plan_of(rows))
+        values.extend(listed(rows, "index_value"))
+
+    await_all(start_blended_index(tick_feed, Baskets.of(weights), SECOND, FillPolicy(limit=SECOND), note, replay))
+    assert_sized(plans[0])
+    assert values == [(3.0 * second,) for second in (*range(30), 29)]

@@ -114,4 +114,4 @@ def start_blended_index(
     grid = Grid(length)
     prices = closes(baskets.only_members(feed.deliveries(length, run)), length, OPEN_WINDOW)
     blocks = closed_blocks(prices, SYMBOL, grid, fill.reach(grid), run)
-    return start_blocks(blocks, lambda closed: baskets.blend(fill_blocks(closed, fill).stitch()), sink, run)
+    return start_blocks(blocks, lambda closed: baskets.blend(fill_blocks(closed.sized(), fill).stitch()), sink, run)
