@@ -15,7 +15,7 @@ from tickframe import session, storage
 from tickframe.columns import SERIES, SYMBOL
 from tickframe.functions.times import SECOND, Grid
 from tickframe.model import lstm
-from tickframe.operators import blocks
+from tickframe.operators import blocks, metrics
 from tickframe.operators.bars import bars
 from tickframe.operators.blend import Baskets
 from tickframe.operators.gap_fill import FillPolicy
@@ -128,6 +128,29 @@ def test_a_day_is_built_in_small_tasks_and_stored_compactly(spark, awkward_dir,
     assert list(tmp_path.glob("*/*/*.zstd.parquet"))
 
 
+@pytest.fixture
+def midnight_ticks(spark):
+    """Two symbols with two ticks a second and silences of 100 seconds, over several blocks around midnight."""
+    quarters = spark.range(-12_000, 12_000).where("pmod(id + 100, 1280) >= 400")
+    time = f"timestamp_millis({int(at(0).timestamp()) * 1000} + id * 250) AS ts"
+    return quarters.selectExpr("string(pmod(id, 2)) AS symbol", time, "double(pmod(id * id, 23)) AS value")
+
+
+@pytest.mark.parametrize("fill", [FillPolicy(limit=60 * SECOND), None], ids=["filled", "unfilled"])
+def test_a_day_shuffles_its_ticks_once_and_its_bars_never(spark, midnight_ticks, tmp_path, written, fill):
+    table = DailyTable(str(tmp_path))
+    settings = MetricSettings(fill=fill, indicators=[indicators.max_drawdown], aggregates={"mean": F.avg("value")})
+    assert len(daily.backfill(midnight_ticks, table, settings)) == 2
+    assert [keys for keys, _ in shuffles(written("bar_last"))] == [["symbol", blocks.BLOCK_START]]
+    assert_same_rows(table.read(spark).drop("bar_date"), metrics.compute_metrics(midnight_ticks, settings, SYMBOL))
+
+
+def test_the_ticks_of_a_crowded_block_are_reduced_before_they_meet(midnight_ticks, monkeypatch):
+    monkeypatch.setattr(metrics, "CROWDED_BLOCK_POINTS", 1000)
+    plan = plan_of(metrics.compute_metrics_in_blocks(midnight_ticks, MetricSettings(indicators=[]), SYMBOL))
+    assert [keys for keys, _ in shuffles(plan)] == [["symbol", blocks.BLOCK_START], ["window_start", "symbol"]]
+
+
 def test_index_indicators_shuffle_prices_and_values_but_no_memberships(spark, awkward_dir, small_tasks):
     plan = plan_of(multiseries.blended_index_indicators(spark, awkward_dir))
     assert [keys for keys, _ in shuffles(plan)[:2]] == [["index_name", "block_start"], ["window_end"]]

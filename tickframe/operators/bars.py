@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.columns import SERIES
+from tickframe.functions.numbers import floor_div
 from tickframe.functions.projections import named
 from tickframe.functions.times import SECOND, Grid, shift
-from tickframe.session import partitions_for
+from tickframe.operators.blocks import BLOCK_END, BLOCK_START, Blocks, block_size, copy_to_blocks, with_buckets
+from tickframe.session import partitions_for, spread
 
 # An aggregate that needs a plan of its own: from points and the columns that identify a bar to one row per bar.
 Summary = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -40,6 +42,34 @@ def bars(
     return result
 
 
+def bars_in_blocks(
+    points: DataFrame,
+    keys: Sequence[str],
+    grid: Grid,
+    history: int,
+    extra: Mapping[str, Column] | None = None,
+    growth: int = AGGREGATE_GROWTH,
+) -> Blocks:
+    """Send the points straight to their blocks and aggregate them there, so that no bar crosses the network.
+
+    A task then receives all the points of a block, however many; ``most_points_in_a_block`` tells if they fit.
+    ``growth`` is how many times the memory of the input the steps on these blocks will take.
+    """
+    size, bucket = block_size(history), grid.bucket("ts")
+    copies = copy_to_blocks(points, floor_div(bucket, size), floor_div(bucket + history, size), size)
+    placed = spread(copies.drop(BLOCK_END), partitions_for(points, growth), *keys, BLOCK_START)
+    grouped = placed.withColumn("window_start", grid.floor("ts")).groupBy("window_start", *keys, BLOCK_START)
+    rows = with_buckets(grouped.agg(*named({**bar_aggregates(points), **(extra or {})})), grid)
+    return Blocks(rows.withColumn(BLOCK_END, F.col(BLOCK_START) + size), tuple(keys), grid, history)
+
+
+def most_points_in_a_block(points: DataFrame, keys: Sequence[str], grid: Grid, history: int) -> int:
+    """The number of points in the busiest block, without its copied history. This runs a job."""
+    block = floor_div(grid.bucket("ts"), block_size(history))
+    sizes = points.groupBy(block, *keys).agg(F.count("*").alias("block_points"))
+    return sizes.agg(F.max("block_points")).first()[0] or 0
+
+
 def with_bounds(points: DataFrame, length: timedelta) -> DataFrame:
     """Add the bounds of the window that holds each point."""
     start = Grid(length).floor("ts")

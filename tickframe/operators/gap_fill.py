@@ -129,7 +129,9 @@ def fill_blocks(
     if aggregates:
         own = {f"{name}_of_fill": column for name, column in aggregates.items()}
         each_row = rows.withColumn("bar", F.struct("*")).withColumns(fill).groupBy(*place)
-        rows = each_row.agg(F.first("bar").alias("bar"), *named(own)).select("bar.*", *own)
+        # Taking the place from the grouping keys tells Spark that the blocks are still together.
+        values = {name: F.col("bar")[name] for name in rows.columns if name not in place}
+        rows = each_row.agg(F.first("bar").alias("bar"), *named(own)).select(*place, *named(values), *own)
         of_one_fill.update(zip(aggregates, map(F.col, own)))
     metrics = {
         name: F.when(F.col(FILLED), of_one_fill.get(name)).otherwise(F.col(name))

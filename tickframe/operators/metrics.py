@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 
 from tickframe.columns import SERIES
 from tickframe.functions.times import SECOND, Grid
-from tickframe.operators.bars import bars
+from tickframe.operators.bars import bars, bars_in_blocks, most_points_in_a_block
 from tickframe.operators.blocks import Blocks
 from tickframe.operators.gap_fill import FillPolicy, cut_for_filling, fill_blocks
 from tickframe.operators.indicators import DEFAULT_INDICATORS
@@ -21,6 +21,9 @@ NOT_METRICS = ("window_start", "window_end", "has_gap_fill", "is_all_gap_fill")
 # Room for about as many fills as real bars.
 FILLED_GROWTH = 2 * ROLLING_GROWTH
 
+# A task sorts this many points in a few hundred megabytes.
+CROWDED_BLOCK_POINTS = 4_000_000
+
 
 @dataclass(frozen=True)
 class MetricSettings:
@@ -62,6 +65,22 @@ def compute_metrics(
     return roll_blocks(filled_bars(points, settings, keys), settings.steps, settings.indicators).stitch()
 
 
+def compute_metrics_in_blocks(
+    points: DataFrame, settings: MetricSettings = MetricSettings(), keys: Sequence[str] = SERIES
+) -> DataFrame:
+    """The rows of ``compute_metrics`` from one shuffle of the points. Fills need a limit, not a stop time.
+
+    A job first counts the points of each block. If one is too busy for a task, the usual two shuffles are taken.
+    """
+    grid, reach = settings.grid, settings.reach
+    if most_points_in_a_block(points, keys, grid, reach) > CROWDED_BLOCK_POINTS:
+        return compute_metrics(points, settings, keys)
+    blocks = bars_in_blocks(points, keys, grid, reach, settings.aggregates, FILLED_GROWTH)
+    if settings.fill:
+        blocks = fill_blocks(blocks, settings.fill, settings.steps - 1, settings.aggregates)
+    return roll_blocks(blocks, settings.steps, settings.indicators).stitch()
+
+
 def filled_bars(points: DataFrame, settings: MetricSettings, keys: Sequence[str] = SERIES) -> Blocks:
     """The real and filled bars, in blocks with the history that a frame needs."""
     plain = bars(points, settings.bar_length, keys, settings.aggregates)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickframe.columns import SYMBOL
 from tickframe.functions.times import DAY, Grid, midnight, utc_date, within
-from tickframe.operators.metrics import MetricSettings, compute_metrics
+from tickframe.operators.metrics import MetricSettings, compute_metrics_in_blocks
 from tickframe.operators.points import during
 from tickframe.session import concurrently
 from tickframe.sources.metric_tables import DailyTable
@@ -32,7 +32,7 @@ def build_day(
     settings.grid.steps(DAY, "day")
     start, end = midnight(day), midnight(day) + DAY
     relevant = during(points, start - settings.reach * settings.bar_length, end)
-    table.replace(day, compute_metrics(relevant, settings, keys).where(within("window_start", start, end)))
+    table.replace(day, compute_metrics_in_blocks(relevant, settings, keys).where(within("window_start", start, end)))
 
 
 def dates_with_bars(points: DataFrame, settings: MetricSettings = MetricSettings()) -> list[date]:
