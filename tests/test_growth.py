@@ -23,6 +23,7 @@ from tickframe.operators.metrics import MetricSettings, filled_bars, metrics_of_
 from tickframe.operators.points import nested_points
 from tickframe.operators.sequences import full_sequences_of_blocks
 from tickframe.plans import daily, history
+from tickframe.plans.archive import Archive
 from tickframe.plans.live_examples import span_files, start_live_examples
 from tickframe.plans.live_sequences import start_live_sequences
 from tickframe.queries import indicators, indicators_sql, inputs, multiseries
@@ -254,3 +255,13 @@ def test_live_indices_are_blended_in_small_tasks(spark, tick_feed, replay, monke
     await_all(start_blended_index(tick_feed, Baskets.of(weights), SECOND, FillPolicy(limit=SECOND), note, replay))
     assert_sized(plans[0])
     assert values == [(3.0 * second,) for second in (*range(30), 29)]
+
+
+@pytest.mark.parametrize("final", [True, False])
+def test_only_a_job_that_will_go_on_pays_for_counting_its_state(spark, tick_feed, tmp_path, final):
+    archive = Archive.at(f"{tmp_path}/prices")
+    redelivered = tick_feed.messages.union(tick_feed.messages)
+    job = archive.start(redelivered, StreamRun(f"{tmp_path}/progress", final=final, state_partitions=2))
+    await_all(job)
+    assert archive.read(spark).count() == 60
+    assert [step.numRowsTotal for step in job.query.lastProgress.stateOperators] == [0 if final else 60]

@@ -32,6 +32,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Counting the rows in state costs a lookup before every write, and only serves to watch a job that will go on.
+FINAL_SETTINGS = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
 
 logger = logging.getLogger(__name__)
 
@@ -113,7 +115,8 @@ class StreamRun:
         elif not sends_heartbeats:
             writer = writer.trigger(availableNow=True)
         partitions = str(self.state_partitions or shuffle_partitions(spark))
-        with overridden(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
+        settings = STATE_SETTINGS | FINAL_SETTINGS if self.final else STATE_SETTINGS
+        with overridden(spark, {**settings, "spark.sql.shuffle.partitions": partitions}):
             query = writer.option("checkpointLocation", f"{self.checkpoint}/progress").start()
         return StreamJob(spark, query, self, drain=sends_heartbeats and self.interval is None)
 
